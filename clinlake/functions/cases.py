@@ -1,0 +1,18 @@
+"""CASE expressions built from rule tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def first_case(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
+    """The value of the first ``(condition, value)`` pair whose condition holds."""
+    (condition, value), *rest = cases
+    chain = F.when(condition, value)
+    for condition, value in rest:
+        chain = chain.when(condition, value)
+    return chain.otherwise(otherwise)
