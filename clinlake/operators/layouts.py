@@ -1,0 +1,206 @@
+"""Which table and columns tie rows to a patient and supply each pivot field."""
+
+from __future__ import annotations
+
+import logging
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from clinlake.functions.cases import first_case
+from clinlake.functions.text import contains_any
+from clinlake.operators.catalog import TABLE, candidate_tables, in_source_schema
+from clinlake.operators.mapping import map_columns_by_rules
+from clinlake.vocabulary import FIELD_ROUTES, FOREIGN_KEY_COLUMNS, FieldRoute
+
+log = logging.getLogger(__name__)
+
+# Each layout is a branch of the pivot's query plan. Hospitals that run the same software share one.
+MAX_LAYOUTS = 500
+MAX_TABLE_NAMES = 10_000
+
+# When several tables could supply a field, the patient table goes first, then these kinds, then the rest by name.
+TABLE_PRECEDENCE = ("inpatient", "hospitalization", "evaluation", "appointment")
+
+# The ``source_name`` of mapping rows that apply to every source without rows of its own.
+ALL_SOURCES = "*"
+
+_KEY = "patient_id"
+
+
+@dataclass(frozen=True)
+class Binding:
+    """A table's patient key column and the candidate columns of the pivot fields it supplies, all in lower case."""
+
+    table: str
+    key: str
+    fields: Mapping[str, frozenset[str]]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The bindings that some sources share, with the patient table first.
+
+    It applies to ``sources`` or, with ``all_but``, to every source that is not among them.
+    """
+
+    bindings: tuple[Binding, ...]
+    sources: DataFrame | None = None
+    all_but: bool = False
+
+
+def resolve_patient_keys(tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each candidate table's ``key_kind`` and ``key_column``. A foreign key always beats the table's own id."""
+
+    def first_named(*names: str) -> Column:
+        return F.min_by("column_name", F.when(F.lower("column_name").isin(*names), F.col("ordinal_position")))
+
+    keys = (
+        in_source_schema(columns)
+        .filter(F.lower("column_name").isin("id", *FOREIGN_KEY_COLUMNS))
+        .groupBy(TABLE)
+        .agg(first_named(*FOREIGN_KEY_COLUMNS).alias("foreign_key"), first_named("id").alias("id"))
+    )
+    own_id = F.when(F.lower("table_name").contains("patient"), F.col("id"))
+    kinds = {"foreign_key": F.col("foreign_key"), "own_id": own_id, "surrogate": F.col("id")}
+    return (
+        candidate_tables(tables)
+        .join(keys, TABLE, "left")
+        .select(
+            *TABLE,
+            first_case(((column.isNotNull(), kind) for kind, column in kinds.items()), "skipped").alias("key_kind"),
+            F.coalesce("foreign_key", own_id).alias("key_column"),
+        )
+    )
+
+
+def pivot_field_sources(tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """Per source and pivot field: how many keyed tables have a column of its usual name, and the first of them."""
+    name = F.lower("column_name")
+    fields = F.array(*(F.when(name.isin(*route.columns) & _in_table(route), route.field) for route in FIELD_ROUTES))
+    keyed = resolve_patient_keys(tables, columns).filter(F.isnotnull("key_column"))
+    ordered = F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name")))["column_name"]
+    suppliers = (
+        in_source_schema(columns)
+        .filter(name.isin(sorted({column for route in FIELD_ROUTES for column in route.columns})))
+        .join(keyed, TABLE, "semi")
+        .withColumn("pivot_field", F.explode(F.array_compact(fields)))
+        .groupBy(*TABLE, "pivot_field")
+        .agg(ordered.alias("column_names"))
+        .groupBy("source_name", "pivot_field")
+        .agg(
+            F.count("*").alias("table_count"),
+            F.min("table_name").alias("table_name"),
+            F.min_by("column_names", "table_name").alias("column_names"),
+        )
+    )
+    all_fields = F.explode(F.lit([route.field for route in FIELD_ROUTES]))
+    wanted = tables.select("source_name").distinct().withColumn("pivot_field", all_fields)
+    return wanted.join(suppliers, ["source_name", "pivot_field"], "left").fillna(0, "table_count")
+
+
+def standard_mapping(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The mapping that the name rules give the columns of ``tables``, for all sources."""
+    spark = next(iter(tables.values())).sparkSession
+    names = [[table, column] for table, df in tables.items() for column in df.columns]
+    columns = spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("name"))
+    return map_columns_by_rules(
+        columns.select(
+            F.lit(ALL_SOURCES).alias("source_name"),
+            F.col("name")[0].alias("table_name"),
+            F.col("name")[1].alias("column_name"),
+        )
+    )
+
+
+def supplying_tables(mapping: DataFrame) -> list[str]:
+    """The names of the tables in which a mapping ties rows to patients, which are all that the pivot can read."""
+    names = mapping.filter(F.col("fhir_field") == "id").select("table_name").distinct()
+    return [name for (name,) in _collect_at_most(names, MAX_TABLE_NAMES, "table names")]
+
+
+def resolve_layouts(mapping: DataFrame, tables: Collection[str], merge_fields: bool = False) -> list[Layout]:
+    """Group the sources of a mapping by how their ``tables`` feed the pivot.
+
+    The first table that can supply a field does so alone, unless ``merge_fields`` lets later ones fill its nulls.
+    Only the distinct layouts are collected, never the mapping or the list of sources.
+    """
+    routed = mapping.filter(F.col("table_name").isin(list(tables))).withColumn("field", _pivot_field())
+    route = F.when(F.isnotnull("field"), F.struct("table_name", "field", F.lower("column_name").alias("column")))
+    by_source = routed.groupBy("source_name").agg(F.sort_array(F.collect_set(route)).alias("routes"))
+    is_named = F.col("source_name") != ALL_SOURCES
+    by_source = by_source.withColumn("layout", F.when(is_named, F.md5(F.to_json("routes"))))
+    distinct = _collect_at_most(by_source.select("layout", "routes").distinct(), MAX_LAYOUTS, "layouts")
+
+    named = by_source.filter(is_named)
+    layouts = []
+    for layout, routes in distinct:
+        bindings = _bind(routes, merge_fields)
+        if not bindings:
+            log.warning("Skipping sources whose mapping has no patient table")
+        elif layout is not None:
+            layouts.append(Layout(bindings, named.filter(F.col("layout") == layout).select("source_name")))
+        else:
+            layouts.append(Layout(bindings, named.select("source_name") if len(distinct) > 1 else None, all_but=True))
+    return layouts
+
+
+def _collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"The mapping has over {limit} different {what}, too many for one query plan")
+    return rows
+
+
+def _in_table(route: FieldRoute) -> Column:
+    return contains_any(F.lower("table_name"), route.table_words) if route.table_words else F.lit(True)
+
+
+def _pivot_field() -> Column:
+    """The pivot field that a mapped column supplies. Routes that name their columns are tried first."""
+
+    def applies(route: FieldRoute) -> Column:
+        condition = (F.col("fhir_field") == route.fhir_field) & _in_table(route)
+        if route.code:
+            condition &= F.col("code") == route.code
+        return condition & F.lower("column_name").isin(*route.columns) if route.by_name else condition
+
+    routes = sorted(FIELD_ROUTES, key=lambda route: not route.by_name)
+    return first_case([(F.col("fhir_field") == "id", _KEY), *((applies(route), route.field) for route in routes)])
+
+
+def _bind(routes: Iterable[Row], merge_fields: bool) -> tuple[Binding, ...]:
+    offers = defaultdict(lambda: defaultdict(set))
+    for table, field, column in routes:
+        offers[table][field].add(column)
+    ids = {table: fields.pop(_KEY, set()) for table, fields in offers.items()}
+
+    # A table's own id identifies a patient only in the patient table. Every other table needs a foreign key.
+    patient_tables = [
+        table
+        for table, columns in ids.items()
+        if "id" in columns and "patient" in table.lower() and columns.isdisjoint(FOREIGN_KEY_COLUMNS)
+    ]
+    if not patient_tables:
+        return ()
+    anchor = min(patient_tables, key=lambda table: (-len({"name", "birth_date"} & set(offers[table])), table))
+    keys = {anchor: "id"}
+    for table in sorted(set(offers) - {anchor}, key=_precedence):
+        if foreign_keys := ids[table] - {"id"}:
+            keys[table] = min(foreign_keys, key=lambda column: (column not in FOREIGN_KEY_COLUMNS, column))
+
+    bindings, taken = [], set()
+    for table, key in keys.items():
+        fields = {field: frozenset(columns) for field, columns in offers[table].items() if field not in taken}
+        if fields or table == anchor:
+            bindings.append(Binding(table, key, fields))
+        # A ``name`` outside the patient table is the name of something else.
+        taken |= {"name", "birth_date"} if merge_fields else {"name", "birth_date", *fields}
+    return tuple(bindings)
+
+
+def _precedence(table: str) -> tuple[list[bool], str]:
+    return [kind not in table.lower() for kind in TABLE_PRECEDENCE], table
