@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinlake.functions.cases import first_case
+from clinlake.functions.rules import first_case
 
 _YEAR = "(?<year>(?:19|20)[0-9]{2})"
 _MONTH = "(?<month>[0-9]{2})"

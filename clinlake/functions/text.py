@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import functools
 import operator
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinlake.functions.cases import first_case
+from clinlake.functions.rules import constant, first_case
 
 # Accented lower-case Latin letters, and the same letters without accents.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
@@ -42,7 +43,7 @@ def trim_to_null(text: Column | str) -> Column:
 
 def contains_any(text: Column, parts: Iterable[str]) -> Column:
     """Whether the text contains one of ``parts``, taken literally."""
-    return functools.reduce(operator.or_, (text.contains(part) for part in parts), F.lit(False))
+    return text.rlike("|".join(map(re.escape, parts)) or "(?!)")
 
 
 def like_any(text: Column, fragments: Iterable[str]) -> Column:
@@ -52,7 +53,7 @@ def like_any(text: Column, fragments: Iterable[str]) -> Column:
 
 def parts_in(text: Column, parts: Iterable[str]) -> Column:
     """Those of ``parts`` that the text contains, in their given order."""
-    return F.array_compact(F.array(*(F.when(text.contains(part), part) for part in parts)))
+    return F.filter(constant(list(parts), "array<string>"), lambda part: text.contains(part))
 
 
 def standard_spelling(

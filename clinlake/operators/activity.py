@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake import vocabulary
-from clinlake.functions.cases import first_case
+from clinlake.functions.rules import first_case
 from clinlake.functions.dates import completed_years, month_start, parse_typed_date
 from clinlake.functions.text import standard_spelling
 from clinlake.operators.coding import DiagnosisCoder, with_chapter

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake import vocabulary
+from clinlake.functions.rules import constant
 from clinlake.functions.text import contains_any, like_any, parts_in
 from clinlake.operators.encoders import Encoder
 from clinlake.operators.matching import VectorMatcher
@@ -44,7 +45,8 @@ def has_keyword(keywords: Sequence[str] = vocabulary.RELEVANCE_KEYWORDS) -> Colu
 
 def numbered_labels(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
     """A list of words as the labels of a matcher, numbered from 0."""
-    return spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(texts))).alias("label", "text"))
+    numbered = F.posexplode(constant(list(texts), "array<string>")).alias("label", "text")
+    return spark.range(1, numPartitions=1).select(numbered)
 
 
 def filter_tables_by_keyword(tables: DataFrame, keywords: Sequence[str] = vocabulary.RELEVANCE_KEYWORDS) -> DataFrame:

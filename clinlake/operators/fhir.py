@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +17,6 @@ from clinlake.operators.skew import union_all
 _EVALUATION_MEASURES = ("weight", "height", "bmi", "hb")
 _PERINATAL_MEASURES = ("birth_weight", "birth_height", "gravida_number", "abortions", "stillbirths", "hiv")
 
-_OBSERVATION_CODES: Mapping[str, str] = (
-    vocabulary.MEASUREMENT_CODES
-    | dict.fromkeys(vocabulary.OBSTETRIC_COLUMNS, vocabulary.OBSTETRIC_CODE)
-    | vocabulary.TEST_RESULT_CODES
-)
-
 
 def patient_resources(patients: DataFrame) -> DataFrame:
     return once(patients, "name", "birth_date", "gender", "ident_no").select(
@@ -101,7 +93,7 @@ def _observations(rows: DataFrame, measures: tuple[str, ...], effective: Column)
         quantity = F.lit(None) if is_text else lenient_cast(F.col(measure), types[measure], "double")
         return F.struct(
             F.lit(measure).alias("measure"),
-            F.lit(_OBSERVATION_CODES[measure]).alias("code"),
+            F.lit(vocabulary.OBSERVATION_CODES[measure]).alias("code"),
             quantity.cast("double").alias("value_quantity"),
             (F.col(measure) if is_text else F.lit(None)).cast("string").alias("value_text"),
         )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
@@ -10,13 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from clinlake.functions.cases import first_case
-from clinlake.functions.text import contains_any
+from clinlake.functions.rules import constant, first_case, first_match
 from clinlake.operators.catalog import TABLE, candidate_tables, in_source_schema
 from clinlake.operators.mapping import map_columns_by_rules
-from clinlake.vocabulary import FIELD_ROUTES, FOREIGN_KEY_COLUMNS, FieldRoute
-
-log = logging.getLogger(__name__)
+from clinlake.vocabulary import FIELD_ROUTES, FOREIGN_KEY_COLUMNS, PATIENT_ID_COLUMNS, FieldRoute
 
 # Each layout is a branch of the pivot's query plan. Hospitals that run the same software share one.
 MAX_LAYOUTS = 500
@@ -29,6 +25,10 @@ TABLE_PRECEDENCE = ("inpatient", "hospitalization", "evaluation", "appointment")
 ALL_SOURCES = "*"
 
 _KEY = "patient_id"
+_ROUTES = (
+    "array<struct<field:string,fhir_field:string,columns:array<string>,code:string,"
+    "table_words:array<string>,by_name:boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -79,15 +79,15 @@ def resolve_patient_keys(tables: DataFrame, columns: DataFrame) -> DataFrame:
 
 def pivot_field_sources(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Per source and pivot field: how many keyed tables have a column of its usual name, and the first of them."""
-    name = F.lower("column_name")
-    fields = F.array(*(F.when(name.isin(*route.columns) & _in_table(route), route.field) for route in FIELD_ROUTES))
+    usual_names = sorted({column for route in FIELD_ROUTES for column in route.columns})
+    fields = F.filter(_routes(FIELD_ROUTES), lambda route: _has_usual_name(route) & _in_table(route))["field"]
     keyed = resolve_patient_keys(tables, columns).filter(F.isnotnull("key_column"))
     ordered = F.sort_array(F.collect_list(F.struct("ordinal_position", "column_name")))["column_name"]
     suppliers = (
         in_source_schema(columns)
-        .filter(name.isin(sorted({column for route in FIELD_ROUTES for column in route.columns})))
+        .filter(F.lower("column_name").isin(usual_names))
         .join(keyed, TABLE, "semi")
-        .withColumn("pivot_field", F.explode(F.array_compact(fields)))
+        .withColumn("pivot_field", F.explode(fields))
         .groupBy(*TABLE, "pivot_field")
         .agg(ordered.alias("column_names"))
         .groupBy("source_name", "pivot_field")
@@ -105,15 +105,21 @@ def pivot_field_sources(tables: DataFrame, columns: DataFrame) -> DataFrame:
 def standard_mapping(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The mapping that the name rules give the columns of ``tables``, for all sources."""
     spark = next(iter(tables.values())).sparkSession
-    names = [[table, column] for table, df in tables.items() for column in df.columns]
-    columns = spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("name"))
-    return map_columns_by_rules(
-        columns.select(
-            F.lit(ALL_SOURCES).alias("source_name"),
-            F.col("name")[0].alias("table_name"),
-            F.col("name")[1].alias("column_name"),
-        )
+    names = [{"table_name": table, "column_name": column} for table, df in tables.items() for column in df.columns]
+    columns = F.inline(constant(names, "array<struct<table_name:string,column_name:string>>"))
+    return map_columns_by_rules(spark.range(1, numPartitions=1).select(F.lit(ALL_SOURCES).alias("source_name"), columns))
+
+
+def standard_layout(tables: Mapping[str, DataFrame], merge_fields: bool = False) -> Layout:
+    """The layout of tables whose columns have the usual names. It follows from their schemas, without a job."""
+    routes = (
+        (table, route.field, column)
+        for table, df in tables.items()
+        for route in (FieldRoute(_KEY, "id", PATIENT_ID_COLUMNS), *FIELD_ROUTES)
+        if not route.table_words or any(word in table.lower() for word in route.table_words)
+        for column in set(map(str.lower, df.columns)).intersection(route.columns)
     )
+    return Layout(_bind(routes, merge_fields))
 
 
 def supplying_tables(mapping: DataFrame) -> list[str]:
@@ -139,9 +145,7 @@ def resolve_layouts(mapping: DataFrame, tables: Collection[str], merge_fields: b
     layouts = []
     for layout, routes in distinct:
         bindings = _bind(routes, merge_fields)
-        if not bindings:
-            log.warning("Skipping sources whose mapping has no patient table")
-        elif layout is not None:
+        if layout is not None:
             layouts.append(Layout(bindings, named.filter(F.col("layout") == layout).select("source_name")))
         else:
             layouts.append(Layout(bindings, named.select("source_name") if len(distinct) > 1 else None, all_but=True))
@@ -155,24 +159,32 @@ def _collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def _in_table(route: FieldRoute) -> Column:
-    return contains_any(F.lower("table_name"), route.table_words) if route.table_words else F.lit(True)
+def _routes(routes: Iterable[FieldRoute]) -> Column:
+    return constant([route._asdict() for route in routes], _ROUTES)
+
+
+def _in_table(route: Column) -> Column:
+    table_words = route["table_words"]
+    return (F.size(table_words) == 0) | F.exists(table_words, lambda word: F.lower("table_name").contains(word))
+
+
+def _has_usual_name(route: Column) -> Column:
+    return F.array_contains(route["columns"], F.lower("column_name"))
 
 
 def _pivot_field() -> Column:
     """The pivot field that a mapped column supplies. Routes that name their columns are tried first."""
 
-    def applies(route: FieldRoute) -> Column:
-        condition = (F.col("fhir_field") == route.fhir_field) & _in_table(route)
-        if route.code:
-            condition &= F.col("code") == route.code
-        return condition & F.lower("column_name").isin(*route.columns) if route.by_name else condition
+    def applies(route: Column) -> Column:
+        same_code = route["code"].isNull() | (route["code"] == F.col("code"))
+        same_target = (route["fhir_field"] == F.col("fhir_field")) & same_code
+        return same_target & _in_table(route) & (~route["by_name"] | _has_usual_name(route))
 
-    routes = sorted(FIELD_ROUTES, key=lambda route: not route.by_name)
-    return first_case([(F.col("fhir_field") == "id", _KEY), *((applies(route), route.field) for route in routes)])
+    routes = _routes(sorted(FIELD_ROUTES, key=lambda route: not route.by_name))
+    return F.when(F.col("fhir_field") == "id", _KEY).otherwise(first_match(routes, applies)["field"])
 
 
-def _bind(routes: Iterable[Row], merge_fields: bool) -> tuple[Binding, ...]:
+def _bind(routes: Iterable[tuple[str, str, str]], merge_fields: bool) -> tuple[Binding, ...]:
     offers = defaultdict(lambda: defaultdict(set))
     for table, field, column in routes:
         offers[table][field].add(column)

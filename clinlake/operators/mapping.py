@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake import vocabulary
-from clinlake.functions.cases import first_case
+from clinlake.functions.rules import constant, first_case, first_match
 from clinlake.functions.text import contains_any, parts_in, words
 from clinlake.operators.catalog import TABLE, numbered_labels
 from clinlake.operators.classifier import classify
@@ -24,6 +24,8 @@ from clinlake.storage import materialize
 # The label of a column that a hand-kept mapping leaves out of a table it lists.
 NO_FIELD = "none"
 
+_TARGET = "struct<fhir_resource:string,fhir_field:string,code:string>"
+
 
 def map_columns_by_rules(columns: DataFrame) -> DataFrame:
     """Add ``fhir_resource``, ``fhir_field`` and ``code`` by the first name rule that fits; null if none does."""
@@ -106,12 +108,12 @@ def _with_target(columns: DataFrame, target: Column) -> DataFrame:
     return columns.select(*columns.drop("fhir_field", "score").columns, F.inline_outer(F.array(target)))
 
 
-def _target(resource: str, field: Column | str, code: Column | str | None = None) -> Column:
-    return F.struct(
-        F.lit(resource).alias("fhir_resource"),
-        F.lit(field).alias("fhir_field"),
-        F.lit(code).cast("string").alias("code"),
-    )
+def _entry(resource: str, field: str, code: str | None = None) -> dict[str, str | None]:
+    return {"fhir_resource": resource, "fhir_field": field, "code": code}
+
+
+def _target(resource: str, field: str) -> Column:
+    return constant(_entry(resource, field), _TARGET)
 
 
 def _event_date_target() -> Column:
@@ -120,26 +122,23 @@ def _event_date_target() -> Column:
 
 
 def _rule_target() -> Column:
-    name = F.col("column_name")
-
-    def observations(field: str, codes: Mapping[str, str]) -> list[tuple[Column, Column]]:
-        return [(name == column, _target("Observation", field, code)) for column, code in codes.items()]
+    by_name = {
+        **dict.fromkeys(vocabulary.PATIENT_ID_COLUMNS, _entry("Patient", "id")),
+        "name": _entry("Patient", "name.given"),
+        "birth_date": _entry("Patient", "birthDate"),
+    }
+    for column, code in vocabulary.OBSERVATION_CODES.items():
+        field = "valueCodeableConcept" if column in vocabulary.TEST_RESULT_CODES else "valueQuantity"
+        by_name[column] = _entry("Observation", field, code)
 
+    name = F.col("column_name")
     return first_case(
         [
-            (name.isin(*vocabulary.PATIENT_ID_COLUMNS), _target("Patient", "id")),
-            (name == "name", _target("Patient", "name.given")),
-            (name == "birth_date", _target("Patient", "birthDate")),
-            *observations("valueQuantity", vocabulary.MEASUREMENT_CODES),
             (name.isin(*vocabulary.EVENT_DATE_COLUMNS), _event_date_target()),
             (contains_any(name, vocabulary.CONDITION_WORDS), _target("Condition", "code")),
             (contains_any(name, vocabulary.LOCATION_WORDS), _target("Location", "name")),
-            (
-                name.isin(*vocabulary.OBSTETRIC_COLUMNS),
-                _target("Observation", "valueQuantity", vocabulary.OBSTETRIC_CODE),
-            ),
-            *observations("valueCodeableConcept", vocabulary.TEST_RESULT_CODES),
-        ]
+        ],
+        otherwise=F.try_element_at(constant(by_name, f"map<string,{_TARGET}>"), name),
     )
 
 
@@ -151,15 +150,10 @@ def _observation() -> Column:
     """The longest key in the column's name, so that ``birth_weight`` never gets the code of ``weight``."""
 
     def longest_key(field: str, codes: Mapping[str, str]) -> Column:
-        return first_case(
-            (
-                F.col("column_name").contains(key),
-                F.struct(
-                    F.lit(field).alias("fhir_field"), F.lit(key).alias("matched_key"), F.lit(codes[key]).alias("code")
-                ),
-            )
-            for key in sorted(codes, key=len, reverse=True)
-        )
+        longest_first = sorted(codes, key=len, reverse=True)
+        keys = [{"fhir_field": field, "matched_key": key, "code": codes[key]} for key in longest_first]
+        table = constant(keys, "array<struct<fhir_field:string,matched_key:string,code:string>>")
+        return first_match(table, lambda key: F.contains("column_name", key["matched_key"]))
 
     return first_case(
         [
@@ -173,18 +167,16 @@ def _accepted_target() -> Column:
     name, field, observation = F.col("column_name"), F.col("fhir_field"), _observation()
     text, temporal = _has_type(vocabulary.TEXT_TYPES), _has_type(vocabulary.TEMPORAL_TYPES)
     own_id = (name == "id") & F.lower("table_name").contains("patient")
+    coded = (field == observation["fhir_field"], F.struct(F.lit("Observation"), field, observation["code"]).cast(_TARGET))
     evidence = {
-        "id": (name.isin(*vocabulary.FOREIGN_KEY_COLUMNS) | own_id, _target("Patient", field)),
-        "name.given": (text, _target("Patient", field)),
-        "gender": (text, _target("Patient", field)),
-        "birthDate": (temporal, _target("Patient", field)),
+        "id": (name.isin(*vocabulary.FOREIGN_KEY_COLUMNS) | own_id, _target("Patient", "id")),
+        "name.given": (text, _target("Patient", "name.given")),
+        "gender": (text, _target("Patient", "gender")),
+        "birthDate": (temporal, _target("Patient", "birthDate")),
         "effectiveDateTime": (temporal, _event_date_target()),
-        "code": (text & contains_any(name, vocabulary.CONDITION_WORDS), _target("Condition", field)),
-        "name": (text & contains_any(name, vocabulary.LOCATION_WORDS), _target("Location", field)),
+        "code": (text & contains_any(name, vocabulary.CONDITION_WORDS), _target("Condition", "code")),
+        "name": (text & contains_any(name, vocabulary.LOCATION_WORDS), _target("Location", "name")),
+        "valueQuantity": coded,
+        "valueCodeableConcept": coded,
     }
-    return first_case(
-        [
-            *(((field == matched) & holds, target) for matched, (holds, target) in evidence.items()),
-            (field == observation["fhir_field"], _target("Observation", field, observation["code"])),
-        ]
-    )
+    return first_case(((field == matched) & holds, target) for matched, (holds, target) in evidence.items())

@@ -22,7 +22,7 @@ from clinlake.functions.text import quoted
 from clinlake.functions.values import lenient_cast
 from clinlake.operators.coding import DiagnosisCoder
 from clinlake.operators.identity import IDENTITY, dedup_patients, has_identity
-from clinlake.operators.layouts import Binding, Layout, resolve_layouts, standard_mapping
+from clinlake.operators.layouts import Binding, Layout, resolve_layouts, standard_layout
 from clinlake.operators.records import PATIENT
 from clinlake.operators.schema import coalesce_variants, conform_schema
 from clinlake.operators.skew import join_all, join_sizes, lookup, union_all
@@ -35,17 +35,14 @@ log = logging.getLogger(__name__)
 def pivot_parts(
     tables: Mapping[str, DataFrame], mapping: DataFrame | None = None, merge_fields: bool = False
 ) -> list[DataFrame]:
-    """Project raw ``tables`` to parts by a column mapping, by default the one that the name rules give."""
-    if not tables:
-        raise ValueError("There is no raw table to build the pivot from")
-    mapping = standard_mapping(tables) if mapping is None else mapping
-    return apply_layouts(tables, resolve_layouts(mapping, tables, merge_fields))
-
-
-def apply_layouts(tables: Mapping[str, DataFrame], layouts: Sequence[Layout]) -> list[DataFrame]:
+    """Project raw ``tables`` to parts by a column mapping, or else by their usual column names."""
+    if mapping is None:
+        layouts = [standard_layout(tables, merge_fields)]
+    else:
+        layouts = resolve_layouts(mapping, tables, merge_fields)
     projected = [parts for layout in layouts if (parts := _layout_parts(tables, layout))]
     if not projected:
-        raise ValueError("The mapping names no readable patient table")
+        raise ValueError("No source has a readable patient table to build the pivot from")
     # The n-th parts of all layouts are stacked, so there is one chain of joins however many layouts there are.
     return [union_all([part for part in nth if part is not None]) for nth in itertools.zip_longest(*projected)]
 
@@ -172,7 +169,8 @@ def field_completeness(parts: Sequence[DataFrame], coder: DiagnosisCoder) -> Dat
 
 def _layout_parts(tables: Mapping[str, DataFrame], layout: Layout) -> list[DataFrame]:
     parts = [project_to_pivot(tables[binding.table], binding) for binding in layout.bindings]
-    if parts[0] is None:
+    if not parts or parts[0] is None:
+        log.warning("Skipping sources that have no patient table")
         return []
     parts = [part for part in parts if part is not None]
     if layout.sources is None:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.dates import parse_iso_date
 from clinlake.functions.identifiers import record_key
+from clinlake.functions.rules import first_match
 from clinlake.functions.values import JSON_OPTIONS, parse_number
 from clinlake.operators.skew import lookup
 from clinlake.sources.xlsx import EPOCH
@@ -120,8 +121,7 @@ def conform_rows(rows: DataFrame, fields: Sequence[str] = REGISTER_FIELDS) -> Da
     """
 
     def position_of(field: str) -> Column:
-        headers = F.filter("cells", lambda cell: F.lower(F.trim(cell["text"])) == field)
-        return F.get(headers, 0)["position"].alias(field)
+        return first_match("cells", lambda cell: F.lower(F.trim(cell["text"])) == field)["position"].alias(field)
 
     def cell_of(field: str) -> Column:
         return F.get("cells", F.array_position("cells.position", F.col(field)).cast("int") - 1).alias(field)
@@ -138,7 +138,7 @@ def conform_rows(rows: DataFrame, fields: Sequence[str] = REGISTER_FIELDS) -> Da
         "source_name",
         "row_no",
         record_key("source_name", F.coalesce("patient_id.text", whole)).alias("patient_id"),
-        *(_readings(F.col(field))[PIVOT_FIELDS[field]].alias(field) for field in fields),
+        *(_pivot_value(F.col(field), PIVOT_FIELDS[field]).alias(field) for field in fields),
     )
 
 
@@ -155,14 +155,22 @@ def _moment(cell: Column) -> Column:
 
 def _stored_value(cell: Column, data_type: str) -> Column:
     """A cell in a column of its own kind keeps its value. In a mixed column it is written out as text."""
-    number, flag = cell["number"], _number(cell, "boolean") != 0
+    if data_type == "timestamp":
+        return _moment(cell)
+    if data_type == "boolean":
+        return _number(cell, "boolean") != 0
+    number = cell["number"]
+    if data_type == "double":
+        return number
     whole = F.when(number == F.rint(number), number.try_cast("bigint"))
-    text = F.coalesce(cell["text"], *(value.cast("string") for value in (_moment(cell), flag, whole, number)))
-    return {"string": text, "double": number, "timestamp": _moment(cell), "boolean": flag}[data_type]
+    others = (_moment(cell), _stored_value(cell, "boolean"), whole, number)
+    return F.coalesce(cell["text"], *(value.cast("string") for value in others))
 
 
-def _readings(cell: Column) -> Mapping[str, Column]:
-    """What a cell means as each of the pivot's types."""
-    number = F.coalesce(_number(cell, "double"), parse_number(cell["text"]))
-    moment = F.coalesce(_moment(cell), parse_iso_date(cell["text"]).cast("timestamp_ntz"))
-    return {"string": cell["text"], "double": number, "int": number.try_cast("int"), "timestamp_ntz": moment}
+def _pivot_value(cell: Column, data_type: str) -> Column:
+    """What a cell means as one of the pivot's types."""
+    if data_type == "string":
+        return cell["text"]
+    if data_type == "timestamp_ntz":
+        return F.coalesce(_moment(cell), parse_iso_date(cell["text"]).cast(data_type))
+    return F.coalesce(_number(cell, "double"), parse_number(cell["text"])).try_cast(data_type)

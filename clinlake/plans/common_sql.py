@@ -49,12 +49,13 @@ def similarities(texts: str, labels: str) -> str:
     """``(text, label, score)`` for every pair of distinct non-null values of two one-column queries."""
 
     def side(query: str) -> str:
-        return f"""(SELECT text, CASE WHEN list_dot_product(vector, vector) > 0 THEN vector END AS vector
+        return f"""(SELECT text, coalesce(vector, []) AS v, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS size
         FROM (SELECT DISTINCT * FROM ({query})) t(text) LEFT JOIN {text_vectors(query)} USING (text)
         WHERE text IS NOT NULL)"""
 
     return f"""(
-    SELECT a.text, b.text AS label, coalesce(round(list_cosine_similarity(a.vector, b.vector), 6), 0) AS score
+    SELECT a.text, b.text AS label,
+           CASE WHEN a.size * b.size > 0 THEN round(list_dot_product(a.v, b.v) / (a.size * b.size), 6) ELSE 0 END AS score
     FROM {side(texts)} a, {side(labels)} b)"""
 
 

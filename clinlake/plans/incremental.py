@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.operators import incremental, versions
-from clinlake.operators.layouts import resolve_layouts, standard_mapping
-from clinlake.operators.pivot import apply_layouts
+from clinlake.operators.pivot import pivot_parts
 from clinlake.plans.coding import default_coder
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import Lake, write_table
@@ -35,10 +34,9 @@ def incremental_pivot_refresh(spark: SparkSession, input_dir: str, lake_dir: str
     """
     inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
     tables, coder = inputs.clinical(), default_coder(inputs)
-    layouts = resolve_layouts(standard_mapping(tables), tables)
 
     def parts_of(patient_rows: DataFrame) -> list[DataFrame]:
-        return apply_layouts(tables | {"clinic_patient": patient_rows}, layouts)
+        return pivot_parts(tables | {"clinic_patient": patient_rows})
 
     patients = incremental.patient_table(lake.processed("patients"), inputs["clinic_patient"])
     pivot = incremental.pivot_table(spark, lake.pivot("current_patients"))

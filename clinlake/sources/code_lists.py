@@ -18,7 +18,7 @@ from clinlake.sources.files import utf8_text
 DESCRIPTION_HEADERS = ("libelle", "lib_long")
 CODE_HEADERS = ("cim10",)
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
+_QUOTED = r'"((?:[^"]++|"")*+)"?'
 _FIELD = rf"(?:{_QUOTED})?+[^;\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:;{_FIELD})*+"
 
@@ -28,7 +28,7 @@ def scan_code_lists(files: DataFrame) -> DataFrame:
 
     A file that isn't UTF-8, or lacks the code or the description column, gives one row with the error ``rejected``.
     """
-    text = F.regexp_replace(utf8_text(), "^﻿", "")
+    text = F.regexp_replace(utf8_text(), "^\N{BYTE ORDER MARK}", "")
     split = files.select("file_path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
     header = F.transform(_fields(F.get("records", 0)), F.lower)
     located = split.withColumns(
@@ -61,7 +61,7 @@ def read_code_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({_FIELD})"), 1)
 
 
 def _last_match(header: Column, parts: Sequence[str]) -> Column:

@@ -103,6 +103,9 @@ OBSTETRIC_COLUMNS = (
 CONDITION_WORDS = ("diagnosis", "disease")
 LOCATION_WORDS = ("ward", "department")
 
+# The code of every column that is an observation by its exact name.
+OBSERVATION_CODES = MEASUREMENT_CODES | dict.fromkeys(OBSTETRIC_COLUMNS, OBSTETRIC_CODE) | TEST_RESULT_CODES
+
 # Parts of a type name that place it in a family, for database and Spark types alike.
 TEXT_TYPES = ("char", "text", "string")
 TEMPORAL_TYPES = ("date", "timestamp")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import datetime
+import io
 import math
 from collections import Counter
 from pathlib import Path
@@ -16,6 +19,18 @@ from pyspark.sql.types import StructType
 from clinlake.sources.inputs import SCHEMAS
 
 
+@contextlib.contextmanager
+def configured(spark: SparkSession, conf: dict):
+    """Set options that the session doesn't otherwise set, for the duration of a block."""
+    for key, value in conf.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+
+
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's input tables as views."""
     connection = duckdb.connect()
@@ -46,6 +61,11 @@ def frame(schema: str, rows) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def files(contents: dict[str, str | bytes]) -> list[tuple]:
+    """Rows of ``lake_files``."""
+    return [(path, "2025-01-01", data.encode() if isinstance(data, str) else data) for path, data in contents.items()]
+
+
 def write_inputs(folder: Path, **tables) -> str:
     """An input folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -56,10 +76,20 @@ def write_inputs(folder: Path, **tables) -> str:
 
 
 def rows_of(df: DataFrame, *columns: str) -> Counter:
-    """The rows as a multiset of tuples."""
+    """The rows as a multiset of tuples, with dates and times as text."""
     return Counter(_hashable(row) for row in (df.select(*columns) if columns else df).toArrow().to_pylist())
 
 
+def bag(*rows: tuple) -> Counter:
+    return Counter(rows)
+
+
+def physical_plan(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names and equal rows in any order, allowing for the last of six decimals."""
     assert actual.column_names == expected.column_names
@@ -75,6 +105,8 @@ def _hashable(value):
         value = list(value.values())
     if isinstance(value, list):
         return tuple(map(_hashable, value))
+    if isinstance(value, datetime.date):
+        return str(value)
     return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
 
