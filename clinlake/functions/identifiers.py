@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 def record_key(*parts: Column | str) -> Column:
     """The parts as text between colons, such as ``<source>:<id>``; null if any part is null."""
     first, *rest = (_column(part).cast("string") for part in parts)
-    return F.concat(first, *(F.concat(F.lit(":"), part) for part in rest))
+    colon = F.lit(":")
+    return F.concat(first, *(piece for part in rest for piece in (colon, part)))
 
 
 def surrogate_id(*parts: Column | str) -> Column:

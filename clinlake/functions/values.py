@@ -26,6 +26,8 @@ def parse_number(text: Column | str) -> Column:
 
 def lenient_cast(value: Column, from_type: str, to_type: str) -> Column:
     """Convert between two Spark types. Fractions are cut toward zero, so the text ``2.7`` is the integer 2."""
+    if from_type == to_type:
+        return value
     if from_type == "string" and to_type in ("double", "int", "bigint"):
         number = parse_number(value)
         if to_type == "double":

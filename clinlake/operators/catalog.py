@@ -63,10 +63,7 @@ def score_table_relevance(
     threshold: float = vocabulary.RELEVANCE_THRESHOLD,
 ) -> DataFrame:
     """Each candidate's ``score``: how near its own name or any column name comes to a keyword in meaning."""
-    own_names = candidate_tables(tables).select(*TABLE, F.col("table_name").alias("term"), F.lit(True).alias("own"))
-    terms = own_names.union(in_source_schema(columns).select(*TABLE, "column_name", F.lit(False)))
-    matcher = VectorMatcher(numbered_labels(tables.sparkSession, keywords), encoder)
-    scores = materialize(matcher.best(terms, "term").drop("label"))
+    terms, scores = _scored_terms(tables, columns, encoder, keywords)
     return (
         lookup(terms, scores, ["term"])
         .groupBy(TABLE)
@@ -91,8 +88,9 @@ def select_source_tables(
 
     named = listed_tables(registry).withColumn("method", F.lit("allow_list"))
     if encoder:
-        relevant = score_table_relevance(tables, columns, encoder).filter("relevant")
-        named = named.union(relevant.select(*TABLE, F.lit("similarity")))
+        terms, scores = _scored_terms(tables, columns, encoder, vocabulary.RELEVANCE_KEYWORDS)
+        relevant = lookup(terms, scores.filter(F.col("score") >= vocabulary.RELEVANCE_THRESHOLD), ["term"], "semi")
+        named = named.union(relevant.select(*TABLE, F.lit("similarity")).distinct())
     with_keyword = candidates.filter((F.col("method") == "keyword") & has_keyword())
     return with_keyword.unionByName(candidates.join(named, [*TABLE, "method"], "semi"))
 
@@ -146,3 +144,13 @@ def discover_tables(registry: DataFrame, tables: DataFrame, columns: DataFrame,
     silent = database_sources(registry).join(tables.select("source_name").distinct(), "source_name", "anti")
     unreachable = silent.select("source_name", F.lit("unreachable").alias("error"))
     return found.unionByName(unreachable, allowMissingColumns=True)
+
+
+def _scored_terms(
+    tables: DataFrame, columns: DataFrame, encoder: Encoder, keywords: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Every table's terms (its ``own`` name and its columns' names), and each distinct term's best score."""
+    own_names = candidate_tables(tables).select(*TABLE, F.col("table_name").alias("term"), F.lit(True).alias("own"))
+    terms = own_names.union(in_source_schema(columns).select(*TABLE, "column_name", F.lit(False)))
+    matcher = VectorMatcher(numbered_labels(tables.sparkSession, keywords), encoder)
+    return terms, materialize(matcher.best(terms, "term").drop("label"))

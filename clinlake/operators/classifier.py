@@ -33,6 +33,7 @@ def classify(rows: DataFrame, inputs: Sequence[str], label: Column, tiers: Seque
     for items that have no known feature in an earlier one, and the last tier competes with the commonest label.
     With nothing to learn from, ``predicted`` is null.
     """
+    rows = materialize(rows)
     items = materialize(rows.groupBy(*inputs, label.alias("_label")).count())
     # A digest stands for the inputs, so that a long text isn't shuffled once per feature.
     items = items.withColumn("_item", F.md5(F.to_json(F.struct(*inputs))))

@@ -85,15 +85,19 @@ def chapter_order(code_list: DataFrame) -> DataFrame:
     return lines.groupBy(F.col("chapitre").alias("chapter")).agg(F.min("line_no").alias("line_no"))
 
 
-def validate_codes(df: DataFrame, typed: str, code_list: DataFrame) -> DataFrame:
-    """Add the standard ``code``, its ``description``, and a ``status``: ``listed``, ``unlisted`` or ``malformed``."""
+def validate_codes(df: DataFrame, typed: str, code_list: DataFrame, codes_in: DataFrame | None = None) -> DataFrame:
+    """Add the standard ``code``, its ``description``, and a ``status``: ``listed``, ``unlisted`` or ``malformed``.
+
+    ``codes_in`` is a cheaper table with the same typed codes, such as the rows before their repeats were removed.
+    """
     listed = (
         code_list.filter(F.isnotnull("code_cim10"))
         .groupBy(F.col("code_cim10").alias("code"))
         .agg(F.min_by("libelle", F.when(F.isnotnull("libelle"), F.col("line_no"))).alias("description"))
         .withColumn("status", F.lit("listed"))
     )
-    checked = lookup(df.withColumn("code", standard_code(typed)), listed, ["code"])
+    code = standard_code(typed).alias("code")
+    checked = lookup(df.select("*", code), listed, ["code"], count_in=(df if codes_in is None else codes_in).select(code))
     return checked.withColumn("status", F.coalesce("status", F.nvl2("code", F.lit("unlisted"), F.lit("malformed"))))
 
 

@@ -16,7 +16,7 @@ from clinlake import settings
 from clinlake.functions.text import words
 from clinlake.functions.vectors import collect_vector
 from clinlake.operators.kernels import known_terms, sum_word_vectors, to_matrix, unit_vectors
-from clinlake.operators.skew import lookup
+from clinlake.operators.skew import lookup, spread
 
 
 class Encoder(Protocol):
@@ -114,5 +114,4 @@ class ModelEncoder:
                 vectors[texts.is_null().to_numpy(zero_copy_only=False)] = 0
                 yield unit_vectors(vectors)
 
-        # A model costs far more per row than the row's size suggests, so the rows are spread over all cores.
-        return df.repartition(settings.parallelism(df.sparkSession), column).withColumn("embedding", embed(column))
+        return spread(df, column).withColumn("embedding", embed(column))

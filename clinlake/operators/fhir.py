@@ -54,6 +54,17 @@ def encounter_resources(evaluations: DataFrame, appointments: DataFrame, stays:
     )
 
 
+def location_resources(evaluations: DataFrame, appointments: DataFrame, stays: DataFrame) -> DataFrame:
+    """One resource per ward that an encounter took place in, with how often and over which period it was used."""
+    encounters = encounter_resources(evaluations, appointments, stays).filter(F.isnotnull("location"))
+    wards = encounters.groupBy("source_name", F.col("location").alias("name")).agg(
+        F.count("*").alias("encounter_count"),
+        F.min("period_start").alias("first_used"),
+        F.max("period_start").alias("last_used"),
+    )
+    return wards.select(record_key("source_name", "name").alias("resource_id"), "*")
+
+
 def observation_resources(evaluations: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One coded observation per measured value, neither range-checked nor converted between units."""
     measured = _observations(evaluations, _EVALUATION_MEASURES, evaluation_time())
@@ -64,7 +75,7 @@ def condition_resources(evaluations: DataFrame, code_list: DataFrame, coder: Dia
     """A clinician's code wins if it is in the code list; otherwise the text is coded automatically."""
     records = _with_patient(evaluations, evaluation_time().alias("recorded"), "info_diagnosis", "icd_code")
     listed = F.col("status") == "listed"
-    diagnosed = validate_codes(records, "icd_code", code_list).filter(listed | F.isnotnull("info_diagnosis"))
+    diagnosed = validate_codes(records, "icd_code", code_list, evaluations).filter(listed | F.isnotnull("info_diagnosis"))
     automatic = F.when(F.col("diagnosis_code") == vocabulary.UNKNOWN_CODE, "none").otherwise("similarity")
     return coder.code_rows(diagnosed.drop("description"), "info_diagnosis", texts_in=evaluations).select(
         record_key(*RECORD).alias("resource_id"),

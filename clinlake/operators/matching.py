@@ -22,7 +22,7 @@ from clinlake.functions.text import trigrams
 from clinlake.operators.clustering import fit_kmeans
 from clinlake.operators.encoders import Encoder, distinct_texts
 from clinlake.operators.kernels import SCORE_DECIMALS, nearest_sets, nearest_vectors, to_lists, to_matrix
-from clinlake.operators.skew import lookup
+from clinlake.operators.skew import lookup, spread
 from clinlake.storage import materialize
 
 
@@ -124,7 +124,7 @@ class TrigramMatcher:
         self._shared = _broadcast_if_small(self._labels)
 
     def best(self, df: DataFrame, column: str) -> DataFrame:
-        texts = distinct_texts(df, column).repartition(settings.parallelism(df.sparkSession), column)
+        texts = spread(distinct_texts(df, column), column)
         if self._shared is None:
             return self._by_join(materialize(texts), column)
         match = _matching_function(nearest_sets, self._shared, self._labels, 1)

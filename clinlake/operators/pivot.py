@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import logging
 import math
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
@@ -77,12 +78,13 @@ def kept_patients(patients: DataFrame) -> DataFrame:
 
 def integrate(parts: Sequence[DataFrame], how: Literal["left", "full"], sizes: DataFrame | None = None) -> DataFrame:
     """Join the parts on ``patient_id``. A field that several of them supply takes the first value that isn't null."""
-    variants, renamed = {}, []
+    suppliers = Counter(field for part in parts for field in _fields(part))
+    variants, renamed = defaultdict(list), []
     for index, part in enumerate(parts):
-        names = {field: f"{field}_{index}" for field in _fields(part)}
+        names = {field: f"{field}_{index}" for field in _fields(part) if suppliers[field] > 1}
         renamed.append(part.drop("source_name").withColumnsRenamed(names))
         for field, name in names.items():
-            variants.setdefault(field, []).append(name)
+            variants[field].append(name)
     return coalesce_variants(join_all(renamed, "patient_id", how, sizes), variants)
 
 

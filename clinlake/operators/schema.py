@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions.values import lenient_cast
@@ -14,12 +14,12 @@ def conform_schema(df: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Exactly ``fields``, in their order and types. Missing fields and values that can't be converted are null."""
     present = dict(df.dtypes)
 
-    def conformed(name: str, to_type: str):
+    def conformed(name: str, to_type: str) -> Column | str:
         if name not in present:
-            return F.lit(None).cast(to_type)
-        return F.col(name) if present[name] == to_type else lenient_cast(F.col(name), present[name], to_type)
+            return F.lit(None).cast(to_type).alias(name)
+        return name if present[name] == to_type else lenient_cast(F.col(name), present[name], to_type).alias(name)
 
-    return df.select([conformed(name, to_type).alias(name) for name, to_type in fields.items()])
+    return df.select([conformed(name, to_type) for name, to_type in fields.items()])
 
 
 def coalesce_variants(df: DataFrame, variants: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -30,6 +30,14 @@ REGISTER_FIELDS = ("name", "birth_date", "date", "weight", "hb", "gravida", "war
 _DAY_RANGE = (-693_593, 2_958_465.99999)
 
 
+def table_from(rows: DataFrame, first_row: int, first_column: int, header: bool = True) -> DataFrame:
+    """Renumber a sheet so that a table lower down or further right, with or without a header, is the whole sheet."""
+    inside = F.filter("cells", lambda cell: cell["position"] >= first_column)
+    moved = F.transform(inside, lambda cell: cell.withField("position", cell["position"] - first_column + 1))
+    renumbered = {"row_no": F.col("row_no") - first_row + (1 if header else 2), "cells": moved}
+    return rows.filter(F.col("row_no") >= first_row).withColumns(renumbered).filter(F.size("cells") > 0)
+
+
 def sheet_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per sheet: its rightmost filled column, its data rows and their cells. All are null beside an ``error``."""
     is_data = F.col("row_no") > 1

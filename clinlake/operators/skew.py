@@ -47,12 +47,31 @@ def lookup(
         return facts.join(dimension, list(keys), how)
     slices = _by_key(F.xxhash64(*keys), {key: _slices(facts.sparkSession, rows) for key, rows in hot.items()}, 1)
     return (
-        facts.withColumn("_slice", F.pmod(F.hash("*"), slices))
+        facts.withColumn("_slice", F.pmod(_row_hash(facts), slices))
         .join(dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))), [*keys, "_slice"], how)
         .drop("_slice")
     )
 
 
+def rebalance(df: DataFrame, key: str, count_in: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each key together for writing, but slice a key that holds more than one task's share.
+
+    ``count_in`` is a cheaper table whose keys have about the same shares. Spark then merges and splits by size.
+    """
+    hot = hot_keys(df if count_in is None else count_in, [key])
+    share = max(sum(hot.values()) / settings.parallelism(df.sparkSession), settings.HOT_KEY_ROWS.get(df.sparkSession))
+    large = {value: math.ceil(rows / share) for value, rows in hot.items() if rows > share}
+    if not large:
+        return df.hint("rebalance", key)
+    sliced = df.withColumn("_slice", F.pmod(_row_hash(df), _by_key(F.xxhash64(key), large, 1)))
+    return sliced.hint("rebalance", key, "_slice").drop("_slice")
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread the keys over all cores, for work that costs far more than the size of its rows tells Spark."""
+    return df.repartition(settings.parallelism(df.sparkSession), F.xxhash64(key))
+
+
 def join_sizes(tables: Sequence[DataFrame], key: str) -> DataFrame:
     """Per non-null key, its number of ``rows`` in each table and the ``size`` that outer joins would give it."""
     tagged = union_all([table.select(key, F.lit(index).alias("table")) for index, table in enumerate(tables)])
@@ -122,12 +141,17 @@ def _deal(rows: DataFrame, slices: Column, copies: str) -> DataFrame:
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_count"))
         .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(count, slices) - 1)))
-        .withColumn("_slice", F.pmod(F.hash(*rows.columns) + turn, slices).cast("int"))
+        .withColumn("_slice", F.pmod(_row_hash(rows) + turn, slices).cast("int"))
         .withColumn(copies, F.ceil((count - turn) / slices).cast("int"))
         .drop("_count", "_turn")
     )
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """Spark can't hash maps, so they are left out."""
+    return F.hash(*(name for name, data_type in df.dtypes if "map<" not in data_type))
+
+
 def _slices(spark: SparkSession, rows: float) -> int:
     return min(math.ceil(rows / settings.HOT_KEY_ROWS.get(spark)), 8 * settings.parallelism(spark))
 

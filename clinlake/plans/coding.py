@@ -113,16 +113,17 @@ def learn_diagnosis_coder(spark: SparkSession, input_dir: str, test_from: str =
 def assign_code_chapter(spark: SparkSession, input_dir: str) -> DataFrame:
     """Place each clinician-entered code in the chapter whose range contains it."""
     inputs = Inputs(spark, input_dir)
-    placed = coding.with_chapter(_entered_codes(inputs), "icd_code", inputs["code_list"])
+    placed = coding.with_chapter(once(_clinician_coded(inputs), "icd_code"), "icd_code", inputs["code_list"])
     return placed.select(*RECORD, "category", "chapter", "title")
 
 
 def normalize_diagnosis_codes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Bring clinician-entered codes into standard form, and check them against the code list."""
     inputs = Inputs(spark, input_dir)
-    checked = coding.validate_codes(_entered_codes(inputs), "icd_code", inputs["code_list"])
+    coded = _clinician_coded(inputs)
+    checked = coding.validate_codes(once(coded, "icd_code"), "icd_code", inputs["code_list"], codes_in=coded)
     return checked.select(*RECORD, "code", "status", "description")
 
 
-def _entered_codes(inputs: Inputs) -> DataFrame:
-    return once(inputs["patient_evaluation"].filter(F.isnotnull("icd_code")), "icd_code")
+def _clinician_coded(inputs: Inputs) -> DataFrame:
+    return inputs["patient_evaluation"].filter(F.isnotnull("icd_code"))

@@ -27,13 +27,15 @@ from clinlake.sources.reports import ENTRY_FIELDS, reported_columns, union_repor
 log = logging.getLogger(__name__)
 
 
-def lake_daily_run(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def lake_daily_run(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, registry_path: str | None = None
+) -> DataFrame:
     """Ingest the databases, refresh allow-lists and mapping, build the pivot and publish the monthly report.
 
     Stages hand over through the lake only, and each leaves a marker when it is done. If the lake's last run didn't
     finish, this call continues it after the last marker; otherwise it starts a new run.
     """
-    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    inputs, lake = Inputs(spark, input_dir, registry_path), Lake(spark, lake_dir)
     run = _open_run(lake)
     done = storage.list_names(spark, run)
     for name, stage in STAGES.items():

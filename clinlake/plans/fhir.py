@@ -12,29 +12,42 @@ from clinlake.sources.lake import Lake, write_by_source
 
 def fhir_patients(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Turn the patient records into Patient resources."""
-    return _store(fhir.patient_resources(Inputs(spark, input_dir)["clinic_patient"]), lake_dir, "Patient")
+    patients = Inputs(spark, input_dir)["clinic_patient"]
+    return _store(fhir.patient_resources(patients), "Patient", lake_dir, sized_like=patients)
 
 
 def fhir_encounters(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Combine evaluations, appointments and stays into one table of Encounter resources."""
-    inputs = Inputs(spark, input_dir)
-    tables = (inputs[table] for table in ("patient_evaluation", "clinic_appointment", "inpatient_stay"))
-    return _store(fhir.encounter_resources(*tables), lake_dir, "Encounter")
+    evaluations, *others = _visits(Inputs(spark, input_dir))
+    return _store(fhir.encounter_resources(evaluations, *others), "Encounter", lake_dir, sized_like=evaluations)
+
+
+def fhir_locations(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Derive the Location resources that encounters refer to, since no source has a table of wards."""
+    locations = fhir.location_resources(*_visits(Inputs(spark, input_dir)))
+    return write_by_source(locations, Lake(spark, lake_dir).processed("fhir/Location"), small_sources=True)
 
 
 def fhir_observations(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Turn the wide measurement columns into one coded Observation per value."""
     inputs = Inputs(spark, input_dir)
-    observations = fhir.observation_resources(inputs["patient_evaluation"], inputs["perinatal_record"])
-    return _store(observations, lake_dir, "Observation")
+    evaluations = inputs["patient_evaluation"]
+    observations = fhir.observation_resources(evaluations, inputs["perinatal_record"])
+    return _store(observations, "Observation", lake_dir, sized_like=evaluations)
 
 
 def fhir_conditions(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Produce Condition resources, with the clinician's code where it is valid and an automatic one otherwise."""
     inputs = Inputs(spark, input_dir)
-    conditions = fhir.condition_resources(inputs["patient_evaluation"], inputs["code_list"], default_coder(inputs))
-    return _store(conditions, lake_dir, "Condition")
+    evaluations = inputs["patient_evaluation"]
+    conditions = fhir.condition_resources(evaluations, inputs["code_list"], default_coder(inputs))
+    return _store(conditions, "Condition", lake_dir, sized_like=evaluations)
+
+
+def _visits(inputs: Inputs) -> list[DataFrame]:
+    return [inputs[table] for table in ("patient_evaluation", "clinic_appointment", "inpatient_stay")]
 
 
-def _store(resources: DataFrame, lake_dir: str | None, resource_type: str) -> DataFrame:
-    return write_by_source(resources, Lake(resources.sparkSession, lake_dir).processed(f"fhir/{resource_type}"))
+def _store(resources: DataFrame, resource_type: str, lake_dir: str | None, sized_like: DataFrame) -> DataFrame:
+    path = Lake(resources.sparkSession, lake_dir).processed(f"fhir/{resource_type}")
+    return write_by_source(resources, path, count_in=sized_like)

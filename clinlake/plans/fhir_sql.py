@@ -23,6 +23,11 @@ FROM (SELECT *, 'evaluation' AS kind, coalesce(date, create_date) AS period_star
       UNION ALL BY NAME SELECT *, 'stay' AS kind, admission_date::TIMESTAMP AS period_start FROM inpatient_stay)
 WHERE patient_id IS NOT NULL"""
 
+FHIR_LOCATIONS = f"""
+SELECT source_name || ':' || location AS resource_id, source_name, location AS name, count(*) AS encounter_count,
+       min(period_start) AS first_used, max(period_start) AS last_used
+FROM ({FHIR_ENCOUNTERS}) WHERE location IS NOT NULL GROUP BY source_name, location"""
+
 FHIR_OBSERVATIONS = f"""
 WITH observed AS (
     SELECT source_name, id, patient_id, coalesce(date, create_date) AS effective,

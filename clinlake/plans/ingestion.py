@@ -22,9 +22,15 @@ from clinlake.storage import materialize
 DATABASE_REPORT = "database_report"
 
 
-def discover_and_ingest_databases(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Copy the relevant tables of every registered database to the raw zone, and report counts and failures."""
-    return summarize_report(ingest_extracts(Inputs(spark, input_dir), Lake(spark, lake_dir)))
+def discover_and_ingest_databases(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, registry_path: str | None = None
+) -> DataFrame:
+    """Copy the relevant tables of every registered database to the raw zone, and report counts and failures.
+
+    A table or source that fails is reported and doesn't stop the others. The full report, with ordered columns and
+    sample rows, and the list of failed tables are saved as JSON.
+    """
+    return summarize_report(ingest_extracts(Inputs(spark, input_dir, registry_path), Lake(spark, lake_dir)))
 
 
 def ingest_extracts(inputs: Inputs, lake: Lake) -> DataFrame:

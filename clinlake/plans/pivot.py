@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinlake.operators import pivot
 from clinlake.operators.layouts import supplying_tables
+from clinlake.operators.skew import union_all
 from clinlake.plans.coding import default_coder
+from clinlake.plans.workbooks import conform_workbook_rows
 from clinlake.sources.code_lists import read_code_list
 from clinlake.sources.inputs import CLINICAL_TABLES, Inputs
 from clinlake.sources.lake import Lake, write_table
@@ -47,6 +50,18 @@ def build_patient_pivot_outer(
     return write_table(pivot.build_outer_pivot(parts), lake.pivot("all_patients"))
 
 
+def build_pivot_with_workbooks(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Build the 19-field pivot from databases and visit registers together, removing duplicates across both.
+
+    A register's row describes a patient and a visit at once, so it joins the patient part and gives one pivot row.
+    """
+    inputs = Inputs(spark, input_dir)
+    patients, *records = pivot.pivot_parts(inputs.clinical())
+    visits = conform_workbook_rows(spark, input_dir).filter(F.isnotnull("patient_id")).drop("row_no")
+    rows = pivot.build_pivot([union_all([patients, visits]), *records], default_coder(inputs))
+    return write_table(rows, Lake(spark, lake_dir).pivot())
+
+
 def pivot_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell each hospital how far the pivot multiplies its rows and how many evaluations it loses."""
     return pivot.fanout_audit(pivot.pivot_parts(Inputs(spark, input_dir).clinical()))

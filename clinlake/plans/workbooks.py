@@ -67,12 +67,22 @@ def read_workbook_table(lake: Lake, source: str) -> DataFrame:
     return sheets.flat_table(typed, entry.columns)
 
 
-def scan_excel(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
-    """One sheet of one xlsx file (the first, by default) as a table with a header and inferred types."""
+def scan_excel(
+    spark: SparkSession,
+    path: str,
+    sheet: str | None = None,
+    header: bool = True,
+    infer_schema: bool = True,
+    first_row: int = 1,
+    first_column: int = 1,
+) -> DataFrame:
+    """One sheet of one xlsx file (the first, by default) as a table. Without ``infer_schema`` all columns are text."""
     file = spark.read.format("binaryFile").load(path)
     named = file.withColumns({"source_name": F.col("path"), "sheet_name": F.lit(sheet).cast("string")})
-    rows = materialize(read_named_sheets(named))
-    columns = materialize(sheets.column_lists(sheets.infer_columns(rows)))
+    rows = materialize(sheets.table_from(read_named_sheets(named), first_row, first_column, header))
+    inferred = sheets.infer_columns(rows)
+    typed = inferred if infer_schema else inferred.withColumn("data_type", F.lit("string"))
+    columns = materialize(sheets.column_lists(typed))
     found = columns.take(2)
     if len(found) != 1:
         raise ValueError(f"{path} is not one readable workbook with a filled sheet of that name")

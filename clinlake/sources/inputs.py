@@ -54,15 +54,21 @@ CLINICAL_TABLES = ("clinic_patient", "patient_evaluation", "clinic_appointment",
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as a Parquet file or folder named ``<table>.parquet``."""
+    """A folder that holds each input table as a Parquet file or folder named ``<table>.parquet``.
+
+    ``registry_path`` names a registry of sources to use instead of the folder's own.
+    """
 
     spark: SparkSession
     folder: str
+    registry_path: str | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def path(self, table: str) -> str:
+        if table == "source_registry" and self.registry_path:
+            return self.registry_path
         return f"{self.folder}/{table}.parquet"
 
     def clinical(self) -> dict[str, DataFrame]:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from clinlake import settings, storage
+from clinlake import storage
 from clinlake.functions.identifiers import folder_name
 from clinlake.functions.values import JSON_OPTIONS
+from clinlake.operators.skew import rebalance, spread
 
 # What a failed Spark read or write raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -60,17 +61,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_by_source(df: DataFrame, path: str, mode: str = "overwrite", small_sources: bool = False) -> DataFrame:
+def write_by_source(
+    df: DataFrame, path: str, mode: str = "overwrite", count_in: DataFrame | None = None, small_sources: bool = False
+) -> DataFrame:
     """Write a Parquet table with one folder per ``source_name``.
 
-    Rebalancing gives a small source one file and splits a large one over many tasks. With ``small_sources`` the cost
-    is in opening files, so the sources are spread over all cores instead.
+    A small source gets one file, and a large one is split over many tasks; ``count_in`` is a cheaper table to tell
+    them apart by. With ``small_sources`` the cost is in opening files, so the sources are spread over all cores.
     """
-    rows = df.withColumn(SOURCE_FOLDER, folder_name("source_name"))
-    if small_sources:
-        rows = rows.repartition(settings.parallelism(df.sparkSession), SOURCE_FOLDER)
-    else:
-        rows = rows.hint("rebalance", SOURCE_FOLDER)
+    rows = spread(df, "source_name") if small_sources else rebalance(df, "source_name", count_in)
+    rows = rows.withColumn(SOURCE_FOLDER, folder_name("source_name"))
     rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(SOURCE_FOLDER).parquet(path)
     return read_by_source(df.sparkSession, path, df.schema)
 

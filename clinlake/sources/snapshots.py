@@ -22,6 +22,7 @@ from clinlake.operators.schema import conform_schema, ddl
 from clinlake.operators.skew import lookup, union_all
 from clinlake.sources.jdbc import Database, scan_jdbc_partitioned
 from clinlake.sources.lake import SOURCE_FOLDER, SPARK_ERRORS, Lake, error_text, write_by_source, write_table
+from clinlake.vocabulary import SAMPLE_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -109,8 +110,11 @@ def _reconcile(variants: Sequence[DataFrame]) -> DataFrame | None:
 
 
 def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> DataFrame:
+    def write(group: DataFrame, mode: str) -> DataFrame:
+        return write_by_source(lookup(rows, group, ["source_name"], "semi"), path, mode, count_in=rows)
+
     try:
-        return _describe(write_by_source(lookup(rows, sources, ["source_name"], "semi"), path))
+        return _describe(write(sources, "overwrite"))
     except SPARK_ERRORS as error:
         log.warning("Writing %s failed; retrying by groups of sources: %s", path, error_text(error))
     try:
@@ -124,7 +128,7 @@ def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> DataFrame:
         group, bit = groups.popleft()
         retries += 1
         try:
-            stored = write_by_source(lookup(rows, group, ["source_name"], "semi"), path, mode="append")
+            stored = write(group, "append")
         except SPARK_ERRORS as error:
             if retries + len(groups) < _MAX_RETRIES and group.count() > 1:
                 side = F.getbit(F.xxhash64("source_name"), F.lit(bit))
@@ -135,7 +139,9 @@ def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> DataFrame:
 
 
 def _describe(stored: DataFrame) -> DataFrame:
-    return count_rows(stored).withColumnRenamed("row_count", "rows_written").join(sample_rows(stored), "source_name")
+    """A file of a snapshot holds one source, so the sample can be drawn from the first rows of the files."""
+    sample = sample_rows(stored.filter(stored.metadataColumn("_metadata")["row_index"] < SAMPLE_ROWS))
+    return count_rows(stored).withColumnRenamed("row_count", "rows_written").join(sample, "source_name")
 
 
 def _failed(sources: DataFrame, error: Exception) -> DataFrame:

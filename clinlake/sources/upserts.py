@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from clinlake import settings, storage
-from clinlake.operators.skew import lookup, union_all
+from clinlake import storage
+from clinlake.operators.skew import lookup, spread, union_all
 
 
 class _Commit(NamedTuple):
@@ -66,6 +66,7 @@ class UpsertTable:
         self._write(rows, _Commit(len(commits) + 1, "changes" if commits else "full", tag))
         if len(_since_last_copy(commits)) >= self.compact_after:
             self._write(self.read(), _Commit(len(commits) + 2, "full", ""))
+            self._opened.clear()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``."""
@@ -85,11 +86,8 @@ class UpsertTable:
         return union_all([self._empty(), *later]).select(self.keys).distinct()
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        writer = rows.write
-        if self.partition_by:
-            spread = rows.repartition(settings.parallelism(self.spark), self.partition_by)
-            writer = spread.write.partitionBy(self.partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._folder(commit))
+        writer = spread(rows, self.partition_by).write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(commit))
         storage.touch(self.spark, f"{self.path}/_commits/{commit.version:010d}.{commit.kind}.{quote(commit.tag, '')}")
 
     def _commits(self) -> list[_Commit]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clinlake import settings
+from clinlake.operators.skew import spread
 from clinlake.sources.xlsx import DECODE_ERRORS, Workbook
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,8 +36,8 @@ def read_all_sheets(files: DataFrame) -> DataFrame:
 def read_registered_sheets(registry: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of the sheet that each spreadsheet source names (the first, by default), by ``source_name``."""
     sources = registry.filter(F.col("source_type") == "excel").select("source_name", "file_path", "sheet_name")
-    # An inner join and an anti join, so that file contents are never the side that is broadcast or hashed.
-    found = files.select("file_path", "content").hint("no_broadcast_hash").join(sources, "file_path")
+    # Unlike a left join, an inner and an anti join let Spark bring the registry to the files instead of the reverse.
+    found = files.select("file_path", "content").join(sources, "file_path")
     missing = sources.join(files.select("file_path"), "file_path", "anti")
     return read_named_sheets(found).unionByName(
         missing.select("source_name", F.lit(0).alias("sheet_no"), F.lit("missing").alias("error")),
@@ -64,8 +64,7 @@ def _decode(workbooks: DataFrame, key: str) -> DataFrame:
                 for start in range(0, len(rows), _BATCH_ROWS):
                     yield pa.RecordBatch.from_struct_array(pa.array(rows[start : start + _BATCH_ROWS], row_type))
 
-    # Zipped XML is slow to decode for its size, so files are spread over all cores rather than packed by bytes.
-    return workbooks.repartition(settings.parallelism(workbooks.sparkSession), key).mapInArrow(decode, schema)
+    return spread(workbooks, key).mapInArrow(decode, schema)
 
 
 def _sheet_rows(workbook: dict) -> Iterator[tuple]:

@@ -60,14 +60,15 @@ class Workbook:
 
     def rows(self, part: str) -> Iterator[tuple[int, list[Cell]]]:
         """The number and the filled cells of each row of a sheet that has any."""
-        row_no = 0
+        row_no, columns = 0, {}
         for _, row in ElementTree.iterparse(self._archive.open(part)):
-            if _local(row.tag) != "row":
+            if not row.tag.endswith("}row"):
                 continue
             namespace = row.tag.removesuffix("row")
             row_no, position, cells = int(row.get("r", row_no + 1)), 0, []
             for cell in row.findall(f"{namespace}c"):
-                position = _column_number(cell.get("r", "")) or position + 1
+                letters = cell.get("r", "").rstrip("0123456789")
+                position = columns.get(letters) or columns.setdefault(letters, _column_number(letters)) or position + 1
                 if value := self._value(cell, namespace):
                     cells.append((position, *value))
             if not 0 < row_no <= MAX_ROWS or not _in_order(cells):
@@ -103,13 +104,13 @@ def _local(tag: str) -> str:
 
 def _text(item: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic hints."""
-    runs = (run for child in item if _local(child.tag) in ("t", "r") for run in child.iter())
-    return "".join(run.text or "" for run in runs if _local(run.tag) == "t")
+    runs = [run for child in item if not child.tag.endswith("}rPh") for run in child.iter()]
+    return "".join([run.text or "" for run in runs if run.tag.endswith("}t")])
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

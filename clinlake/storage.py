@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_FOLDER = f"clinlake-scratch-{uuid.uuid4().hex}"
+_scope: contextvars.ContextVar[str] = contextvars.ContextVar("scratch_scope", default="application")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,7 +41,20 @@ def scratch_folder(spark: SparkSession) -> str:
     fs, path = _resolve(spark, root)
     if not fs.exists(path) and fs.mkdirs(path):
         fs.deleteOnExit(path)
-    return f"{root}/{uuid.uuid4().hex}"
+    return f"{root}/{_scope.get()}/{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that a stream doesn't pile them up."""
+    name = uuid.uuid4().hex
+    token = _scope.set(name)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        fs, own_folder = _resolve(spark, f"{shared_root(spark)}/{_SCRATCH_FOLDER}/{name}")
+        fs.delete(own_folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clinlake.sources.upserts import UpsertTable
+from clinlake.storage import short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ def append_batches(rows: DataFrame, path: str, transform: Callable[[DataFrame],
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            transform(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            with short_lived_scratch(batch.sparkSession):
+                transform(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         finally:
             batch.unpersist()
 

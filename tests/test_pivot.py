@@ -9,12 +9,13 @@ import pytest
 from clinlake.operators.activity import monthly_activity
 from clinlake.operators.layouts import resolve_layouts, standard_layout, standard_mapping
 from clinlake.operators.pivot import build_pivot, pivot_parts
-from clinlake.plans.pivot import build_patient_pivot
+from clinlake.plans.pivot import build_patient_pivot, build_pivot_with_workbooks
 from clinlake.plans.reports import monthly_activity_report
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import SPARK_ERRORS
 from clinlake.vocabulary import PIVOT_FIELDS
-from tests.support import bag, frame, rows_of, write_inputs
+from tests.spreadsheets import workbook
+from tests.support import bag, files, frame, rows_of, write_inputs
 
 
 @pytest.fixture
@@ -76,6 +77,22 @@ def test_sources_follow_their_own_mapping_and_unusable_tables_are_skipped(spark,
     )
 
 
+def test_register_visits_join_the_pivot_and_its_deduplication(spark, tmp_path):
+    born = "1990-01-01"
+    register = [["patient_id", "name", "birth_date", "diagnosis"], [1, "Ana", born, "flu"], [2, "Bo", born], [None, "Cy"]]
+    folder = write_inputs(
+        tmp_path,
+        source_registry=[("post", "excel", "workbooks/visits.xlsx")],
+        lake_files=files({"workbooks/visits.xlsx": workbook({"visits": register})}),
+        clinic_patient=[("south", 1, "Ana", born), ("north", 1, "Bo", born)],
+        patient_evaluation=[{"source_name": "north", "id": 1, "patient_id": 1, "info_diagnosis": "tired"}],
+        code_list=[(1, "J11", "Flu")],
+        word_vectors=[("flu", [1.0])],
+    )
+    pivot = build_pivot_with_workbooks(spark, folder)
+    assert rows_of(pivot, "patient_id", "diagnosis_code") == bag(("post:1", "J11"), ("north:1", "UNKNOWN"))
+
+
 def test_the_job_stops_without_its_mapping_or_code_list(spark, clinic, lake, tmp_path):
     (cut_off := tmp_path / "mapping.json").write_text('{"north": {')
     with pytest.raises(ValueError, match="not a column mapping"):

@@ -120,6 +120,9 @@ def test_one_file_is_read_as_a_table(spark, tmp_path):
     table = workbooks.scan_excel(spark, str(path), "b")
     assert table.dtypes == [("a.b", "double"), ("day", "timestamp_ntz")]
     assert rows_of(table) == bag((1.0, "1900-01-01 00:00:00"))
+    corner = workbooks.scan_excel(spark, str(path), "b", header=False, infer_schema=False, first_row=2, first_column=2)
+    assert corner.dtypes == [("column#1", "string")]
+    assert rows_of(corner) == bag(("1900-01-01 00:00:00",))
     with pytest.raises(ValueError, match="readable workbook"):
         workbooks.scan_excel(spark, str(path), "c")
 
