@@ -97,7 +97,8 @@ def validate_codes(df: DataFrame, typed: str, code_list: DataFrame, codes_in: Da
         .withColumn("status", F.lit("listed"))
     )
     code = standard_code(typed).alias("code")
-    checked = lookup(df.select("*", code), listed, ["code"], count_in=(df if codes_in is None else codes_in).select(code))
+    codes = (df if codes_in is None else codes_in).select(code)
+    checked = lookup(df.select("*", code), listed, ["code"], count_in=codes)
     return checked.withColumn("status", F.coalesce("status", F.nvl2("code", F.lit("unlisted"), F.lit("malformed"))))
 
 

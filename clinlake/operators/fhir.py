@@ -75,7 +75,8 @@ def condition_resources(evaluations: DataFrame, code_list: DataFrame, coder: Dia
     """A clinician's code wins if it is in the code list; otherwise the text is coded automatically."""
     records = _with_patient(evaluations, evaluation_time().alias("recorded"), "info_diagnosis", "icd_code")
     listed = F.col("status") == "listed"
-    diagnosed = validate_codes(records, "icd_code", code_list, evaluations).filter(listed | F.isnotnull("info_diagnosis"))
+    checked = validate_codes(records, "icd_code", code_list, codes_in=evaluations)
+    diagnosed = checked.filter(listed | F.isnotnull("info_diagnosis"))
     automatic = F.when(F.col("diagnosis_code") == vocabulary.UNKNOWN_CODE, "none").otherwise("similarity")
     return coder.code_rows(diagnosed.drop("description"), "info_diagnosis", texts_in=evaluations).select(
         record_key(*RECORD).alias("resource_id"),

@@ -107,7 +107,8 @@ def standard_mapping(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     names = [{"table_name": table, "column_name": column} for table, df in tables.items() for column in df.columns]
     columns = F.inline(constant(names, "array<struct<table_name:string,column_name:string>>"))
-    return map_columns_by_rules(spark.range(1, numPartitions=1).select(F.lit(ALL_SOURCES).alias("source_name"), columns))
+    rows = spark.range(1, numPartitions=1).select(F.lit(ALL_SOURCES).alias("source_name"), columns)
+    return map_columns_by_rules(rows)
 
 
 def standard_layout(tables: Mapping[str, DataFrame], merge_fields: bool = False) -> Layout:

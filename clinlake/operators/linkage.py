@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.identifiers import card_number, record_key
+from clinlake.functions.rules import constant
 from clinlake.functions.text import plain_words, standard_spelling
 from clinlake.functions.vectors import dot
 from clinlake.operators.edit_join import pairs_within_distance
@@ -32,6 +33,11 @@ RARE_WORD_SPELLINGS = 12
 # One person seldom has more records than this. Beyond it, the odds of a match fall with the number of records.
 USUAL_RECORDS = 20
 
+# The share of matches expected before any label is seen, by edit distance (None: only a rare word in common), and
+# how many labelled pairs each of these expectations is worth.
+PRIOR_SHARES = {0: 0.95, 1: 0.9, 2: 0.7, None: 0.2}
+PRIOR_WEIGHT = 10.0
+
 _PROFILE = ["birth_date", "spelling", "gender"]
 
 
@@ -116,7 +122,7 @@ def _features() -> Column:
         word_only,
         estimated_birth,
         word_only & estimated_birth,
-        genders_known & (F.col("gender_a") == F.col("gender_b")),
+        ~genders_known,
         genders_known & (F.col("gender_a") != F.col("gender_b")),
         ~F.col("spelling_a").contains(" ") & ~F.col("spelling_b").contains(" "),
     ]
@@ -144,22 +150,30 @@ def _with_match_share(pairs: DataFrame, records: DataFrame) -> DataFrame:
     return pairs.join(agreeing, ["profile_a", "profile_b"], "left").withColumn("share", share)
 
 
+def _prior_examples(spark: SparkSession) -> DataFrame:
+    """``PRIOR_SHARES`` as made-up pairs of profiles, so that few labels, or none, still give a sensible model."""
+    pairs = [{"distance": distance, "share": share} for distance, share in PRIOR_SHARES.items()]
+    ordinary = {"spelling": F.lit("given family"), "gender": F.lit("female"), "records": F.lit(1)}
+    return spark.range(1, numPartitions=1).select(
+        F.inline(constant(pairs, "array<struct<distance:int,share:double>>")),
+        F.lit(PRIOR_WEIGHT).alias("weight"),
+        F.lit("2000-06-15").cast("date").alias("birth_date"),
+        *(value.alias(f"{name}_{side}") for name, value in ordinary.items() for side in ("a", "b")),
+    )
+
+
 def _fit(examples: DataFrame) -> Column:
     """Fit a logistic regression on the distinct feature patterns, and return it as an expression."""
-    # Two made-up pairs state the prior: equal full names match, and a shared word with different genders doesn't.
-    prior = examples.sparkSession.sql(
-        "SELECT DATE '2000-06-15' AS birth_date, 'a b' AS spelling_a, 'female' AS gender_a, 1 AS records_a, "
-        "1 AS records_b, * FROM VALUES ('a b', 'female', 0, 0.9D), ('a c', 'male', NULL, 0.1D) "
-        "AS prior(spelling_b, gender_b, distance, share)"
-    )
-    patterns = (
-        union_all([examples, prior])
-        .groupBy(_features().alias("features"), _crowding().alias("crowding"))
-        .agg(F.avg("share").alias("label"), F.count("*").alias("weight"))
+    weighted = union_all([examples.withColumn("weight", F.lit(1.0)), _prior_examples(examples.sparkSession)])
+    patterns = weighted.groupBy(_features().alias("features"), _crowding().alias("crowding")).agg(
+        (F.sum(F.col("share") * F.col("weight")) / F.sum("weight")).alias("label"), F.sum("weight").alias("weight")
     )
+    patterns = materialize(patterns)
+    # The penalty is that of a fixed number of pairs, so it fades as labels accumulate.
+    penalty = PRIOR_WEIGHT / patterns.agg(F.sum("weight")).first()[0]
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", offsetCol="crowding", regParam=1e-3, tol=1e-3
+        family="binomial", weightCol="weight", offsetCol="crowding", regParam=penalty, tol=1e-3
     )
-    model = regression.fit(materialize(patterns).withColumn("features", array_to_vector(F.col("features"))))
+    model = regression.fit(patterns.withColumn("features", array_to_vector(F.col("features"))))
     log_odds = dot(_features(), F.lit(model.coefficients.toArray().tolist())) + model.intercept + _crowding()
     return F.round(1 / (1 + F.exp(-log_odds)), 6)

@@ -81,7 +81,7 @@ def label_columns(columns: DataFrame, mappings: DataFrame) -> DataFrame:
 def predict_fields(columns: DataFrame, label: Column) -> DataFrame:
     """Learn from the columns that have a ``label``, and add a ``predicted`` field and a ``confidence`` to all.
 
-    A known name decides, alone or together with the type or the kind of table. A new name is judged by its words.
+    A known name decides, alone or together with the type or the kind of table. For a new name its words do.
     """
     table_words = sorted({"patient", *(word for route in vocabulary.FIELD_ROUTES for word in route.table_words)})
     inputs = {
@@ -167,7 +167,8 @@ def _accepted_target() -> Column:
     name, field, observation = F.col("column_name"), F.col("fhir_field"), _observation()
     text, temporal = _has_type(vocabulary.TEXT_TYPES), _has_type(vocabulary.TEMPORAL_TYPES)
     own_id = (name == "id") & F.lower("table_name").contains("patient")
-    coded = (field == observation["fhir_field"], F.struct(F.lit("Observation"), field, observation["code"]).cast(_TARGET))
+    coded_target = F.struct(F.lit("Observation"), field, observation["code"]).cast(_TARGET)
+    coded = (field == observation["fhir_field"], coded_target)
     evidence = {
         "id": (name.isin(*vocabulary.FOREIGN_KEY_COLUMNS) | own_id, _target("Patient", "id")),
         "name.given": (text, _target("Patient", "name.given")),

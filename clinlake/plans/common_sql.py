@@ -55,13 +55,14 @@ def similarities(texts: str, labels: str) -> str:
 
     return f"""(
     SELECT a.text, b.text AS label,
-           CASE WHEN a.size * b.size > 0 THEN round(list_dot_product(a.v, b.v) / (a.size * b.size), 6) ELSE 0 END AS score
+           CASE WHEN a.size * b.size > 0 THEN round(list_dot_product(a.v, b.v) / (a.size * b.size), 6) ELSE 0 END
+               AS score
     FROM {side(texts)} a, {side(labels)} b)"""
 
 
 CHAPTER_OF_CATEGORY = """(
     SELECT category, first(chapitre ORDER BY line_no) AS chapter, first(titre ORDER BY line_no) AS title
-    FROM (SELECT chr((65 + n // 100)::INT) || lpad((n - n // 100 * 100)::TEXT, 2, '0') AS category FROM range(2600) t(n))
+    FROM (SELECT printf('%s%02d', chr(letter::INT), n) AS category FROM range(65, 91) a(letter), range(100) b(n))
     JOIN code_list ON category BETWEEN codes[1:3] AND codes[5:7]
     WHERE chapitre IS NOT NULL AND regexp_full_match(codes, '[A-Z][0-9][0-9]-[A-Z][0-9][0-9]')
     GROUP BY category)"""

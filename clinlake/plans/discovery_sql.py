@@ -81,7 +81,8 @@ WITH derived AS (
            coalesce(list(table_name ORDER BY entry_no) FILTER (error IS NULL AND {_HAS_KEYWORD}), []) AS found
     FROM {_REPORTS} LEFT JOIN {ENTRIES} USING (source_name) WHERE readable GROUP BY source_name)
 SELECT source_name,
-       CASE WHEN len(r.tables_to_include) > 0 THEN 'kept' WHEN found IS NULL THEN 'no_report' ELSE 'filled' END AS action,
+       CASE WHEN len(r.tables_to_include) > 0 THEN 'kept' WHEN found IS NULL THEN 'no_report' ELSE 'filled' END
+           AS action,
        CASE WHEN action = 'filled' THEN found ELSE r.tables_to_include END AS tables_to_include,
        len(found)::INT AS derived_count
 FROM source_registry r LEFT JOIN derived USING (source_name)"""

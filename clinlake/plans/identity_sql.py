@@ -24,7 +24,8 @@ def uuid_of(text: str) -> str:
     return f"({digest}[1:12] || '5' || {digest}[14:16] || {variant} || {digest}[18:32])::UUID::TEXT"
 
 
-DEDUP_PATIENTS = f"SELECT patient_key, source_name, id, name, birth_date FROM {_WITH_KEPT_KEY} WHERE patient_key = own_key"
+DEDUP_PATIENTS = f"""
+SELECT patient_key, source_name, id, name, birth_date FROM {_WITH_KEPT_KEY} WHERE patient_key = own_key"""
 
 DUPLICATE_PATIENT_GROUPS = f"""
 SELECT name, birth_date, count(*) AS row_count, count(DISTINCT own_key) AS patient_count,
@@ -70,7 +71,8 @@ reached(own_key, origin) AS (
     UNION
     SELECT b, origin FROM reached JOIN links ON a = own_key),
 persons AS (
-    SELECT * FROM records JOIN (SELECT own_key, min(origin) AS master_key FROM reached GROUP BY own_key) USING (own_key))
+    SELECT * FROM records
+    JOIN (SELECT own_key, min(origin) AS master_key FROM reached GROUP BY own_key) USING (own_key))
 """
 
 MASTER_PATIENT_INDEX = f"""{_PERSONS}

@@ -17,7 +17,8 @@ SELECT source_name, table_name, table_type,
        CASE WHEN error IS NULL THEN coalesce(held, 0) END AS rows_written,
        error
 FROM {DISCOVERED_TABLES}
-LEFT JOIN (SELECT source_name, table_name, count(*) AS width FROM {COLUMNS} GROUP BY ALL) USING (source_name, table_name)
+LEFT JOIN (SELECT source_name, table_name, count(*) AS width FROM {COLUMNS} GROUP BY ALL)
+    USING (source_name, table_name)
 LEFT JOIN (SELECT source_name, table_name, count(*) AS held FROM {CLINICAL_ROWS} GROUP BY ALL)
     USING (source_name, table_name)"""
 

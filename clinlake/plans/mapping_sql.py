@@ -82,7 +82,8 @@ FROM (SELECT *, {_ACCEPTED} AS target FROM {_matched("reported")}) WHERE target
 
 MAP_COLUMNS_COMBINED = f"""
 SELECT source_name, table_name, ordinal_position, column_name,
-       CASE WHEN by_rule IS NOT NULL THEN 'rule' WHEN target IS NOT NULL THEN 'similarity' ELSE 'unmapped' END AS method,
+       CASE WHEN by_rule IS NOT NULL THEN 'rule' WHEN target IS NOT NULL THEN 'similarity' ELSE 'unmapped' END
+           AS method,
        {_TARGET}
 FROM (SELECT *, {_RULE} AS by_rule, coalesce(by_rule, {_ACCEPTED}) AS target FROM {_matched(_LOWER_CASED)})
 SEMI JOIN ({SELECT_SOURCE_TABLES}) USING (source_name, table_name)"""

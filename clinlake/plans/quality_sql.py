@@ -3,9 +3,10 @@
 from clinlake.plans.coding_sql import EVALUATIONS
 from clinlake.plans.common_sql import number
 
+_MEASURED = {"weight": "e.weight::DOUBLE", "height": "e.height", "bmi": "e.bmi", "hb": number("e.hb")}
 _POSSIBLE = ", ".join(
     f"CASE WHEN isfinite({value}) AND {value} > 0 THEN {value} END AS {name}"
-    for name, value in {"weight": "e.weight::DOUBLE", "height": "e.height", "bmi": "e.bmi", "hb": number("e.hb")}.items()
+    for name, value in _MEASURED.items()
 )
 
 CLEAN_RAW_EVALUATIONS = f"""

@@ -61,7 +61,8 @@ def copy_databases(databases: Sequence[Database], wanted: DataFrame, lake: Lake,
         number, (source, table, estimate, folder) = numbered
         try:
             rows = scan_jdbc_partitioned(spark, by_name[source], table, estimate=estimate)
-            tagged = rows.withColumnRenamed("source_name", "source_name_").select(F.lit(source).alias("source_name"), "*")
+            rows = rows.withColumnRenamed("source_name", "original_source_name")
+            tagged = rows.select(F.lit(source).alias("source_name"), "*")
             outcome = _describe(write_table(tagged, f"{lake.raw(table)}/{SOURCE_FOLDER}={folder}"))
         except SPARK_ERRORS as error:
             outcome = _failed(spark.range(1).select(F.lit(source).alias("source_name")), error)

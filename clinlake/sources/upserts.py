@@ -56,7 +56,7 @@ class UpsertTable:
         return [commit.tag for commit in self._commits() if commit.tag]
 
     def upsert(self, rows: DataFrame, tag: str = "", removed: DataFrame | None = None) -> None:
-        """Let ``rows`` replace all stored rows with the same keys, and delete those of the other keys in ``removed``."""
+        """Let ``rows`` replace all stored rows with the same keys, and delete the other keys in ``removed``."""
         commits = self._commits()
         if tag and any(commit.tag == tag for commit in commits):
             return
@@ -86,7 +86,9 @@ class UpsertTable:
         return union_all([self._empty(), *later]).select(self.keys).distinct()
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        writer = spread(rows, self.partition_by).write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        writer = rows.write
+        if self.partition_by:
+            writer = spread(rows, self.partition_by).write.partitionBy(self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(commit))
         storage.touch(self.spark, f"{self.path}/_commits/{commit.version:010d}.{commit.kind}.{quote(commit.tag, '')}")
 

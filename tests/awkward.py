@@ -28,7 +28,8 @@ _CONCEPTS = [
     ("birthdate", "naissance"),
     ("gender", "sexe"),
 ]
-_NAMES = [None, "", " ", "Ana Diaz", "Ana Diaz", "ana  diaz ", "Ana Dias", "Aná Diaz", "Diaz Ana", "Ana\tDiaz", "𝒜na", "Bo"]
+_NAMES = [None, "", " ", "Ana Diaz", "Ana Diaz", "ana  diaz ", "Ana Dias", "Aná Diaz", "Diaz Ana", "Ana\tDiaz"]
+_NAMES += ["𝒜na", "Bo"]
 _DAYS = [None, "1901-01-01", "1990-01-01", "1990-01-01", "1990-01-01", "2020-02-29"]
 _CARDS = [None, None, "", "K-000", "k 12", "K-12", "012", "13", "14", "sans"]
 _TIMES = [
@@ -50,6 +51,7 @@ _TEXTS = [None, "", " ", "fever", "FIÈVRE acute", "toux_chronic", "cough\ncough
 _CODES = [None, "", "a00", " b201 ", "B20.1", "B20,12", "B20.", "B2", "C50.123", "D49", "Z99\n", "É10"]
 _DELIVERIES = [None, "", " 2024-02-29 ", "2023-02-29", "29/02/2024", "01-03-2024", "20240301", "2024-03-01T23:59:59"]
 _DELIVERIES += ["2024-03-01 24:00:00", "1899-12-31", "2100-01-01", "1/3/2024", "2024-03", "2024-03-01\n"]
+_TEST_RESULTS = [None, "", " POS", "neg"]
 _COLUMNS = ["id", "ID", "patient", "Patient_Id", "patientXid", "name", "nom_prénom", "date", "create_date", "naissance"]
 _COLUMNS += ["birth_weight", "dashboard_id", "hbsag_hiv", "hiv", "sexe", "ward_name", "diagnosis", "a.b", " weight"]
 _TYPES = ["integer", "text", "character varying", "numeric", "double precision", "date", "TIMESTAMP"]
@@ -81,7 +83,7 @@ def _clinical_tables(chance: random.Random) -> dict[str, list]:
         "clinic_appointment": rows(12, patients, _TIMES, wards, [None, "", " DONE ", "cancel", "no_show", "draft"]),
         "inpatient_stay": rows(10, patients, _STAY_DAYS, _STAY_DAYS, wards, _TIMES),
         "perinatal_record": rows(
-            14, [None, *range(1, 30)], _DELIVERIES, _NUMBERS, _NUMBERS, counts, counts, counts, [None, "", " POS", "neg"]
+            14, [None, *range(1, 30)], _DELIVERIES, _NUMBERS, _NUMBERS, counts, counts, counts, _TEST_RESULTS
         ),
         "patient_changes": changes + changes[:5] + [(change[0] + 100, *change[1:]) for change in changes[:9]],
     }
@@ -114,7 +116,11 @@ def _fixed_tables() -> dict[str, list]:
     def vector(concept: int, length: float) -> list[float]:
         return [length * (place == concept) for place in range(len(_CONCEPTS))]
 
-    words = [(word, vector(index, 1 + rank / 4)) for index, same in enumerate(_CONCEPTS) for rank, word in enumerate(same)]
+    words = [
+        (word, vector(concept, 1 + rank / 4))
+        for concept, synonyms in enumerate(_CONCEPTS)
+        for rank, word in enumerate(synonyms)
+    ]
     code_list = [
         (9, "A01", "Fever"),
         (3, "A00", "fièvre"),

@@ -95,7 +95,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     found, wanted = (Counter(map(_hashable, table.to_pylist())) for table in (actual, expected))
     extra, missing = (sorted(rows.elements(), key=_coarse) for rows in (found - wanted, wanted - found))
-    assert len(extra) == len(missing), f"{len(actual)} rows for {len(expected)}; extra {extra[:3]}, missing {missing[:3]}"
+    assert len(extra) == len(missing), f"extra rows such as {extra[:3]}, missing rows such as {missing[:3]}"
     different = [(row, other) for row, other in zip(extra, missing) if not _close(row, other)]
     assert not different, f"{len(different)} rows differ, such as {different[:3]}"
 

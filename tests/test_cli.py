@@ -14,5 +14,6 @@ def test_every_job_is_listed_with_a_description(capsys):
 def test_a_job_takes_its_arguments_as_options(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     output = str(tmp_path / "page")
-    cli.main(["search_patients_page", awkward_dir, "--text", "DIA", "--page", "3", "--page-size", "2", "--output", output])
+    options = ["--text", "DIA", "--page", "3", "--page-size", "2", "--output", output]
+    cli.main(["search_patients_page", awkward_dir, *options])
     assert set(rows_of(spark.read.parquet(output), "position")) == {(5,), (6,)}

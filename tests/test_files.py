@@ -86,8 +86,9 @@ def test_sample_mappings_are_read_like_the_json_module_reads_them(spark, sample_
 
 
 def test_empty_repeated_and_corrupt_mappings():
-    texts = ["{}", '{"s": {}}', '{"s": {"t": {}}}', '{"s": {"t": {"c": {}}}}', "", "[]", "null", "{} x", "{}}", "{'s': {}}"]
-    texts += ['{"s": null}', '{"s": {"t": []}}', '{"s": {"t": {"c": "id"}}}', '{"s": {"t": {"c": null}}}', '{"s": {"t": {']
+    texts = ["{}", '{"s": {}}', '{"s": {"t": {}}}', '{"s": {"t": {"c": {}}}}']
+    texts += ["", "[]", "null", "{} x", "{}}", "{'s': {}}", '{"s": {"t": {']
+    texts += ['{"s": null}', '{"s": {"t": []}}', '{"s": {"t": {"c": "id"}}}', '{"s": {"t": {"c": null}}}']
     texts += ['{"s": {"t": {"\\u00e9": {"code": "1"}, "é": {"fhir_field": "id", "note": [1]}}}}', b'{"\xff": {}}']
     contents = files({str(number): text for number, text in enumerate(texts)})
     assert rows_of(scan_mappings(frame("lake_files", contents).drop("modified_at"))) == expected(mapping_rows, contents)

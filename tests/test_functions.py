@@ -17,10 +17,10 @@ def assert_maps(expression: Column, expected: dict, input_type: str = "string")
 
 
 def test_words_are_runs_of_letters():
-    combining_accent = "e\u0301t"
+    decomposed = "e\u0301t"
     assert_maps(
         text.words("v"),
-        {"Birth_date2.É": ("birth", "date", "é"), combining_accent: ("e", "t"), "a a": ("a", "a"), "12": (), None: None},
+        {"Birth_date2.É": ("birth", "date", "é"), decomposed: ("e", "t"), "a a": ("a", "a"), "12": (), None: None},
     )
 
 

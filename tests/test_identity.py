@@ -5,7 +5,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from clinlake import settings
 from clinlake.operators.components import connected_components

@@ -60,7 +60,8 @@ def test_the_column_mapper_is_as_good_as_remembering_names(spark, sample_dir):
 def test_the_patient_matcher_beats_identical_names_on_held_out_pairs(spark, sample_dir):
     labelled = duck(sample_dir).sql(
         """WITH carded AS (
-               SELECT DISTINCT source_name || ':' || id AS k, name, birth_date, regexp_replace(ident_no, '[^0-9]', '', 'g') AS card
+               SELECT DISTINCT source_name || ':' || id AS k, name, birth_date,
+                      regexp_replace(ident_no, '[^0-9]', '', 'g') AS card
                FROM clinic_patient WHERE regexp_matches(ident_no, '[1-9]'))
            SELECT a.k, b.k, a.card = b.card, a.name = b.name, year(birth_date) % 5 = 0
            FROM carded a JOIN carded b USING (birth_date) WHERE a.k < b.k"""
@@ -80,7 +81,8 @@ def test_the_patient_matcher_beats_identical_names_on_held_out_pairs(spark, samp
 
 
 def test_without_labels_equal_names_match_but_a_placeholder_does_not():
-    people = [("a", 1, "Zoé Vega", "1991-05-06"), ("b", 1, "VEGA  Zoe", "1991-05-06"), ("b", 2, "Zoé Vega", "1991-05-07")]
+    born = "1991-05-06"
+    people = [("a", 1, "Zoé Vega", born), ("b", 1, "VEGA  Zoe", born), ("b", 2, "Zoé Vega", "1991-05-07")]
     crowd = [("c", id, "Not Known", "1901-01-01") for id in range(3_000)]
     matches = learn_matches(frame("clinic_patient", [*people, *crowd, ("d", 1), ("d", 2)]), held_out=F.lit(False))
     assert rows_of(matches, "key_a", "key_b", "label") == bag(("a:1", "b:1", None))

@@ -79,7 +79,8 @@ def test_sources_follow_their_own_mapping_and_unusable_tables_are_skipped(spark,
 
 def test_register_visits_join_the_pivot_and_its_deduplication(spark, tmp_path):
     born = "1990-01-01"
-    register = [["patient_id", "name", "birth_date", "diagnosis"], [1, "Ana", born, "flu"], [2, "Bo", born], [None, "Cy"]]
+    register = [["patient_id", "name", "birth_date", "diagnosis"], [1, "Ana", born, "flu"], [2, "Bo", born]]
+    register.append([None, "Cy"])
     folder = write_inputs(
         tmp_path,
         source_registry=[("post", "excel", "workbooks/visits.xlsx")],
@@ -117,4 +118,5 @@ def test_groups_with_a_null_key_merge_only_on_request():
     assert rows_of(monthly_activity(pivot)) == bag(
         january, ("2024-02-01", None, 1, 0), ("2024-02-01", None, 0, 1), (None, "A", 0, 1)
     )
-    assert rows_of(monthly_activity(pivot, drop_undated=True, null_safe=True)) == bag(january, ("2024-02-01", None, 1, 1))
+    merged = monthly_activity(pivot, drop_undated=True, null_safe=True)
+    assert rows_of(merged) == bag(january, ("2024-02-01", None, 1, 1))

@@ -1,8 +1,10 @@
 """Jobs that are stopped, fail in part, or run again on the same lake. All rows are made up for the tests."""
 
+import itertools
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.operators import incremental
@@ -17,6 +19,10 @@ from tests import awkward
 from tests.support import assert_same_rows, bag, duck, frame, rows_of, write_inputs
 
 
+def failing_where(rows: DataFrame, condition: Column) -> DataFrame:
+    return rows.withColumn("id", F.when(condition, F.raise_error("made-up failure")).otherwise(F.col("id")))
+
+
 def test_a_stopped_daily_run_continues_and_a_finished_one_starts_again(spark, awkward_dir, lake, monkeypatch):
     finished = []
 
@@ -59,7 +65,8 @@ def test_the_registry_is_backed_up_and_can_be_refreshed_in_place(spark, lake):
 
     saved = Inputs(spark, lake.metadata(""))
     discovery.save_allow_lists(saved["source_registry"], derived, lake)
-    assert rows_of(saved["source_registry"], "tables_to_include", "disable_taln") == bag((("ward",), True), (("t",), None))
+    refreshed = rows_of(saved["source_registry"], "tables_to_include", "disable_taln")
+    assert refreshed == bag((("ward",), True), (("t",), None))
     discovery.save_allow_lists(saved["source_registry"], derived, lake, overwrite=True)
     assert set(rows_of(saved["source_registry"], "tables_to_include")) == {(("ward",),)}
 
@@ -73,14 +80,15 @@ def test_one_report_accounts_for_every_kind_of_source(spark, awkward_dir):
 def test_a_failing_source_or_table_does_not_stop_the_other_snapshots(spark, awkward_dir, lake):
     good, bad, other = awkward.SOURCES
     stays = Inputs(spark, awkward_dir)["inpatient_stay"]
-    wanted = frame("source_name string, table_name string", [(s, t) for s in awkward.SOURCES for t in ("stays", "lost")])
+    wanted = frame("source_name string, table_name string", itertools.product(awkward.SOURCES, ["stays", "lost"]))
     copy_extracts({"stays": stays}, wanted, lake)
 
-    poisoned = stays.withColumn("id", F.when(F.col("source_name") == bad, F.raise_error("bad row")).otherwise(F.col("id")))
-    lost = stays.withColumn("id", F.raise_error("disk full").cast("bigint"))
+    poisoned = failing_where(stays, F.col("source_name") == bad)
+    lost = failing_where(stays, F.lit(True))
     outcomes = copy_extracts({"stays": poisoned, "lost": lost}, wanted, lake)
     assert rows_of(outcomes.select("source_name", "table_name", F.isnull("error"))) == bag(
-        (good, "stays", True), (other, "stays", True), (bad, "stays", False), *((s, "lost", False) for s in awkward.SOURCES)
+        *((source, "stays", source in (good, other)) for source in awkward.SOURCES),
+        *((source, "lost", False) for source in awkward.SOURCES),
     )
     stored = spark.read.parquet(lake.raw("stays"))
     assert rows_of(stored, *stays.columns) == rows_of(stays.filter(F.col("source_name") != bad))
@@ -120,7 +128,7 @@ def test_a_failed_upsert_leaves_the_last_good_table(spark, lake):
     table = UpsertTable(spark, lake.processed("t"), "id bigint", ["id"])
     table.upsert(spark.range(2))
     with pytest.raises(SPARK_ERRORS):
-        table.upsert(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("x")).alias("id")))
+        table.upsert(failing_where(spark.range(9), F.col("id") == 8))
     assert rows_of(table.read()) == bag((0,), (1,))
     table.upsert(spark.range(1, 3))
     assert rows_of(table.read()) == bag((0,), (1,), (2,))

@@ -9,7 +9,10 @@ from clinlake.operators.ordering import GroupOrder, in_group_order
 from clinlake.operators.skew import join_all, lookup
 from tests.support import configured, frame, rows_of
 
-SHUFFLED_AS_PLANNED = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+SHUFFLED_AS_PLANNED = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 
 
 def largest_task_share(df: DataFrame) -> float:

@@ -24,7 +24,10 @@ CASES = {
     streams.stream_ingest_evaluations: (["patient_evaluation"], LANDED_EVALUATIONS),
     streams.stream_latest_points: (["patient_evaluation"], dashboards_sql.DASHBOARD_LATEST_POINTS),
     streams.stream_monthly_activity: (["patient_evaluation", "inpatient_stay"], reports_sql.MONTHLY_ACTIVITY_BY_EVENT),
-    streams.stream_code_diagnoses: (["patient_evaluation"], f"FROM ({coding_sql.CODE_DIAGNOSES}) WHERE score IS NOT NULL"),
+    streams.stream_code_diagnoses: (
+        ["patient_evaluation"],
+        f"SELECT * FROM ({coding_sql.CODE_DIAGNOSES}) WHERE score IS NOT NULL",
+    ),
     streams.stream_patient_upserts: (["patient_changes"], incremental_sql.UPSERT_PATIENT_CHANGES),
     streams.stream_duplicate_patients: (
         ["clinic_patient"],
@@ -49,7 +52,8 @@ def test_a_stream_survives_a_crash_and_ends_like_its_batch_job(spark, tmp_path,
 
     streamed, statement = CASES[job]
     tables = awkward.tables()
-    tables["patient_evaluation"] += [("north", 100 + day, 3, f"2024-03-{day:02d}", None, 1, day) for day in range(1, 31)]
+    daily_weights = [("north", 100 + day, 3, f"2024-03-{day:02d}", None, 1, day) for day in range(1, 31)]
+    tables["patient_evaluation"] += daily_weights
     for table, rows in tables.items():
         random.Random(2).shuffle(rows)
         deliver(table, "first", rows[::2] if table in streamed else rows)

@@ -61,7 +61,8 @@ def test_cells_without_addresses_rich_text_formulas_and_the_1904_calendar():
         '<row><c t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r><rPh><t>x</t></rPh></is></c><c s="1"/>'
         '<c t="str"><f>A1</f><v>ab</v></c><c r="AA1" s="1"><v>0</v></c><c t="d"><v>1900-01-01T12:00:00</v></c></row>'
     )
-    cells = [(1, "string", "ab", None), (3, "string", "ab", None), (27, "timestamp", None, 1462), (28, "timestamp", None, 2.5)]
+    cells = [(1, "string", "ab", None), (3, "string", "ab", None)]
+    cells += [(27, "timestamp", None, 1462), (28, "timestamp", None, 2.5)]
     assert decoded(workbook({"s": row}, from_1904=True)) == [(1, cells)]
 
 
@@ -132,7 +133,8 @@ def test_sample_schemas_agree_with_a_direct_reading(spark, sample_dir, sample_sh
     expected = []
     for source, cells in sample_sheets.items():
         for position in range(1, max((column for _, column in cells), default=0) + 1):
-            kinds = [type_names[type(value)] for (row, column), value in cells.items() if row > 1 and column == position]
+            values = [value for (row, column), value in cells.items() if row > 1 and column == position]
+            kinds = [type_names[type(value)] for value in values]
             data_type = kinds[0] if len(set(kinds)) == 1 else "string"
             expected.append((source, position, cells.get((1, position)), data_type, len(kinds)))
     assert rows_of(workbooks.infer_workbook_schemas(spark, sample_dir)) == bag(*expected)
@@ -144,7 +146,8 @@ def test_sample_snapshots_hold_every_cell(spark, sample_dir, sample_sheets, lake
     report = workbooks.ingest_workbooks(spark, sample_dir, lake.root).filter("error IS NULL")
     assert rows_of(report, "source_name", "row_count", "cell_count") == bag(*expected)
     stored = spark.sql(
-        "SELECT source_name, count(*), sum(size(texts) + size(numbers) + size(times) + size(flags)) FROM {raw} GROUP BY 1",
+        "SELECT source_name, count(*), sum(size(texts) + size(numbers) + size(times) + size(flags)) "
+        "FROM {raw} GROUP BY source_name",
         raw=spark.read.parquet(lake.raw("workbooks")),
     )
     assert rows_of(stored) == bag(*(sizes for sizes in expected if sizes[1]))
