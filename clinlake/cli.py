@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame
 from clinlake import plans
 from clinlake.session import build_session
 
+_JOB_ARGUMENTS = {("spark", "input_dir"), ("spark", "connections_path")}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``clinlake.plans`` that start with the arguments ``spark, input_dir``."""
+    """The public functions of ``clinlake.plans`` that take ``spark`` and then the path of their input."""
     modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "clinlake.plans."))
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+        if not name.startswith("_") and tuple(inspect.signature(function).parameters)[:2] in _JOB_ARGUMENTS
     }
 
 

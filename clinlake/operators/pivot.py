@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from clinlake.functions.identifiers import record_key, surrogate_id
 from clinlake.functions.text import quoted
 from clinlake.functions.values import lenient_cast
+from clinlake.operators.bindings import Binding, resolve_bindings, standard_bindings
 from clinlake.operators.coding import DiagnosisCoder
 from clinlake.operators.identity import IDENTITY, dedup_patients, has_identity
-from clinlake.operators.layouts import Binding, Layout, resolve_layouts, standard_layout
 from clinlake.operators.records import PATIENT
 from clinlake.operators.schema import coalesce_variants, conform_schema
 from clinlake.operators.skew import join_all, join_sizes, lookup, union_all
@@ -36,16 +36,16 @@ log = logging.getLogger(__name__)
 def pivot_parts(
     tables: Mapping[str, DataFrame], mapping: DataFrame | None = None, merge_fields: bool = False
 ) -> list[DataFrame]:
-    """Project raw ``tables`` to parts by a column mapping, or else by their usual column names."""
-    if mapping is None:
-        layouts = [standard_layout(tables, merge_fields)]
-    else:
-        layouts = resolve_layouts(mapping, tables, merge_fields)
-    projected = [parts for layout in layouts if (parts := _layout_parts(tables, layout))]
-    if not projected:
+    """Project raw ``tables`` to parts by a column mapping; without one they must be the clinical input tables."""
+    bindings = standard_bindings(merge_fields) if mapping is None else resolve_bindings(mapping, tables, merge_fields)
+    parts = defaultdict(list)
+    for binding in bindings:
+        if binding.table in tables and (projected := project_to_pivot(tables[binding.table], binding)) is not None:
+            parts[binding.part].append(projected)
+    if 0 not in parts:
         raise ValueError("No source has a readable patient table to build the pivot from")
-    # The n-th parts of all layouts are stacked, so there is one chain of joins however many layouts there are.
-    return [union_all([part for part in nth if part is not None]) for nth in itertools.zip_longest(*projected)]
+    # The n-th tables of all sources are stacked, so there is one chain of joins however much the sources differ.
+    return [union_all(parts[part]) for part in sorted(parts)]
 
 
 def project_to_pivot(df: DataFrame, binding: Binding) -> DataFrame | None:
@@ -53,21 +53,26 @@ def project_to_pivot(df: DataFrame, binding: Binding) -> DataFrame | None:
 
     Of several columns for one field, the leftmost that isn't null counts.
     """
-
-    def converted(names: frozenset[str], to_type: str) -> list[Column]:
-        present = ((name, from_type) for name, from_type in df.dtypes if name.lower() in names)
-        return [lenient_cast(F.col(quoted(name)), from_type, to_type) for name, from_type in present]
-
-    keys = converted(frozenset([binding.key]), "string")
-    if not keys:
-        log.warning("Skipping table %s: it has no column %s", binding.table, binding.key)
+    candidates, switches = defaultdict(list), {}
+    for name, from_type in df.dtypes:
+        for column, field in sorted(pair for pair in binding.columns if pair[0] == name.lower()):
+            value = lenient_cast(F.col(quoted(name)), from_type, PIVOT_FIELDS[field])
+            if binding.by_source is not None:
+                switch = f"_uses_{len(switches)}"
+                switches[column, field] = F.coalesce(switch, F.lit((column, field) in binding.default))
+                value = F.when(switches[column, field], value)
+            candidates[field].append(value)
+    if "patient_id" not in candidates:
+        log.warning("Skipping table %s: it has no patient key", binding.table)
         return None
-    candidates = {field: converted(names, PIVOT_FIELDS[field]) for field, names in binding.fields.items()}
-    return df.select(
-        "source_name",
-        record_key("source_name", keys[0]).alias("patient_id"),
-        *(F.coalesce(*columns).alias(field) for field, columns in candidates.items() if columns),
-    )
+
+    if binding.by_source is not None:
+        flags = (F.array_contains("uses", F.lit(list(pair))).alias(f"_uses_{at}") for at, pair in enumerate(switches))
+        keyed = F.array_max(F.array(*(used for (_, field), used in switches.items() if field == "patient_id")))
+        df = lookup(df, materialize(binding.by_source.select("source_name", *flags)), ["source_name"]).filter(keyed)
+    values = {field: F.coalesce(*columns) for field, columns in candidates.items()}
+    values["patient_id"] = record_key("source_name", values["patient_id"])
+    return df.select("source_name", *(value.alias(field) for field, value in values.items()))
 
 
 def kept_patients(patients: DataFrame) -> DataFrame:
@@ -169,17 +174,6 @@ def field_completeness(parts: Sequence[DataFrame], coder: DiagnosisCoder) -> Dat
     )
 
 
-def _layout_parts(tables: Mapping[str, DataFrame], layout: Layout) -> list[DataFrame]:
-    parts = [project_to_pivot(tables[binding.table], binding) for binding in layout.bindings]
-    if not parts or parts[0] is None:
-        log.warning("Skipping sources that have no patient table")
-        return []
-    parts = [part for part in parts if part is not None]
-    if layout.sources is None:
-        return parts
-    return [lookup(part, layout.sources, ["source_name"], "anti" if layout.all_but else "semi") for part in parts]
-
-
 def _fields(part: DataFrame) -> list[str]:
     return [name for name in part.columns if name not in PATIENT]
 

@@ -12,18 +12,13 @@ from clinlake.operators.coding import DiagnosisCoder
 from clinlake.operators.encoders import ModelEncoder, WordVectorEncoder, distinct_texts
 from clinlake.operators.records import RECORD, once
 from clinlake.operators.skew import union_all
+from clinlake.plans.defaults import default_coder, default_encoder
 from clinlake.sources.code_lists import scan_code_lists
 from clinlake.sources.files import in_folder
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.models import onnx_model
 
 
-def default_coder(inputs: Inputs, code_list: DataFrame | None = None) -> DiagnosisCoder:
-    """The coder that compares texts with the code list by their word vectors."""
-    code_list = inputs["code_list"] if code_list is None else code_list
-    return DiagnosisCoder.by_meaning(code_list, WordVectorEncoder(inputs["word_vectors"]))
-
-
 def load_code_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the hospitals' diagnosis code files, finding the code and description columns from each header."""
     return scan_code_lists(in_folder(Inputs(spark, input_dir)["lake_files"], "codes")).drop("line_no")
@@ -47,7 +42,7 @@ def code_diagnoses_lexical(spark: SparkSession, input_dir: str) -> DataFrame:
 def code_diagnoses_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """Code every distinct diagnosis text while comparing it with only a part of the code list."""
     inputs = Inputs(spark, input_dir)
-    coder = DiagnosisCoder.by_approximate_meaning(inputs["code_list"], WordVectorEncoder(inputs["word_vectors"]))
+    coder = DiagnosisCoder.by_approximate_meaning(inputs["code_list"], default_encoder(inputs))
     coded = coder.code_texts(inputs["patient_evaluation"], "info_diagnosis")
     return coded.withColumn("score", F.when(F.isnotnull("line_no"), F.col("score")))
 
@@ -84,14 +79,14 @@ def encode_with_sentence_model(spark: SparkSession, input_dir: str, model_dir: s
 def uncoded_diagnosis_queue(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give human coders the texts left UNKNOWN, with their frequency and the three nearest codes."""
     inputs = Inputs(spark, input_dir)
-    encoder = WordVectorEncoder(inputs["word_vectors"])
+    encoder = default_encoder(inputs)
     return coding.uncoded_queue(once(inputs["patient_evaluation"], "info_diagnosis"), inputs["code_list"], encoder)
 
 
 def cluster_uncoded_diagnoses(spark: SparkSession, input_dir: str, clusters: int = 20) -> DataFrame:
     """Group the texts left UNKNOWN by meaning, so that coders can treat similar ones together."""
     inputs = Inputs(spark, input_dir)
-    encoder = WordVectorEncoder(inputs["word_vectors"])
+    encoder = default_encoder(inputs)
     return coding.cluster_uncoded(inputs["patient_evaluation"], inputs["code_list"], encoder, clusters)
 
 

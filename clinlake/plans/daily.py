@@ -3,47 +3,60 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake import storage
 from clinlake.operators.allow_lists import refine_allow_lists
-from clinlake.operators.encoders import WordVectorEncoder
-from clinlake.operators.layouts import standard_mapping
+from clinlake.operators.bindings import standard_mapping, supplying_tables
 from clinlake.operators.mapping import map_columns_combined
 from clinlake.operators.pivot import build_pivot, pivot_parts
 from clinlake.operators.schema import ddl
-from clinlake.plans.coding import default_coder
+from clinlake.plans.defaults import default_coder, default_encoder
 from clinlake.plans.discovery import save_allow_lists
 from clinlake.plans.ingestion import DATABASE_REPORT, ingest_extracts
+from clinlake.plans.live import ingest_databases
 from clinlake.plans.reports import ACTIVITY_REPORT, publish_activity, read_pivot
 from clinlake.plans.workbooks import ingest_registered_sheets
 from clinlake.sources.inputs import Inputs
+from clinlake.sources.jdbc import Database, read_connections
 from clinlake.sources.lake import Lake, read_by_source, read_json, write_json, write_table
 from clinlake.sources.mappings import read_mapping, write_mapping
 from clinlake.sources.reports import ENTRY_FIELDS, reported_columns, union_reports
+from clinlake.sources.snapshots import scan_zone
 
 log = logging.getLogger(__name__)
 
+STAGES = ("ingest", "refresh_allow_lists", "map_columns", "build_pivot", "publish_report")
+
 
 def lake_daily_run(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, registry_path: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    registry_path: str | None = None,
+    connections_path: str | None = None,
 ) -> DataFrame:
     """Ingest the databases, refresh allow-lists and mapping, build the pivot and publish the monthly report.
 
+    The databases are read over JDBC if there is a ``connections_path``, and else from their delivered extracts.
     Stages hand over through the lake only, and each leaves a marker when it is done. If the lake's last run didn't
     finish, this call continues it after the last marker; otherwise it starts a new run.
     """
-    inputs, lake = Inputs(spark, input_dir, registry_path), Lake(spark, lake_dir)
-    run = _open_run(lake)
-    done = storage.list_names(spark, run)
-    for name, stage in STAGES.items():
-        if name in done:
-            log.info("Stage %s is already done", name)
+    lake = Lake(spark, lake_dir)
+    databases = read_connections(connections_path) if connections_path else None
+    run = DailyRun(Inputs(spark, input_dir, registry_path), lake, databases)
+    markers = _open_run(lake)
+    done = storage.list_names(spark, markers)
+    for stage in STAGES:
+        if stage in done:
+            log.info("Stage %s is already done", stage)
             continue
-        stage(inputs, lake)
-        storage.touch(spark, f"{run}/{name}")
+        getattr(run, stage)()
+        storage.touch(spark, f"{markers}/{stage}")
     return spark.read.parquet(lake.processed(ACTIVITY_REPORT))
 
 
@@ -56,38 +69,47 @@ def discover_all_sources(spark: SparkSession, input_dir: str, lake_dir: str | No
     return write_json(report, lake.metadata("discovery_report")).drop("sample_data")
 
 
-def _refresh_allow_lists(inputs: Inputs, lake: Lake) -> None:
-    save_allow_lists(inputs["source_registry"], refine_allow_lists(_report(lake), order="table_name"), lake)
-
-
-def _map_columns(inputs: Inputs, lake: Lake) -> None:
-    """Save a mapping of everything that was discovered, and the one by which the snapshots feed the pivot."""
-    mapped = map_columns_combined(reported_columns(_report(lake)), WordVectorEncoder(inputs["word_vectors"]))
-    write_mapping(mapped, lake.metadata("mapping"))
-    write_mapping(standard_mapping(inputs.clinical()), lake.metadata("pivot_mapping"))
-
-
-def _build_pivot(inputs: Inputs, lake: Lake) -> None:
-    raw = {table: read_by_source(lake.spark, lake.raw(table), df.schema) for table, df in inputs.clinical().items()}
-    parts = pivot_parts(raw, read_mapping(lake.spark, lake.metadata("pivot_mapping")))
-    write_table(build_pivot(parts, default_coder(inputs)), lake.pivot())
-
-
-def _publish_report(inputs: Inputs, lake: Lake) -> None:
-    publish_activity(read_pivot(lake), lake)
-
-
-STAGES = {
-    "ingest": ingest_extracts,
-    "allow_lists": _refresh_allow_lists,
-    "mapping": _map_columns,
-    "pivot": _build_pivot,
-    "report": _publish_report,
-}
-
-
-def _report(lake: Lake) -> DataFrame:
-    return read_json(lake.spark, lake.metadata(DATABASE_REPORT), ddl(ENTRY_FIELDS))
+@dataclass(frozen=True)
+class DailyRun:
+    """The stages of the daily run."""
+
+    inputs: Inputs
+    lake: Lake
+    databases: Sequence[Database] | None
+
+    def ingest(self) -> None:
+        if self.databases is None:
+            ingest_extracts(self.inputs, self.lake)
+        else:
+            ingest_databases(self.inputs, self.databases, self.lake)
+
+    def refresh_allow_lists(self) -> None:
+        derived = refine_allow_lists(self._report(), order="table_name")
+        save_allow_lists(self.inputs["source_registry"], derived, self.lake)
+
+    def map_columns(self) -> None:
+        """Map each source's own columns. Extracts have the same columns for all sources, so they get a mapping too."""
+        mapped = map_columns_combined(reported_columns(self._report()), default_encoder(self.inputs))
+        write_mapping(mapped, self.lake.metadata("mapping"))
+        if self.databases is None:
+            write_mapping(standard_mapping(self.inputs.clinical()), self.lake.metadata("extract_mapping"))
+
+    def build_pivot(self) -> None:
+        spark, lake = self.lake.spark, self.lake
+        if self.databases is None:
+            mapping = read_mapping(spark, lake.metadata("extract_mapping"))
+            extracts = self.inputs.clinical()
+            raw = {name: read_by_source(spark, lake.raw(name), rows.schema) for name, rows in extracts.items()}
+        else:
+            mapping = read_mapping(spark, lake.metadata("mapping"))
+            raw = scan_zone(spark, {name: lake.raw(name) for name in supplying_tables(mapping)})
+        write_table(build_pivot(pivot_parts(raw, mapping), default_coder(self.inputs)), lake.pivot())
+
+    def publish_report(self) -> None:
+        publish_activity(read_pivot(self.lake), self.lake)
+
+    def _report(self) -> DataFrame:
+        return read_json(self.lake.spark, self.lake.metadata(DATABASE_REPORT), ddl(ENTRY_FIELDS))
 
 
 def _open_run(lake: Lake) -> str:

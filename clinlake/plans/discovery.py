@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clinlake.functions.text import qualified_name
 from clinlake.operators import allow_lists, catalog, source_health
 from clinlake.operators.catalog import TABLE
-from clinlake.operators.encoders import WordVectorEncoder
 from clinlake.operators.skew import lookup, union_all
+from clinlake.plans.defaults import default_encoder
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import Lake, write_json, write_table
 from clinlake.sources.reports import save_reports, scan_reports, scan_saved_reports, union_reports
@@ -24,14 +24,14 @@ def filter_tables_by_keyword(spark: SparkSession, input_dir: str) -> DataFrame:
 def score_table_relevance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score how clinical each table is by the meaning of its names, which also finds synonyms and translations."""
     inputs = Inputs(spark, input_dir)
-    encoder = WordVectorEncoder(inputs["word_vectors"])
+    encoder = default_encoder(inputs)
     return catalog.score_table_relevance(inputs["catalog_tables"], inputs["catalog_columns"], encoder)
 
 
 def select_source_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Decide which tables of each database to ingest: by its allow-list, else by keywords or by meaning."""
     inputs = Inputs(spark, input_dir)
-    selected = catalog.select_source_tables(*inputs.catalogs(), WordVectorEncoder(inputs["word_vectors"]))
+    selected = catalog.select_source_tables(*inputs.catalogs(), default_encoder(inputs))
     return selected.select(*TABLE, "table_type", "method")
 
 
@@ -125,7 +125,7 @@ def resume_discovery(spark: SparkSession, input_dir: str, lake_dir: str | None =
     pending = materialize(pending)
     if not pending.isEmpty():
         tables, columns = (lookup(rows, pending, ["source_name"], "semi") for rows in (tables, columns))
-        encoder = WordVectorEncoder(inputs["word_vectors"])
+        encoder = default_encoder(inputs)
         fresh = materialize(catalog.discover_tables(pending, tables, columns, encoder))
         save_reports(fresh, pending, lake.metadata("source_reports"))
         reports.append(union_reports([fresh]).withColumn("origin", F.lit("fresh")))

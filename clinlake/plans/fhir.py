@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.operators import fhir
-from clinlake.plans.coding import default_coder
+from clinlake.plans.defaults import default_coder
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import Lake, write_by_source
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.operators import incremental, versions
 from clinlake.operators.pivot import pivot_parts
-from clinlake.plans.coding import default_coder
+from clinlake.plans.defaults import default_coder
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import Lake, write_table
 

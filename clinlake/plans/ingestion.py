@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from clinlake.concurrency import run_each
 from clinlake.operators import catalog, profiling, source_health
 from clinlake.operators.catalog import TABLE
-from clinlake.operators.encoders import Encoder, WordVectorEncoder
 from clinlake.operators.skew import union_all
+from clinlake.plans.defaults import default_encoder
 from clinlake.sources.inputs import Inputs
-from clinlake.sources.jdbc import Database, scan_catalogs, scan_jdbc_partitioned
-from clinlake.sources.lake import Lake, register_external_table, write_by_source, write_json, write_table
-from clinlake.sources.snapshots import copy_databases, copy_extracts
+from clinlake.sources.lake import Lake, register_external_table, write_by_source, write_json
+from clinlake.sources.snapshots import copy_extracts
 from clinlake.storage import materialize
 
 DATABASE_REPORT = "database_report"
@@ -35,40 +34,31 @@ def discover_and_ingest_databases(
 
 def ingest_extracts(inputs: Inputs, lake: Lake) -> DataFrame:
     """Discover and ingest databases whose catalogs and clinical tables have been delivered as input tables."""
-    entries = catalog.discover_tables(*inputs.catalogs(), WordVectorEncoder(inputs["word_vectors"]))
-    return _ingest(entries, functools.partial(copy_extracts, inputs.clinical()), lake)
+    entries = catalog.discover_tables(*inputs.catalogs(), default_encoder(inputs))
+    return ingest(entries, functools.partial(copy_extracts, inputs.clinical()), lake)
 
 
-def ingest_live_databases(
-    registry: DataFrame, databases: Sequence[Database], lake: Lake, encoder: Encoder | None = None
-) -> DataFrame:
-    """Discover and ingest databases over JDBC. A registered database without a working connection is unreachable."""
-    found = scan_catalogs(lake.spark, databases)
-    write_json(found.failures, lake.metadata("connection_errors"))
-    entries = catalog.discover_tables(registry, found.tables, found.columns, encoder)
-    return _ingest(entries, functools.partial(copy_databases, databases), lake)
-
-
-def catalog_live_databases(spark: SparkSession, databases: Sequence[Database]) -> DataFrame:
-    """One row per table of the databases with its row estimate and columns, and one per database that failed."""
-    found = scan_catalogs(spark, databases)
-    tables = catalog.with_ordered_columns(catalog.candidate_tables(found.tables), found.columns)
-    described = tables.select(*TABLE, "table_type", F.col("reltuples").alias("row_estimate"), "columns")
-    return union_all([described, found.failures.withColumn("error", F.lit("unreachable"))])
-
-
-def copy_evaluations(lake: Lake, database: Database, table: str = "patient_evaluation", ranges: int = 10) -> DataFrame:
-    """Snapshot a database's table of evaluations in parallel id ranges, and return totals to reconcile it by."""
-    stored = write_table(scan_jdbc_partitioned(lake.spark, database, table, ranges=ranges), lake.raw(table))
-    return stored.groupBy("source_name").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("id").alias("id_count"),
-        F.min("id").alias("min_id"),
-        F.max("id").alias("max_id"),
-        F.sum("weight").cast("double").alias("weight_sum"),
-        F.max("date").alias("last_date"),
-        F.sum(F.length("info_diagnosis")).alias("diagnosis_chars"),
+def ingest(entries: DataFrame, copy: Callable[[DataFrame, Lake], DataFrame], lake: Lake) -> DataFrame:
+    """``copy`` the discovered tables that are readable, then save the report and the list of failed tables."""
+    entries = materialize(entries)
+    outcomes = copy(entries.filter(F.isnull("error")), lake).withColumnRenamed("error", "copy_error")
+    rows_written = F.coalesce("rows_written", F.lit(0))
+    findings = {
+        "columns": F.col("columns"),
+        "row_count": catalog.estimate_rows(F.col("reltuples"), rows_written),
+        "rows_written": rows_written,
+        "sample_data": F.coalesce("sample_data", F.array()),
+    }
+    error = F.coalesce("error", "copy_error")
+    report = entries.join(outcomes, TABLE, "left").select(
+        *TABLE,
+        "table_type",
+        *(F.when(error.isNull(), value).alias(name) for name, value in findings.items()),
+        error.alias("error"),
     )
+    report = write_json(report, lake.metadata(DATABASE_REPORT))
+    write_json(source_health.failed_tables(report).select(*TABLE, "error"), lake.metadata("failed_tables"))
+    return report
 
 
 def summarize_report(report: DataFrame) -> DataFrame:
@@ -98,25 +88,3 @@ def register_lake_tables(
         by_source = spark.table(f"{database}.{table}").groupBy(F.lit(table).alias("table_name"), "source_name")
         counts.append(by_source.agg(F.count("*").alias("row_count"), F.count_distinct(patient).alias("patient_count")))
     return union_all(counts)
-
-
-def _ingest(entries: DataFrame, copy: Callable[[DataFrame, Lake], DataFrame], lake: Lake) -> DataFrame:
-    entries = materialize(entries)
-    outcomes = copy(entries.filter(F.isnull("error")), lake).withColumnRenamed("error", "copy_error")
-    rows_written = F.coalesce("rows_written", F.lit(0))
-    findings = {
-        "columns": F.col("columns"),
-        "row_count": catalog.estimate_rows(F.col("reltuples"), rows_written),
-        "rows_written": rows_written,
-        "sample_data": F.coalesce("sample_data", F.array()),
-    }
-    error = F.coalesce("error", "copy_error")
-    report = entries.join(outcomes, TABLE, "left").select(
-        *TABLE,
-        "table_type",
-        *(F.when(error.isNull(), value).alias(name) for name, value in findings.items()),
-        error.alias("error"),
-    )
-    report = write_json(report, lake.metadata(DATABASE_REPORT))
-    write_json(source_health.failed_tables(report).select(*TABLE, "error"), lake.metadata("failed_tables"))
-    return report

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import layouts, mapping
+from clinlake.operators import bindings, mapping
 from clinlake.operators.catalog import TABLE, in_source_schema, select_source_tables
 from clinlake.operators.classifier import training_label, with_split
-from clinlake.operators.encoders import WordVectorEncoder
+from clinlake.plans.defaults import default_encoder
 from clinlake.sources.files import in_folder
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import Lake
@@ -30,7 +30,7 @@ def map_columns_by_rules(spark: SparkSession, input_dir: str, lake_dir: str | No
 def match_columns_to_fields(spark: SparkSession, input_dir: str) -> DataFrame:
     """Match every catalog column to the FHIR field nearest in meaning to its name, where one is near enough."""
     inputs = Inputs(spark, input_dir)
-    matched = mapping.match_columns_to_fields(_columns(inputs), WordVectorEncoder(inputs["word_vectors"]))
+    matched = mapping.match_columns_to_fields(_columns(inputs), default_encoder(inputs))
     return matched.filter(F.isnotnull("fhir_field")).select(*_COLUMN, "fhir_field", "score")
 
 
@@ -44,7 +44,7 @@ def generate_fhir_mapping(spark: SparkSession, input_dir: str, lake_dir: str | N
     """Map the columns in the discovery reports by meaning, check each match by type and name, and save the mapping."""
     inputs = Inputs(spark, input_dir)
     columns = materialize(reported_columns(scan_reports(inputs["lake_files"])))
-    matched = mapping.match_columns_to_fields(columns, WordVectorEncoder(inputs["word_vectors"]))
+    matched = mapping.match_columns_to_fields(columns, default_encoder(inputs))
     mapped = mapping.refine_semantic_mapping(matched).select(*MAPPING_COLUMNS)
     write_mapping(mapped, Lake(spark, lake_dir).metadata("semantic_mapping"))
     return mapped.filter(F.isnotnull("fhir_field")).distinct()
@@ -53,7 +53,7 @@ def generate_fhir_mapping(spark: SparkSession, input_dir: str, lake_dir: str | N
 def map_columns_combined(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Map the columns of the selected tables by rule first and by meaning second, showing what stays unmapped."""
     inputs = Inputs(spark, input_dir)
-    encoder = WordVectorEncoder(inputs["word_vectors"])
+    encoder = default_encoder(inputs)
     selected = select_source_tables(*inputs.catalogs(), encoder)
     mapped = mapping.map_columns_combined(materialize(_columns(inputs).join(selected, TABLE, "semi")), encoder)
     write_mapping(mapped, Lake(spark, lake_dir).metadata("mapping"))
@@ -81,13 +81,13 @@ def learn_column_mapper(spark: SparkSession, input_dir: str) -> DataFrame:
 def resolve_patient_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Decide for every table which column ties its rows to a patient."""
     inputs = Inputs(spark, input_dir)
-    return layouts.resolve_patient_keys(inputs["catalog_tables"], inputs["catalog_columns"])
+    return bindings.resolve_patient_keys(inputs["catalog_tables"], inputs["catalog_columns"])
 
 
 def pivot_field_sources(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show for every source which table and columns could supply each pivot field, and which fields none can."""
     inputs = Inputs(spark, input_dir)
-    return layouts.pivot_field_sources(inputs["catalog_tables"], inputs["catalog_columns"])
+    return bindings.pivot_field_sources(inputs["catalog_tables"], inputs["catalog_columns"])
 
 
 def _columns(inputs: Inputs) -> DataFrame:

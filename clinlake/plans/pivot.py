@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators import pivot
-from clinlake.operators.layouts import supplying_tables
+from clinlake.operators.bindings import supplying_tables
 from clinlake.operators.skew import union_all
-from clinlake.plans.coding import default_coder
+from clinlake.plans.defaults import default_coder
 from clinlake.plans.workbooks import conform_workbook_rows
 from clinlake.sources.code_lists import read_code_list
 from clinlake.sources.inputs import CLINICAL_TABLES, Inputs

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinlake import storage
 from clinlake.operators import activity, pivot, profiling
 from clinlake.operators.schema import ddl
-from clinlake.plans.coding import default_coder
+from clinlake.plans.defaults import default_coder
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import Lake, write_csv, write_table
 from clinlake.vocabulary import PIVOT_FIELDS

@@ -1,4 +1,4 @@
-"""Size limits read from the Spark session. They choose between plans and never change a result."""
+"""Settings read from the Spark session."""
 
 from __future__ import annotations
 
@@ -6,9 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Either of these makes the jobs compare texts with a pretrained sentence model instead of word vectors: a shared
+# folder with an ONNX export, or a model that the sentence-transformers package finds on the executors.
+ONNX_MODEL = "spark.clinlake.onnxModel"
+SENTENCE_TRANSFORMER = "spark.clinlake.sentenceTransformer"
+
 
 @dataclass(frozen=True)
 class Limit:
+    """A size at which an operator changes its plan. It never changes a result."""
+
     key: str
     default: int
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from clinlake.operators.activity import monthly_activity
-from clinlake.operators.layouts import resolve_layouts, standard_layout, standard_mapping
+from clinlake.operators.bindings import resolve_bindings, standard_bindings, standard_mapping
 from clinlake.operators.pivot import build_pivot, pivot_parts
 from clinlake.plans.pivot import build_patient_pivot, build_pivot_with_workbooks
 from clinlake.plans.reports import monthly_activity_report
@@ -33,10 +33,9 @@ def clinic(tmp_path) -> str:
 
 
 @pytest.mark.parametrize("merge_fields", [False, True])
-def test_the_name_rules_give_the_standard_layout(spark, clinic, merge_fields):
+def test_the_name_rules_give_the_standard_bindings(spark, clinic, merge_fields):
     tables = Inputs(spark, clinic).clinical()
-    (mapped,) = resolve_layouts(standard_mapping(tables), tables, merge_fields)
-    assert mapped.bindings == standard_layout(tables, merge_fields).bindings
+    assert resolve_bindings(standard_mapping(tables), tables, merge_fields) == standard_bindings(merge_fields)
 
 
 @pytest.mark.parametrize(("born", "rekeyed"), [("1990-01-01", True), (None, False)])

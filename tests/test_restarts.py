@@ -35,8 +35,9 @@ def test_a_stopped_daily_run_continues_and_a_finished_one_starts_again(spark, aw
 
         return run
 
-    stages = {name: stopping_after_each_stage(name, stage) for name, stage in daily.STAGES.items()}
-    monkeypatch.setattr(daily, "STAGES", stages)
+    stages = daily.STAGES
+    for name in stages:
+        monkeypatch.setattr(daily.DailyRun, name, stopping_after_each_stage(name, getattr(daily.DailyRun, name)))
     for attempt in range(len(stages) - 1):
         with pytest.raises(KeyboardInterrupt):
             daily.lake_daily_run(spark, awkward_dir, lake.root)
