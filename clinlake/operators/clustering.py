@@ -30,6 +30,7 @@ def cluster_points(points: DataFrame, clusters: int, iterations: int = 50) -> Da
     means = assigned.groupBy("cluster").agg(
         F.count("*").alias("cluster_size"), vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     )
+    # One row per cluster, so the means are small whatever the number of points.
     return assigned.join(F.broadcast(means), "cluster").select(
         *points.drop("embedding").columns,
         "cluster",

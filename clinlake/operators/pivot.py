@@ -18,6 +18,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.concurrency import side_by_side
 from clinlake.functions.identifiers import record_key, surrogate_id
 from clinlake.functions.text import quoted
 from clinlake.functions.values import lenient_cast
@@ -95,10 +96,13 @@ def integrate(parts: Sequence[DataFrame], how: Literal["left", "full"], sizes: D
 
 def pivot_rows(parts: Sequence[DataFrame], coder: DiagnosisCoder | None, rekey: bool = False) -> DataFrame:
     """The pivot rows of exactly the patients in the first part, which should be cheap to read again."""
-    patients, *records = parts
-    multiplied = materialize(join_sizes(parts, "patient_id").filter((F.col("rows")[0] > 0) & (F.col("size") > 1)))
-    public_id = rekey_duplicates(patients, multiplied) if rekey else F.col("patient_id")
-    joined = integrate(_coded([patients.withColumn("public_id", public_id), *records], coder), "left", multiplied)
+    multiplied, (patients, *records) = side_by_side(
+        parts[0].sparkSession,
+        lambda: materialize(join_sizes(parts, "patient_id").filter(F.col("size") > 1)),
+        lambda: _coded(parts, coder),
+    )
+    public_id = rekey_duplicates(parts[0], multiplied) if rekey else F.col("patient_id")
+    joined = integrate([patients.withColumn("public_id", public_id), *records], "left", multiplied)
     return conform_schema(joined.withColumn("patient_id", F.col("public_id")), PIVOT_FIELDS)
 
 

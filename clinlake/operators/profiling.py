@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.dates import month_start
 from clinlake.functions.text import quoted
 from clinlake.functions.values import is_finite, row_to_json
+from clinlake.operators.catalog import TABLE
 from clinlake.operators.skew import union_all
 from clinlake.vocabulary import SAMPLE_ROWS
 
@@ -17,40 +18,37 @@ from clinlake.vocabulary import SAMPLE_ROWS
 _SKETCH_BITS = 14
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.groupBy("source_name").agg(F.count("*").alias("row_count"))
+def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The exact ``row_count`` per source and table."""
+    tagged = union_all([df.select("source_name", F.lit(name).alias("table_name")) for name, df in tables.items()])
+    return tagged.groupBy(TABLE).agg(F.count("*").alias("row_count"))
 
 
-def sample_rows(df: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
-    """Per source, ``sample_data``: up to ``size`` rows as JSON, those lowest in the table's first column.
+def collect_first(df: DataFrame, keys: Sequence[str], order: str, value: Column, size: int = SAMPLE_ROWS) -> DataFrame:
+    """Per group, ``sample_data``: the ``value`` of its first ``size`` rows.
 
-    Spark applies the rank limit before the shuffle as well, so each task sends at most ``size`` rows per source.
+    Spark applies the rank limit before the shuffle as well, so each task sends at most ``size`` rows per group.
     """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    first = df.withColumn("_rank", rank).filter(F.col("_rank") <= size)
+    ranked = F.collect_list(F.struct("_rank", value.alias("value")))
+    return first.groupBy(*keys).agg(F.sort_array(ranked)["value"].alias("sample_data"))
+
+
+def sample_rows(df: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
+    """Per source, ``sample_data``: up to ``size`` rows as JSON, those lowest in the table's first column."""
     values = _value_columns(df)
-    rank = F.row_number().over(Window.partitionBy("source_name").orderBy(quoted(values[0])))
-    sampled = df.withColumn("_rank", rank).filter(F.col("_rank") <= size)
-    rows = F.collect_list(F.struct("_rank", row_to_json(values).alias("json")))
-    return sampled.groupBy("source_name").agg(F.sort_array(rows)["json"].alias("sample_data"))
+    return collect_first(df, ["source_name"], quoted(values[0]), row_to_json(values), size)
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per source and table: the exact row count, the column names and a sample."""
-
-    def profile(name: str, df: DataFrame) -> DataFrame:
-        return (
-            count_rows(df)
-            .join(sample_rows(df), "source_name")
-            .select(
-                "source_name",
-                F.lit(name).alias("table_name"),
-                "row_count",
-                F.lit(_value_columns(df)).alias("column_names"),
-                F.size("sample_data").alias("sample_count"),
-                "sample_data",
-            )
-        )
-
-    return union_all([profile(name, df) for name, df in tables.items()])
+    samples = [
+        sample_rows(df).withColumns({"table_name": F.lit(name), "column_names": F.lit(_value_columns(df))})
+        for name, df in tables.items()
+    ]
+    profiles = count_rows(tables).join(union_all(samples), TABLE).withColumn("sample_count", F.size("sample_data"))
+    return profiles.select(*TABLE, "row_count", "column_names", "sample_count", "sample_data")
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from clinlake.functions.dates import parse_iso_date
 from clinlake.functions.identifiers import record_key
 from clinlake.functions.rules import first_match
 from clinlake.functions.values import JSON_OPTIONS, parse_number
+from clinlake.operators.profiling import collect_first
 from clinlake.operators.skew import lookup
 from clinlake.sources.xlsx import EPOCH
 from clinlake.vocabulary import PIVOT_FIELDS, SAMPLE_ROWS
@@ -112,14 +113,11 @@ def flat_table(typed: DataFrame, columns: Sequence[Row]) -> DataFrame:
 
 def sample_typed_rows(typed: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
     """Per source, ``sample_data``: its first rows as JSON objects of their filled cells."""
-    rank = F.row_number().over(Window.partitionBy("source_name").orderBy("row_no"))
     members = (
         F.nullif(F.regexp_extract(F.to_json(name, JSON_OPTIONS), r"(?s)^\{(.*)\}\z", 1), F.lit(""))
         for name in TYPED_MAPS.values()
     )
-    json = F.format_string("{%s}", F.concat_ws(",", *members)).alias("json")
-    first = typed.withColumn("rank", rank).filter(F.col("rank") <= size).groupBy("source_name")
-    return first.agg(F.sort_array(F.collect_list(F.struct("rank", json)))["json"].alias("sample_data"))
+    return collect_first(typed, ["source_name"], "row_no", F.format_string("{%s}", F.concat_ws(",", *members)), size)
 
 
 def conform_rows(rows: DataFrame, fields: Sequence[str] = REGISTER_FIELDS) -> DataFrame:

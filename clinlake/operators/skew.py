@@ -108,11 +108,12 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def _chain(tables: Sequence[DataFrame], keys: list[str], how: str) -> DataFrame:
     """A full join would lose the partitioning at each step, so it is done as left joins to the list of all keys."""
-    first, *others = tables
-    if how == "full":
-        first, others = union_all([table.select(keys) for table in tables]).distinct(), tables
     # A fixed number of partitions: Spark would merge them by the bytes going in, not by the rows coming out.
-    first = first.repartition(settings.parallelism(first.sparkSession), *keys)
+    partitions = settings.parallelism(tables[0].sparkSession)
+    first, others = tables[0].repartition(partitions, *keys), tables[1:]
+    if how == "full":
+        all_keys = union_all([table.select(keys) for table in tables])
+        first, others = all_keys.repartition(partitions, *keys).distinct(), tables
     return functools.reduce(lambda left, right: left.join(right, keys, "left"), others, first)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake import storage
 from clinlake.functions.text import qualified_name
 from clinlake.operators import allow_lists, catalog, source_health
 from clinlake.operators.catalog import TABLE
@@ -114,13 +115,16 @@ def resume_discovery(spark: SparkSession, input_dir: str, lake_dir: str | None =
     """Restart a stopped discovery: reuse each database's saved report, and discover only those without one."""
     inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
     registry, tables, columns = inputs.catalogs()
-    pending = catalog.database_sources(registry)
-    reports = []
-    for saved in (scan_reports(inputs["lake_files"]), scan_saved_reports(spark, lake.metadata("source_reports"))):
-        if saved is not None:
-            cached = materialize(lookup(saved.filter("readable"), pending, ["source_name"], "semi"))
-            pending = pending.join(cached.select("source_name").distinct(), "source_name", "anti")
-            reports.append(union_reports([cached.filter(F.isnotnull("entry_no"))]).withColumn("origin", F.lit("cache")))
+    landed = scan_reports(inputs["lake_files"]).filter("readable")
+    caches = [landed.withColumn("is_entry", F.isnotnull("entry_no"))]
+    if storage.exists(spark, lake.metadata("source_reports")):
+        caches.append(scan_saved_reports(spark, lake.metadata("source_reports")))
+
+    pending, reports = catalog.database_sources(registry), []
+    for cache in caches:
+        cached = materialize(lookup(cache, pending, ["source_name"], "semi"))
+        pending = pending.join(cached.select("source_name").distinct(), "source_name", "anti")
+        reports.append(union_reports([cached.filter("is_entry")]).withColumn("origin", F.lit("cache")))
 
     pending = materialize(pending)
     if not pending.isEmpty():

@@ -19,10 +19,10 @@ _ACTIVITY_FIELDS = ["date", "admission_date", "ward_name"]
 def monthly_activity_report(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count consultations and hospitalisations per month and ward from the stored pivot, and publish them as CSV.
 
-    If the lake has no pivot yet, the fields that the report needs are built and stored first.
+    If the lake has no complete pivot, the fields that the report needs are built and stored first.
     """
     lake = Lake(spark, lake_dir)
-    if storage.exists(spark, lake.pivot()):
+    if storage.exists(spark, f"{lake.pivot()}/_SUCCESS"):
         return publish_activity(read_pivot(lake), lake)
     parts = pivot.pivot_parts(Inputs(spark, input_dir).clinical())
     rows = pivot.build_pivot(parts, coder=None, rekey=False).select(_ACTIVITY_FIELDS)

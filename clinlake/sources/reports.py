@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake import storage
-from clinlake.operators.schema import conform_schema
-from clinlake.operators.skew import union_all
+from clinlake.operators.schema import conform_schema, ddl
+from clinlake.operators.skew import lookup, union_all
 from clinlake.sources.files import json_file_per_source, with_json_document
 
 # One entry per table. A failed table has an ``error``; a failed source has an ``error`` and no ``table_name``.
@@ -65,17 +65,17 @@ def union_reports(reports: Sequence[DataFrame]) -> DataFrame:
 
 
 def save_reports(entries: DataFrame, sources: DataFrame, path: str) -> None:
-    """Add to a folder one JSON line for each of ``sources`` with its entries, which may be none."""
-    entry = F.struct(*ENTRY_FIELDS)
-    reports = conform_schema(entries, ENTRY_FIELDS).groupBy("source_name").agg(F.collect_list(entry).alias("entries"))
-    complete = sources.select("source_name").join(reports, "source_name", "left")
-    complete.withColumn("entries", F.sort_array(F.coalesce("entries", F.array()))).write.mode("append").json(path)
-
-
-def scan_saved_reports(spark: SparkSession, path: str) -> DataFrame | None:
-    """What ``save_reports`` has stored, in the shape of ``scan_reports``; ``None`` if that is nothing yet."""
-    if not storage.exists(spark, path):
-        return None
-    lines = spark.read.schema("source_name string, entries string").json(path, mode="DROPMALFORMED")
-    file_path = F.format_string("reports/%s.json", "source_name").alias("file_path")
-    return scan_reports(lines.select(file_path, F.col("entries").cast("binary").alias("content")))
+    """Add a report for each of ``sources`` to a folder of JSON lines: its entries, and a line that counts them."""
+    counts = entries.groupBy("source_name").agg(F.count("*").alias("entry_count"))
+    totals = sources.select("source_name").join(counts, "source_name", "left").fillna(0)
+    lines = union_all([conform_schema(entries, ENTRY_FIELDS), totals])
+    lines.withColumn("saved_at", F.lit(time.time_ns())).write.mode("append").json(path)
+
+
+def scan_saved_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Each source's newest complete report from ``save_reports``. The line that counts has ``is_entry`` false."""
+    schema = ddl(ENTRY_FIELDS | {"entry_count": "bigint", "saved_at": "bigint"})
+    lines = spark.read.schema(schema).json(path).withColumn("is_entry", F.isnull("entry_count"))
+    checked = lines.groupBy("source_name", "saved_at").agg((F.count_if("is_entry") == F.max("entry_count")).alias("ok"))
+    newest = checked.filter("ok").groupBy("source_name").agg(F.max("saved_at").alias("saved_at"))
+    return lookup(lines, newest, ["source_name", "saved_at"], "semi")

@@ -17,7 +17,9 @@ from clinlake import storage
 from clinlake.concurrency import run_each
 from clinlake.functions.identifiers import folder_name
 from clinlake.functions.text import quoted
-from clinlake.operators.profiling import count_rows, sample_rows
+from clinlake.functions.values import row_to_json
+from clinlake.operators.catalog import TABLE
+from clinlake.operators.profiling import collect_first, count_rows
 from clinlake.operators.schema import conform_schema, ddl
 from clinlake.operators.skew import lookup, union_all
 from clinlake.sources.jdbc import Database, scan_jdbc_partitioned
@@ -41,12 +43,14 @@ _MAX_RETRIES = 64
 def copy_extracts(extracts: Mapping[str, DataFrame], wanted: DataFrame, lake: Lake) -> DataFrame:
     """Snapshot tables that already stack the rows of all sources: one job per table, however many sources."""
 
-    def copy(table: str) -> DataFrame:
-        sources = wanted.filter(F.col("table_name") == table).select("source_name")
-        outcomes = _write_sources(extracts[table], sources, lake.raw(table))
-        return conform_schema(outcomes.withColumn("table_name", F.lit(table)), _OUTCOME)
+    def copy(table: str) -> tuple[DataFrame | None, list[DataFrame]]:
+        sources = wanted.filter(F.col("table_name") == table).select(TABLE)
+        return _write_sources(extracts[table], sources, lake.raw(table))
 
-    return union_all(run_each(lake.spark, copy, extracts))
+    copied = dict(zip(extracts, run_each(lake.spark, copy, extracts)))
+    stored = {table: rows for table, (rows, _) in copied.items() if rows is not None}
+    outcomes = [failure for _, failures in copied.values() for failure in failures]
+    return conform_schema(union_all([*outcomes, _describe(stored)] if stored else outcomes), _OUTCOME)
 
 
 def copy_databases(databases: Sequence[Database], wanted: DataFrame, lake: Lake, threads: int = 16) -> DataFrame:
@@ -63,10 +67,10 @@ def copy_databases(databases: Sequence[Database], wanted: DataFrame, lake: Lake,
             rows = scan_jdbc_partitioned(spark, by_name[source], table, estimate=estimate)
             rows = rows.withColumnRenamed("source_name", "original_source_name")
             tagged = rows.select(F.lit(source).alias("source_name"), "*")
-            outcome = _describe(write_table(tagged, f"{lake.raw(table)}/{SOURCE_FOLDER}={folder}"))
+            outcome = _describe({table: write_table(tagged, f"{lake.raw(table)}/{SOURCE_FOLDER}={folder}")})
         except SPARK_ERRORS as error:
-            outcome = _failed(spark.range(1).select(F.lit(source).alias("source_name")), error)
-        conform_schema(outcome.withColumn("table_name", F.lit(table)), _OUTCOME).write.parquet(f"{outcomes}/{number}")
+            outcome = _failed(spark.range(1).select(F.lit(source), F.lit(table)).toDF(*TABLE), error)
+        conform_schema(outcome, _OUTCOME).write.parquet(f"{outcomes}/{number}")
 
     tables = wanted.select("source_name", "table_name", "reltuples", folder_name("source_name"))
     if not run_each(spark, copy, enumerate(tables.toLocalIterator()), threads):
@@ -110,18 +114,20 @@ def _reconcile(variants: Sequence[DataFrame]) -> DataFrame | None:
     return union_all([agreed(df) for df in variants]) if variants else None
 
 
-def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> DataFrame:
+def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> tuple[DataFrame | None, list[DataFrame]]:
+    """Store the rows of ``sources``. Returns what was stored, if anything was, and the groups that failed."""
+
     def write(group: DataFrame, mode: str) -> DataFrame:
         return write_by_source(lookup(rows, group, ["source_name"], "semi"), path, mode, count_in=rows)
 
     try:
-        return _describe(write(sources, "overwrite"))
+        return write(sources, "overwrite"), []
     except SPARK_ERRORS as error:
         log.warning("Writing %s failed; retrying by groups of sources: %s", path, error_text(error))
     try:
         stored = write_by_source(rows.limit(0), path)
     except SPARK_ERRORS as error:
-        return _failed(sources, error)
+        return None, [_failed(sources, error)]
 
     # Halve the sources by the bits of their hash until those that fail stand alone. A failed job commits nothing.
     groups, failures, retries = deque([(sources, 0)]), [], 0
@@ -136,13 +142,19 @@ def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> DataFrame:
                 groups.extend((group.filter(side == value), bit + 1) for value in (0, 1))
             else:
                 failures.append(_failed(group, error))
-    return union_all([_describe(stored), *failures])
+    return stored, failures
 
 
-def _describe(stored: DataFrame) -> DataFrame:
+def _describe(stored: Mapping[str, DataFrame]) -> DataFrame:
     """A file of a snapshot holds one source, so the sample can be drawn from the first rows of the files."""
-    sample = sample_rows(stored.filter(stored.metadataColumn("_metadata")["row_index"] < SAMPLE_ROWS))
-    return count_rows(stored).withColumnRenamed("row_count", "rows_written").join(sample, "source_name")
+
+    def first_rows(table: str, rows: DataFrame) -> DataFrame:
+        at = rows.metadataColumn("_metadata")["row_index"].alias("at")
+        json = row_to_json(rows.drop("source_name").columns).alias("json")
+        return rows.filter(at < SAMPLE_ROWS).select("source_name", F.lit(table).alias("table_name"), at, json)
+
+    samples = collect_first(union_all([first_rows(*table) for table in stored.items()]), TABLE, "at", F.col("json"))
+    return count_rows(stored).withColumnRenamed("row_count", "rows_written").join(samples, TABLE)
 
 
 def _failed(sources: DataFrame, error: Exception) -> DataFrame:

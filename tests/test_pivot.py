@@ -15,7 +15,7 @@ from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import SPARK_ERRORS
 from clinlake.vocabulary import PIVOT_FIELDS
 from tests.spreadsheets import workbook
-from tests.support import bag, files, frame, rows_of, write_inputs
+from tests.support import bag, files, frame, physical_plan, rows_of, write_inputs
 
 
 @pytest.fixture
@@ -51,6 +51,16 @@ def test_ids_become_uuids_only_when_an_identity_has_several_rows(born, rekeyed):
     assert rows_of(pivot, "patient_id") == {(ana,): 6, (bo,): 1}
 
 
+def test_the_records_of_an_unknown_hot_patient_are_sliced_too(large_data_plans):
+    tables = {
+        "clinic_patient": frame("clinic_patient", [("s", 1)]),
+        "patient_evaluation": frame("patient_evaluation", [("s", id, 99) for id in range(20)]),
+    }
+    pivot = build_pivot(pivot_parts(tables), coder=None)
+    assert "_slice" in physical_plan(pivot)
+    assert rows_of(pivot, "patient_id") == bag(("s:1",))
+
+
 def test_sources_follow_their_own_mapping_and_unusable_tables_are_skipped(spark, clinic, lake, tmp_path):
     key, name = {"fhir_field": "id"}, {"fhir_field": "name.given"}
     mapping = {

@@ -49,7 +49,7 @@ def test_a_stopped_daily_run_continues_and_a_finished_one_starts_again(spark, aw
         assert finished == list(stages) * runs
 
 
-def test_a_second_restart_discovers_nothing(spark, awkward_dir, lake):
+def test_a_further_restart_discovers_only_sources_whose_report_is_damaged(spark, awkward_dir, lake):
     first = rows_of(discovery.resume_discovery(spark, awkward_dir, lake.root).drop("origin"))
     saved = sorted(Path(lake.metadata("source_reports")).iterdir())
     second = discovery.resume_discovery(spark, awkward_dir, lake.root)
@@ -57,6 +57,14 @@ def test_a_second_restart_discovers_nothing(spark, awkward_dir, lake):
     assert set(rows_of(second, "origin")) == {("cache",)}
     assert sorted(Path(lake.metadata("source_reports")).iterdir()) == saved
 
+    # Made-up damage: the saved lines are cut off, so the sources they belong to are discovered once more.
+    for file in Path(lake.metadata("source_reports")).glob("*.json"):
+        file.write_bytes(file.read_bytes()[:-30])
+        file.with_name(f".{file.name}.crc").unlink()
+    third = discovery.resume_discovery(spark, awkward_dir, lake.root)
+    assert rows_of(third.drop("origin")) == first
+    assert ("fresh",) in rows_of(third, "origin")
+
 
 def test_the_registry_is_backed_up_and_can_be_refreshed_in_place(spark, lake):
     registry = frame("source_registry", [("a", "postgres", None, None, [], True), ("b", "postgres", None, None, ["t"])])
