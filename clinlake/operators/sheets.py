@@ -111,8 +111,10 @@ def flat_table(typed: DataFrame, columns: Sequence[Row]) -> DataFrame:
     return typed.select([F.col(TYPED_MAPS[data_type])[name].alias(name) for name, data_type in columns])
 
 
-def sample_typed_rows(typed: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
-    """Per source, ``sample_data``: its first rows as JSON objects of their filled cells."""
+def sample_rows(rows: DataFrame, columns: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
+    """Per source, ``sample_data``: its first data rows as JSON objects of their typed values."""
+    rank = F.row_number().over(Window.partitionBy("source_name").orderBy("row_no"))
+    typed = typed_rows(rows.withColumn("rank", rank).filter(F.col("rank") <= size + 1), columns)
     members = (
         F.nullif(F.regexp_extract(F.to_json(name, JSON_OPTIONS), r"(?s)^\{(.*)\}\z", 1), F.lit(""))
         for name in TYPED_MAPS.values()

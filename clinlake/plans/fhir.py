@@ -7,25 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from clinlake.operators import fhir
 from clinlake.plans.defaults import default_coder
 from clinlake.sources.inputs import Inputs
-from clinlake.sources.lake import Lake, write_by_source
+from clinlake.sources.lake import Lake, read_by_source, write_by_source
 
 
 def fhir_patients(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Turn the patient records into Patient resources."""
     patients = Inputs(spark, input_dir)["clinic_patient"]
-    return _store(fhir.patient_resources(patients), "Patient", lake_dir, sized_like=patients)
+    return _store(fhir.patient_resources(patients), "Patient", lake_dir, count_in=patients)
 
 
 def fhir_encounters(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Combine evaluations, appointments and stays into one table of Encounter resources."""
     evaluations, *others = _visits(Inputs(spark, input_dir))
-    return _store(fhir.encounter_resources(evaluations, *others), "Encounter", lake_dir, sized_like=evaluations)
+    return _store(fhir.encounter_resources(evaluations, *others), "Encounter", lake_dir, count_in=evaluations)
 
 
 def fhir_locations(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Derive the Location resources that encounters refer to, since no source has a table of wards."""
     locations = fhir.location_resources(*_visits(Inputs(spark, input_dir)))
-    return write_by_source(locations, Lake(spark, lake_dir).processed("fhir/Location"), small_sources=True)
+    return _store(locations, "Location", lake_dir, small_sources=True)
 
 
 def fhir_observations(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def fhir_observations(spark: SparkSession, input_dir: str, lake_dir: str | None
     inputs = Inputs(spark, input_dir)
     evaluations = inputs["patient_evaluation"]
     observations = fhir.observation_resources(evaluations, inputs["perinatal_record"])
-    return _store(observations, "Observation", lake_dir, sized_like=evaluations)
+    return _store(observations, "Observation", lake_dir, count_in=evaluations)
 
 
 def fhir_conditions(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -41,13 +41,14 @@ def fhir_conditions(spark: SparkSession, input_dir: str, lake_dir: str | None =
     inputs = Inputs(spark, input_dir)
     evaluations = inputs["patient_evaluation"]
     conditions = fhir.condition_resources(evaluations, inputs["code_list"], default_coder(inputs))
-    return _store(conditions, "Condition", lake_dir, sized_like=evaluations)
+    return _store(conditions, "Condition", lake_dir, count_in=evaluations)
 
 
 def _visits(inputs: Inputs) -> list[DataFrame]:
     return [inputs[table] for table in ("patient_evaluation", "clinic_appointment", "inpatient_stay")]
 
 
-def _store(resources: DataFrame, resource_type: str, lake_dir: str | None, sized_like: DataFrame) -> DataFrame:
+def _store(resources: DataFrame, resource_type: str, lake_dir: str | None, **sizing) -> DataFrame:
     path = Lake(resources.sparkSession, lake_dir).processed(f"fhir/{resource_type}")
-    return write_by_source(resources, path, count_in=sized_like)
+    write_by_source(resources, path, **sizing)
+    return read_by_source(resources.sparkSession, path, resources.schema)

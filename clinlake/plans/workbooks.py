@@ -29,7 +29,7 @@ def ingest_registered_sheets(inputs: Inputs, lake: Lake) -> DataFrame:
     """Write one snapshot per spreadsheet source, and return the saved report."""
     rows = materialize(_sheet_rows(inputs))
     columns = materialize(sheets.column_lists(sheets.infer_columns(rows)))
-    stored = write_by_source(sheets.typed_rows(rows, columns), lake.raw(_RAW_TABLE), small_sources=True)
+    write_by_source(sheets.typed_rows(rows, columns), lake.raw(_RAW_TABLE), small_sources=True)
 
     findings = {
         "table_name": base_name("file_path"),
@@ -41,7 +41,7 @@ def ingest_registered_sheets(inputs: Inputs, lake: Lake) -> DataFrame:
         sheets.sheet_sizes(rows, ["source_name"])
         .join(inputs["source_registry"].select("source_name", "file_path"), "source_name")
         .join(columns, "source_name", "left")
-        .join(sheets.sample_typed_rows(stored), "source_name", "left")
+        .join(sheets.sample_rows(rows, columns), "source_name", "left")
         .withColumns({name: F.when(F.isnull("error"), value) for name, value in findings.items()})
     )
     return write_json(report, lake.metadata(WORKBOOK_REPORT))

@@ -1,7 +1,4 @@
-"""The zones of the lake, and the writers that fill them.
-
-Writers of tables return what they stored, read back from storage, so that later steps never compute it again.
-"""
+"""The zones of the lake, and the writers that fill them."""
 
 from __future__ import annotations
 
@@ -56,14 +53,14 @@ class Lake:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table."""
+    """Overwrite a Parquet table and return it as stored, so that later steps never compute it again."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_by_source(
     df: DataFrame, path: str, mode: str = "overwrite", count_in: DataFrame | None = None, small_sources: bool = False
-) -> DataFrame:
+) -> None:
     """Write a Parquet table with one folder per ``source_name``.
 
     A small source gets one file, and a large one is split over many tasks; ``count_in`` is a cheaper table to tell
@@ -72,7 +69,6 @@ def write_by_source(
     rows = spread(df, "source_name") if small_sources else rebalance(df, "source_name", count_in)
     rows = rows.withColumn(SOURCE_FOLDER, folder_name("source_name"))
     rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(SOURCE_FOLDER).parquet(path)
-    return read_by_source(df.sparkSession, path, df.schema)
 
 
 def read_by_source(spark: SparkSession, path: str, schema: StructType, source: str | None = None) -> DataFrame:
@@ -84,7 +80,7 @@ def read_by_source(spark: SparkSession, path: str, schema: StructType, source: s
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a folder of JSON lines."""
+    """Overwrite a folder of JSON lines and return it as stored."""
     df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
     return read_json(df.sparkSession, path, df.schema)
 

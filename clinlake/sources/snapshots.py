@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict, deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,18 @@ from clinlake.functions.identifiers import folder_name
 from clinlake.functions.text import quoted
 from clinlake.functions.values import row_to_json
 from clinlake.operators.catalog import TABLE
-from clinlake.operators.profiling import collect_first, count_rows
 from clinlake.operators.schema import conform_schema, ddl
 from clinlake.operators.skew import lookup, union_all
 from clinlake.sources.jdbc import Database, scan_jdbc_partitioned
-from clinlake.sources.lake import SOURCE_FOLDER, SPARK_ERRORS, Lake, error_text, write_by_source, write_table
+from clinlake.sources.lake import (
+    SOURCE_FOLDER,
+    SPARK_ERRORS,
+    Lake,
+    error_text,
+    read_by_source,
+    write_by_source,
+    write_table,
+)
 from clinlake.vocabulary import SAMPLE_ROWS
 
 log = logging.getLogger(__name__)
@@ -115,46 +122,58 @@ def _reconcile(variants: Sequence[DataFrame]) -> DataFrame | None:
 
 
 def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> tuple[DataFrame | None, list[DataFrame]]:
-    """Store the rows of ``sources``. Returns what was stored, if anything was, and the groups that failed."""
+    """Store the rows of ``sources``. Returns what was stored, if anything could be, and the groups that failed."""
 
-    def write(group: DataFrame, mode: str) -> DataFrame:
-        return write_by_source(lookup(rows, group, ["source_name"], "semi"), path, mode, count_in=rows)
+    def write(group: DataFrame, mode: str) -> None:
+        write_by_source(lookup(rows, group, ["source_name"], "semi"), path, mode, count_in=rows)
 
     try:
-        return write(sources, "overwrite"), []
-    except SPARK_ERRORS as error:
-        log.warning("Writing %s failed; retrying by groups of sources: %s", path, error_text(error))
-    try:
-        stored = write_by_source(rows.limit(0), path)
-    except SPARK_ERRORS as error:
-        return None, [_failed(sources, error)]
+        write(sources, "overwrite")
+        failures = []
+    except SPARK_ERRORS as first_error:
+        log.warning("Writing %s failed; retrying by groups of sources: %s", path, error_text(first_error))
+        try:
+            write_by_source(rows.limit(0), path)
+        except SPARK_ERRORS as error:
+            return None, [_failed(sources, error)]
+        failures = _isolate_failures(sources, lambda group: write(group, "append"))
+    return read_by_source(rows.sparkSession, path, rows.schema), failures
 
-    # Halve the sources by the bits of their hash until those that fail stand alone. A failed job commits nothing.
+
+def _isolate_failures(sources: DataFrame, append: Callable[[DataFrame], None]) -> list[DataFrame]:
+    """Halve the sources by the bits of their hash until those that fail stand alone. A failed job commits nothing."""
     groups, failures, retries = deque([(sources, 0)]), [], 0
     while groups:
         group, bit = groups.popleft()
         retries += 1
         try:
-            stored = write(group, "append")
+            append(group)
         except SPARK_ERRORS as error:
-            if retries + len(groups) < _MAX_RETRIES and group.count() > 1:
+            if retries + len(groups) + 2 <= _MAX_RETRIES and group.count() > 1:
                 side = F.getbit(F.xxhash64("source_name"), F.lit(bit))
                 groups.extend((group.filter(side == value), bit + 1) for value in (0, 1))
             else:
                 failures.append(_failed(group, error))
-    return stored, failures
+    return failures
 
 
 def _describe(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """A file of a snapshot holds one source, so the sample can be drawn from the first rows of the files."""
-
-    def first_rows(table: str, rows: DataFrame) -> DataFrame:
-        at = rows.metadataColumn("_metadata")["row_index"].alias("at")
-        json = row_to_json(rows.drop("source_name").columns).alias("json")
-        return rows.filter(at < SAMPLE_ROWS).select("source_name", F.lit(table).alias("table_name"), at, json)
-
-    samples = collect_first(union_all([first_rows(*table) for table in stored.items()]), TABLE, "at", F.col("json"))
-    return count_rows(stored).withColumnRenamed("row_count", "rows_written").join(samples, TABLE)
+    """Count and sample snapshots in one scan. A file holds one source, so samples come from the files' first rows."""
+
+    def marked(table: str, rows: DataFrame) -> DataFrame:
+        place = F.least(rows.metadataColumn("_metadata")["row_index"], F.lit(SAMPLE_ROWS)).alias("place")
+        json = F.when(place < SAMPLE_ROWS, row_to_json(rows.drop("source_name").columns)).alias("json")
+        return rows.select("source_name", F.lit(table).alias("table_name"), place, json)
+
+    return (
+        union_all([marked(table, rows) for table, rows in stored.items()])
+        .groupBy(*TABLE, "place", "json")
+        .count()
+        .groupBy(*TABLE, "place")
+        .agg(F.sum("count").alias("count"), F.min("json").alias("json"))
+        .groupBy(TABLE)
+        .agg(F.sum("count").alias("rows_written"), F.sort_array(F.collect_list("json")).alias("sample_data"))
+    )
 
 
 def _failed(sources: DataFrame, error: Exception) -> DataFrame:

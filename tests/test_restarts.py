@@ -11,6 +11,7 @@ from clinlake.operators import incremental
 from clinlake.operators.versions import active_patients
 from clinlake.plans import daily, daily_sql, discovery, incremental_sql
 from clinlake.plans.incremental import incremental_activity_refresh, incremental_pivot_refresh
+from clinlake.plans.ingestion import discover_and_ingest_databases
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import SPARK_ERRORS, register_external_table, write_by_source
 from clinlake.sources.snapshots import copy_extracts
@@ -99,10 +100,22 @@ def test_a_failing_source_or_table_does_not_stop_the_other_snapshots(spark, awkw
         *((source, "stays", source in (good, other)) for source in awkward.SOURCES),
         *((source, "lost", False) for source in awkward.SOURCES),
     )
+    sizes = outcomes.filter("error IS NULL").select("source_name", "rows_written", F.size("sample_data"))
+    held = stays.filter(F.col("source_name") != bad).groupBy("source_name").agg(F.count("*"), F.lit(10))
+    assert rows_of(sizes) == rows_of(held)
     stored = spark.read.parquet(lake.raw("stays"))
     assert rows_of(stored, *stays.columns) == rows_of(stays.filter(F.col("source_name") != bad))
 
 
+def test_a_raw_zone_that_cannot_be_written_is_reported_as_errors(spark, awkward_dir, lake):
+    Path(lake.root).mkdir()
+    Path(lake.root, "raw").write_text("a file where the folder should be")
+    report = discover_and_ingest_databases(spark, awkward_dir, lake.root).filter("table_name = 'clinic_patient'")
+    outcomes = report.selectExpr("left(error, 11)", "row_count", "rows_written")
+    assert rows_of(outcomes) == {("copy failed", None, None): 3}
+    assert spark.read.json(lake.metadata("failed_tables")).filter("table_name = 'clinic_patient'").count() == 3
+
+
 def test_external_tables_can_be_registered_again_and_dropped(spark, lake):
     rows = frame("source_name string, id bigint", [("007", 1), ("", 2)])
     write_by_source(rows, lake.raw("visits"))
