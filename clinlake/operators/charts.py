@@ -1,6 +1,7 @@
 """Datasets for charts, one chart per value of ``by``.
 
-Facts are counted first. The windows that follow see only a chart's cells, however many facts there are.
+Facts are totalled first: counted, or summed if a ``value`` column is named. The windows that follow see only a chart's
+cells, however many facts there are.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.operators.records import PATIENT
@@ -17,31 +18,33 @@ from clinlake.operators.records import PATIENT
 LINE_POINTS = 20
 
 
-def heatmap_cells(facts: DataFrame, by: str, x: str, y: str, domain: tuple[float, float] | None = None) -> DataFrame:
-    """The full grid of each chart's x and y values, with the number of facts as ``value``.
+def heatmap_cells(
+    facts: DataFrame, by: str, x: str, y: str, value: str | None = None, domain: tuple[float, float] | None = None
+) -> DataFrame:
+    """The full grid of each chart's x and y values, with each cell's total as ``value``.
 
-    ``scaled`` places the value between the grid's lowest and highest, or within a fixed ``domain``. The x axis must
-    be short, such as the months of a year; the y axis can have any length.
+    ``scaled`` places it between the grid's lowest and highest, or within a fixed ``domain``. The x axis must be short,
+    such as the months of a year; the y axis can have any length.
     """
-    counts = facts.groupBy(by, x, y).count()
-    x_axes = counts.groupBy(by).agg(F.collect_set(x).alias("x_axis"))
-    rows = counts.groupBy(by, y).agg(F.map_from_entries(F.collect_list(F.struct(x, "count"))).alias("counts"))
+    totals = facts.groupBy(by, x, y).agg(_total(value).alias("total"))
+    x_axes = totals.groupBy(by).agg(F.collect_set(x).alias("x_axis"))
+    rows = totals.groupBy(by, y).agg(_totals_by(x))
     grid = rows.join(x_axes, by).withColumn(x, F.explode("x_axis"))
-    cells = grid.select(by, x, y, F.coalesce(F.try_element_at("counts", x), F.lit(0)).alias("value"))
+    cells = grid.select(by, x, y, _total_at(x).alias("value"))
     chart = Window.partitionBy(by)
     low, high = map(F.lit, domain) if domain else (F.min("value").over(chart), F.max("value").over(chart))
     return cells.withColumn("scaled", F.coalesce(F.try_divide(F.col("value") - low, high - low), F.lit(0.5)))
 
 
-def stacked_series(facts: DataFrame, by: str, label: str, category: str, order: Sequence[str]) -> DataFrame:
+def stacked_series(
+    facts: DataFrame, by: str, label: str, category: str, order: Sequence[str], value: str | None = None
+) -> DataFrame:
     """A bar per ``label`` with a segment for every category in ``order``: its value, offsets and the bar's total."""
-    counts = [F.count_if(F.col(category) == name) for name in order]
-    offsets = [sum(counts[:index], F.lit(0).cast("bigint")) for index in range(len(order) + 1)]
+    sizes = [_total(value, where=F.col(category) == name) for name in order]
+    offsets = [sum(sizes[:index], F.lit(0).cast("bigint")) for index in range(len(order) + 1)]
     segments = (
-        F.struct(
-            F.lit(name).alias(category), value.alias("value"), low.alias("lower_offset"), high.alias("upper_offset")
-        )
-        for name, value, low, high in zip(order, counts, offsets, offsets[1:])
+        F.struct(F.lit(name).alias(category), size.alias("value"), low.alias("lower_offset"), top.alias("upper_offset"))
+        for name, size, low, top in zip(order, sizes, offsets, offsets[1:])
     )
     return (
         facts.groupBy(by, label)
@@ -51,19 +54,18 @@ def stacked_series(facts: DataFrame, by: str, label: str, category: str, order:
     )
 
 
-def radar_profile(facts: DataFrame, by: str, axis: str, axes: DataFrame) -> DataFrame:
-    """The number of facts on each axis, and that as a share of the chart's largest, at evenly spaced angles.
+def radar_profile(facts: DataFrame, by: str, axis: str, axes: DataFrame, value: str | None = None) -> DataFrame:
+    """Each axis's ``total``, and as ``value`` its share of the chart's largest, at evenly spaced angles.
 
     ``axes`` has two columns: an axis, and its place in the order.
     """
     names = axes.toDF("axis", "place").agg(F.sort_array(F.collect_list(F.struct("place", "axis")))["axis"])
-    case_count = F.coalesce(F.try_element_at("counts", "axis"), F.lit(0))
     return (
         facts.filter(F.isnotnull(axis))
         .groupBy(by, axis)
-        .count()
+        .agg(_total(value).alias("total"))
         .groupBy(by)
-        .agg(F.map_from_entries(F.collect_list(F.struct(axis, "count"))).alias("counts"), F.max("count").alias("most"))
+        .agg(_totals_by(axis), F.max("total").alias("largest"))
         .withColumn("axes", names.scalar())
         .select("*", F.posexplode_outer("axes").alias("axis_index", "axis"))
         .select(
@@ -71,8 +73,8 @@ def radar_profile(facts: DataFrame, by: str, axis: str, axes: DataFrame) -> Data
             "axis",
             "axis_index",
             (2 * math.pi * F.col("axis_index") / F.size("axes")).alias("angle"),
-            case_count.alias("case_count"),
-            (case_count / F.col("most")).alias("value"),
+            _total_at("axis").alias("total"),
+            F.try_divide(_total_at("axis"), "largest").alias("value"),
         )
     )
 
@@ -96,3 +98,16 @@ def weight_readings(evaluations: DataFrame) -> DataFrame:
 
 def latest_weights(readings: DataFrame, count: int = LINE_POINTS) -> DataFrame:
     return latest_points(readings.distinct(), PATIENT, ["date", "id"], count)
+
+
+def _total(value: str | None, where: Column | None = None) -> Column:
+    amount = F.col(value) if value else F.lit(1)
+    return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
+
+
+def _totals_by(axis: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(axis, "total"))).alias("totals")
+
+
+def _total_at(axis: str) -> Column:
+    return F.coalesce(F.try_element_at("totals", axis), F.lit(0))

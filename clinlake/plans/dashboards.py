@@ -39,7 +39,8 @@ def dashboard_radar(spark: SparkSession, input_dir: str, year: int = DEFAULT_YEA
     inputs = Inputs(spark, input_dir)
     selected = inputs["patient_evaluation"].filter(in_year(F.col("date"), year) & F.isnotnull("icd_code"))
     cases = with_chapter(once(selected, "icd_code"), "icd_code", inputs["code_list"])
-    return charts.radar_profile(cases, "source_name", "chapter", chapter_order(inputs["code_list"]))
+    profile = charts.radar_profile(cases, "source_name", "chapter", chapter_order(inputs["code_list"]))
+    return profile.withColumnRenamed("total", "case_count")
 
 
 def dashboard_latest_points(spark: SparkSession, input_dir: str, points: int = charts.LINE_POINTS) -> DataFrame:

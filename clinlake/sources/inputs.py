@@ -56,7 +56,8 @@ CLINICAL_TABLES = ("clinic_patient", "patient_evaluation", "clinic_appointment",
 class Inputs:
     """A folder that holds each input table as a Parquet file or folder named ``<table>.parquet``.
 
-    ``registry_path`` names a registry of sources to use instead of the folder's own.
+    ``registry_path`` names a registry of sources to use instead of the folder's own: a Parquet table, or a
+    hand-kept ``.json`` list of objects with the same fields.
     """
 
     spark: SparkSession
@@ -64,7 +65,8 @@ class Inputs:
     registry_path: str | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        reader, path = self.spark.read.schema(SCHEMAS[table]), self.path(table)
+        return reader.json(path, multiLine=True, mode="FAILFAST") if path.endswith(".json") else reader.parquet(path)
 
     def path(self, table: str) -> str:
         if table == "source_registry" and self.registry_path:

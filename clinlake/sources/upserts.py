@@ -43,6 +43,7 @@ class UpsertTable:
         self.keys = list(keys)
         self.partition_by = partition_by
         self.compact_after = compact_after
+        self._seen: dict[int, _Commit] = {}
         self._opened: dict[int, DataFrame] = {}
 
     @property
@@ -93,8 +94,10 @@ class UpsertTable:
         storage.touch(self.spark, f"{self.path}/_commits/{commit.version:010d}.{commit.kind}.{quote(commit.tag, '')}")
 
     def _commits(self) -> list[_Commit]:
-        markers = (name.split(".", 2) for name in storage.list_names(self.spark, f"{self.path}/_commits"))
-        return [_Commit(int(version), kind, unquote(tag)) for version, kind, tag in markers]
+        for marker in storage.list_names(self.spark, f"{self.path}/_commits", skip=len(self._seen)):
+            version, kind, tag = marker.split(".", 2)
+            self._seen[int(version)] = _Commit(int(version), kind, unquote(tag))
+        return sorted(self._seen.values())
 
     def _open(self, commit: _Commit) -> DataFrame:
         if commit.version not in self._opened:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import contextvars
 import functools
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -78,12 +79,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(target).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
-    fs, target = _resolve(spark, folder)
-    if not fs.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(target))
+def list_names(spark: SparkSession, folder: str, skip: int = 0) -> list[str]:
+    """The sorted names in a folder, without the first ``skip``; none if it doesn't exist."""
+    fs, pattern = _resolve(spark, re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder) + "/*")
+    entries = fs.globStatus(pattern)
+    return [entries[index].getPath().getName() for index in range(skip, len(entries))]
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -11,6 +11,7 @@ from clinlake.plans.coding import load_code_lists
 from clinlake.plans.mapping import load_fhir_mappings
 from clinlake.sources.code_lists import read_code_list, scan_code_lists
 from clinlake.sources.files import scan_files
+from clinlake.sources.inputs import Inputs
 from clinlake.sources.mappings import MAPPING_COLUMNS, read_mapping, scan_mappings, write_mapping
 from clinlake.sources.reports import scan_reports
 from tests.support import bag, duck, files, frame, rows_of
@@ -107,6 +108,12 @@ def test_a_field_of_the_wrong_type_spoils_only_itself():
     assert rows_of(entries, "entry_no", "table_name", "row_count") == bag((1, "a", None), (2, "b", 2))
 
 
+def test_the_registry_can_be_kept_as_json(spark, tmp_path):
+    (path := tmp_path / "sources.json").write_text('[\n{"source_name": "north", "tables_to_include": ["ward"]}\n]')
+    registry = Inputs(spark, str(tmp_path), str(path))["source_registry"]
+    assert rows_of(registry, "source_name", "tables_to_include", "disable_taln") == bag(("north", ("ward",), None))
+
+
 def test_a_landing_folder_becomes_rows_with_relative_paths(spark, tmp_path):
     (folder := tmp_path / "landing zone" / "reports").mkdir(parents=True)
     (folder / "north 1%.json").write_text("[]")
