@@ -25,11 +25,11 @@ _PATIENT_VERSION = (
     "write_date timestamp_ntz, change_id bigint, active boolean"
 )
 
-# Each count of the activity table, and the column that holds the last increment's share of it.
+# Each count of the activity table, and the column that holds the increment's share of it.
 _ADDED = {"consultation_count": "added_consultations", "hospitalization_count": "added_hospitalizations"}
 _ACTIVITY = (
     "source_name string, month date, ward_name string, consultation_count bigint, hospitalization_count bigint, "
-    "added_consultations bigint, added_hospitalizations bigint, loaded_until string"
+    "added_consultations bigint, added_hospitalizations bigint"
 )
 
 
@@ -86,39 +86,41 @@ def activity_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, _ACTIVITY, WARD_MONTH, partition_by="month")
 
 
-def load_activity(table: UpsertTable, evaluations: DataFrame, stays: DataFrame, until: str | None = None) -> None:
-    """Add to the activity table the rows entered since its last load and before ``until`` (by default, all).
+def start_activity(table: UpsertTable, evaluations: DataFrame, stays: DataFrame, cutoff: str) -> None:
+    """Give a new activity table its first load: the rows entered before ``cutoff``, or at an unknown time."""
+    if table.version == 0:
+        settled = F.isnull("create_date") | (F.col("create_date") < cutoff)
+        counts = activity_by_event(evaluations.filter(settled), stays.filter(settled))
+        _save_activity(table, counts.withColumns(dict.fromkeys(_ADDED.values(), F.lit(0).cast("bigint"))), cutoff)
 
-    Rows are taken by ``create_date``, so a late entry corrects the past month it belongs to, and rows without one
-    count in the first load. Each write is tagged with the end of its load, so no row is ever added twice.
+
+def refresh_activity(table: UpsertTable, evaluations: DataFrame, stays: DataFrame, cutoff: str) -> None:
+    """Merge the increment, which is all rows entered since ``cutoff``, into the months they belong to.
+
+    The table keeps the increment's share of each count, and a refresh replaces that share instead of adding to it. So
+    it can be repeated as more rows arrive, and only counts that differ are written. Moving ``cutoff`` forward settles
+    the rows before it, which are then never read again.
     """
-    entered = F.col("create_date")
-    if until is None:
-        latest = evaluations.select(entered).union(stays.select(entered)).agg(F.max(entered).alias("latest"))
-        until = latest.select((F.col("latest") + F.expr("INTERVAL 1 MICROSECOND")).cast("string")).first()[0]
-    until = _normal_time(until or "0001-01-01")
-    since = table.tags[-1] if table.tags else None
-    if since is not None and until <= since:
-        return
+    previous = table.tags[-1].partition("#")[0]
+    if datetime.datetime.fromisoformat(cutoff) < datetime.datetime.fromisoformat(previous):
+        raise ValueError(f"Rows entered before {previous} are already settled")
 
-    in_load = (entered.isNull() | (entered < until)) if since is None else (entered >= since) & (entered < until)
-    counts = activity_by_event(evaluations.filter(in_load), stays.filter(in_load))
-    if since is None:
-        rows = counts.withColumns(dict.fromkeys(_ADDED.values(), F.lit(0).cast("bigint")))
-    else:
-        added = materialize(counts.withColumns({share: F.col(total) for total, share in _ADDED.items()}))
-        key = F.struct(WARD_MONTH).alias("key")
-        stored = table.read().select(key, *WARD_MONTH, *_ADDED).join(added.select(key), "key", "semi")
-        sums = (F.sum(name).alias(name) for name in (*_ADDED, *_ADDED.values()))
-        rows = union_all([added, stored]).groupBy(WARD_MONTH).agg(*sums)
-    table.upsert(rows.withColumn("loaded_until", F.lit(until)), tag=until)
+    def counted_since(moment: str) -> DataFrame:
+        return activity_by_event(*(rows.filter(F.col("create_date") >= moment) for rows in (evaluations, stays)))
 
+    unsettled = materialize(counted_since(previous))
+    increment = (unsettled if cutoff == previous else counted_since(cutoff)).withColumnsRenamed(_ADDED)
+    key = F.struct(WARD_MONTH).alias("key")
+    stored = materialize(table.read().select("*", key).join(unsettled.select(key), "key", "semi").drop("key"))
+    without_shares = ((F.col(total) - F.col(share)).alias(total) for total, share in _ADDED.items())
+    settled = stored.select(*WARD_MONTH, *without_shares)
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_ADDED, *_ADDED.values()))
+    merged = union_all([settled, unsettled, increment]).groupBy(WARD_MONTH).agg(*sums)
+    _save_activity(table, merged.subtract(stored), cutoff)
 
-def read_activity(table: UpsertTable) -> DataFrame:
-    """The activity table, with the share of each count that its last load added."""
-    in_last_load = F.col("loaded_until").isin(table.tags[-1:])
-    shares = {share: F.when(in_last_load, F.col(share)).otherwise(0) for share in _ADDED.values()}
-    return table.read().withColumns(shares).drop("loaded_until")
+
+def _save_activity(table: UpsertTable, rows: DataFrame, cutoff: str) -> None:
+    table.upsert(rows, tag=f"{cutoff}#{table.version}")
 
 
 def _involved(before: DataFrame, after: DataFrame, changed: DataFrame) -> DataFrame:
@@ -133,7 +135,3 @@ def _involved(before: DataFrame, after: DataFrame, changed: DataFrame) -> DataFr
     )
     namesakes = lookup(after, edits.select(IDENTITY).distinct(), IDENTITY, "semi").join(changed, RECORD, "anti")
     return materialize(union_all([edits, namesakes.withColumns({"before": F.lit(True), "after": F.lit(True)})]))
-
-
-def _normal_time(moment: str) -> str:
-    return datetime.datetime.fromisoformat(moment).isoformat(timespec="microseconds")

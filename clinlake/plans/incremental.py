@@ -47,12 +47,12 @@ def incremental_pivot_refresh(spark: SparkSession, input_dir: str, lake_dir: str
 
 
 def incremental_activity_refresh(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, first_load_until: str = "2025-12-01"
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, cutoff: str = "2025-12-01"
 ) -> DataFrame:
-    """Add newly entered rows to the stored monthly activity, correcting the past months that get late entries."""
+    """Merge the rows entered since a cutoff into the stored monthly activity, correcting months with late entries."""
     inputs = Inputs(spark, input_dir)
     rows = inputs["patient_evaluation"], inputs["inpatient_stay"]
     table = incremental.activity_table(spark, Lake(spark, lake_dir).processed("activity_by_month"))
-    incremental.load_activity(table, *rows, until=first_load_until)
-    incremental.load_activity(table, *rows)
-    return incremental.read_activity(table)
+    incremental.start_activity(table, *rows, cutoff)
+    incremental.refresh_activity(table, *rows, cutoff)
+    return table.read()

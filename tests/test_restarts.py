@@ -195,7 +195,17 @@ def test_an_activity_increment_writes_only_its_months_and_only_once(spark, tmp_p
     written = sorted(path.name for path in Path(lake.processed("activity_by_month")).glob("*/month=*"))
     assert written == ["month=2025-01-01", "month=2025-02-01", "month=2025-02-01"]
 
-    later = write_inputs(tmp_path / "later", patient_evaluation=[*evaluations, ("s", 4, 1, "2025-01-09", "2026-01-01")])
-    report = incremental_activity_refresh(spark, later, lake.root)
-    counts = rows_of(report, "month", "consultation_count", "added_consultations")
-    assert counts == bag(("2025-01-01", 2, 1), ("2025-02-01", 2, 0))
+
+def test_an_entry_dated_in_the_future_hides_no_later_rows_and_the_cutoff_can_move_on(spark, tmp_path, lake):
+    def refreshed(name: str, cutoff: str, *entered: str):
+        rows = [("s", id, 1, "2025-01-05", moment) for id, moment in enumerate(entered)]
+        folder = write_inputs(tmp_path / name, patient_evaluation=rows)
+        report = incremental_activity_refresh(spark, folder, lake.root, cutoff)
+        return rows_of(report, "consultation_count", "added_consultations")
+
+    entered = ["2025-01-05", "2099-01-01", "2025-12-09", "2026-01-02"]
+    assert refreshed("first", "2025-12-01", *entered[:2]) == bag((2, 1))
+    assert refreshed("second", "2025-12-01", *entered[:3]) == bag((3, 2))
+    assert refreshed("third", "2026-01-01", *entered) == bag((4, 2))
+    with pytest.raises(ValueError, match="already settled"):
+        refreshed("fourth", "2025-12-01", *entered)
