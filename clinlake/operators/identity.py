@@ -33,7 +33,8 @@ def dedup_patients(patients: DataFrame, keys: Sequence[str] = IDENTITY, order: s
     """
     identified = patients.filter(has_identity(keys))
     winners = identified.groupBy(*keys).agg(F.min(order).alias(order))
-    return patients.filter(~has_identity(keys)).unionByName(identified.join(winners, [*keys, order], "semi"))
+    kept = lookup(identified, winners, [*keys, order], "semi", repeats=True)
+    return patients.filter(~has_identity(keys)).unionByName(kept)
 
 
 def duplicate_groups(patients: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def refresh_pivot(
     balance = union_all(rosters).groupBy(new.columns).agg(F.sum("sign").alias("sign"))
     affected = materialize(balance.filter(F.col("sign") != 0))
     entering, leaving = affected.filter(F.col("sign") > 0).drop("sign"), affected.filter(F.col("sign") < 0)
-    records = [lookup(part, entering.select("patient_id"), ["patient_id"], "semi") for part in records]
+    records = [lookup(part, entering.select("patient_id"), ["patient_id"], "semi", repeats=True) for part in records]
     pivot.upsert(pivot_rows([entering, *records], coder), tag=str(version), removed=leaving)
 
 

@@ -11,9 +11,8 @@ from __future__ import annotations
 import itertools
 import logging
 import math
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
-from typing import Literal
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from clinlake.operators.bindings import Binding, resolve_bindings, standard_bind
 from clinlake.operators.coding import DiagnosisCoder
 from clinlake.operators.identity import IDENTITY, dedup_patients, has_identity
 from clinlake.operators.records import PATIENT
-from clinlake.operators.schema import coalesce_variants, conform_schema
+from clinlake.operators.schema import conform_schema
 from clinlake.operators.skew import join_all, join_sizes, lookup, union_all
 from clinlake.storage import materialize
 from clinlake.vocabulary import OUTER_PIVOT_FIELDS, PIVOT_FIELDS, UNKNOWN_CODE
@@ -70,7 +69,8 @@ def project_to_pivot(df: DataFrame, binding: Binding) -> DataFrame | None:
     if binding.by_source is not None:
         flags = (F.array_contains("uses", F.lit(list(pair))).alias(f"_uses_{at}") for at, pair in enumerate(switches))
         keyed = F.array_max(F.array(*(used for (_, field), used in switches.items() if field == "patient_id")))
-        df = lookup(df, materialize(binding.by_source.select("source_name", *flags)), ["source_name"]).filter(keyed)
+        sources = materialize(binding.by_source.select("source_name", *flags))
+        df = lookup(df, sources, ["source_name"], repeats=True).filter(keyed)
     values = {field: F.coalesce(*columns) for field, columns in candidates.items()}
     values["patient_id"] = record_key("source_name", values["patient_id"])
     return df.select("source_name", *(value.alias(field) for field, value in values.items()))
@@ -82,27 +82,17 @@ def kept_patients(patients: DataFrame) -> DataFrame:
     return dedup_patients(patients.withColumns(absent), order="patient_id")
 
 
-def integrate(parts: Sequence[DataFrame], how: Literal["left", "full"], sizes: DataFrame | None = None) -> DataFrame:
-    """Join the parts on ``patient_id``. A field that several of them supply takes the first value that isn't null."""
-    suppliers = Counter(field for part in parts for field in _fields(part))
-    variants, renamed = defaultdict(list), []
-    for index, part in enumerate(parts):
-        names = {field: f"{field}_{index}" for field in _fields(part) if suppliers[field] > 1}
-        renamed.append(part.drop("source_name").withColumnsRenamed(names))
-        for field, name in names.items():
-            variants[field].append(name)
-    return coalesce_variants(join_all(renamed, "patient_id", how, sizes), variants)
-
-
 def pivot_rows(parts: Sequence[DataFrame], coder: DiagnosisCoder | None, rekey: bool = False) -> DataFrame:
     """The pivot rows of exactly the patients in the first part, which should be cheap to read again."""
-    multiplied, (patients, *records) = side_by_side(
-        parts[0].sparkSession,
+    patients, *records = (part.drop("source_name") for part in parts)
+    multiplied, add_codes = side_by_side(
+        patients.sparkSession,
         lambda: materialize(join_sizes(parts, "patient_id").filter(F.col("size") > 1)),
-        lambda: _coded(parts, coder),
+        lambda: _diagnosis_coding(parts, coder),
     )
-    public_id = rekey_duplicates(parts[0], multiplied) if rekey else F.col("patient_id")
-    joined = integrate([patients.withColumn("public_id", public_id), *records], "left", multiplied)
+    public_id = rekey_duplicates(patients, multiplied) if rekey else F.col("patient_id")
+    patients = patients.withColumn("public_id", public_id)
+    joined = join_all([patients, *records], "patient_id", "left", multiplied, add_codes)
     return conform_schema(joined.withColumn("patient_id", F.col("public_id")), PIVOT_FIELDS)
 
 
@@ -111,7 +101,7 @@ def rekey_duplicates(patients: DataFrame, multiplied: DataFrame) -> Column:
 
     ``multiplied`` holds the patients who get several rows. The UUID is derived from the id, so they stay linked.
     """
-    repeated = patients.filter(has_identity()).join(multiplied, "patient_id", "semi")
+    repeated = patients.filter(has_identity()).select("patient_id").distinct().join(multiplied, "patient_id", "semi")
     return F.col("patient_id") if repeated.isEmpty() else surrogate_id("patient_id")
 
 
@@ -122,7 +112,8 @@ def build_pivot(parts: Sequence[DataFrame], coder: DiagnosisCoder | None, rekey:
 
 def build_outer_pivot(parts: Sequence[DataFrame]) -> DataFrame:
     """The 17-field pivot that keeps every patient id found in any part, and rows that have none."""
-    return conform_schema(integrate(parts, "full"), OUTER_PIVOT_FIELDS)
+    joined = join_all([part.drop("source_name") for part in parts], "patient_id", "full")
+    return conform_schema(joined, OUTER_PIVOT_FIELDS)
 
 
 def fanout_audit(parts: Sequence[DataFrame]) -> DataFrame:
@@ -151,8 +142,8 @@ def field_completeness(parts: Sequence[DataFrame], coder: DiagnosisCoder) -> Dat
 
     A filled record is on as many pivot rows as the patient's other parts combine to, so the pivot is never built.
     """
-    parts = _coded([kept_patients(parts[0]), *parts[1:]], coder)
-    supplied = [(field, index) for index, part in enumerate(parts) for field in _fields(part)]
+    parts = list(map(_diagnosis_coding(parts, coder, repeats=True), [kept_patients(parts[0]), *parts[1:]]))
+    supplied = [(field, index) for index, part in enumerate(parts) for field in part.columns if field not in PATIENT]
 
     def filled_records(field: str, part: int) -> Column:
         has_value = F.col(field) != UNKNOWN_CODE if field == "diagnosis_code" else F.isnotnull(field)
@@ -178,15 +169,22 @@ def field_completeness(parts: Sequence[DataFrame], coder: DiagnosisCoder) -> Dat
     )
 
 
-def _fields(part: DataFrame) -> list[str]:
-    return [name for name in part.columns if name not in PATIENT]
+def _diagnosis_coding(
+    parts: Sequence[DataFrame], coder: DiagnosisCoder | None, repeats: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    """Code the distinct diagnoses of the parts, and return a function that adds ``diagnosis_code`` to a part."""
+    diagnosed = [part.select("diagnosis") for part in parts if "diagnosis" in part.columns]
+    if coder is None or not diagnosed:
+        return lambda part: part
+    texts = union_all(diagnosed)
+    codes = materialize(coder.code_texts(texts, "diagnosis").select("diagnosis", "diagnosis_code"))
 
+    def add_codes(part: DataFrame) -> DataFrame:
+        if "diagnosis" not in part.columns:
+            return part
+        return lookup(part, codes, ["diagnosis"], count_in=texts, repeats=repeats)
 
-def _coded(parts: Sequence[DataFrame], coder: DiagnosisCoder | None) -> list[DataFrame]:
-    return [
-        coder.code_rows(part, "diagnosis").drop("score") if coder and "diagnosis" in part.columns else part
-        for part in parts
-    ]
+    return add_codes
 
 
 def _count_per_patient(parts: Sequence[DataFrame], *more: Column) -> DataFrame:

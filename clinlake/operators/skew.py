@@ -3,24 +3,32 @@
 Hot keys are found by counting, and their rows are dealt over several *slices*, which become part of the join key.
 Slices depend on row content only, so a retried task sends each row where the lost one did. Whether a key is
 treated as hot never changes a result.
+
+Many copies of one row need more care. They hash alike, and they compress so well that Spark's own skew handling,
+which goes by bytes, doesn't notice them. They are counted instead, and the count is divided among the slices.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake import settings
+from clinlake.operators.schema import coalesce_variants
 
 # Only this many of the largest keys are sliced. Any other key holds under a thousandth of the rows, and is left
 # to Spark's adaptive skew handling.
 MAX_HOT_KEYS = 1_000
 
+# A key with more than this share of the rows fills a file of fair size in every task, without being gathered.
+_DOMINANT_SHARE = 0.1
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The row counts of the hot keys by ``xxhash64(*keys)``, largest first."""
@@ -35,36 +43,42 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     count_in: DataFrame | None = None,
+    repeats: bool = False,
 ) -> DataFrame:
     """Join many ``facts`` to a ``dimension`` that has few rows per key (``left``, ``inner``, ``semi`` or ``anti``).
 
     A dimension within the session's broadcast limit is left to Spark to broadcast. Otherwise the facts of hot keys
     are sliced and their dimension rows repeated. ``count_in`` is a cheaper table to find the hot keys in, such as
-    the facts before their repeats were removed.
+    the facts before their repeats were removed. ``repeats`` says that the facts may hold many copies of one row.
     """
     hot = {} if _within_broadcast_limit(dimension) else hot_keys(facts if count_in is None else count_in, keys)
     if not hot:
         return facts.join(dimension, list(keys), how)
     slices = _by_key(F.xxhash64(*keys), {key: _slices(facts.sparkSession, rows) for key, rows in hot.items()}, 1)
-    return (
-        facts.withColumn("_slice", F.pmod(_row_hash(facts), slices))
-        .join(dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))), [*keys, "_slice"], how)
-        .drop("_slice")
-    )
+
+    def joined(sliced: DataFrame) -> DataFrame:
+        return sliced.join(_in_every_slice(dimension, slices, "_salt"), [*keys, "_salt"], how).drop("_salt")
+
+    if not repeats:
+        return joined(facts.withColumn("_salt", F.pmod(_row_hash(facts), slices)))
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    ordinary = facts.filter(~is_hot).withColumns({"_salt": F.lit(0), "_copies": F.lit(1)})
+    dealt = union_all([ordinary, _deal(facts.filter(is_hot), slices, "_salt", "_copies")])
+    return _repeated(joined(_partitioned(dealt, [*keys, "_salt"])), F.col("_copies")).drop("_copies")
 
 
 def rebalance(df: DataFrame, key: str, count_in: DataFrame | None = None) -> DataFrame:
-    """Bring the rows of each key together for writing, but slice a key that holds more than one task's share.
+    """Gather the rows of each key for writing, so that it gets few files; Spark merges and splits them by size.
 
-    ``count_in`` is a cheaper table whose keys have about the same shares. Spark then merges and splits by size.
+    The few keys that dominate the table stay where they are, spread over all tasks. ``count_in`` is a cheaper table
+    whose keys have about the same shares.
     """
     hot = hot_keys(df if count_in is None else count_in, [key])
-    share = max(sum(hot.values()) / settings.parallelism(df.sparkSession), settings.HOT_KEY_ROWS.get(df.sparkSession))
-    large = {value: math.ceil(rows / share) for value, rows in hot.items() if rows > share}
-    if not large:
+    dominant = [value for value, rows in hot.items() if rows > _DOMINANT_SHARE * sum(hot.values())]
+    if not dominant:
         return df.hint("rebalance", key)
-    sliced = df.withColumn("_slice", F.pmod(_row_hash(df), _by_key(F.xxhash64(key), large, 1)))
-    return sliced.hint("rebalance", key, "_slice").drop("_slice")
+    is_dominant = F.xxhash64(key).isin(dominant)
+    return df.filter(is_dominant).union(df.filter(~is_dominant).hint("rebalance", key))
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
@@ -81,21 +95,31 @@ def join_sizes(tables: Sequence[DataFrame], key: str) -> DataFrame:
 
 
 def join_all(
-    tables: Sequence[DataFrame], key: str, how: Literal["left", "full"], sizes: DataFrame | None = None
+    tables: Sequence[DataFrame],
+    key: str,
+    how: Literal["left", "full"],
+    sizes: DataFrame | None = None,
+    enrich: Callable[[DataFrame], DataFrame] = lambda table: table,
 ) -> DataFrame:
     """Chain outer joins on one key, where any table may hold many rows per key.
 
     Every table is shuffled once, and all joins run on that partitioning. A key that would give many rows is sliced
     in the table that holds most of them, and its rows in the other tables go to each slice. Rows with a null key
-    match nothing and bypass the shuffle. The tables must have no column in common but the key. A caller that
-    already has their ``join_sizes`` can pass them.
+    match nothing and bypass the shuffle. A column that several tables have takes the first value that isn't null.
+
+    A caller that already has the tables' ``join_sizes`` can pass them. ``enrich`` may add columns to each table; it
+    runs after the copies of a hot row have been collapsed, so it never meets them.
     """
-    keyless = [table.filter(F.isnull(key)) for table in (tables if how == "full" else tables[:1])]
+    keyless = [enrich(table.filter(F.isnull(key))) for table in (tables if how == "full" else tables[:1])]
     keyed = [table.filter(F.isnotnull(key)) for table in tables]
     sizes = join_sizes(keyed, key) if sizes is None else sizes
     large = sizes.filter(F.col("size") > settings.HOT_KEY_ROWS.get(sizes.sparkSession))
     hot = large.orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
-    return union_all([_join_sliced(keyed, key, how, hot) if hot else _chain(keyed, [key], how), *keyless])
+    if not hot:
+        return union_all([_chain(list(map(enrich, keyed)), [key], how), *keyless])
+    sliced, copies = _slice_tables(keyed, key, hot)
+    joined = _repeated(_chain(list(map(enrich, sliced)), [key, "_slice"], how), math.prod(copies.values()))
+    return union_all([joined.drop("_slice", *copies), *keyless])
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -108,42 +132,60 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 def _chain(tables: Sequence[DataFrame], keys: list[str], how: str) -> DataFrame:
     """A full join would lose the partitioning at each step, so it is done as left joins to the list of all keys."""
-    # A fixed number of partitions: Spark would merge them by the bytes going in, not by the rows coming out.
-    partitions = settings.parallelism(tables[0].sparkSession)
-    first, others = tables[0].repartition(partitions, *keys), tables[1:]
+    holders = Counter(name for table in tables for name in table.columns if name not in keys)
+    variants, tables = defaultdict(list), list(tables)
+    for index, table in enumerate(tables):
+        for name in (name for name in table.columns if holders[name] > 1):
+            variants[name].append(f"_{name}_{index}")
+            tables[index] = tables[index].withColumnRenamed(name, variants[name][-1])
+
+    first, others = _partitioned(tables[0], keys), tables[1:]
     if how == "full":
-        all_keys = union_all([table.select(keys) for table in tables])
-        first, others = all_keys.repartition(partitions, *keys).distinct(), tables
-    return functools.reduce(lambda left, right: left.join(right, keys, "left"), others, first)
+        first, others = _partitioned(union_all([table.select(keys) for table in tables]), keys).distinct(), tables
+    joined = functools.reduce(lambda left, right: left.join(right, keys, "left"), others, first)
+    return coalesce_variants(joined, variants)
+
+
+def _partitioned(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A fixed number of partitions. Spark would merge them by the bytes going into a join, not the rows coming out."""
+    return df.repartition(settings.parallelism(df.sparkSession), *keys)
 
 
-def _join_sliced(tables: Sequence[DataFrame], key: str, how: str, hot: Sequence[Row]) -> DataFrame:
+def _slice_tables(tables: Sequence[DataFrame], key: str, hot: Sequence[Row]) -> tuple[list[DataFrame], dict]:
+    """The tables with a ``_slice``, and for each column of copy counts the number of result rows it asks for."""
     spark = tables[0].sparkSession
     slices = _by_key(F.col(key), {row[key]: min(_slices(spark, row.size), max(row.rows)) for row in hot}, 1)
     parts, copies = [], {}
     for index, table in enumerate(tables):
         sliced_keys = [row[key] for row in hot if row.rows.index(max(row.rows)) == index]
         is_sliced = F.col(key).isin(sliced_keys)
-        part = table.filter(~is_sliced).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        part = _in_every_slice(table.filter(~is_sliced), slices, "_slice")
         if sliced_keys:
             counter = f"_copies_{index}"
-            part = union_all([part, _deal(table.filter(is_sliced), slices, counter)])
+            part = union_all([part, _deal(table.filter(is_sliced), slices, "_slice", counter)])
             # A slice that was dealt no row must give no result row, although the outer join pads it with nulls.
             copies[counter] = F.coalesce(counter, F.when(is_sliced, 0).otherwise(1))
         parts.append(part)
-    repeats = F.explode(F.array_repeat(F.lit(True), math.prod(copies.values())))
-    return _chain(parts, [key, "_slice"], how).withColumn("_copy", repeats).drop("_slice", "_copy", *copies)
+    return parts, copies
+
+
+def _in_every_slice(rows: DataFrame, slices: Column, slice_column: str) -> DataFrame:
+    return rows.withColumn(slice_column, F.explode(F.sequence(F.lit(0), slices - 1)))
+
+
+def _repeated(rows: DataFrame, copies: Column) -> DataFrame:
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).drop("_copy")
 
 
-def _deal(rows: DataFrame, slices: Column, copies: str) -> DataFrame:
-    """Deal rows over their slices. Identical rows travel as one, with their number in the column ``copies``."""
+def _deal(rows: DataFrame, slices: Column, slice_column: str, copies_column: str) -> DataFrame:
+    """Deal rows over their slices. Identical rows travel as one, with their number in ``copies_column``."""
     count, turn = F.col("_count"), F.col("_turn")
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_count"))
         .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(count, slices) - 1)))
-        .withColumn("_slice", F.pmod(_row_hash(rows) + turn, slices).cast("int"))
-        .withColumn(copies, F.ceil((count - turn) / slices).cast("int"))
+        .withColumn(slice_column, F.pmod(_row_hash(rows) + turn, slices).cast("int"))
+        .withColumn(copies_column, F.ceil((count - turn) / slices).cast("int"))
         .drop("_count", "_turn")
     )
 

@@ -125,7 +125,7 @@ def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> tuple[Data
     """Store the rows of ``sources``. Returns what was stored, if anything could be, and the groups that failed."""
 
     def write(group: DataFrame, mode: str) -> None:
-        write_by_source(lookup(rows, group, ["source_name"], "semi"), path, mode, count_in=rows)
+        write_by_source(lookup(rows, group, ["source_name"], "semi", repeats=True), path, mode, count_in=rows)
 
     try:
         write(sources, "overwrite")

@@ -78,7 +78,8 @@ class UpsertTable:
         if len(needed) > 1:
             changes = union_all([self._open(commit) for commit in needed[1:]])
             newest = changes.groupBy("_key").agg(F.max("_version").alias("_newest"))
-            rows = lookup(rows, newest, ["_key"]).filter(F.isnull("_newest") | (F.col("_version") == F.col("_newest")))
+            is_current = F.isnull("_newest") | (F.col("_version") == F.col("_newest"))
+            rows = lookup(rows, newest, ["_key"], repeats=True).filter(is_current)
         return rows.filter(F.isnull("_removed")).select(self.schema.names)
 
     def keys_changed_since(self, version: int) -> DataFrame:

@@ -24,7 +24,10 @@ SIZE_SENSITIVE = [
     "build_patient_pivot_outer",
     "check_consistency",
     "code_diagnoses_lexical",
+    "discover_and_ingest_databases",
     "embed_diagnosis_texts",
+    "fhir_conditions",
+    "incremental_pivot_refresh",
     "master_patient_index",
     "patient_documents",
     "patient_history",

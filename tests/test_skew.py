@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.operators.identity import dedup_patients
 from clinlake.operators.ordering import GroupOrder, in_group_order
-from clinlake.operators.skew import join_all, lookup
+from clinlake.operators.skew import join_all, lookup, rebalance
 from tests.support import configured, frame, rows_of
 
 SHUFFLED_AS_PLANNED = {
@@ -21,10 +22,12 @@ def largest_task_share(df: DataFrame) -> float:
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_lookup_equals_a_plain_join(large_data_plans, how):
-    facts = frame("key int, n int", [(key, n) for n in range(20) for key in (1, 3, None)] + [(2, 0), (2, 0)])
+@pytest.mark.parametrize("repeats", [False, True])
+def test_lookup_equals_a_plain_join(large_data_plans, how, repeats):
+    facts = frame("key int, n int", [(key, min(n, 9)) for n in range(20) for key in (1, 3, None)] + [(2, 0), (2, 0)])
     dimension = frame("key int, value string", [(1, "hot"), (1, "twice"), (2, "cold"), (None, "never")])
-    assert rows_of(lookup(facts, dimension, ["key"], how)) == rows_of(facts.join(dimension, "key", how))
+    plain = facts.join(dimension, "key", how)
+    assert rows_of(lookup(facts, dimension, ["key"], how, repeats=repeats)) == rows_of(plain)
 
 
 def test_lookup_spreads_a_hot_key(spark):
@@ -33,6 +36,19 @@ def test_lookup_spreads_a_hot_key(spark):
         assert largest_task_share(lookup(facts, spark.range(200_000).toDF("key"), ["key"])) < 0.3
 
 
+@pytest.mark.parametrize("operator", ["lookup", "dedup_patients", "rebalance"])
+def test_a_hot_group_of_identical_rows_is_split(spark, operator):
+    number = F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(0).cast("string")
+    rows = spark.range(400_000, numPartitions=16).select(number.alias("name"), number.alias("patient_key"))
+    operators = {
+        "lookup": lambda: lookup(rows, rows.groupBy("name").count(), ["name"], repeats=True),
+        "dedup_patients": lambda: dedup_patients(rows, keys=["name"]),
+        "rebalance": lambda: rebalance(rows, "name"),
+    }
+    with configured(spark, SHUFFLED_AS_PLANNED):
+        assert largest_task_share(operators[operator]()) < 0.3
+
+
 @pytest.mark.parametrize("how", ["left", "full"])
 def test_join_all_equals_a_chain_of_plain_joins(large_data_plans, how):
     chance = random.Random(1)
