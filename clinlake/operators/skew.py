@@ -51,6 +51,8 @@ def lookup(
     are sliced and their dimension rows repeated. ``count_in`` is a cheaper table to find the hot keys in, such as
     the facts before their repeats were removed. ``repeats`` says that the facts may hold many copies of one row.
     """
+    if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides, or they would hash differently")
     hot = {} if _within_broadcast_limit(dimension) else hot_keys(facts if count_in is None else count_in, keys)
     if not hot:
         return facts.join(dimension, list(keys), how)

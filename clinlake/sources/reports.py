@@ -53,6 +53,13 @@ def scan_reports(files: DataFrame) -> DataFrame:
     )
 
 
+def scan_combined_reports(files: DataFrame) -> DataFrame:
+    """Like ``scan_reports``, for files that hold the reports of many sources as ``{source: [entry, ...]}``."""
+    reports = with_json_document(files, "map<string,string>").select(F.explode("document").alias("source", "entries"))
+    file_path = F.format_string("reports/%s.json", "source").alias("file_path")
+    return scan_reports(reports.select(file_path, F.col("entries").cast("binary").alias("content")))
+
+
 def reported_columns(entries: DataFrame) -> DataFrame:
     """One row per column of each table that didn't fail; a table without columns gives a row of nulls."""
     tables = entries.filter(F.isnull("error") & F.isnotnull("table_name"))

@@ -48,7 +48,10 @@ _MAX_RETRIES = 64
 
 
 def copy_extracts(extracts: Mapping[str, DataFrame], wanted: DataFrame, lake: Lake) -> DataFrame:
-    """Snapshot tables that already stack the rows of all sources: one job per table, however many sources."""
+    """Snapshot tables that already stack the rows of all sources: one job per table, however many sources.
+
+    A table's folder is replaced as a whole, so it never keeps a stale snapshot of a source that is no longer wanted.
+    """
 
     def copy(table: str) -> tuple[DataFrame | None, list[DataFrame]]:
         sources = wanted.filter(F.col("table_name") == table).select(TABLE)

@@ -13,7 +13,7 @@ from clinlake.sources.code_lists import read_code_list, scan_code_lists
 from clinlake.sources.files import scan_files
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.mappings import MAPPING_COLUMNS, read_mapping, scan_mappings, write_mapping
-from clinlake.sources.reports import scan_reports
+from clinlake.sources.reports import scan_combined_reports, scan_reports
 from tests.support import bag, duck, files, frame, rows_of
 
 
@@ -108,6 +108,14 @@ def test_a_field_of_the_wrong_type_spoils_only_itself():
     assert rows_of(entries, "entry_no", "table_name", "row_count") == bag((1, "a", None), (2, "b", 2))
 
 
+def test_a_combined_report_is_split_by_source():
+    combined = {"north": [{"table_name": "ward", "row_count": 2}, {"error": "timeout"}], "south": []}
+    entries = scan_combined_reports(frame("lake_files", files({"all.json": json.dumps(combined)})))
+    assert rows_of(entries, "source_name", "entry_no", "row_count", "error") == bag(
+        ("north", 1, 2, None), ("north", 2, None, "timeout"), ("south", None, None, None)
+    )
+
+
 def test_the_registry_can_be_kept_as_json(spark, tmp_path):
     (path := tmp_path / "sources.json").write_text('[\n{"source_name": "north", "tables_to_include": ["ward"]}\n]')
     registry = Inputs(spark, str(tmp_path), str(path))["source_registry"]

@@ -30,6 +30,11 @@ def test_lookup_equals_a_plain_join(large_data_plans, how, repeats):
     assert rows_of(lookup(facts, dimension, ["key"], how, repeats=repeats)) == rows_of(plain)
 
 
+def test_lookup_refuses_keys_of_different_types():
+    with pytest.raises(TypeError, match="same types"):
+        lookup(frame("key int", []), frame("key bigint", []), ["key"])
+
+
 def test_lookup_spreads_a_hot_key(spark):
     facts = spark.range(200_000).withColumn("key", F.when(F.col("id") < 150_000, 0).otherwise(F.col("id")))
     with configured(spark, SHUFFLED_AS_PLANNED):
