@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinlake.functions.values import lenient_cast
 
@@ -29,5 +30,10 @@ def coalesce_variants(df: DataFrame, variants: Mapping[str, Sequence[str]]) -> D
     return merged.drop(*(candidates - set(variants)))
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimiser can see is empty."""
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def ddl(fields: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in fields.items())

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinlake import storage
 from clinlake.operators.allow_lists import refine_allow_lists
 from clinlake.operators.bindings import standard_mapping, supplying_tables
 from clinlake.operators.mapping import map_columns_combined
 from clinlake.operators.pivot import build_pivot, pivot_parts
-from clinlake.operators.schema import ddl
+from clinlake.operators.schema import ddl, empty_frame
 from clinlake.plans.defaults import default_coder, default_encoder
 from clinlake.plans.discovery import save_allow_lists
 from clinlake.plans.ingestion import DATABASE_REPORT, ingest_extracts
 from clinlake.plans.live import ingest_databases
 from clinlake.plans.reports import ACTIVITY_REPORT, publish_activity, read_pivot
 from clinlake.plans.workbooks import ingest_registered_sheets
-from clinlake.sources.inputs import Inputs
+from clinlake.sources.inputs import CLINICAL_TABLES, SCHEMAS, Inputs
 from clinlake.sources.jdbc import Database, read_connections
 from clinlake.sources.lake import Lake, read_by_source, read_json, write_json, write_table
 from clinlake.sources.mappings import read_mapping, write_mapping
@@ -45,6 +47,9 @@ def lake_daily_run(
     The databases are read over JDBC if there is a ``connections_path``, and else from their delivered extracts.
     Stages hand over through the lake only, and each leaves a marker when it is done. If the lake's last run didn't
     finish, this call continues it after the last marker; otherwise it starts a new run.
+
+    The refreshed registry is saved as ``metadata/source_registry.parquet``. Later runs keep to its allow-lists if it
+    is given as their ``registry_path``.
     """
     lake = Lake(spark, lake_dir)
     databases = read_connections(connections_path) if connections_path else None
@@ -92,14 +97,13 @@ class DailyRun:
         mapped = map_columns_combined(reported_columns(self._report()), default_encoder(self.inputs))
         write_mapping(mapped, self.lake.metadata("mapping"))
         if self.databases is None:
-            write_mapping(standard_mapping(self.inputs.clinical()), self.lake.metadata("extract_mapping"))
+            write_mapping(standard_mapping(self._snapshots_of_extracts), self.lake.metadata("extract_mapping"))
 
     def build_pivot(self) -> None:
         spark, lake = self.lake.spark, self.lake
         if self.databases is None:
             mapping = read_mapping(spark, lake.metadata("extract_mapping"))
-            extracts = self.inputs.clinical()
-            raw = {name: read_by_source(spark, lake.raw(name), rows.schema) for name, rows in extracts.items()}
+            raw = self._snapshots_of_extracts
         else:
             mapping = read_mapping(spark, lake.metadata("mapping"))
             raw = scan_zone(spark, {name: lake.raw(name) for name in supplying_tables(mapping)})
@@ -108,6 +112,18 @@ class DailyRun:
     def publish_report(self) -> None:
         publish_activity(read_pivot(self.lake), self.lake)
 
+    @functools.cached_property
+    def _snapshots_of_extracts(self) -> dict[str, DataFrame]:
+        """The clinical tables of the raw zone. One that this run couldn't copy is empty, whatever its folder holds."""
+        spark = self.lake.spark
+        copied = self._report().filter(F.isnull("error") & F.col("table_name").isin(*CLINICAL_TABLES))
+        names = copied.agg(F.collect_set("table_name")).first()[0]
+        schemas = {name: StructType.fromDDL(SCHEMAS[name]) for name in CLINICAL_TABLES}
+        return {
+            name: read_by_source(spark, self.lake.raw(name), schema) if name in names else empty_frame(spark, schema)
+            for name, schema in schemas.items()
+        }
+
     def _report(self) -> DataFrame:
         return read_json(self.lake.spark, self.lake.metadata(DATABASE_REPORT), ddl(ENTRY_FIELDS))
 

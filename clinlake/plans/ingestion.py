@@ -13,7 +13,7 @@ from clinlake.operators import catalog, profiling, source_health
 from clinlake.operators.catalog import TABLE
 from clinlake.operators.skew import union_all
 from clinlake.plans.defaults import default_encoder
-from clinlake.sources.inputs import Inputs
+from clinlake.sources.inputs import CLINICAL_TABLES, Inputs
 from clinlake.sources.lake import Lake, register_external_table, write_by_source, write_json
 from clinlake.sources.snapshots import copy_extracts
 from clinlake.storage import materialize
@@ -35,7 +35,7 @@ def discover_and_ingest_databases(
 def ingest_extracts(inputs: Inputs, lake: Lake) -> DataFrame:
     """Discover and ingest databases whose catalogs and clinical tables have been delivered as input tables."""
     entries = catalog.discover_tables(*inputs.catalogs(), default_encoder(inputs))
-    return ingest(entries, functools.partial(copy_extracts, inputs.clinical()), lake)
+    return ingest(entries, functools.partial(copy_extracts, CLINICAL_TABLES, lambda table: inputs[table]), lake)
 
 
 def ingest(entries: DataFrame, copy: Callable[[DataFrame, Lake], DataFrame], lake: Lake) -> DataFrame:

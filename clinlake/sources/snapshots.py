@@ -19,7 +19,7 @@ from clinlake.functions.identifiers import folder_name
 from clinlake.functions.text import quoted
 from clinlake.functions.values import row_to_json
 from clinlake.operators.catalog import TABLE
-from clinlake.operators.schema import conform_schema, ddl
+from clinlake.operators.schema import conform_schema, ddl, empty_frame
 from clinlake.operators.skew import lookup, union_all
 from clinlake.sources.jdbc import Database, scan_jdbc_partitioned
 from clinlake.sources.lake import (
@@ -47,7 +47,7 @@ _OUTCOME = {
 _MAX_RETRIES = 64
 
 
-def copy_extracts(extracts: Mapping[str, DataFrame], wanted: DataFrame, lake: Lake) -> DataFrame:
+def copy_extracts(tables: Sequence[str], read: Callable[[str], DataFrame], wanted: DataFrame, lake: Lake) -> DataFrame:
     """Snapshot tables that already stack the rows of all sources: one job per table, however many sources.
 
     A table's folder is replaced as a whole, so it never keeps a stale snapshot of a source that is no longer wanted.
@@ -55,9 +55,12 @@ def copy_extracts(extracts: Mapping[str, DataFrame], wanted: DataFrame, lake: La
 
     def copy(table: str) -> tuple[DataFrame | None, list[DataFrame]]:
         sources = wanted.filter(F.col("table_name") == table).select(TABLE)
-        return _write_sources(extracts[table], sources, lake.raw(table))
+        try:
+            return _write_sources(read(table), sources, lake.raw(table))
+        except SPARK_ERRORS as error:
+            return None, [_failed(sources, error)]
 
-    copied = dict(zip(extracts, run_each(lake.spark, copy, extracts)))
+    copied = dict(zip(tables, run_each(lake.spark, copy, tables)))
     stored = {table: rows for table, (rows, _) in copied.items() if rows is not None}
     outcomes = [failure for _, failures in copied.values() for failure in failures]
     return conform_schema(union_all([*outcomes, _describe(stored)] if stored else outcomes), _OUTCOME)
@@ -124,8 +127,8 @@ def _reconcile(variants: Sequence[DataFrame]) -> DataFrame | None:
     return union_all([agreed(df) for df in variants]) if variants else None
 
 
-def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> tuple[DataFrame | None, list[DataFrame]]:
-    """Store the rows of ``sources``. Returns what was stored, if anything could be, and the groups that failed."""
+def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Store the rows of ``sources``. Returns what was stored, and the groups that failed."""
 
     def write(group: DataFrame, mode: str) -> None:
         write_by_source(lookup(rows, group, ["source_name"], "semi", repeats=True), path, mode, count_in=rows)
@@ -133,12 +136,9 @@ def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> tuple[Data
     try:
         write(sources, "overwrite")
         failures = []
-    except SPARK_ERRORS as first_error:
-        log.warning("Writing %s failed; retrying by groups of sources: %s", path, error_text(first_error))
-        try:
-            write_by_source(rows.limit(0), path)
-        except SPARK_ERRORS as error:
-            return None, [_failed(sources, error)]
+    except SPARK_ERRORS as error:
+        log.warning("Writing %s failed; retrying by groups of sources: %s", path, error_text(error))
+        write_by_source(empty_frame(rows.sparkSession, rows.schema), path)
         failures = _isolate_failures(sources, lambda group: write(group, "append"))
     return read_by_source(rows.sparkSession, path, rows.schema), failures
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from clinlake import storage
+from clinlake.operators.schema import empty_frame
 from clinlake.operators.skew import lookup, spread, union_all
 
 
@@ -73,7 +74,7 @@ class UpsertTable:
         """The table as it is now, or as it was at ``version``."""
         needed = _since_last_copy(self._commits()[:version])
         if not needed:
-            return self._empty()
+            return empty_frame(self.spark, self.schema)
         rows = union_all([self._open(commit) for commit in needed])
         if len(needed) > 1:
             changes = union_all([self._open(commit) for commit in needed[1:]])
@@ -85,7 +86,7 @@ class UpsertTable:
     def keys_changed_since(self, version: int) -> DataFrame:
         """The keys that upserts have written or removed after ``version``, which must be at least 1."""
         later = [self._open(commit) for commit in self._commits()[version:] if commit.kind == "changes"]
-        return union_all([self._empty(), *later]).select(self.keys).distinct()
+        return union_all([empty_frame(self.spark, self.schema), *later]).select(self.keys).distinct()
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         writer = rows.write
@@ -113,9 +114,6 @@ class UpsertTable:
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/v{commit.version:010d}"
 
-    def _empty(self) -> DataFrame:
-        return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
-
 
 def _since_last_copy(commits: list[_Commit]) -> list[_Commit]:
     return commits[max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0) :]

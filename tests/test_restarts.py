@@ -50,6 +50,16 @@ def test_a_stopped_daily_run_continues_and_a_finished_one_starts_again(spark, aw
         assert finished == list(stages) * runs
 
 
+def test_the_daily_run_goes_on_without_an_extract_and_ignores_its_old_snapshot(spark, tmp_path, lake):
+    folder = write_inputs(tmp_path / "inputs", **(awkward.tables() | {"inpatient_stay": []}))
+    expected = duck(folder).sql(daily_sql.LAKE_DAILY_RUN).to_arrow_table()
+    Path(folder, "inpatient_stay.parquet").unlink()
+    write_by_source(frame("inpatient_stay", awkward.tables()["inpatient_stay"]), lake.raw("inpatient_stay"))
+
+    assert_same_rows(daily.lake_daily_run(spark, folder, lake.root).toArrow(), expected)
+    assert ("inpatient_stay",) in rows_of(spark.read.json(lake.metadata("failed_tables")), "table_name")
+
+
 def test_a_further_restart_discovers_only_sources_whose_report_is_damaged(spark, awkward_dir, lake):
     first = rows_of(discovery.resume_discovery(spark, awkward_dir, lake.root).drop("origin"))
     saved = sorted(Path(lake.metadata("source_reports")).iterdir())
@@ -91,11 +101,11 @@ def test_a_failing_source_or_table_does_not_stop_the_other_snapshots(spark, awkw
     good, bad, other = awkward.SOURCES
     stays = Inputs(spark, awkward_dir)["inpatient_stay"]
     wanted = frame("source_name string, table_name string", itertools.product(awkward.SOURCES, ["stays", "lost"]))
-    copy_extracts({"stays": stays}, wanted, lake)
+    copy_extracts(["stays"], lambda table: stays, wanted, lake)
 
     poisoned = failing_where(stays, F.col("source_name") == bad)
     lost = failing_where(stays, F.lit(True))
-    outcomes = copy_extracts({"stays": poisoned, "lost": lost}, wanted, lake)
+    outcomes = copy_extracts(["stays", "lost"], {"stays": poisoned, "lost": lost}.get, wanted, lake)
     assert rows_of(outcomes.select("source_name", "table_name", F.isnull("error"))) == bag(
         *((source, "stays", source in (good, other)) for source in awkward.SOURCES),
         *((source, "lost", False) for source in awkward.SOURCES),
