@@ -67,14 +67,17 @@ class ClusteredMatcher:
     those that score above ``min_score`` to get their best label. Only the cell centres are broadcast.
     """
 
-    MAX_CELLS = 4_096
+    # Sending a text to a cell costs as much as comparing it with some thousand labels, so smaller cells save nothing.
+    CELL_LABELS = 4_000
+    MIN_CELLS, MAX_CELLS = 16, 4_096
     CALIBRATION_TEXTS = 1_000
 
     def __init__(self, labels: DataFrame, encoder: Encoder, min_score: float, recall: float = 0.99):
         self._encoder, self._min_score, self._recall = encoder, min_score, recall
         encoded = materialize(encoder.encode(labels, "text").select("label", "embedding"))
         self._labels = encoded.filter(F.isnotnull("embedding"))
-        cells = min(math.isqrt(self._labels.count()), self.MAX_CELLS)
+        count = self._labels.count()
+        cells = min(max(count // self.CELL_LABELS, self.MIN_CELLS), math.isqrt(count), self.MAX_CELLS)
         centres = fit_kmeans(self._labels, cells, iterations=5, start="random").clusterCenters() if cells > 1 else []
         self._centres = labels.sparkSession.sparkContext.broadcast(np.array(centres))
 
