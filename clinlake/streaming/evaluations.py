@@ -15,6 +15,7 @@ from clinlake.operators.skew import union_all
 from clinlake.sources.lake import Lake
 from clinlake.sources.upserts import UpsertTable
 from clinlake.streaming.jobs import StreamJob, append_batches, append_to, upsert_into
+from clinlake.streaming.repeats import each_record_once, thin_repeats
 
 _CODED = "source_name string, id bigint, diagnosis_code string, score double"
 _POINT = "source_name string, patient_id bigint, point_index int, id bigint, date timestamp_ntz, value double"
@@ -38,7 +39,7 @@ def ingest(evaluations: DataFrame, lake: Lake) -> StreamJob:
             F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
         )
 
-    return StreamJob([append_to(rows.dropDuplicates(RECORD), path) for path, rows in tables.items()], summary)
+    return StreamJob([append_to(each_record_once(rows), path) for path, rows in tables.items()], summary)
 
 
 def code_diagnoses(evaluations: DataFrame, coder: DiagnosisCoder, lake: Lake) -> StreamJob:
@@ -49,7 +50,7 @@ def code_diagnoses(evaluations: DataFrame, coder: DiagnosisCoder, lake: Lake) ->
     def code(batch: DataFrame) -> DataFrame:
         return coder.code_rows(batch, "info_diagnosis").drop("info_diagnosis")
 
-    writer = append_batches(diagnosed.dropDuplicates(RECORD), path, code)
+    writer = append_batches(each_record_once(diagnosed), path, code)
     return StreamJob([writer], lambda: lake.spark.read.schema(_CODED).parquet(path).drop("batch"))
 
 
@@ -69,6 +70,9 @@ def latest_points(evaluations: DataFrame, lake: Lake, count: int = LINE_POINTS)
 
 def monthly_activity(evaluations: DataFrame, stays: DataFrame, lake: Lake) -> StreamJob:
     """Keep the counts of consultations and admissions per source, month and ward; only changed counts are written."""
-    counts = activity_by_event(evaluations, stays)
+    counts = activity_by_event(
+        thin_repeats(evaluations.select(*RECORD, "date", "department_id")),
+        thin_repeats(stays.select(*RECORD, "admission_date", "department_id")),
+    )
     table = UpsertTable(lake.spark, lake.published("live_activity"), counts.schema, WARD_MONTH)
     return StreamJob([upsert_into(counts, table)], table.read)

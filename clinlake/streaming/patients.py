@@ -13,6 +13,7 @@ from clinlake.operators.versions import active_patients
 from clinlake.sources.lake import Lake
 from clinlake.sources.upserts import UpsertTable
 from clinlake.streaming.jobs import StreamJob, upsert_into
+from clinlake.streaming.repeats import each_record_once
 
 
 def apply_changes(changes: DataFrame, snapshot: DataFrame, lake: Lake) -> StreamJob:
@@ -27,7 +28,7 @@ def flag_duplicates(patients: DataFrame, lake: Lake) -> StreamJob:
 
     An identity's state is a count, a key and the set of its sources, so it doesn't grow with its records.
     """
-    records = patients.filter(has_identity()).select(*RECORD, *IDENTITY).dropDuplicates(RECORD)
+    records = each_record_once(patients.filter(has_identity()).select(*RECORD, *IDENTITY))
     identities = records.groupBy(IDENTITY).agg(
         F.count("*").alias("patient_count"),
         F.size(F.collect_set("source_name")).cast("bigint").alias("source_count"),

@@ -10,9 +10,10 @@ from clinlake.plans import coding_sql, dashboards_sql, identity_sql, incremental
 from clinlake.sources.files import stream_files
 from clinlake.sources.inputs import SCHEMAS
 from clinlake.streaming import workbooks
+from clinlake.streaming.repeats import thin_repeats
 from tests import awkward
 from tests.spreadsheets import workbook
-from tests.support import arrow_table, assert_same_rows, bag, duck, rows_of
+from tests.support import arrow_table, assert_same_rows, bag, duck, frame, rows_of
 
 LANDED_EVALUATIONS = """
 SELECT source_name,
@@ -65,6 +66,11 @@ def test_a_stream_survives_a_crash_and_ends_like_its_batch_job(spark, tmp_path,
     assert_same_rows(job(spark, str(tmp_path), lake.root).toArrow(), duck(tmp_path).sql(statement).to_arrow_table())
 
 
+def test_copies_are_thinned_before_the_shuffle_and_values_stay_unchanged():
+    rows = frame("patient_evaluation", awkward.tables()["patient_evaluation"] * 3).coalesce(1)
+    assert rows_of(thin_repeats(rows)) == bag(*rows_of(rows))
+
+
 def test_each_dropped_workbook_is_ingested_once(spark, tmp_path, lake):
     def catch_up():
         return workbooks.ingest(stream_files(spark, str(landing), files_per_batch=1), lake).catch_up()
