@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clinlake import settings
 from clinlake.operators.skew import lookup
-from clinlake.storage import materialize
+from clinlake.storage import materialize, materialize_steps
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,6 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor whatever its shape, so a chain of n nodes takes about log n passes. Once the
     remainder is within ``settings.TASK_EDGES``, union-find settles it.
     """
+    return materialize_steps(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     limit = settings.TASK_EDGES.get(edges.sparkSession)
     edges = _simple_graph(edges)
     merges = []
@@ -35,9 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _simple_graph(edges)
 
     schema = edges.toDF("node", "component").schema
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, schema))
+    labels = edges.coalesce(1).mapInArrow(_union_find, schema)
     for merge in reversed(merges):
-        labels = materialize(_rename_nodes(merge, "component", labels).select("node", "component"))
+        labels = _rename_nodes(merge, "component", materialize(labels)).select("node", "component")
     return labels
 
 

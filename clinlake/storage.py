@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import atexit
 import contextlib
 import contextvars
 import functools
 import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_FOLDER = f"clinlake-scratch-{uuid.uuid4().hex}"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: contextvars.ContextVar[str] = contextvars.ContextVar("scratch_scope", default="application")
 
 
@@ -21,18 +24,20 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     return _local_root()
 
 
 @functools.cache
 def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="clinlake-")
+    root = tempfile.mkdtemp(prefix="clinlake-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return root
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared root, for output that should outlive the application."""
+    """An unused path under the shared root, for output that stays as long as the root does."""
     return f"{shared_root(spark)}/clinlake-{purpose}-{uuid.uuid4().hex}"
 
 
@@ -63,8 +68,26 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives the planner the true size of the result.
     """
-    path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
+    return _stored(df, scratch_folder(df.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a job of several steps, and keep nothing else.
+
+    What ``steps`` materializes is removed at the end. Shuffle files go as soon as the step that made them is stored,
+    so the job needs the disk space of its largest step and not the sum of all.
+    """
+    path, cleanup = scratch_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with short_lived_scratch(spark):
+            return _stored(steps(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
