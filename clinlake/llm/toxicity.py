@@ -1,4 +1,4 @@
-"""Grade the toxicity of texts by ordinal regression on the words they use."""
+"""Grade the toxicity of texts by ordinal regression on their terms: words, and the stems that words begin with."""
 
 from __future__ import annotations
 
@@ -17,10 +17,13 @@ from clinlake.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from clinlake.llm.training import labelled_sample
 from clinlake.llm.words import AT_PUNCTUATION, split_words
 
+# The lengths of stems in bytes. They carry what is learned about an insult over to its inflections and compounds.
+STEM_BYTES = (4, 6)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight i of the ``regression`` belongs to the word with fingerprint ``vocabulary[i]``."""
+    """Weight i of the ``regression`` belongs to the term with fingerprint ``vocabulary[i]``."""
 
     vocabulary: np.ndarray
     regression: OrdinalModel
@@ -31,7 +34,7 @@ def fit_toxicity(
     labels: DataFrame,
     grade: str = "toxic",
     max_rows: int = 30_000,
-    max_words: int = 2_048,
+    max_terms: int = 2_048,
     significance: float = 1e-4,
     sparsity: float = 0.3,
     iterations: int = 300,
@@ -39,13 +42,13 @@ def fit_toxicity(
     """Learn severity from ``labels`` (``doc_id`` and an integer ``grade``: 0 is harmless, higher is worse).
 
     Any number of grades works; labels of 0 and 1 give a single threshold. Training takes a sample of at most
-    ``max_rows`` labelled documents. Spark counts their words and keeps up to ``max_words`` whose documents have
-    higher grades than chance explains at the level of ``significance``, so harmless padding can't hide an insult.
-    The matrix that is fitted has at most ``max_rows * max_words`` entries, and usually under a hundredth of that.
+    ``max_rows`` labelled documents. Spark counts their terms and keeps up to ``max_terms`` that go with harmful
+    documents more than chance explains at the level of ``significance``, so harmless padding can't hide an insult.
+    The matrix that is fitted has at most ``max_rows * max_terms`` entries, and usually under a hundredth of that.
     Null labels are ignored. Without any label, the model calls every text harmless.
     """
     sample = labelled_sample(documents, labels, grade, max_rows)
-    vocabulary = _telling_words(sample, max_words, significance)
+    vocabulary = _telling_terms(sample, max_terms, significance)
 
     def encode(batch: pa.RecordBatch) -> dict:
         rows = _features(batch["text"], vocabulary)
@@ -68,7 +71,7 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, max_severity: float = 0.5) -> DataFrame:
     """Add the expected ``severity``, the likeliest ``grade`` and ``toxic``: whether severity reaches the maximum.
 
-    One scan, no shuffle. Every row is scored on its own, repeated ones too. A text without a known word, such as an
+    One scan, no shuffle. Every row is scored on its own, repeated ones too. A text without a known term, such as an
     empty or null one, gets the severity that the thresholds alone give. Of equally likely grades the lower wins.
     """
 
@@ -87,41 +90,39 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, max_severity: float =
     return scored.filter(~F.col("toxic")).select("document.*")
 
 
-def _telling_words(sample: DataFrame, max_words: int, significance: float) -> np.ndarray:
-    """The sorted fingerprints of the words whose mean grade is least likely to be chance, by Hoeffding's bound."""
-    mean, lowest, highest = sample.agg(F.avg("label"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
+def _telling_terms(sample: DataFrame, max_terms: int, significance: float) -> np.ndarray:
+    """The sorted fingerprints of the terms whose share of harmful documents is least likely, by Chernoff's bound."""
+    usual = sample.agg(F.avg((F.col("label") > 0).cast("int"))).first()[0]
+    if usual in (None, 0, 1):
         return np.zeros(0, np.int64)
 
     def count(batch: pa.RecordBatch) -> dict:
-        words, _, bounds = _word_counts(batch["text"])
-        distinct, index = np.unique(words, return_inverse=True)
-        grades = np.bincount(index, batch["label"].to_numpy()[owners(bounds)]).astype(np.int64)
-        return {"word": distinct, "documents": np.bincount(index), "grades": grades}
-
-    def scaled(grade):
-        return (grade - lowest) / (highest - lowest)
+        terms, _, bounds = _term_counts(batch["text"])
+        distinct, index = np.unique(terms, return_inverse=True)
+        harmful = np.bincount(index[batch["label"].to_numpy()[owners(bounds)] > 0], minlength=len(distinct))
+        return {"term": distinct, "documents": np.bincount(index), "harmful": harmful}
 
-    usual, own = scaled(mean), scaled(F.sum("grades") / F.sum("documents"))
+    own = F.sum("harmful") / F.sum("documents")
     divergence = own * F.log(own / usual) + F.coalesce((1 - own) * F.log((1 - own) / (1 - usual)), F.lit(0.0))
     ranked = (
-        map_slices(sample, count, "word long, documents long, grades long")
-        .groupBy("word")
+        map_slices(sample, count, "term long, documents long, harmful long")
+        .groupBy("term")
         .agg(F.when(own > usual, F.sum("documents") * divergence).alias("evidence"))
         .filter(F.col("evidence") >= -math.log(significance))
-        .orderBy(F.desc("evidence"), "word")
+        .orderBy(F.desc("evidence"), "term")
     )
-    return np.sort(ranked.limit(max_words).toArrow()["word"].to_numpy())
+    return np.sort(ranked.limit(max_terms).toArrow()["term"].to_numpy())
 
 
 def _features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """``1 + log(count)`` of each known word. Length doesn't dilute it: an insult in a long text still counts."""
-    words, counts, bounds = _word_counts(texts)
-    columns = positions_in(vocabulary, words)
+    """``1 + log(count)`` of each known term. Length doesn't dilute it: an insult in a long text still counts."""
+    terms, counts, bounds = _term_counts(texts)
+    columns = positions_in(vocabulary, terms)
     known = np.flatnonzero(columns >= 0)
     return SparseRows(columns[known], 1 + np.log(counts[known]), np.searchsorted(known, bounds), len(vocabulary))
 
 
-def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = split_words(pc.utf8_lower(texts), AT_PUNCTUATION)
-    return count_distinct(words.hashes.view(np.int64), words.bounds)
+    terms = np.column_stack([words.hashes, *map(words.stems, STEM_BYTES)])
+    return count_distinct(terms.view(np.int64).ravel(), words.bounds * terms.shape[1])

@@ -49,6 +49,11 @@ class Words:
         """For each word, the number of words from it to the end of its text."""
         return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.hashes))
 
+    def stems(self, length: int) -> np.ndarray:
+        """For each word, a fingerprint of its first ``length`` bytes, at most 7, that differs from that of any word."""
+        beginnings = _octets(self.data, self.starts, np.minimum(self.ends, self.starts + length))
+        return _mix(beginnings | np.uint64(length << 56))
+
     def spans(self, text: int, firsts: np.ndarray, ends: np.ndarray) -> list[dict]:
         """The union of word ranges of one text, as spans in order. Ranges that overlap or touch become one."""
         if not len(firsts):
@@ -91,18 +96,21 @@ def without_spans(text: str, spans: list[dict]) -> str:
 
 def _fingerprints(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash each word eight bytes at a time. Most words fit into the first eight."""
-    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     lengths = ends - starts
-    hashes = _mix(octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+    hashes = _mix(_octets(data, starts, ends)) + lengths.astype(np.uint64)
     longer = np.flatnonzero(lengths > 8)
     counts = (lengths[longer] - 1) // 8
     steps = ranges(1, counts)
-    at = np.repeat(starts[longer], counts) + 8 * steps
-    chunks = octets[at] & _LOW_BYTES[np.minimum(np.repeat(ends[longer], counts) - at, 8)]
+    chunks = _octets(data, np.repeat(starts[longer], counts) + 8 * steps, np.repeat(ends[longer], counts))
     hashes[longer] += np.add.reduceat(_mix(chunks ^ _mix(steps.astype(np.uint64))), bounds_of(counts)[:-1])
     return _mix(hashes)
 
 
+def _octets(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each range, or all if it has fewer, as one number."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

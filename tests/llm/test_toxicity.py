@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -43,10 +44,12 @@ def test_four_grades_are_told_apart_on_unseen_texts(model):
 
 
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
+    """On the largest sample: the others have only a handful of toxic documents in three of their four languages."""
+    sample_dir = str(Path(sample_dir).with_name("sf0.1"))
     corpus, labels = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
     scored = by_id(score_toxicity(corpus.filter(fold(3) == 0), fit_toxicity(corpus, labels.filter(fold(3) != 0))))
     known = [row for row in sample_rows(sample_dir, "labels") if row["doc_id"] in scored]
-    for toxic, least in ((0, 0.98), (1, 0.8)):
+    for toxic, least in ((0, 0.99), (1, 0.88)):
         assert np.mean([scored[row["doc_id"]]["toxic"] == toxic for row in known if row["toxic"] == toxic]) >= least
 
 
