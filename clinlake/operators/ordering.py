@@ -76,8 +76,8 @@ def in_group_order(
     Keys must not be null. ``count_in`` is a cheaper table to find the hot keys in.
     """
     hot = hot_keys(df if count_in is None else count_in, keys)
-    if not hot:
+    if hot is None:
         return transform(df, GroupOrder(keys, order))
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    ordinary = transform(df.filter(~is_hot), GroupOrder(keys, order))
-    return ordinary.unionByName(transform(df.filter(is_hot), _HotGroupOrder(keys, order)))
+    tagged = hot.tag(df, F.xxhash64(*keys))
+    ordinary, crowded = (tagged.filter(test("_slices")).drop("_slices") for test in (F.isnull, F.isnotnull))
+    return transform(ordinary, GroupOrder(keys, order)).unionByName(transform(crowded, _HotGroupOrder(keys, order)))

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Hot keys are found by counting, and their rows are dealt over several *slices*, which become part of the join key.
-Slices depend on row content only, so a retried task sends each row where the lost one did. Whether a key is
-treated as hot never changes a result.
+Slices depend on row content only, so a retried task sends each row where the lost one did. Every key above
+``settings.HOT_KEY_ROWS`` is sliced, however many there are, and that never changes a result.
 
 Many copies of one row need more care. They hash alike, and they compress so well that Spark's own skew handling,
 which goes by bytes, doesn't notice them. They are counted instead, and the count is divided among the slices.
@@ -13,28 +13,51 @@ from __future__ import annotations
 import functools
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake import settings
 from clinlake.operators.schema import coalesce_variants
+from clinlake.storage import materialize
 
-# Only this many of the largest keys are sliced. Any other key holds under a thousandth of the rows, and is left
-# to Spark's adaptive skew handling.
-MAX_HOT_KEYS = 1_000
+# How many ways the rows of a key are split while they are joined to a list of hot keys too long to broadcast.
+_TAGGING_SLICES = 64
 
-# A key with more than this share of the rows fills a file of fair size in every task, without being gathered.
-_DOMINANT_SHARE = 0.1
 
+@dataclass(frozen=True)
+class HotKeys:
+    """A ``table`` with a row per hot ``_key``, its number of ``_slices`` and any further details."""
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The row counts of the hot keys by ``xxhash64(*keys)``, largest first."""
-    counts = df.groupBy(F.xxhash64(*keys).alias("key")).count()
-    hot = counts.filter(F.col("count") > settings.HOT_KEY_ROWS.get(df.sparkSession))
-    return dict(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> HotKeys | None:
+        """Compute the table once; ``None`` if it is empty."""
+        spark, limit = table.sparkSession, settings.BROADCAST_KEYS.get(table.sparkSession)
+        found = table.limit(limit + 1).toArrow()
+        if len(found) > limit:
+            return cls(materialize(table), is_small=False)
+        return cls(spark.createDataFrame(found, table.schema), is_small=True) if len(found) else None
+
+    def tag(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Add the details of each row's key, which are null unless it is hot."""
+        keyed = rows.withColumn("_key", key)
+        if self.is_small:
+            return keyed.join(F.broadcast(self.table), "_key", "left").drop("_key")
+        slices = F.lit(_TAGGING_SLICES)
+        dealt = keyed.withColumn("_turn", F.pmod(_row_hash(rows).cast("long") + F.spark_partition_id(), slices))
+        return dealt.join(_in_every_slice(self.table, slices, "_turn"), ["_key", "_turn"], "left").drop("_key", "_turn")
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys of a table, by ``xxhash64(*keys)``."""
+    counts = df.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    return HotKeys.of(counts.select("_key", _slices(df.sparkSession, F.col("count"))).filter("_slices > 1"))
 
 
 def lookup(
@@ -53,34 +76,41 @@ def lookup(
     """
     if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides, or they would hash differently")
-    hot = {} if _within_broadcast_limit(dimension) else hot_keys(facts if count_in is None else count_in, keys)
-    if not hot:
+    hot = None if _within_broadcast_limit(dimension) else hot_keys(facts if count_in is None else count_in, keys)
+    if hot is None:
         return facts.join(dimension, list(keys), how)
-    slices = _by_key(F.xxhash64(*keys), {key: _slices(facts.sparkSession, rows) for key, rows in hot.items()}, 1)
+    facts, dimension = (hot.tag(side, F.xxhash64(*keys)) for side in (facts, dimension))
+    slices = F.coalesce("_slices", F.lit(1))
 
     def joined(sliced: DataFrame) -> DataFrame:
-        return sliced.join(_in_every_slice(dimension, slices, "_salt"), [*keys, "_salt"], how).drop("_salt")
+        repeated = _in_every_slice(dimension, slices, "_salt").drop("_slices")
+        return sliced.join(repeated, [*keys, "_salt"], how).drop("_salt", "_slices")
 
     if not repeats:
         return joined(facts.withColumn("_salt", F.pmod(_row_hash(facts), slices)))
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    ordinary = facts.filter(~is_hot).withColumns({"_salt": F.lit(0), "_copies": F.lit(1)})
-    dealt = union_all([ordinary, _deal(facts.filter(is_hot), slices, "_salt", "_copies")])
+    ordinary = facts.filter(slices == 1).withColumns({"_salt": F.lit(0), "_copies": F.lit(1)})
+    dealt = union_all([ordinary, _deal(facts.filter(slices > 1), slices, "_salt", "_copies")])
     return _repeated(joined(_partitioned(dealt, [*keys, "_salt"])), F.col("_copies")).drop("_copies")
 
 
 def rebalance(df: DataFrame, key: str, count_in: DataFrame | None = None) -> DataFrame:
-    """Gather the rows of each key for writing, so that it gets few files; Spark merges and splits them by size.
+    """Gather the rows of each key for writing, in one scan, so that it gets few files.
 
-    The few keys that dominate the table stay where they are, spread over all tasks. ``count_in`` is a cheaper table
-    whose keys have about the same shares.
+    A key that holds more than a task's share of the rows is dealt over as many slices as it has shares, and Spark
+    merges and splits the rest by size. There can't be more such keys than tasks. ``count_in`` is a cheaper table whose
+    keys have about the same shares.
     """
-    hot = hot_keys(df if count_in is None else count_in, [key])
-    dominant = [value for value, rows in hot.items() if rows > _DOMINANT_SHARE * sum(hot.values())]
-    if not dominant:
+    spark, hashed = df.sparkSession, F.xxhash64(key)
+    tasks = 2 * settings.parallelism(spark)
+    counts = (df if count_in is None else count_in).groupBy(hashed).count()
+    hot = counts.filter(F.col("count") > settings.HOT_KEY_ROWS.get(spark))
+    largest = dict(hot.orderBy(F.desc("count")).limit(tasks).collect())
+    if not largest:
         return df.hint("rebalance", key)
-    is_dominant = F.xxhash64(key).isin(dominant)
-    return df.filter(is_dominant).union(df.filter(~is_dominant).hint("rebalance", key))
+    share = sum(largest.values()) / tasks
+    slices = F.create_map(*(F.lit(item) for one, rows in largest.items() for item in (one, math.ceil(rows / share))))
+    salt = F.when(hashed.isin(*largest), F.pmod(F.spark_partition_id(), slices[hashed]))
+    return df.withColumn("_salt", salt).hint("rebalance", key, "_salt").drop("_salt")
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
@@ -109,19 +139,21 @@ def join_all(
     in the table that holds most of them, and its rows in the other tables go to each slice. Rows with a null key
     match nothing and bypass the shuffle. A column that several tables have takes the first value that isn't null.
 
-    A caller that already has the tables' ``join_sizes`` can pass them. ``enrich`` may add columns to each table; it
+    A caller that has stored the tables' ``join_sizes`` can pass them. ``enrich`` may add columns to each table; it
     runs after the copies of a hot row have been collapsed, so it never meets them.
     """
     keyless = [enrich(table.filter(F.isnull(key))) for table in (tables if how == "full" else tables[:1])]
     keyed = [table.filter(F.isnotnull(key)) for table in tables]
-    sizes = join_sizes(keyed, key) if sizes is None else sizes
-    large = sizes.filter(F.col("size") > settings.HOT_KEY_ROWS.get(sizes.sparkSession))
-    hot = large.orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
-    if not hot:
-        return union_all([_chain(list(map(enrich, keyed)), [key], how), *keyless])
-    sliced, copies = _slice_tables(keyed, key, hot)
-    joined = _repeated(_chain(list(map(enrich, sliced)), [key, "_slice"], how), math.prod(copies.values()))
-    return union_all([joined.drop("_slice", *copies), *keyless])
+    sizes = materialize(join_sizes(keyed, key).filter("size > 1")) if sizes is None else sizes
+    spark, largest = sizes.sparkSession, F.array_position("rows", F.array_max("rows")).cast("int") - 1
+    sizes = sizes.select(F.col(key).alias("_key"), "size", _slices(spark, F.col("size")), largest.alias("_sliced_in"))
+    total, sliced_in = sizes.agg(F.sum("size"), F.collect_set(F.expr("if(_slices > 1, _sliced_in, null)"))).first()
+    tasks = math.ceil((total or 0) / settings.TASK_ROWS.get(spark))
+    if not sliced_in:
+        return union_all([_chain(list(map(enrich, keyed)), [key], how, tasks), *keyless])
+    sliced, copies = _slice_tables(keyed, key, HotKeys.of(sizes.filter("_slices > 1").drop("size")), sliced_in)
+    joined = _chain(list(map(enrich, sliced)), [key, "_slice", "_sliced_in"], how, tasks)
+    return union_all([_repeated(joined, math.prod(copies.values())).drop("_slice", "_sliced_in", *copies), *keyless])
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -132,7 +164,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
-def _chain(tables: Sequence[DataFrame], keys: list[str], how: str) -> DataFrame:
+def _chain(tables: Sequence[DataFrame], keys: list[str], how: str, tasks: int) -> DataFrame:
     """A full join would lose the partitioning at each step, so it is done as left joins to the list of all keys."""
     holders = Counter(name for table in tables for name in table.columns if name not in keys)
     variants, tables = defaultdict(list), list(tables)
@@ -141,33 +173,34 @@ def _chain(tables: Sequence[DataFrame], keys: list[str], how: str) -> DataFrame:
             variants[name].append(f"_{name}_{index}")
             tables[index] = tables[index].withColumnRenamed(name, variants[name][-1])
 
-    first, others = _partitioned(tables[0], keys), tables[1:]
+    first, others = _partitioned(tables[0], keys, tasks), tables[1:]
     if how == "full":
-        first, others = _partitioned(union_all([table.select(keys) for table in tables]), keys).distinct(), tables
+        all_keys = union_all([table.select(keys) for table in tables])
+        first, others = _partitioned(all_keys, keys, tasks).distinct(), tables
     joined = functools.reduce(lambda left, right: left.join(right, keys, "left"), others, first)
     return coalesce_variants(joined, variants)
 
 
-def _partitioned(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _partitioned(df: DataFrame, keys: Sequence[str], tasks: int = 0) -> DataFrame:
     """A fixed number of partitions. Spark would merge them by the bytes going into a join, not the rows coming out."""
-    return df.repartition(settings.parallelism(df.sparkSession), *keys)
+    return df.repartition(max(settings.parallelism(df.sparkSession), tasks), *keys)
 
 
-def _slice_tables(tables: Sequence[DataFrame], key: str, hot: Sequence[Row]) -> tuple[list[DataFrame], dict]:
+def _slice_tables(
+    tables: Sequence[DataFrame], key: str, hot: HotKeys, sliced_in: Collection[int]
+) -> tuple[list[DataFrame], dict]:
     """The tables with a ``_slice``, and for each column of copy counts the number of result rows it asks for."""
-    spark = tables[0].sparkSession
-    slices = _by_key(F.col(key), {row[key]: min(_slices(spark, row.size), max(row.rows)) for row in hot}, 1)
-    parts, copies = [], {}
+    slices, parts, copies = F.col("_slices"), [], {}
     for index, table in enumerate(tables):
-        sliced_keys = [row[key] for row in hot if row.rows.index(max(row.rows)) == index]
-        is_sliced = F.col(key).isin(sliced_keys)
+        table = hot.tag(table, F.col(key)).fillna({"_slices": 1, "_sliced_in": -1})
+        is_sliced = F.col("_sliced_in") == index
         part = _in_every_slice(table.filter(~is_sliced), slices, "_slice")
-        if sliced_keys:
+        if index in sliced_in:
             counter = f"_copies_{index}"
             part = union_all([part, _deal(table.filter(is_sliced), slices, "_slice", counter)])
             # A slice that was dealt no row must give no result row, although the outer join pads it with nulls.
             copies[counter] = F.coalesce(counter, F.when(is_sliced, 0).otherwise(1))
-        parts.append(part)
+        parts.append(part.drop("_slices"))
     return parts, copies
 
 
@@ -197,14 +230,9 @@ def _row_hash(df: DataFrame) -> Column:
     return F.hash(*(name for name, data_type in df.dtypes if "map<" not in data_type))
 
 
-def _slices(spark: SparkSession, rows: float) -> int:
-    return min(math.ceil(rows / settings.HOT_KEY_ROWS.get(spark)), 8 * settings.parallelism(spark))
-
-
-def _by_key(key: Column, values: Mapping, default: int) -> Column:
-    """Look a key up in a small dictionary. The set test spares ordinary rows the search through the map."""
-    table = F.create_map(*(F.lit(item) for pair in values.items() for item in pair))
-    return F.when(key.isin(*values), table[key]).otherwise(default)
+def _slices(spark: SparkSession, rows: Column) -> Column:
+    wanted = F.ceil(rows / settings.HOT_KEY_ROWS.get(spark))
+    return F.least(wanted, F.lit(8 * settings.parallelism(spark))).cast("int").alias("_slices")
 
 
 def _within_broadcast_limit(df: DataFrame) -> bool:

@@ -6,10 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-# Either of these makes the jobs compare texts with a pretrained sentence model instead of word vectors: a shared
-# folder with an ONNX export, or a model that the sentence-transformers package finds on the executors.
+# A shared folder with a sentence model exported to ONNX. If set, the jobs compare texts by it and not by word vectors.
 ONNX_MODEL = "spark.clinlake.onnxModel"
-SENTENCE_TRANSFORMER = "spark.clinlake.sentenceTransformer"
 
 
 @dataclass(frozen=True)
@@ -26,6 +24,18 @@ class Limit:
 # A key with more rows than this is hot, and is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.clinlake.hotKeyRows", 5_000)
 
+# The most hot keys whose list is broadcast. A longer list is joined instead.
+BROADCAST_KEYS = Limit("spark.clinlake.broadcastKeys", 200_000)
+
+# A join that multiplies rows gets a task for at least every so many rows of its result.
+TASK_ROWS = Limit("spark.clinlake.taskRows", 2_000_000)
+
+# The most raw tables that one query plan reads. More are stacked group by group.
+PLAN_TABLES = Limit("spark.clinlake.planTables", 200)
+
+# Ingestion finishes so many sources at a time, and a stop costs at most one such wave.
+WAVE_SOURCES = Limit("spark.clinlake.waveSources", 500)
+
 # The most vectors (words or labels) that are broadcast or held by one task. Larger tables are joined instead.
 MATRIX_ROWS = Limit("spark.clinlake.matrixRows", 50_000)
 

@@ -1,6 +1,6 @@
-"""Loaders of pretrained sentence models, for ``operators.encoders.ModelEncoder``.
+"""A loader of pretrained sentence models, for ``operators.encoders.ModelEncoder``.
 
-Their packages are optional, and are imported on the executors only when a model is loaded.
+Its packages are optional, and are imported on the executors only when a model is loaded.
 """
 
 from __future__ import annotations
@@ -20,17 +20,6 @@ Model = Callable[[list[str]], np.ndarray]
 MAX_BROADCAST_MODEL_BYTES = 512 * 1024 * 1024
 
 
-def sentence_transformer(name_or_path: str) -> Callable[[], Model]:
-    """A model that the sentence-transformers package finds on each executor, such as ``all-MiniLM-L6-v2``."""
-
-    def load() -> Model:
-        from sentence_transformers import SentenceTransformer
-
-        return SentenceTransformer(name_or_path).encode
-
-    return load
-
-
 def onnx_model(spark: SparkSession, folder: str, window: int = 256, batch_size: int = 64) -> Callable[[], Model]:
     """A transformer exported to ``model.onnx`` and ``tokenizer.json`` in a shared folder, with mean pooling.
 

@@ -63,12 +63,12 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         fs.delete(own_folder, True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage and read it back.
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``df`` once into shared storage and read it back, optionally with a folder per value of a column.
 
     This cuts the lineage, survives the loss of executors, and gives the planner the true size of the result.
     """
-    return _stored(df, scratch_folder(df.sparkSession))
+    return _stored(df, scratch_folder(df.sparkSession), partition_by)
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
@@ -86,8 +86,8 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path, compression="zstd")
+def _stored(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    df.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -111,8 +111,19 @@ def list_names(spark: SparkSession, folder: str, skip: int = 0) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and any missing folders above it."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    fs, target = _resolve(spark, path)
+    with contextlib.closing(fs.create(target)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     fs, target = _resolve(spark, path)
-    fs.create(target).close()
+    with contextlib.closing(fs.open(target)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -48,6 +48,7 @@ def lake(spark, tmp_path) -> Lake:
 def large_data_plans(spark):
     """Limits so low that a few rows take the plans meant for data that can't be broadcast or held by one task."""
     limits = {settings.HOT_KEY_ROWS: 3, settings.MATRIX_ROWS: 5, settings.TASK_EDGES: 4, settings.BUCKET_NAMES: 4}
+    limits |= {settings.BROADCAST_KEYS: 4, settings.TASK_ROWS: 200, settings.PLAN_TABLES: 2, settings.WAVE_SOURCES: 3}
     conf = {limit.key: value for limit, value in limits.items()} | {"spark.sql.autoBroadcastJoinThreshold": -1}
     with configured(spark, conf):
         yield

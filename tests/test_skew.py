@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake import settings
 from clinlake.operators.identity import dedup_patients
 from clinlake.operators.ordering import GroupOrder, in_group_order
 from clinlake.operators.skew import join_all, lookup, rebalance
-from tests.support import configured, frame, rows_of
+from tests.support import configured, frame, physical_plan, rows_of
 
 SHUFFLED_AS_PLANNED = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -86,3 +87,24 @@ def test_hot_groups_are_numbered_like_ordinary_ones(large_data_plans):
     rows = frame("key int, time int, id int", [(min(id, 3), [None, 5, 5, 1][id % 4], id) for id in range(60)])
     expected = numbered(rows, GroupOrder(["key"], ["time", "id"]))
     assert rows_of(in_group_order(rows, ["key"], ["time", "id"], numbered), *expected.columns) == rows_of(expected)
+
+
+@pytest.mark.parametrize("broadcast_keys", [10_000, 100])
+@pytest.mark.parametrize("operator", ["join_all", "lookup"])
+def test_each_of_thousands_of_hot_keys_is_split(spark, operator, broadcast_keys):
+    patients = spark.range(2_000).select(F.col("id").cast("string").alias("key"))
+    visits = spark.range(200_000).withColumn("key", (F.col("id") % 2_000).cast("string"))
+    limits = {settings.HOT_KEY_ROWS.key: 5, settings.BROADCAST_KEYS.key: broadcast_keys}
+    with configured(spark, SHUFFLED_AS_PLANNED | limits):
+        if operator == "join_all":
+            joined = join_all([patients, visits], "key", "left")
+        else:
+            joined = lookup(visits, patients, ["key"])
+        placed = joined.select("key", F.spark_partition_id().alias("task")).toPandas().groupby("key").task
+    assert placed.size().tolist() == [100] * 2_000 and placed.nunique().min() > 1
+
+
+def test_a_multiplying_join_gets_tasks_by_the_size_of_its_result(spark):
+    tables = [spark.range(1_000).select((F.col("id") % 20).alias("key"), F.col("id").alias(name)) for name in "ab"]
+    with configured(spark, SHUFFLED_AS_PLANNED | {settings.TASK_ROWS.key: 2_000}):
+        assert f"{20 * 50 * 50 // 2_000}), REPARTITION_BY_NUM" in physical_plan(join_all(tables, "key", "left"))

@@ -36,3 +36,14 @@ def test_short_lived_scratch_removes_only_its_own_files(spark):
         passing = files_of(storage.materialize(spark.range(3)))
     assert passing and not any(file.exists() for file in passing)
     assert lasting and all(file.exists() for file in lasting)
+
+
+def test_a_job_of_several_steps_keeps_only_its_result(spark):
+    steps = []
+
+    def job():
+        steps.append(storage.materialize(spark.range(3)))
+        return steps[0].filter("id > 0")
+
+    result = storage.materialize_steps(spark, job)
+    assert result.count() == 2 and not any(file.exists() for file in files_of(steps[0]))
