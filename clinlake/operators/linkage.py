@@ -4,21 +4,24 @@ Card numbers are the teacher, never an input. The model sees a record only as it
 the name, gender), so it is trained and applied on pairs of profiles, and only pairs predicted to match are expanded
 to their records. A placeholder name on a million records is one profile, not a trillion pairs.
 
-Two profiles have evidence in common if their spellings are equal, within two edits, or share a rare word. Such
-pairs are found by joins, and all other pairs are predicted to differ.
+Two profiles have evidence in common if their spellings are equal, within two edits, or share a word. Such pairs are
+found by joins, and all other pairs are predicted to differ. How many records a profile has plays no part. What marks
+a placeholder is that its name occurs with many birth dates, and how much that matters is learned.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake import settings
 from clinlake.functions.identifiers import card_number, record_key
 from clinlake.functions.rules import constant
-from clinlake.functions.text import plain_words, standard_spelling
-from clinlake.functions.vectors import dot
+from clinlake.functions.text import folded_name, plain_words, standard_spelling, trim_to_null
 from clinlake.operators.edit_join import pairs_within_distance
 from clinlake.operators.records import RECORD, once
 from clinlake.operators.skew import lookup, union_all
@@ -27,13 +30,14 @@ from clinlake.vocabulary import GENDER_SPELLINGS
 
 MAX_EDITS = 2
 
-# A word is rare, and so counts as evidence, if no more spellings than this have it on one birth date.
-RARE_WORD_SPELLINGS = 12
+# The spellings that have a word and a birth date in common are paired in tiles of about this many. Training uses the
+# pairs within a tile, which bounds it; prediction also covers those between tiles.
+TILE_SPELLINGS = 64
 
-# One person seldom has more records than this. Beyond it, the odds of a match fall with the number of records.
-USUAL_RECORDS = 20
+# The records of two matching profiles are paired in tiles of about this many on each side.
+TILE_RECORDS = 256
 
-# The share of matches expected before any label is seen, by edit distance (None: only a rare word in common), and
+# The share of matches expected before any label is seen, by edit distance (None: only a word in common), and
 # how many labelled pairs each of these expectations is worth.
 PRIOR_SHARES = {0: 0.95, 1: 0.9, 2: 0.7, None: 0.2}
 PRIOR_WEIGHT = 10.0
@@ -41,6 +45,26 @@ PRIOR_WEIGHT = 10.0
 _PROFILE = ["birth_date", "spelling", "gender"]
 
 
+@dataclass(frozen=True)
+class _Model:
+    """A logistic regression on the ``_features`` of a pair."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def probability(self) -> Column:
+        log_odds = sum((self.weights[name] * value for name, value in _features().items()), F.lit(self.intercept))
+        return F.round(1 / (1 + F.exp(-log_odds)), 6)
+
+    def word_can_suffice(self) -> Column:
+        """False only where no pair could match whose sole evidence is a word of ``word_spellings`` or more."""
+        weights = dict(self.weights)
+        base, slope = self.intercept + weights.pop("word_only"), weights.pop("common_word")
+        del weights["common_name"], weights["one_edit"], weights["two_edits"]
+        best_case = base + sum(max(weight, 0) for weight in weights.values())
+        return F.lit(slope > 0) | (best_case + slope * _level("word_spellings") > -0.001)
+
+
 def learn_matches(patients: DataFrame, held_out: Column) -> DataFrame:
     """The pairs of records predicted to be one person: ``key_a``, ``key_b``, ``label`` and ``probability``.
 
@@ -48,28 +72,29 @@ def learn_matches(patients: DataFrame, held_out: Column) -> DataFrame:
     ``held_out`` holds are not learned from.
     """
     records = _records(patients)
-    profiles = records.groupBy("profile", *_PROFILE).agg(F.count("*").alias("records"), F.count("card").alias("cards"))
-    pairs = materialize(_profile_pairs(materialize(profiles)))
-    probability = _fit(_with_match_share(pairs.filter(~held_out), records))
-    matches = pairs.select("profile_a", "profile_b", probability.alias("probability")).filter("probability >= 0.5")
+    profiles = _profiles(records)
+    spellings = materialize(profiles.select("birth_date", "spelling").distinct())
+    words = _word_tiles(spellings)
+    equal = spellings.selectExpr("birth_date", "spelling AS a", "spelling AS b", "0 AS distance")
+    similar = pairs_within_distance(spellings, "birth_date", "spelling", MAX_EDITS)
+    evidence = union_all([equal, similar, _pairs_within_tiles(words)])
+    pairs = materialize(_profile_pairs(evidence, profiles))
+    model = _fit(_with_match_share(pairs.filter(~held_out), records))
 
-    members = records.select("profile", "key", "card")
-    for side in ("a", "b"):
-        matches = lookup(_side(members, side), matches, [f"profile_{side}"], "inner")
-    return matches.filter((F.col("profile_a") != F.col("profile_b")) | (F.col("key_a") < F.col("key_b"))).select(
-        F.least("key_a", "key_b").alias("key_a"),
-        F.greatest("key_a", "key_b").alias("key_b"),
-        (F.col("card_a") == F.col("card_b")).alias("label"),
-        "probability",
-    )
+    promising = words.filter((F.col("tiles") > 1) & model.word_can_suffice())
+    if not promising.isEmpty():
+        pairs = _profile_pairs(union_all([evidence, _pairs_between_tiles(promising)]), profiles)
+    matches = pairs.withColumn("probability", model.probability()).filter("probability >= 0.5")
+    return _record_pairs(matches, records, profiles)
 
 
 def _records(patients: DataFrame) -> DataFrame:
-    """The spelling of a name is its words, sorted and without accents, so swapped names are spelled alike."""
+    """A name is spelled as its words, sorted and without accents, or as it was typed if it has no letters."""
+    sorted_words = trim_to_null(F.array_join(F.sort_array(plain_words("name")), " "))
     described = once(
         patients.filter(F.isnotnull("birth_date") & F.isnotnull("name")),
         "birth_date",
-        F.array_join(F.sort_array(plain_words("name")), " ").alias("spelling"),
+        F.coalesce(sorted_words, folded_name("name"), "name").alias("spelling"),
         standard_spelling("gender", GENDER_SPELLINGS, "unknown").alias("gender"),
         card_number("ident_no").alias("card"),
     )
@@ -82,19 +107,41 @@ def _side(df: DataFrame, side: str, shared: tuple[str, ...] = ()) -> DataFrame:
     return df.toDF(*(name if name in shared else f"{name}_{side}" for name in df.columns))
 
 
-def _profile_pairs(profiles: DataFrame) -> DataFrame:
-    spellings = materialize(profiles.select("birth_date", "spelling").distinct())
-    equal = spellings.select("birth_date", F.col("spelling").alias("a"), F.col("spelling").alias("b"))
-    pairs = (
-        union_all(
-            [
-                equal.withColumn("distance", F.lit(0)),
-                pairs_within_distance(spellings, "birth_date", "spelling", MAX_EDITS),
-                _sharing_a_rare_word(spellings),
-            ]
-        )
-        .groupBy("birth_date", F.col("a").alias("spelling_a"), F.col("b").alias("spelling_b"))
-        .agg(F.min("distance").alias("distance"))
+def _profiles(records: DataFrame) -> DataFrame:
+    """Each profile's numbers of ``records`` and ``cards``, and how many ``birth_dates`` its spelling occurs with."""
+    profiles = records.groupBy("profile", *_PROFILE).agg(F.count("*").alias("records"), F.count("card").alias("cards"))
+    spread = records.groupBy("spelling").agg(F.count_distinct("birth_date").alias("birth_dates"))
+    # A spelling has a few profiles per calendar day at most, so no key of this join is hot.
+    return materialize(profiles.join(spread, "spelling"))
+
+
+def _word_tiles(spellings: DataFrame) -> DataFrame:
+    """Per birth date, shared word and ``tile``, the ``members`` among the ``word_spellings`` that have the word."""
+    block = ["birth_date", "word"]
+    uses = spellings.withColumn("word", F.explode(F.array_distinct(F.split("spelling", " "))))
+    shared = uses.groupBy(block).agg(F.count("*").alias("word_spellings")).filter("word_spellings > 1")
+    tiled = lookup(uses, shared.withColumn("tiles", F.ceil(F.col("word_spellings") / TILE_SPELLINGS)), block, "inner")
+    groups = tiled.groupBy(*block, "word_spellings", "tiles", F.pmod(F.hash("spelling"), "tiles").alias("tile"))
+    return materialize(groups.agg(F.collect_list("spelling").alias("members")))
+
+
+def _pairs_within_tiles(words: DataFrame) -> DataFrame:
+    pairs = words.withColumn("a", F.explode("members")).withColumn("b", F.explode("members"))
+    return pairs.filter("a < b").select("birth_date", "a", "b", "word_spellings")
+
+
+def _pairs_between_tiles(words: DataFrame) -> DataFrame:
+    key = ["birth_date", "word", "other_tile"]
+    others = words.select("birth_date", "word", F.col("tile").alias("other_tile"), F.col("members").alias("others"))
+    met = words.filter("tile > 0").withColumn("other_tile", _each_below(F.col("tile"))).join(others, key)
+    met = _over_all_cores(met, *key, "tile")
+    pairs = met.withColumn("a", F.explode("members")).withColumn("b", F.explode("others"))
+    return pairs.select("birth_date", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "word_spellings")
+
+
+def _profile_pairs(evidence: DataFrame, profiles: DataFrame) -> DataFrame:
+    pairs = evidence.groupBy("birth_date", F.col("a").alias("spelling_a"), F.col("b").alias("spelling_b")).agg(
+        F.min("distance").alias("distance"), F.min("word_spellings").alias("word_spellings")
     )
     for side in ("a", "b"):
         pairs = pairs.join(_side(profiles, side, shared=("birth_date",)), ["birth_date", f"spelling_{side}"])
@@ -103,35 +150,62 @@ def _profile_pairs(profiles: DataFrame) -> DataFrame:
     return pairs.filter(with_itself | with_another)
 
 
-def _sharing_a_rare_word(spellings: DataFrame) -> DataFrame:
-    block = ["birth_date", "word"]
-    uses = spellings.withColumn("word", F.explode(F.array_distinct(F.split("spelling", " "))))
-    rare = uses.groupBy(block).count().filter(F.col("count").between(2, RARE_WORD_SPELLINGS))
-    uses = lookup(uses, rare, block, "semi")
-    pairs = uses.withColumnRenamed("spelling", "a").join(uses.withColumnRenamed("spelling", "b"), block)
-    return pairs.filter(F.col("a") < F.col("b")).drop("word")
+def _record_pairs(matches: DataFrame, records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Expand matching profiles to their records tile by tile, so that many pairs are written by many tasks."""
 
+    def tiles(count: str) -> Column:
+        return F.ceil(F.coalesce(count, F.lit(1)) / TILE_RECORDS)
 
-def _features() -> Column:
+    large = profiles.filter(F.col("records") > TILE_RECORDS).select("profile", "records")
+    members = (
+        lookup(records, large, ["profile"])
+        .groupBy("profile", F.pmod(F.hash("key"), tiles("records")).alias("tile"))
+        .agg(F.collect_list(F.struct("key", "card")).alias("members"))
+    )
+    pairs = matches.select("profile_a", "profile_b", "records_a", "records_b", "probability")
+    for side in ("a", "b"):
+        pairs = pairs.withColumn(f"tile_{side}", _each_below(tiles(f"records_{side}")))
+        pairs = pairs.join(_side(members, side), [f"profile_{side}", f"tile_{side}"])
+    pairs = _over_all_cores(pairs, "profile_a", "tile_a", "profile_b", "tile_b")
+    pairs = pairs.withColumn("a", F.explode("members_a")).withColumn("b", F.explode("members_b"))
+    return pairs.filter((F.col("profile_a") != F.col("profile_b")) | (F.col("a.key") < F.col("b.key"))).select(
+        F.least("a.key", "b.key").alias("key_a"),
+        F.greatest("a.key", "b.key").alias("key_b"),
+        (F.col("a.card") == F.col("b.card")).alias("label"),
+        "probability",
+    )
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _over_all_cores(tiles: DataFrame, *keys: str) -> DataFrame:
+    return tiles.repartition(settings.parallelism(tiles.sparkSession), *keys)
+
+
+def _features() -> dict[str, Column]:
     word_only = F.isnull("distance")
     estimated_birth = F.dayofyear("birth_date") == 1
     genders_known = (F.col("gender_a") != "unknown") & (F.col("gender_b") != "unknown")
-    flags = [
-        F.col("distance").eqNullSafe(1),
-        F.col("distance").eqNullSafe(2),
-        word_only,
-        estimated_birth,
-        word_only & estimated_birth,
-        ~genders_known,
-        genders_known & (F.col("gender_a") != F.col("gender_b")),
-        ~F.col("spelling_a").contains(" ") & ~F.col("spelling_b").contains(" "),
-    ]
-    return F.array(*(flag.cast("double") for flag in flags))
-
-
-def _crowding() -> Column:
-    """A fixed term of the log odds, in whole steps so that the training set has few distinct rows."""
-    return -F.round(F.log(F.greatest(F.greatest("records_a", "records_b") / USUAL_RECORDS, F.lit(1.0))))
+    features = {
+        "one_edit": F.col("distance").eqNullSafe(1),
+        "two_edits": F.col("distance").eqNullSafe(2),
+        "word_only": word_only,
+        "common_word": F.when(word_only, _level("word_spellings")).otherwise(0),
+        "common_name": F.when(word_only, 0).otherwise(_level(F.least("birth_dates_a", "birth_dates_b"))),
+        "estimated_birth": estimated_birth,
+        "word_only_and_estimated_birth": word_only & estimated_birth,
+        "gender_unknown": ~genders_known,
+        "genders_differ": genders_known & (F.col("gender_a") != F.col("gender_b")),
+        "single_words": ~F.col("spelling_a").contains(" ") & ~F.col("spelling_b").contains(" "),
+    }
+    return {name: value.cast("double") for name, value in features.items()}
+
+
+def _level(count: Column | str) -> Column:
+    """The logarithm of a count in whole steps, so that the training set has few distinct rows."""
+    return F.floor(F.log(count))
 
 
 def _with_match_share(pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -153,27 +227,25 @@ def _with_match_share(pairs: DataFrame, records: DataFrame) -> DataFrame:
 def _prior_examples(spark: SparkSession) -> DataFrame:
     """``PRIOR_SHARES`` as made-up pairs of profiles, so that few labels, or none, still give a sensible model."""
     pairs = [{"distance": distance, "share": share} for distance, share in PRIOR_SHARES.items()]
-    ordinary = {"spelling": F.lit("given family"), "gender": F.lit("female"), "records": F.lit(1)}
+    ordinary = {"spelling": F.lit("given family"), "gender": F.lit("female"), "birth_dates": F.lit(1)}
     return spark.range(1, numPartitions=1).select(
         F.inline(constant(pairs, "array<struct<distance:int,share:double>>")),
         F.lit(PRIOR_WEIGHT).alias("weight"),
+        F.lit(2).alias("word_spellings"),
         F.lit("2000-06-15").cast("date").alias("birth_date"),
         *(value.alias(f"{name}_{side}") for name, value in ordinary.items() for side in ("a", "b")),
     )
 
 
-def _fit(examples: DataFrame) -> Column:
-    """Fit a logistic regression on the distinct feature patterns, and return it as an expression."""
+def _fit(examples: DataFrame) -> _Model:
+    """Fit the regression on the distinct feature patterns."""
     weighted = union_all([examples.withColumn("weight", F.lit(1.0)), _prior_examples(examples.sparkSession)])
-    patterns = weighted.groupBy(_features().alias("features"), _crowding().alias("crowding")).agg(
+    patterns = weighted.groupBy(F.array(*_features().values()).alias("features")).agg(
         (F.sum(F.col("share") * F.col("weight")) / F.sum("weight")).alias("label"), F.sum("weight").alias("weight")
     )
     patterns = materialize(patterns)
     # The penalty is that of a fixed number of pairs, so it fades as labels accumulate.
     penalty = PRIOR_WEIGHT / patterns.agg(F.sum("weight")).first()[0]
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", offsetCol="crowding", regParam=penalty, tol=1e-3
-    )
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
     model = regression.fit(patterns.withColumn("features", array_to_vector(F.col("features"))))
-    log_odds = dot(_features(), F.lit(model.coefficients.toArray().tolist())) + model.intercept + _crowding()
-    return F.round(1 / (1 + F.exp(-log_odds)), 6)
+    return _Model(model.intercept, dict(zip(_features(), model.coefficients.toArray().tolist())))
