@@ -26,21 +26,18 @@ def training_label() -> Column:
     return F.when(F.col("split") == "train", F.col("label"))
 
 
-def classify(
-    rows: DataFrame, inputs: Sequence[str], label: Column, tiers: Sequence[Column], min_votes: int = 1
-) -> DataFrame:
+def classify(rows: DataFrame, inputs: Sequence[str], label: Column, tiers: Sequence[Column]) -> DataFrame:
     """Learn from the rows whose ``label`` isn't null, and add ``predicted`` and ``confidence`` to all rows.
 
     ``tiers`` are arrays of text features computed from the non-null ``inputs`` columns. A later tier is used only
-    for items that have no rule with ``min_votes`` in an earlier one, and the last tier competes with the commonest
-    label. With nothing to learn from, ``predicted`` is null.
+    for items that have no rule in an earlier one, and the last tier competes with the commonest label.
+    With nothing to learn from, ``predicted`` is null.
     """
     rows = materialize(rows)
     items = materialize(rows.groupBy(*inputs, label.alias("_label")).count())
     # A digest stands for the inputs, so that a long text isn't shuffled once per feature.
     items = items.withColumn("_item", F.md5(F.to_json(F.struct(*inputs))))
-    rules = _learn_rules(_features(items.filter(F.isnotnull("_label")), tiers, "_label", "count"))
-    rules = materialize(rules.filter((F.col("votes") >= min_votes) | (F.col("tier") == len(tiers) - 1)))
+    rules = materialize(_learn_rules(_features(items.filter(F.isnotnull("_label")), tiers, "_label", "count")))
 
     distinct_items = items.select("_item", *inputs).distinct()
     strongest = F.min(F.struct("tier", (-F.col("confidence")).alias("doubt"), "predicted"))

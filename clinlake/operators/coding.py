@@ -157,18 +157,17 @@ def threshold_sweep(evaluations: DataFrame, matcher: Matcher, percents: Sequence
 def predict_categories(evaluations: DataFrame, label: Column) -> DataFrame:
     """Learn from the texts that have a ``label``, and add a ``predicted`` category and a ``confidence`` to all.
 
-    A text that clinicians have often coded keeps their code. For other texts the words count too, and so do the two
-    ends of long words, one of which survives a typing error.
+    A text that clinicians have coded, even once, keeps their commonest code. For other texts the words count, and so
+    do the two ends of long words, one of which survives a typing error.
     """
     text = F.lower("info_diagnosis")
-    whole_text = F.array(F.concat(F.lit("="), F.trim(text)))
     features = F.concat(
-        whole_text,
+        F.array(F.concat(F.lit("="), F.trim(text))),
         words("info_diagnosis"),
         F.regexp_extract_all(text, F.lit(r"(?<!\p{L})\p{L}{5}(?=\p{L})"), 0),
         F.regexp_extract_all(text, F.lit(r"\p{L}{7}(?!\p{L})"), 0),
     )
-    return classify(evaluations, ["info_diagnosis"], label, [whole_text, features], min_votes=3)
+    return classify(evaluations, ["info_diagnosis"], label, [F.array("info_diagnosis"), features])
 
 
 def _descriptions(code_list: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Learned and approximate jobs, scored on held-out rows or against exact results. All test rows are made up."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ from clinlake.operators.linkage import learn_matches
 from clinlake.plans import coding, coding_sql
 from clinlake.plans.identity import learn_patient_matcher
 from clinlake.plans.mapping import learn_column_mapper
+from clinlake.sources.inputs import Inputs
 from tests.support import bag, duck, frame, rows_of
 
 
@@ -80,14 +82,42 @@ def test_the_patient_matcher_beats_identical_names_on_held_out_pairs(spark, samp
     assert f1(predicted) >= f1({(a, b) for a, b, _, same_name, _ in labelled if same_name})
 
 
-def test_without_labels_equal_names_match_but_a_placeholder_does_not():
+def test_without_labels_equal_names_match_and_names_without_letters_do_not():
     born = "1991-05-06"
     people = [("a", 1, "Zoé Vega", born), ("b", 1, "VEGA  Zoe", born), ("b", 2, "Zoé Vega", "1991-05-07")]
-    crowd = [("c", id, "Not Known", "1901-01-01") for id in range(3_000)]
-    matches = learn_matches(frame("clinic_patient", [*people, *crowd, ("d", 1), ("d", 2)]), held_out=F.lit(False))
+    unnamed = [("c", 1, "???", born), ("c", 2, "12345", born), ("d", 1), ("d", 2)]
+    matches = learn_matches(frame("clinic_patient", [*people, *unnamed]), held_out=F.lit(False))
     assert rows_of(matches, "key_a", "key_b", "label") == bag(("a:1", "b:1", None))
 
 
+def test_all_pairs_of_a_held_out_person_with_700_records_are_matched_by_several_tasks(spark, sample_dir):
+    person = frame("clinic_patient", [("new", id, "Quirin Zabala", "1985-03-04", "m", "77") for id in range(700)])
+    matches = learn_matches(Inputs(spark, sample_dir)["clinic_patient"].union(person), F.year("birth_date") % 5 == 0)
+    own = matches.filter("key_a LIKE 'new:%' AND key_b LIKE 'new:%'").withColumn("task", F.spark_partition_id())
+    pairs = own.toPandas()
+    assert len(pairs) == len(pairs[["key_a", "key_b"]].drop_duplicates()) == 700 * 699 // 2 and pairs.label.all()
+    assert pairs.task.value_counts(normalize=True).max() < 0.6
+
+
+@pytest.mark.parametrize("spellings", [13, 150])
+def test_every_pair_that_shares_a_word_is_scored_however_many_spellings_have_it(spellings):
+    def person(number: int, born: str, count: int) -> list[tuple]:
+        aliases = ("".join(chance.choices("bcdfghjklm", k=12)) for _ in range(count))
+        return [(f"s{number}", id, f"Vega {alias}", born, "f", f"{number + 1}") for id, alias in enumerate(aliases)]
+
+    chance = random.Random(0)
+    taught = [row for number in range(8) for row in person(number, f"1991-05-{number + 2:02d}", 4 + 4 * number)]
+    patients = frame("clinic_patient", taught + person(99, "1990-05-05", spellings))
+    matches = learn_matches(patients, held_out=F.year("birth_date") == 1990)
+    assert matches.filter("key_a LIKE 's99:%'").count() == spellings * (spellings - 1) // 2
+
+
+def test_a_text_coded_only_twice_keeps_its_code_against_a_common_word():
+    rare = [(f"fever {number}", f"B{number % 90:02d}") for number in range(144)]
+    rows = frame("info_diagnosis string, label string", rare * 2 + [("fever", "A00")] * 2_000)
+    assert predict_categories(rows, F.col("label")).filter("predicted != label").count() == 0
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_approximate_coding_finds_nearly_all_best_codes(spark, request, data):
     folder = request.getfixturevalue(data)
