@@ -37,6 +37,11 @@ def unit_vectors(matrix: np.ndarray) -> pa.Array:
     return to_lists(pa.array(values, pa.float64()), present * matrix.shape[1], mask=pa.array(~present))
 
 
+def angles_between(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
+    """The angle from each unit vector to each centre."""
+    return np.arccos((to_matrix(vectors, centres.shape[1]) @ centres.T).clip(-1, 1))
+
+
 def to_lists(values: pa.Array, sizes: np.ndarray, mask: pa.Array | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), values, mask=mask)
 
@@ -65,8 +70,8 @@ def nearest_vectors(queries: pa.Array, candidates: pa.Table, k: int) -> pa.Array
 
 
 def nearest_sets(queries: pa.Array, candidates: pa.Table, k: int) -> pa.Array:
-    """The ``k`` best of ``candidates(label, trigrams)`` for each query, by set cosine through an inverted index."""
-    labels, sets = _by_label(candidates, "trigrams")
+    """The ``k`` best of ``candidates(label, embedding)`` for each query, where embeddings are sets of terms."""
+    labels, sets = _by_label(candidates, "embedding")
     vocabulary = pc.unique(pc.list_flatten(sets))
     owners, terms = known_terms(sets, vocabulary)
     postings = np.split(owners[np.argsort(terms, kind="stable")], np.cumsum(np.bincount(terms)))

@@ -21,8 +21,8 @@ from clinlake import settings
 from clinlake.functions.text import trigrams
 from clinlake.operators.clustering import fit_kmeans
 from clinlake.operators.encoders import Encoder, distinct_texts
-from clinlake.operators.kernels import SCORE_DECIMALS, nearest_sets, nearest_vectors, to_lists, to_matrix
-from clinlake.operators.skew import lookup, spread
+from clinlake.operators.kernels import angles_between, nearest_sets, nearest_vectors, to_lists
+from clinlake.operators.skew import spread
 from clinlake.storage import materialize
 
 
@@ -43,7 +43,7 @@ class VectorMatcher:
         self._labels = encoder.encode(labels, "text").select("label", "embedding")
         self._shared = _broadcast_if_small(self._labels)
         if self._shared is None:
-            self._labels = materialize(self._labels)
+            self._labels = _in_one_cell(self._labels)
 
     def best(self, df: DataFrame, column: str) -> DataFrame:
         return _first_match(self.nearest(df, column, 1), column)
@@ -54,104 +54,99 @@ class VectorMatcher:
         if self._shared is not None:
             match = _matching_function(nearest_vectors, self._shared, self._labels, k)
             return queries.select(column, match("embedding").alias("matches"))
-        queries = materialize(queries.withColumnRenamed(column, "query"))
-        found = _match_within_cells(*(side.withColumn("cell", F.lit(0)) for side in (queries, self._labels)), k)
-        return _merge_matches(found, k).toDF(column, "matches")
+        return _match_all_tiles(nearest_vectors, queries.withColumnRenamed(column, "query"), self._labels, k, column)
 
 
 class ClusteredMatcher:
     """Approximate matching by meaning, for more labels than each text can be compared with.
 
-    The labels are clustered into cells, and a text is compared only with the labels of the cells nearest to it. How
-    many cells that takes is measured: a few texts are matched exactly, and enough cells are probed for ``recall`` of
-    those that score above ``min_score`` to get their best label. Only the cell centres are broadcast.
+    The labels are clustered into cells, each with a centre and an angular radius, which bound the score of its labels
+    for any text. A text is compared with its nearest cell, and then with those whose bound could still beat that
+    match by ``tolerance``, or pass ``min_score`` if the match doesn't. So every text that has a label above
+    ``min_score`` gets one within ``tolerance`` of its best, whatever the other texts are. Only the cells are broadcast.
     """
 
     # Sending a text to a cell costs as much as comparing it with some thousand labels, so smaller cells save nothing.
     CELL_LABELS = 4_000
     MIN_CELLS, MAX_CELLS = 16, 4_096
-    CALIBRATION_TEXTS = 1_000
 
-    def __init__(self, labels: DataFrame, encoder: Encoder, min_score: float, recall: float = 0.99):
-        self._encoder, self._min_score, self._recall = encoder, min_score, recall
+    def __init__(self, labels: DataFrame, encoder: Encoder, min_score: float, tolerance: float = 0.009):
+        self._encoder, self._min_score, self._tolerance = encoder, min_score, tolerance
         encoded = materialize(encoder.encode(labels, "text").select("label", "embedding"))
-        self._labels = encoded.filter(F.isnotnull("embedding"))
-        count = self._labels.count()
+        encoded = encoded.filter(F.isnotnull("embedding"))
+        count = encoded.count()
         cells = min(max(count // self.CELL_LABELS, self.MIN_CELLS), math.isqrt(count), self.MAX_CELLS)
-        centres = fit_kmeans(self._labels, cells, iterations=5, start="random").clusterCenters() if cells > 1 else []
-        self._centres = labels.sparkSession.sparkContext.broadcast(np.array(centres))
+        if cells > 1:
+            centres = np.array(fit_kmeans(encoded, cells, iterations=5, start="random").clusterCenters())
+            centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+        else:
+            centres = np.array([row.embedding for row in encoded.take(1)])
+        self._centres = labels.sparkSession.sparkContext.broadcast(centres)
+        self._labels = materialize(self._with_nearest_cell(encoded))
+        self._radii = np.zeros(len(centres))
+        for cell, radius in self._labels.groupBy("cell").agg(F.max("angle")).collect():
+            self._radii[cell] = radius
 
     def best(self, df: DataFrame, column: str) -> DataFrame:
-        texts = materialize(self._encoder.encode(distinct_texts(df, column), column).toDF("query", "embedding"))
-        queries = texts.filter(F.isnotnull("embedding"))
-        labels = materialize(self._probe(self._labels, 1).drop("probe"))
-        probes = self._probe(queries, self._probes_needed(queries, labels)).drop("probe")
-        found = _merge_matches(_match_within_cells(probes, labels, 1), 1)
+        texts = self._encoder.encode(distinct_texts(df, column), column).toDF("query", "embedding")
+        texts = materialize(self._with_nearest_cell(texts))
+        queries = texts.filter(F.isnotnull("embedding") & F.lit(len(self._radii) > 0))
+        first = materialize(_merge_matches(_match_within_cells(nearest_vectors, queries, self._labels, 1), 1))
+        score = F.get("matches", 0)["score"]
+        to_beat = F.when(score > self._min_score, score + self._tolerance).otherwise(self._min_score)
+        probes = queries.join(first, "query", "left").withColumn("cell", F.explode(self._promising_cells(to_beat)))
+        found = _merge_matches(first.union(_match_within_cells(nearest_vectors, probes, self._labels, 1)), 1)
         return _first_match(texts.select("query").join(found, "query", "left").toDF(column, "matches"), column)
 
-    def _probe(self, points: DataFrame, count: int) -> DataFrame:
-        """One row for each of a point's ``count`` nearest cells, numbered from 0 in ``probe``."""
+    def _with_nearest_cell(self, points: DataFrame) -> DataFrame:
+        """Add the ``cell`` whose centre is nearest, and the ``angle`` to that centre."""
         centres = self._centres
+        if not len(centres.value):
+            return points.withColumns({"cell": F.lit(0), "angle": F.lit(0.0)})
 
-        @F.arrow_udf("array<int>")
-        def nearest_cells(vectors: pa.Array) -> pa.Array:
-            closeness = to_matrix(vectors) @ centres.value.T - (centres.value**2).sum(axis=1) / 2
-            cells = np.argsort(-closeness.round(SCORE_DECIMALS), axis=1, kind="stable")[:, :count]
-            return to_lists(pa.array(cells.ravel(), pa.int32()), np.full(len(cells), cells.shape[1]))
+        @F.arrow_udf("struct<cell:int,angle:double>")
+        def nearest_cell(vectors: pa.Array) -> pa.Array:
+            angles = angles_between(vectors, centres.value)
+            cells = angles.argmin(axis=1).astype(np.int32)
+            return pa.StructArray.from_arrays([cells, angles.min(axis=1)], ["cell", "angle"])
 
-        cells = nearest_cells("embedding") if len(centres.value) else F.array(F.lit(0))
-        return points.select("*", F.posexplode(cells).alias("probe", "cell"))
+        return points.select("*", F.inline(F.array(nearest_cell("embedding"))))
 
-    def _probes_needed(self, queries: DataFrame, labels: DataFrame) -> int:
-        trial = self._probe(queries.orderBy(F.xxhash64("query")).limit(self.CALIBRATION_TEXTS), self.MAX_CELLS)
-        found = _match_within_cells(trial.withColumn("query", F.struct("query", "probe")).drop("probe"), labels, 1)
-        score = F.get("matches", 0)["score"]
-        needed = (
-            found.filter(score > self._min_score)
-            .groupBy("query.query")
-            .agg(F.min(F.struct(-score, F.col("query.probe").alias("probe")))["probe"].alias("probe"))
-        )
-        deepest = needed.agg(F.percentile("probe", self._recall)).first()[0]
-        return self.MAX_CELLS if deepest is None else math.ceil(deepest) + 1
+    def _promising_cells(self, to_beat: Column) -> Column:
+        """The cells, other than its own, in which a text could have a label that scores above ``to_beat``."""
+        centres, radii = self._centres, self._radii
+
+        @F.arrow_udf("array<int>")
+        def promising_cells(vectors: pa.Array, own: pa.Array, floors: pa.Array) -> pa.Array:
+            bounds = np.cos(np.maximum(angles_between(vectors, centres.value) - radii, 0))
+            promising = bounds > floors.to_numpy()[:, None]
+            promising[np.arange(len(own)), own.to_numpy()] = False
+            return to_lists(pa.array(np.nonzero(promising)[1], pa.int32()), promising.sum(axis=1))
+
+        return promising_cells("embedding", "cell", to_beat)
 
 
 class TrigramMatcher:
     """Exact matching by spelling: the cosine of two texts' sets of letter trigrams.
 
-    Labels within ``settings.MATRIX_ROWS`` are broadcast as an inverted index. Beyond that, texts and labels are
-    joined on their trigrams.
+    Labels within ``settings.MATRIX_ROWS`` are broadcast as an inverted index. Beyond that, texts and labels are cut
+    into tiles of that size, and each task searches the index of one tile of labels for one tile of texts.
     """
 
     def __init__(self, labels: DataFrame):
-        self._labels = labels.select("label", trigrams("text").alias("trigrams"))
+        self._labels = labels.select("label", trigrams("text").alias("embedding"))
         self._shared = _broadcast_if_small(self._labels)
+        if self._shared is None:
+            self._labels = _in_one_cell(self._labels)
 
     def best(self, df: DataFrame, column: str) -> DataFrame:
         texts = spread(distinct_texts(df, column), column)
         if self._shared is None:
-            return self._by_join(materialize(texts), column)
+            queries = texts.select(F.col(column).alias("query"), trigrams(column).alias("embedding"))
+            return _first_match(_match_all_tiles(nearest_sets, queries, self._labels, 1, column), column)
         match = _matching_function(nearest_sets, self._shared, self._labels, 1)
         return _first_match(texts.withColumn("matches", match(trigrams(column))), column)
 
-    def _by_join(self, texts: DataFrame, column: str) -> DataFrame:
-        def postings(sets: DataFrame, size: str, *identity: Column | str) -> DataFrame:
-            sized = sets.select(*identity, F.size("trigrams").cast("double").alias(size), "trigrams")
-            return sized.withColumn("trigrams", F.explode("trigrams"))
-
-        texts = texts.withColumn("digest", F.sha2(column, 256))
-        queries = postings(texts.withColumn("trigrams", trigrams(column)), "query_size", "digest")
-        labels = postings(self._labels.distinct(), "label_size", "label", F.xxhash64("trigrams").alias("variant"))
-        score = F.round(F.col("count") / F.sqrt(F.col("query_size") * F.col("label_size")), SCORE_DECIMALS)
-        winner = F.min_by(F.struct("label", score.alias("score")), F.struct(-score, "label"))
-        winners = (
-            lookup(queries, labels, ["trigrams"], "inner")
-            .groupBy("digest", "query_size", "label", "variant", "label_size")
-            .count()
-            .groupBy("digest")
-            .agg(F.array(winner).alias("matches"))
-        )
-        return _first_match(texts.join(winners, "digest", "left"), column)
-
 
 def _broadcast_if_small(labels: DataFrame) -> Broadcast | None:
     limit = settings.MATRIX_ROWS.get(labels.sparkSession)
@@ -171,7 +166,15 @@ def _matching_function(kernel: Callable, shared: Broadcast, labels: DataFrame, k
     return nearest_labels
 
 
-def _match_within_cells(queries: DataFrame, labels: DataFrame, k: int) -> DataFrame:
+def _in_one_cell(points: DataFrame) -> DataFrame:
+    return materialize(points.withColumn("cell", F.lit(0)))
+
+
+def _match_all_tiles(kernel: Callable, queries: DataFrame, labels: DataFrame, k: int, column: str) -> DataFrame:
+    return _merge_matches(_match_within_cells(kernel, _in_one_cell(queries), labels, k), k).toDF(column, "matches")
+
+
+def _match_within_cells(kernel: Callable, queries: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     """Match ``(query, embedding, cell)`` with ``(label, embedding, cell)``: a list of matches per query and tile."""
     limit = settings.MATRIX_ROWS.get(queries.sparkSession)
 
@@ -191,7 +194,7 @@ def _match_within_cells(queries: DataFrame, labels: DataFrame, k: int) -> DataFr
         )
 
     def match_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        matches = nearest_vectors(left["embedding"].combine_chunks(), right, k)
+        matches = kernel(left["embedding"].combine_chunks(), right, k)
         return pa.table({"query": left["query"], "matches": matches})
 
     schema = StructType([queries.schema["query"], StructField("matches", _matches_type(labels))])

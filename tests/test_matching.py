@@ -1,5 +1,7 @@
 """The diseases here are made up for the tests."""
 
+import itertools
+
 import numpy as np
 import pytest
 
@@ -58,3 +60,16 @@ def test_any_model_can_encode_and_code():
     assert rows_of(vectors) == bag(("aaabbbb", (0.6, 0.8, 0.0)), ("z", None), (None, None))
     coder = DiagnosisCoder.by_meaning(frame("code_list", [(1, "A00", "aa"), (2, "C00", "cc")]), encoder)
     assert coded(coder, "z" * 5_000 + "c") == {"z" * 5_000 + "c": ("C00", 1.0)}
+
+
+def test_approximate_coding_keeps_its_bound_when_nearly_all_texts_are_junk():
+    rng, names = np.random.default_rng(0), ["".join(letters) for letters in itertools.product("abcdefgh", repeat=3)]
+    vectors = rng.normal(size=(len(names), 16)) * np.repeat(np.eye(2), [300, 212], axis=0).repeat(8, axis=1)
+    encoder = WordVectorEncoder(frame("word_vectors", zip(names, vectors.tolist())))
+    code_list = frame("code_list", [(line, f"A{line}", name) for line, name in enumerate(names[:280])])
+    texts = names[280:300] + [" ".join(pair) for pair in itertools.combinations(names[300:], 2)]
+    exact = coded(DiagnosisCoder.by_meaning(code_list, encoder), *texts)
+    approximate = coded(DiagnosisCoder.by_approximate_meaning(code_list, encoder), *texts)
+    codable = [text for text, (code, _) in exact.items() if code != "UNKNOWN"]
+    assert 10 < len(codable) < len(texts) / 1_000
+    assert all(approximate[text][0] != "UNKNOWN" and approximate[text][1] >= exact[text][1] - 0.01 for text in codable)
