@@ -40,16 +40,21 @@ def utf8_text(content: str = "content") -> Column:
 def with_json_document(files: DataFrame, schema: str) -> DataFrame:
     """Replace ``content`` by ``document``: null unless the whole file is one JSON value of that schema.
 
-    On its own ``from_json`` ignores trailing text and takes an object for a list of one. Parsing the file as a
-    field of a larger object, with another field after it, rules out both.
+    On its own ``from_json`` ignores trailing text and takes an object for a list of one. So the file is parsed as
+    the first of two members of an object, which must then have exactly these two. Their names hold the digest of the
+    file, so no file can imitate them.
     """
-    wrapped = F.concat(F.lit('{"document":'), utf8_text(), F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"document {schema}, complete boolean, corrupt string", _STRICT_JSON)
+    wrapped = F.concat(
+        F.format_string('{"document":{"%s":', "digest"), utf8_text(), F.format_string(',"%s.":null}}', "digest")
+    )
+    parsed = F.from_json(wrapped, f"document map<string,{schema}>, corrupt string", _STRICT_JSON)
+    complete = F.map_keys("document") == F.array("digest", F.concat("digest", F.lit(".")))
     # Behind a generator the file is parsed once, however many filters and columns refer to the result.
     return (
-        files.select("*", F.inline_outer(F.array(parsed)))
-        .withColumn("document", F.when(F.col("complete") & F.isnull("corrupt"), F.col("document")))
-        .drop("content", "complete", "corrupt")
+        files.withColumn("digest", F.md5("content"))
+        .select("*", F.inline_outer(F.array(parsed)))
+        .withColumn("document", F.when(complete & F.isnull("corrupt"), F.map_values("document")[0]))
+        .drop("content", "digest", "corrupt")
     )
 
 

@@ -127,3 +127,9 @@ def test_a_landing_folder_becomes_rows_with_relative_paths(spark, tmp_path):
     (folder / "north 1%.json").write_text("[]")
     found = scan_files(spark, str(folder.parent))
     assert rows_of(found, "file_path", "content") == bag(("reports/north 1%.json", b"[]"))
+
+
+def test_a_report_followed_by_more_json_is_unreadable():
+    tails = [',"x":1', ',"x":[]', ',"complete":true}', "}}", '},"document":{"x":[]', ",[]", ""]
+    reports = files({f"reports/{number}.json": '[{"table_name":"t"}]' + tail for number, tail in enumerate(tails)})
+    assert rows_of(scan_reports(frame("lake_files", reports)).filter("readable"), "source_name") == bag(("6",))
