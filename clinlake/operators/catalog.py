@@ -63,9 +63,9 @@ def score_table_relevance(
     threshold: float = vocabulary.RELEVANCE_THRESHOLD,
 ) -> DataFrame:
     """Each candidate's ``score``: how near its own name or any column name comes to a keyword in meaning."""
-    terms, scores = _scored_terms(tables, columns, encoder, keywords)
+    terms = _terms(tables, columns)
     return (
-        lookup(terms, scores, ["term"])
+        lookup(terms, _scores(terms, encoder, keywords), ["term"])
         .groupBy(TABLE)
         .agg(F.max("score").alias("score"), F.bool_or("own").alias("is_candidate"))
         .filter("is_candidate")
@@ -88,7 +88,8 @@ def select_source_tables(
 
     named = listed_tables(registry).withColumn("method", F.lit("allow_list"))
     if encoder:
-        terms, scores = _scored_terms(tables, columns, encoder, vocabulary.RELEVANCE_KEYWORDS)
+        terms = lookup(_terms(tables, columns), methods.filter("method = 'similarity'"), ["source_name"], "semi")
+        scores = _scores(terms, encoder, vocabulary.RELEVANCE_KEYWORDS)
         relevant = lookup(terms, scores.filter(F.col("score") >= vocabulary.RELEVANCE_THRESHOLD), ["term"], "semi")
         named = named.union(relevant.select(*TABLE, F.lit("similarity")).distinct())
     with_keyword = candidates.filter((F.col("method") == "keyword") & has_keyword())
@@ -146,11 +147,13 @@ def discover_tables(registry: DataFrame, tables: DataFrame, columns: DataFrame,
     return found.unionByName(unreachable, allowMissingColumns=True)
 
 
-def _scored_terms(
-    tables: DataFrame, columns: DataFrame, encoder: Encoder, keywords: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Every table's terms (its ``own`` name and its columns' names), and each distinct term's best score."""
+def _terms(tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """Every table's terms: its ``own`` name and its columns' names."""
     own_names = candidate_tables(tables).select(*TABLE, F.col("table_name").alias("term"), F.lit(True).alias("own"))
-    terms = own_names.union(in_source_schema(columns).select(*TABLE, "column_name", F.lit(False)))
-    matcher = VectorMatcher(numbered_labels(tables.sparkSession, keywords), encoder)
-    return terms, materialize(matcher.best(terms, "term").drop("label"))
+    return own_names.union(in_source_schema(columns).select(*TABLE, "column_name", F.lit(False)))
+
+
+def _scores(terms: DataFrame, encoder: Encoder, keywords: Sequence[str]) -> DataFrame:
+    """Each distinct term's best score."""
+    matcher = VectorMatcher(numbered_labels(terms.sparkSession, keywords), encoder)
+    return materialize(matcher.best(terms, "term").drop("label"))
