@@ -39,13 +39,14 @@ def patient_table(path: str, snapshot: DataFrame) -> UpsertTable:
     Removed patients stay in it as inactive rows, so that an older change that arrives late can't bring them back.
     """
     table = UpsertTable(snapshot.sparkSession, path, _PATIENT_VERSION, RECORD)
-    table.upsert(snapshot_versions(snapshot).distinct(), tag="snapshot")
+    if table.version == 0:
+        table.upsert(snapshot_versions(snapshot).distinct())
     return table
 
 
 def unapplied_changes(changes: DataFrame, patients: UpsertTable) -> DataFrame:
     """The rows to upsert so that the patient table reflects ``changes``."""
-    return newer_versions(change_versions(changes), patients.read())
+    return newer_versions(change_versions(changes), patients.read(near=changes))
 
 
 def pivot_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -61,14 +62,15 @@ def refresh_pivot(
     """Make the pivot reflect the patient table, building it if it is new and else only the affected patients.
 
     ``parts_of`` gives the pivot parts for a set of raw patient rows. Each write is tagged with the version of the
-    patient table that it reflects, so a run that stopped between the two tables is completed by the next one.
+    patient table that it reflects, so a run that stopped between the two tables is completed by the next one. A
+    pivot that has fallen behind the history of the patient table is built anew.
     """
     version = patients.version
     after = active_patients(patients.read(version))
-    if not pivot.tags:
-        pivot.upsert(build_pivot(parts_of(after), coder, rekey=False), tag=str(version))
+    reflected = int(pivot.tags[-1]) if pivot.tags else None
+    if reflected is None or reflected < patients.oldest_version:
+        pivot.replace(build_pivot(parts_of(after), coder, rekey=False), tag=str(version))
         return
-    reflected = int(pivot.tags[-1])
     if reflected == version:
         return
 

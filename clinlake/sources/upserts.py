@@ -2,31 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import contextlib
+import itertools
+import json
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from clinlake import storage
+from clinlake import settings, storage
 from clinlake.operators.schema import empty_frame
-from clinlake.operators.skew import lookup, spread, union_all
+from clinlake.operators.skew import lookup, union_all
 
+_BUCKET = "key_bucket"
+
+
+class _Write(NamedTuple):
+    """The ``buckets`` (subfolders) in one numbered ``folder``. They hold changes, or all that it ``replaces``."""
 
-class _Commit(NamedTuple):
     version: int
-    kind: str
-    tag: str
+    folder: int
+    buckets: list[str]
+    replaces: list[str] | None
+
+
+class _Manifest(NamedTuple):
+    version: int
+    bucket_count: int
+    tags: list[str]
+    writes: list[_Write]
+
+    def live(self, version: int) -> list[tuple[_Write, set[str]]]:
+        """The writes that make up the table at a version, each with its buckets that no later one has replaced."""
+        found, replaced = [], set()
+        for write in reversed([write for write in self.writes if write.version <= version]):
+            found.append((write, set(write.buckets) - replaced))
+            replaced.update(write.replaces or ())
+        return [(write, buckets) for write, buckets in found if buckets]
 
 
 class UpsertTable:
-    """A table kept as one full copy plus the changes since, so an upsert writes only the rows that change.
+    """A table in buckets of keys, each kept as a full copy plus the changes since. An upsert writes only changed rows.
+
+    A bucket is a hash of the key, with as many values as the session that creates the table has tasks, or else a
+    value of ``partition_by``. After ``compact_after`` upserts, the buckets that they touched are copied anew.
 
-    Each write goes to a new folder and counts once its marker file exists. A job that stops half-way therefore
-    leaves the last good table readable, and a write whose ``tag`` is already marked is skipped. After
-    ``compact_after`` upserts a new full copy is written. There must be one writer at a time.
+    A write counts once the manifest lists it, so a job that stops half-way leaves the last good table readable. The
+    last ``history`` versions can still be read, and a write with the ``tag`` of one of them is skipped. Folders that
+    none of them needs are used again, so the table doesn't grow with its age. There must be one writer at a time.
     """
 
     def __init__(
@@ -36,7 +61,8 @@ class UpsertTable:
         schema: StructType | str,
         keys: Sequence[str],
         partition_by: str | None = None,
-        compact_after: int = 16,
+        compact_after: int = 8,
+        history: int = 4,
     ):
         self.spark = spark
         self.path = path
@@ -44,76 +70,113 @@ class UpsertTable:
         self.keys = list(keys)
         self.partition_by = partition_by
         self.compact_after = compact_after
-        self._seen: dict[int, _Commit] = {}
-        self._opened: dict[int, DataFrame] = {}
+        self.history = history
 
     @property
     def version(self) -> int:
         """The number of completed writes."""
-        return len(self._commits())
+        return self._manifest().version
+
+    @property
+    def oldest_version(self) -> int:
+        return max(self.version - self.history, 0)
 
     @property
     def tags(self) -> list[str]:
-        """The tags of the completed writes, oldest first."""
-        return [commit.tag for commit in self._commits() if commit.tag]
+        """The tags of the last writes that had one, oldest first."""
+        return self._manifest().tags
 
     def upsert(self, rows: DataFrame, tag: str = "", removed: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows with the same keys, and delete the other keys in ``removed``."""
-        commits = self._commits()
-        if tag and any(commit.tag == tag for commit in commits):
+        if tag in self.tags:
             return
         rows = rows.select(self.schema.names)
         if removed is not None:
             rows = union_all([rows, removed.select(*self.keys, F.lit(True).alias("_removed"))])
-        self._write(rows, _Commit(len(commits) + 1, "changes" if commits else "full", tag))
-        if len(_since_last_copy(commits)) >= self.compact_after:
-            self._write(self.read(), _Commit(len(commits) + 2, "full", ""))
-            self._opened.clear()
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at ``version``."""
-        needed = _since_last_copy(self._commits()[:version])
-        if not needed:
+        manifest = self._commit(rows, tag, replaces=None if self.version else [])
+        live = manifest.live(manifest.version)
+        if sum(write.replaces is None for write, _ in live) >= self.compact_after:
+            touched = {bucket for write, buckets in live if write.replaces is None for bucket in buckets}
+            # A folder that would be left mostly out of date is emptied as well, so that it can be used again.
+            touched.update(*(buckets for write, buckets in live if 2 * len(buckets - touched) < len(write.buckets)))
+            self._commit(self._read(manifest, manifest.version, touched), "", replaces=sorted(touched))
+
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
+        """Make ``rows`` the whole table."""
+        everything = {bucket for write in self._manifest().writes for bucket in write.buckets}
+        self._commit(rows.select(self.schema.names), tag, replaces=sorted(everything))
+
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now or was at ``version``. With ``near``, only the buckets of the keys of those rows."""
+        manifest, buckets = self._manifest(), None
+        if near is not None and not self.partition_by:
+            numbers = near.select(self._bucket(manifest)).distinct().collect()
+            buckets = {f"{_BUCKET}={number}" for (number,) in numbers}
+        return self._read(manifest, manifest.version if version is None else version, buckets)
+
+    def keys_changed_since(self, version: int) -> DataFrame:
+        """The keys that upserts have written or removed after ``version``, which must be at least 1."""
+        manifest = self._manifest()
+        self._require_kept(manifest, version)
+        later = (write for write in manifest.writes if write.version > version and write.replaces is None)
+        changes = [self._open(write, write.buckets) for write in later]
+        return union_all([empty_frame(self.spark, self.schema), *changes]).select(self.keys).distinct()
+
+    def _read(self, manifest: _Manifest, version: int, wanted: set[str] | None) -> DataFrame:
+        self._require_kept(manifest, version)
+        needed = ((write, buckets if wanted is None else buckets & wanted) for write, buckets in manifest.live(version))
+        opened = [(write, self._open(write, buckets)) for write, buckets in needed if buckets]
+        if not opened:
             return empty_frame(self.spark, self.schema)
-        rows = union_all([self._open(commit) for commit in needed])
-        if len(needed) > 1:
-            changes = union_all([self._open(commit) for commit in needed[1:]])
-            newest = changes.groupBy("_key").agg(F.max("_version").alias("_newest"))
+        rows = union_all([stored for _, stored in opened])
+        if changes := [stored for write, stored in opened if write.replaces is None]:
+            newest = union_all(changes).groupBy("_row_key").agg(F.max("_version").alias("_newest"))
             is_current = F.isnull("_newest") | (F.col("_version") == F.col("_newest"))
-            rows = lookup(rows, newest, ["_key"], repeats=True).filter(is_current)
+            rows = lookup(rows, newest, ["_row_key"], repeats=True).filter(is_current)
         return rows.filter(F.isnull("_removed")).select(self.schema.names)
 
-    def keys_changed_since(self, version: int) -> DataFrame:
-        """The keys that upserts have written or removed after ``version``, which must be at least 1."""
-        later = [self._open(commit) for commit in self._commits()[version:] if commit.kind == "changes"]
-        return union_all([empty_frame(self.spark, self.schema), *later]).select(self.keys).distinct()
-
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        writer = rows.write
-        if self.partition_by:
-            writer = spread(rows, self.partition_by).write.partitionBy(self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(commit))
-        storage.touch(self.spark, f"{self.path}/_commits/{commit.version:010d}.{commit.kind}.{quote(commit.tag, '')}")
-
-    def _commits(self) -> list[_Commit]:
-        for marker in storage.list_names(self.spark, f"{self.path}/_commits", skip=len(self._seen)):
-            version, kind, tag = marker.split(".", 2)
-            self._seen[int(version)] = _Commit(int(version), kind, unquote(tag))
-        return sorted(self._seen.values())
-
-    def _open(self, commit: _Commit) -> DataFrame:
-        if commit.version not in self._opened:
-            schema = StructType([*self.schema, StructField("_removed", BooleanType())])
-            stored = self.spark.read.schema(schema).parquet(self._folder(commit))
-            # Structs are equal when their fields are null alike, so a null is a key value like any other.
-            self._opened[commit.version] = stored.withColumns(
-                {"_key": F.struct(*self.keys), "_version": F.lit(commit.version)}
-            )
-        return self._opened[commit.version]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/v{commit.version:010d}"
-
-
-def _since_last_copy(commits: list[_Commit]) -> list[_Commit]:
-    return commits[max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
+    def _require_kept(self, manifest: _Manifest, version: int) -> None:
+        if version < manifest.version - self.history:
+            raise LookupError(f"Version {version} of {self.path} is no longer kept")
+
+    def _open(self, write: _Write, buckets: Collection[str]) -> DataFrame:
+        folder = self._folder(write.folder)
+        paths = [folder] if len(buckets) == len(write.buckets) else [f"{folder}/{bucket}" for bucket in buckets]
+        schema = StructType([*self.schema, StructField("_removed", BooleanType())])
+        stored = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(schema.names)
+        # Structs are equal when their fields are null alike, so a null is a key value like any other.
+        return stored.withColumns({"_row_key": F.struct(*self.keys), "_version": F.lit(write.version)})
+
+    def _commit(self, rows: DataFrame, tag: str, replaces: list[str] | None) -> _Manifest:
+        before = self._manifest()
+        taken = {write.folder for write in before.writes}
+        number = next(number for number in itertools.count() if number not in taken)
+        column = self.partition_by or _BUCKET
+        bucketed = rows if self.partition_by else rows.withColumn(_BUCKET, self._bucket(before))
+        writer = bucketed.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(number), mode="overwrite", partitionBy=column)
+
+        version, oldest = before.version + 1, before.version + 1 - self.history
+        buckets = [name for name in storage.list_names(self.spark, self._folder(number)) if "=" in name]
+        needed = {write.version for write, _ in before.live(oldest)}
+        kept = [write for write in before.writes if write.version in needed or write.version > oldest]
+        tags = [*before.tags, tag][-self.history :] if tag else before.tags
+        after = _Manifest(version, before.bucket_count, tags, [*kept, _Write(version, number, buckets, replaces)])
+        storage.write_bytes(self.spark, f"{self.path}/_manifests/{version % 2}.json", json.dumps(after).encode())
+        return after
+
+    def _manifest(self) -> _Manifest:
+        """The newer of two files that are written in turn. One that a crash has cut off leaves the other in force."""
+        manifests = [_Manifest(0, settings.parallelism(self.spark), [], [])]
+        for name in storage.list_names(self.spark, f"{self.path}/_manifests"):
+            with contextlib.suppress(json.JSONDecodeError):
+                *header, writes = json.loads(storage.read_bytes(self.spark, f"{self.path}/_manifests/{name}"))
+                manifests.append(_Manifest(*header, [_Write(*write) for write in writes]))
+        return max(manifests, key=lambda manifest: manifest.version)
+
+    def _bucket(self, manifest: _Manifest) -> Column:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(manifest.bucket_count))
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/rows{number:04d}"

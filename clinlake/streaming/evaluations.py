@@ -57,12 +57,13 @@ def code_diagnoses(evaluations: DataFrame, coder: DiagnosisCoder, lake: Lake) ->
 def latest_points(evaluations: DataFrame, lake: Lake, count: int = LINE_POINTS) -> StreamJob:
     """Keep each patient's last ``count`` weight readings. A late reading enters only if it is among the newest.
 
-    The stored points are the only state: a batch is merged with those of the patients it touches.
+    The stored points are the only state: a batch is merged with those of the patients it touches, and reads only
+    their buckets of the table.
     """
     table = UpsertTable(lake.spark, lake.published("latest_points"), _POINT, PATIENT)
 
     def merge(readings: DataFrame) -> DataFrame:
-        held = table.read().join(readings.select(PATIENT).distinct(), PATIENT, "semi")
+        held = table.read(near=readings).join(readings.select(PATIENT).distinct(), PATIENT, "semi")
         return latest_weights(readings.unionByName(held.drop("point_index")), count)
 
     return StreamJob([upsert_into(weight_readings(evaluations), table, merge)], table.read)

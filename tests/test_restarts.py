@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake import storage
 from clinlake.operators import incremental
 from clinlake.operators.versions import active_patients
 from clinlake.plans import daily, daily_sql, discovery, incremental_sql
 from clinlake.plans.incremental import incremental_activity_refresh, incremental_pivot_refresh
 from clinlake.plans.ingestion import discover_and_ingest_databases
+from clinlake.plans.ingestion_sql import DISCOVER_AND_INGEST_DATABASES
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import SPARK_ERRORS, register_external_table, write_by_source
 from clinlake.sources.snapshots import copy_extracts
@@ -92,7 +94,11 @@ def test_the_registry_is_backed_up_and_can_be_refreshed_in_place(spark, lake):
 
 
 def test_one_report_accounts_for_every_kind_of_source(spark, awkward_dir):
-    failures = daily.discover_all_sources(spark, awkward_dir).filter("table_name IS NULL")
+    report = daily.discover_all_sources(spark, awkward_dir)
+    shared = "source_name, table_name, table_type, row_count, error"
+    tables = duck(awkward_dir).sql(f"SELECT {shared} FROM ({DISCOVER_AND_INGEST_DATABASES}) WHERE table_name NOT NULL")
+    assert rows_of(report.filter("table_name IS NOT NULL"), *shared.split(", ")) == bag(*tables.fetchall())
+    failures = report.filter("table_name IS NULL")
     expected = bag(("silent", "unreachable"), ("sheet", "missing"), ("documents", "unsupported"))
     assert rows_of(failures, "source_name", "error") == expected
 
@@ -151,11 +157,38 @@ def test_upserts_replace_remove_and_compact(spark, lake):
 
     table.upsert(frame(schema, [("b", 4)]))
     assert rows_of(table.read()) == bag(("a", 3), ("b", 4), (None, 2), ("c", 1))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert len({Path(file).parent.parent for file in table.read().inputFiles()}) == 1
     assert table.read(1).count() == 5
     assert rows_of(table.keys_changed_since(2)) == bag(("b",))
 
 
+def test_one_key_reads_one_bucket_and_many_upserts_leave_a_bounded_table(spark, lake):
+    schema, root = "id long, value long", Path(lake.processed("t"))
+    table, expected = UpsertTable(spark, str(root), schema, ["id"]), dict.fromkeys(range(100), -1)
+    table.upsert(frame(schema, expected.items()))
+    for batch in range(50):
+        expected[batch % 3] = batch
+        table.upsert(frame(schema, [(batch % 3, batch)]), f"batch-{batch}")
+    assert rows_of(table.read()) == bag(*expected.items())
+    assert len(list(root.glob("rows*"))) <= 16 and len(list(root.glob("_manifests/*.json"))) == 2
+    assert sum("rows0000" in file for file in table.read().inputFiles()) >= 5
+
+    nearby = table.read(near=frame("id int", [(1,)]))
+    assert (1, 49) in rows_of(nearby) and len({Path(file).parent.name for file in nearby.inputFiles()}) == 1
+    with pytest.raises(LookupError, match="no longer kept"):
+        table.read(1)
+
+
+def test_a_manifest_that_a_crash_cut_off_leaves_the_version_before(spark, lake):
+    table = UpsertTable(spark, lake.processed("t"), "id bigint", ["id"])
+    table.upsert(spark.range(1))
+    table.upsert(spark.range(5))
+    storage.write_bytes(spark, f"{table.path}/_manifests/0.json", b"[2, 8")
+    assert (table.version, rows_of(table.read())) == (1, bag((0,)))
+    table.replace(spark.range(7, 8))
+    assert rows_of(table.read()) == bag((7,))
+
+
 def test_a_failed_upsert_leaves_the_last_good_table(spark, lake):
     table = UpsertTable(spark, lake.processed("t"), "id bigint", ["id"])
     table.upsert(spark.range(2))
