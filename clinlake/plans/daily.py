@@ -27,6 +27,7 @@ from clinlake.sources.inputs import CLINICAL_TABLES, SCHEMAS, Inputs
 from clinlake.sources.jdbc import Database, read_connections
 from clinlake.sources.lake import Lake, read_by_source, read_json, write_json, write_table
 from clinlake.sources.mappings import read_mapping, write_mapping
+from clinlake.sources.progress import IngestionProgress
 from clinlake.sources.reports import ENTRY_FIELDS, reported_columns, union_reports
 from clinlake.sources.snapshots import scan_zone
 
@@ -46,15 +47,17 @@ def lake_daily_run(
 
     The databases are read over JDBC if there is a ``connections_path``, and else from their delivered extracts.
     Stages hand over through the lake only, and each leaves a marker when it is done. If the lake's last run didn't
-    finish, this call continues it after the last marker; otherwise it starts a new run.
+    finish, this call continues it after the last marker, and within ingestion after the last finished source.
+    Otherwise it starts a new run.
 
     The refreshed registry is saved as ``metadata/source_registry.parquet``. Later runs keep to its allow-lists if it
     is given as their ``registry_path``.
     """
     lake = Lake(spark, lake_dir)
     databases = read_connections(connections_path) if connections_path else None
-    run = DailyRun(Inputs(spark, input_dir, registry_path), lake, databases)
     markers = _open_run(lake)
+    progress = IngestionProgress(lake, f"{markers}/sources")
+    run = DailyRun(Inputs(spark, input_dir, registry_path), lake, databases, progress)
     done = storage.list_names(spark, markers)
     for stage in STAGES:
         if stage in done:
@@ -70,7 +73,8 @@ def discover_all_sources(spark: SparkSession, input_dir: str, lake_dir: str | No
     inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
     others = inputs["source_registry"].filter(~F.col("source_type").isin("postgres", "excel"))
     unsupported = others.select("source_name", F.lit("unsupported").alias("error"))
-    report = union_reports([ingest_extracts(inputs, lake), ingest_registered_sheets(inputs, lake), unsupported])
+    databases = ingest_extracts(inputs, IngestionProgress.start(lake))
+    report = union_reports([databases, ingest_registered_sheets(inputs, lake), unsupported])
     return write_json(report, lake.metadata("discovery_report")).drop("sample_data")
 
 
@@ -81,12 +85,13 @@ class DailyRun:
     inputs: Inputs
     lake: Lake
     databases: Sequence[Database] | None
+    progress: IngestionProgress
 
     def ingest(self) -> None:
         if self.databases is None:
-            ingest_extracts(self.inputs, self.lake)
+            ingest_extracts(self.inputs, self.progress)
         else:
-            ingest_databases(self.inputs, self.databases, self.lake)
+            ingest_databases(self.inputs, self.databases, self.progress)
 
     def refresh_allow_lists(self) -> None:
         derived = refine_allow_lists(self._report(), order="table_name")

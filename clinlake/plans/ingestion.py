@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.concurrency import run_each
+from clinlake import settings
+from clinlake.concurrency import batches, run_each, side_by_side
 from clinlake.operators import catalog, profiling, source_health
 from clinlake.operators.catalog import TABLE
 from clinlake.operators.skew import union_all
 from clinlake.plans.defaults import default_encoder
 from clinlake.sources.inputs import CLINICAL_TABLES, Inputs
-from clinlake.sources.lake import Lake, register_external_table, write_by_source, write_json
+from clinlake.sources.lake import Lake, of_sources, register_external_table, write_by_source, write_json
+from clinlake.sources.progress import IngestionProgress
 from clinlake.sources.snapshots import copy_extracts
 from clinlake.storage import materialize
 
@@ -27,21 +28,69 @@ def discover_and_ingest_databases(
     """Copy the relevant tables of every registered database to the raw zone, and report counts and failures.
 
     A table or source that fails is reported and doesn't stop the others. The full report, with ordered columns and
-    sample rows, and the list of failed tables are saved as JSON.
+    sample rows, and the list of failed tables are saved as JSON. Each call copies all sources anew.
     """
-    return summarize_report(ingest_extracts(Inputs(spark, input_dir, registry_path), Lake(spark, lake_dir)))
+    lake = Lake(spark, lake_dir)
+    return summarize_report(ingest_extracts(Inputs(spark, input_dir, registry_path), IngestionProgress.start(lake)))
 
 
-def ingest_extracts(inputs: Inputs, lake: Lake) -> DataFrame:
+def resume_ingestion(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None, registry_path: str | None = None
+) -> DataFrame:
+    """Continue the lake's last ingestion, or start its first, copying only the databases that aren't finished.
+
+    A source is finished once its report is saved and readable, even a report of errors. Its snapshots are then
+    neither read nor written again. ``run_no`` tells which call finished each source.
+    """
+    report = ingest_extracts(Inputs(spark, input_dir, registry_path), IngestionProgress.last(Lake(spark, lake_dir)))
+    return summarize_report(report, "run_no")
+
+
+def ingest_extracts(inputs: Inputs, progress: IngestionProgress) -> DataFrame:
     """Discover and ingest databases whose catalogs and clinical tables have been delivered as input tables."""
-    entries = catalog.discover_tables(*inputs.catalogs(), default_encoder(inputs))
-    return ingest(entries, functools.partial(copy_extracts, CLINICAL_TABLES, lambda table: inputs[table]), lake)
+    registry, tables, columns = inputs.catalogs()
+
+    def copy(wanted: DataFrame, only: Sequence[str] | None) -> DataFrame:
+        return copy_extracts(CLINICAL_TABLES, lambda table: inputs[table], wanted, progress.lake, only)
+
+    def discover(pending: DataFrame) -> DataFrame:
+        return catalog.discover_tables(pending, tables, columns, default_encoder(inputs))
+
+    return ingest(registry, discover, copy, progress)
+
+
+def ingest(
+    registry: DataFrame,
+    discover: Callable[[DataFrame], DataFrame],
+    copy: Callable[[DataFrame, Sequence[str] | None], DataFrame],
+    progress: IngestionProgress,
+) -> DataFrame:
+    """Finish the unfinished databases wave by wave, then save the combined report and the list of failed tables.
+
+    ``discover`` gives the report entries of a part of the registry. ``copy`` snapshots the readable ones, and is told
+    the only sources whose folders it may touch, unless nothing has been finished yet.
+    """
+    lake, run_no = progress.lake, progress.begin_run()
+    pending = progress.unfinished(catalog.database_sources(registry))
+    names = (name for (name,) in pending.select("source_name").orderBy("source_name").toLocalIterator())
+    entries = None
+    for wave in batches(names, settings.WAVE_SOURCES.get(lake.spark)):
+        entries = materialize(discover(pending)) if entries is None else entries
+        own = entries.filter(of_sources(wave))
+        outcomes = copy(own.filter(F.isnull("error")), wave if progress.has_reports() else None)
+        progress.finish(wave, _with_findings(own, outcomes), run_no)
+
+    report = progress.entries()
+    failures = source_health.failed_tables(report).select(*TABLE, "error")
+    saved, _ = side_by_side(
+        lake.spark,
+        lambda: write_json(report, lake.metadata(DATABASE_REPORT)),
+        lambda: write_json(failures, lake.metadata("failed_tables")),
+    )
+    return saved
 
 
-def ingest(entries: DataFrame, copy: Callable[[DataFrame, Lake], DataFrame], lake: Lake) -> DataFrame:
-    """``copy`` the discovered tables that are readable, then save the report and the list of failed tables."""
-    entries = materialize(entries)
-    outcomes = copy(entries.filter(F.isnull("error")), lake).withColumnRenamed("error", "copy_error")
+def _with_findings(entries: DataFrame, outcomes: DataFrame) -> DataFrame:
     rows_written = F.coalesce("rows_written", F.lit(0))
     findings = {
         "columns": F.col("columns"),
@@ -50,20 +99,17 @@ def ingest(entries: DataFrame, copy: Callable[[DataFrame, Lake], DataFrame], lak
         "sample_data": F.coalesce("sample_data", F.array()),
     }
     error = F.coalesce("error", "copy_error")
-    report = entries.join(outcomes, TABLE, "left").select(
+    return entries.join(outcomes.withColumnRenamed("error", "copy_error"), TABLE, "left").select(
         *TABLE,
         "table_type",
         *(F.when(error.isNull(), value).alias(name) for name, value in findings.items()),
         error.alias("error"),
     )
-    report = write_json(report, lake.metadata(DATABASE_REPORT))
-    write_json(source_health.failed_tables(report).select(*TABLE, "error"), lake.metadata("failed_tables"))
-    return report
 
 
-def summarize_report(report: DataFrame) -> DataFrame:
+def summarize_report(report: DataFrame, *more: str) -> DataFrame:
     column_count = F.array_size("columns").alias("column_count")
-    return report.select(*TABLE, "table_type", column_count, "row_count", "rows_written", "error")
+    return report.select(*TABLE, "table_type", column_count, "row_count", "rows_written", "error", *more)
 
 
 def profile_raw_tables(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:

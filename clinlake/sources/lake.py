@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clinlake import storage
 from clinlake.functions.identifiers import folder_name
+from clinlake.functions.rules import constant
 from clinlake.functions.values import JSON_OPTIONS
 from clinlake.operators.skew import rebalance, spread
 
@@ -59,24 +62,39 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_by_source(
-    df: DataFrame, path: str, mode: str = "overwrite", count_in: DataFrame | None = None, small_sources: bool = False
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    count_in: DataFrame | None = None,
+    small_sources: bool = False,
+    then_by: Sequence[str] = (),
 ) -> None:
-    """Write a Parquet table with one folder per ``source_name``.
+    """Write a Parquet table with one folder per ``source_name``, and within it per value of ``then_by``.
 
     A small source gets one file, and a large one is split over many tasks; ``count_in`` is a cheaper table to tell
     them apart by. With ``small_sources`` the cost is in opening files, so the sources are spread over all cores.
     """
     rows = spread(df, "source_name") if small_sources else rebalance(df, "source_name", count_in)
-    rows = rows.withColumn(SOURCE_FOLDER, folder_name("source_name"))
-    rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(SOURCE_FOLDER).parquet(path)
+    folders = {SOURCE_FOLDER: folder_name("source_name")} | {f"{name}_folder": folder_name(name) for name in then_by}
+    writer = rows.withColumns(folders).write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode, partitionBy=list(folders))
 
 
-def read_by_source(spark: SparkSession, path: str, schema: StructType, source: str | None = None) -> DataFrame:
-    """Read a table that is stored by source; with ``source``, only that source's folder."""
+def read_by_source(
+    spark: SparkSession, path: str, schema: StructType, sources: Sequence[str] | None = None
+) -> DataFrame:
+    """Read a table that is stored by source; with ``sources``, only their folders."""
     rows = spark.read.schema(StructType([*schema, StructField(SOURCE_FOLDER, StringType())])).parquet(path)
-    if source is not None:
-        rows = rows.filter(F.col(SOURCE_FOLDER) == folder_name(F.lit(source)))
-    return rows.drop(SOURCE_FOLDER)
+    if sources is not None:
+        folders = F.transform(constant(list(sources), "array<string>"), folder_name)
+        rows = rows.filter(F.array_contains(folders, F.col(SOURCE_FOLDER)))
+    return rows.drop(*rows.columns[len(schema) :])
+
+
+def of_sources(names: Sequence[str]) -> Column:
+    """Whether ``source_name`` is one of ``names``. Their range lets Parquet skip the row groups of other sources."""
+    source = F.col("source_name")
+    return source.between(min(names), max(names)) & source.isin(list(names)) if names else F.lit(False)
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:

@@ -1,32 +1,37 @@
 """The raw zone: unchanged copies of source tables, stored as ``raw/<table>/source_folder=<source>``.
 
-Copying takes the ``wanted`` tables as rows ``(source_name, table_name)``. It returns a row with ``rows_written`` and
-``sample_data`` for each snapshot that has rows, and a row with an ``error`` for each that failed.
+Copying takes the ``wanted`` tables of one *wave* of sources, as rows ``(source_name, table_name)``. The caller bounds
+the size of a wave. It returns a row with ``rows_written`` and ``sample_data`` for each snapshot that has rows, and a
+row with an ``error`` for each that failed.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict, deque
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clinlake import storage
-from clinlake.concurrency import run_each
+from clinlake.concurrency import batches, run_each
 from clinlake.functions.identifiers import folder_name
 from clinlake.functions.text import quoted
 from clinlake.functions.values import row_to_json
 from clinlake.operators.catalog import TABLE
-from clinlake.operators.schema import conform_schema, ddl, empty_frame
-from clinlake.operators.skew import lookup, union_all
+from clinlake.operators.schema import empty_frame
+from clinlake.operators.skew import union_all
 from clinlake.sources.jdbc import Database, scan_jdbc_partitioned
 from clinlake.sources.lake import (
     SOURCE_FOLDER,
     SPARK_ERRORS,
     Lake,
     error_text,
+    of_sources,
     read_by_source,
     write_by_source,
     write_table,
@@ -35,60 +40,69 @@ from clinlake.vocabulary import SAMPLE_ROWS
 
 log = logging.getLogger(__name__)
 
-_OUTCOME = {
-    "source_name": "string",
-    "table_name": "string",
-    "rows_written": "bigint",
-    "sample_data": "array<string>",
-    "error": "string",
-}
+_OUTCOME = "source_name string, table_name string, rows_written bigint, sample_data array<string>, error string"
+_TABLES_AT_ONCE = 256
 
-# After a failed write, at most this many more are spent on finding the sources that cause it.
-_MAX_RETRIES = 64
 
+def copy_extracts(
+    tables: Sequence[str],
+    read: Callable[[str], DataFrame],
+    wanted: DataFrame,
+    lake: Lake,
+    only: Sequence[str] | None = None,
+) -> DataFrame:
+    """Snapshot tables that already stack the rows of all sources: one full scan per table, however many sources.
 
-def copy_extracts(tables: Sequence[str], read: Callable[[str], DataFrame], wanted: DataFrame, lake: Lake) -> DataFrame:
-    """Snapshot tables that already stack the rows of all sources: one job per table, however many sources.
-
-    A table's folder is replaced as a whole, so it never keeps a stale snapshot of a source that is no longer wanted.
+    A table's folder is replaced as a whole, or with ``only`` just the folders of these sources. Either way no old
+    rows stay for a source that failed or is no longer wanted. A source that fails never takes another with it.
     """
+    spark = lake.spark
+    listed = wanted.filter(F.col("table_name").isin(list(tables))).groupBy("table_name")
+    sources_of = dict(listed.agg(F.sort_array(F.collect_set("source_name"))).collect())
 
-    def copy(table: str) -> tuple[DataFrame | None, list[DataFrame]]:
-        sources = wanted.filter(F.col("table_name") == table).select(TABLE)
+    def copy(table: str) -> tuple[list[dict], list[DataFrame]]:
+        sources, path = sources_of.get(table, []), lake.raw(table)
         try:
-            return _write_sources(read(table), sources, lake.raw(table))
+            rows = read(table)
+            errors = _write_sources(rows, sources, path, only)
+            sizes = _sizes(read_by_source(spark, path, rows.schema, only))
         except SPARK_ERRORS as error:
-            return None, [_failed(sources, error)]
+            return [_failed(source, table, error) for source in sources], []
+        outcomes = [{"source_name": size.source_name, "table_name": table, "rows_written": size.rows} for size in sizes]
+        outcomes += [_failed(source, table, error) for source, error in errors.items()]
+        return outcomes, [_samples(table, spark.read.schema(rows.schema).parquet(*(size.file for size in sizes)))]
 
-    copied = dict(zip(tables, run_each(lake.spark, copy, tables)))
-    stored = {table: rows for table, (rows, _) in copied.items() if rows is not None}
-    outcomes = [failure for _, failures in copied.values() for failure in failures]
-    return conform_schema(union_all([*outcomes, _describe(stored)] if stored else outcomes), _OUTCOME)
+    copied = run_each(spark, copy, tables)
+    outcomes = _outcomes(spark, (outcome for own, _ in copied for outcome in own))
+    samples = [sample for _, own in copied for sample in own]
+    return outcomes.drop("sample_data").join(union_all(samples), TABLE, "left") if samples else outcomes
 
 
 def copy_databases(databases: Sequence[Database], wanted: DataFrame, lake: Lake, threads: int = 16) -> DataFrame:
     """Snapshot the tables of live databases, ``threads`` at a time. ``wanted`` also has the ``reltuples`` estimate.
 
-    A JDBC table is a Spark job of its own, so the names of the tables are fetched here, but never their rows.
+    A JDBC table is a Spark job of its own, so the names of the tables pass through here, a bounded batch at a time.
     """
     spark, by_name = lake.spark, {database.name: database for database in databases}
-    outcomes = storage.scratch_folder(spark)
 
-    def copy(numbered: tuple[int, Row]) -> None:
-        number, (source, table, estimate, folder) = numbered
+    def copy(entry: Row) -> dict:
+        source, table, estimate, folder = entry
         try:
             rows = scan_jdbc_partitioned(spark, by_name[source], table, estimate=estimate)
-            rows = rows.withColumnRenamed("source_name", "original_source_name")
-            tagged = rows.select(F.lit(source).alias("source_name"), "*")
-            outcome = _describe({table: write_table(tagged, f"{lake.raw(table)}/{SOURCE_FOLDER}={folder}")})
+            rows, seen = rows.withColumnRenamed("source_name", "original_source_name"), Observation()
+            tagged = rows.select(F.lit(source).alias("source_name"), "*").observe(seen, F.count("*").alias("rows"))
+            stored = write_table(tagged, f"{lake.raw(table)}/{SOURCE_FOLDER}={folder}")
+            sample = [json for (json,) in stored.select(row_to_json(rows.columns)).take(SAMPLE_ROWS)]
         except SPARK_ERRORS as error:
-            outcome = _failed(spark.range(1).select(F.lit(source), F.lit(table)).toDF(*TABLE), error)
-        conform_schema(outcome, _OUTCOME).write.parquet(f"{outcomes}/{number}")
+            return _failed(source, table, error)
+        return {"source_name": source, "table_name": table, "rows_written": seen.get["rows"], "sample_data": sample}
 
+    folder = storage.scratch_folder(spark)
+    _outcomes(spark, []).write.parquet(folder)
     tables = wanted.select("source_name", "table_name", "reltuples", folder_name("source_name"))
-    if not run_each(spark, copy, enumerate(tables.toLocalIterator()), threads):
-        return spark.createDataFrame([], ddl(_OUTCOME))
-    return spark.read.schema(ddl(_OUTCOME)).parquet(outcomes, recursiveFileLookup=True)
+    for batch in batches(tables.toLocalIterator(), _TABLES_AT_ONCE):
+        _outcomes(spark, run_each(spark, copy, batch, threads)).coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(_OUTCOME).parquet(folder)
 
 
 def scan_zone(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
@@ -127,57 +141,55 @@ def _reconcile(variants: Sequence[DataFrame]) -> DataFrame | None:
     return union_all([agreed(df) for df in variants]) if variants else None
 
 
-def _write_sources(rows: DataFrame, sources: DataFrame, path: str) -> tuple[DataFrame, list[DataFrame]]:
-    """Store the rows of ``sources``. Returns what was stored, and the groups that failed."""
+def _write_sources(
+    rows: DataFrame, sources: Sequence[str], path: str, only: Sequence[str] | None
+) -> dict[str, Exception]:
+    """Store the rows of ``sources``, and return the error of each that failed."""
+    spark, nothing = rows.sparkSession, empty_frame(rows.sparkSession, rows.schema)
+    if only is None or not storage.exists(spark, path):
+        try:
+            write_by_source(rows.filter(of_sources(sources)), path)
+            return {}
+        except SPARK_ERRORS as error:
+            log.warning("Writing %s failed; retrying by groups of sources: %s", path, error_text(error))
+            write_by_source(nothing, path)
+    else:
+        # What a stopped run left is emptied first, since the source may by now have no rows to replace it with.
+        left = read_by_source(spark, path, rows.schema, only).select(folder_name("source_name")).distinct().collect()
+        run_each(spark, lambda row: write_table(nothing, f"{path}/{SOURCE_FOLDER}={row[0]}"), left)
+    return _isolate_failures(sources, lambda group: write_by_source(rows.filter(of_sources(group)), path, "append"))
 
-    def write(group: DataFrame, mode: str) -> None:
-        write_by_source(lookup(rows, group, ["source_name"], "semi", repeats=True), path, mode, count_in=rows)
 
+def _isolate_failures(sources: Sequence[str], append: Callable[[Sequence[str]], None]) -> dict[str, Exception]:
+    """Halve the sources until each one that fails stands alone. A failed job commits nothing."""
     try:
-        write(sources, "overwrite")
-        failures = []
+        if sources:
+            append(sources)
+        return {}
     except SPARK_ERRORS as error:
-        log.warning("Writing %s failed; retrying by groups of sources: %s", path, error_text(error))
-        write_by_source(empty_frame(rows.sparkSession, rows.schema), path)
-        failures = _isolate_failures(sources, lambda group: write(group, "append"))
-    return read_by_source(rows.sparkSession, path, rows.schema), failures
-
-
-def _isolate_failures(sources: DataFrame, append: Callable[[DataFrame], None]) -> list[DataFrame]:
-    """Halve the sources by the bits of their hash until those that fail stand alone. A failed job commits nothing."""
-    groups, failures, retries = deque([(sources, 0)]), [], 0
-    while groups:
-        group, bit = groups.popleft()
-        retries += 1
-        try:
-            append(group)
-        except SPARK_ERRORS as error:
-            if retries + len(groups) + 2 <= _MAX_RETRIES and group.count() > 1:
-                side = F.getbit(F.xxhash64("source_name"), F.lit(bit))
-                groups.extend((group.filter(side == value), bit + 1) for value in (0, 1))
-            else:
-                failures.append(_failed(group, error))
-    return failures
-
-
-def _describe(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Count and sample snapshots in one scan. A file holds one source, so samples come from the files' first rows."""
-
-    def marked(table: str, rows: DataFrame) -> DataFrame:
-        place = F.least(rows.metadataColumn("_metadata")["row_index"], F.lit(SAMPLE_ROWS)).alias("place")
-        json = F.when(place < SAMPLE_ROWS, row_to_json(rows.drop("source_name").columns)).alias("json")
-        return rows.select("source_name", F.lit(table).alias("table_name"), place, json)
-
-    return (
-        union_all([marked(table, rows) for table, rows in stored.items()])
-        .groupBy(*TABLE, "place", "json")
-        .count()
-        .groupBy(*TABLE, "place")
-        .agg(F.sum("count").alias("count"), F.min("json").alias("json"))
-        .groupBy(TABLE)
-        .agg(F.sum("count").alias("rows_written"), F.sort_array(F.collect_list("json")).alias("sample_data"))
-    )
-
-
-def _failed(sources: DataFrame, error: Exception) -> DataFrame:
-    return sources.withColumn("error", F.lit(f"copy failed: {error_text(error)}"))
+        if len(sources) == 1:
+            return {sources[0]: error}
+    middle = len(sources) // 2
+    return _isolate_failures(sources[:middle], append) | _isolate_failures(sources[middle:], append)
+
+
+def _sizes(stored: DataFrame) -> list[Row]:
+    """Per source, its ``rows`` and the smallest ``file`` that is enough for a sample. Reads only ``source_name``."""
+    files = stored.groupBy("source_name", stored.metadataColumn("_metadata")["file_path"].alias("uri")).count()
+    smallest = F.min_by("uri", F.struct(-F.least("count", F.lit(SAMPLE_ROWS)), "count"))
+    path = F.url_decode(F.replace(smallest, F.lit("+"), F.lit("%2B")))
+    return files.groupBy("source_name").agg(F.sum("count").alias("rows"), path.alias("file")).collect()
+
+
+def _samples(table: str, files: DataFrame) -> DataFrame:
+    first = files.filter(files.metadataColumn("_metadata")["row_index"] < SAMPLE_ROWS)
+    sample = F.sort_array(F.collect_list(row_to_json(files.drop("source_name").columns)))
+    return first.groupBy("source_name", F.lit(table).alias("table_name")).agg(sample.alias("sample_data"))
+
+
+def _outcomes(spark: SparkSession, outcomes: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(list(outcomes), to_arrow_schema(StructType.fromDDL(_OUTCOME))))
+
+
+def _failed(source: str, table: str, error: Exception) -> dict:
+    return {"source_name": source, "table_name": table, "error": f"copy failed: {error_text(error)}"}

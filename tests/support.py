@@ -12,7 +12,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,6 +91,24 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def written_plans():
+    """Gives a list that gets the physical plan of everything written as Parquet or JSON within the block."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "json"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        yield plans
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names and equal rows in any order, allowing for the last of six decimals."""
     assert actual.column_names == expected.column_names
