@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.rules import constant, first_case, first_match
@@ -15,7 +15,7 @@ from clinlake.operators.identity import IDENTITY
 from clinlake.operators.mapping import map_columns_by_rules
 from clinlake.operators.skew import lookup
 from clinlake.storage import materialize
-from clinlake.vocabulary import FIELD_ROUTES, FOREIGN_KEY_COLUMNS, FieldRoute
+from clinlake.vocabulary import FIELD_ROUTES, FOREIGN_KEY_COLUMNS, PIVOT_RESOURCES, FieldRoute
 
 # The ``source_name`` of mapping rows that apply to every source without rows of its own.
 ALL_SOURCES = "*"
@@ -23,9 +23,6 @@ ALL_SOURCES = "*"
 # When several tables could supply a field, the patient table goes first, then these kinds, then the rest by name.
 TABLE_PRECEDENCE = ("inpatient", "hospitalization", "evaluation", "appointment")
 
-# The names of the tables and columns that are read become part of the query plan, so their number is limited.
-MAX_PLAN_NAMES = 50_000
-
 # What the name rules make of the clinical input tables: each column that is read, and the pivot field it supplies.
 _STANDARD_COLUMNS = {
     "clinic_patient": {"id": "patient_id", "name": "name", "birth_date": "birth_date"},
@@ -68,27 +65,58 @@ class Binding:
     default: frozenset[tuple[str, str]] = frozenset()
 
 
+def is_foreign_key() -> Column:
+    """Whether a column refers to a patient. Other ids, such as ``partner_id``, may name anyone and tie no rows."""
+    return F.lower("column_name").isin(*FOREIGN_KEY_COLUMNS)
+
+
+def is_own_id() -> Column:
+    """Whether a column is the id of a table of patients."""
+    return (F.lower("column_name") == "id") & F.lower("table_name").contains("patient")
+
+
+def pivot_field() -> Column:
+    """The pivot field that a mapped column could supply. Routes that name their columns are tried first."""
+    fhir_field = F.col("fhir_field")
+
+    def applies(route: Column) -> Column:
+        same_target = (route["fhir_field"] == fhir_field) & (route["code"].isNull() | (route["code"] == F.col("code")))
+        # Only the table tells which kind of encounter a start date belongs to.
+        right_table = (fhir_field != "period.start") | _in_table(route)
+        return same_target & right_table & (~route["by_name"] | _has_usual_name(route))
+
+    routes = _routes(sorted(FIELD_ROUTES, key=lambda route: not route.by_name))
+    resource = F.try_element_at(constant(PIVOT_RESOURCES, "map<string,string>"), fhir_field)
+    return first_case(
+        [
+            (resource != F.col("fhir_resource"), None),
+            (fhir_field == "id", F.when(is_foreign_key() | is_own_id(), "patient_id")),
+        ],
+        otherwise=first_match(routes, applies)["field"],
+    )
+
+
 def resolve_patient_keys(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Each candidate table's ``key_kind`` and ``key_column``. A foreign key always beats the table's own id."""
 
-    def first_named(*names: str) -> Column:
-        return F.min_by("column_name", F.when(F.lower("column_name").isin(*names), F.col("ordinal_position")))
+    def first(condition: Column) -> Column:
+        return F.min_by("column_name", F.when(condition, F.col("ordinal_position")))
 
+    is_id = F.lower("column_name") == "id"
+    kinds = {"foreign_key": is_foreign_key(), "own_id": is_own_id(), "surrogate": is_id}
     keys = (
         in_source_schema(columns)
-        .filter(F.lower("column_name").isin("id", *FOREIGN_KEY_COLUMNS))
+        .filter(is_id | is_foreign_key())
         .groupBy(TABLE)
-        .agg(first_named(*FOREIGN_KEY_COLUMNS).alias("foreign_key"), first_named("id").alias("id"))
+        .agg(*(first(condition).alias(kind) for kind, condition in kinds.items()))
     )
-    own_id = F.when(F.lower("table_name").contains("patient"), F.col("id"))
-    kinds = {"foreign_key": F.col("foreign_key"), "own_id": own_id, "surrogate": F.col("id")}
     return (
         candidate_tables(tables)
         .join(keys, TABLE, "left")
         .select(
             *TABLE,
-            first_case(((column.isNotNull(), kind) for kind, column in kinds.items()), "skipped").alias("key_kind"),
-            F.coalesce("foreign_key", own_id).alias("key_column"),
+            first_case(((F.isnotnull(kind), kind) for kind in kinds), "skipped").alias("key_kind"),
+            F.coalesce("foreign_key", "own_id").alias("key_column"),
         )
     )
 
@@ -140,7 +168,7 @@ def standard_bindings(merge_fields: bool = False) -> list[Binding]:
 def supplying_tables(mapping: DataFrame) -> list[str]:
     """The names of the tables that have a patient key and something to give the pivot, in any source."""
     useful = _table_offers(mapping).filter(F.col("is_patient_table") | (F.size("offers") > 0))
-    return [name for (name,) in _collect_names(useful.select("table_name"))]
+    return [name for (name,) in useful.select("table_name").distinct().toLocalIterator()]
 
 
 def resolve_bindings(mapping: DataFrame, tables: Collection[str], merge_fields: bool = False) -> list[Binding]:
@@ -153,7 +181,8 @@ def resolve_bindings(mapping: DataFrame, tables: Collection[str], merge_fields:
     uses = materialize(_column_uses(mapping.filter(F.col("table_name").isin(list(tables))), merge_fields))
     is_default = F.col("source_name") == ALL_SOURCES
     columns, defaults = defaultdict(set), defaultdict(set)
-    for row in _collect_names(uses.select("part", "table_name", "column", "field", is_default.alias("is_default"))):
+    names = uses.select("part", "table_name", "column", "field", is_default.alias("is_default")).distinct()
+    for row in names.toLocalIterator():
         columns[row.part, row.table_name].add((row.column, row.field))
         if row.is_default:
             defaults[row.part, row.table_name].add((row.column, row.field))
@@ -180,16 +209,13 @@ def _table_offers(mapping: DataFrame) -> DataFrame:
     A table's own id identifies a patient only in the patient table. Every other table needs a foreign key.
     """
     column, is_key = F.lower("column_name").alias("column"), F.col("field") == "patient_id"
-    usual_key = column.isin(*FOREIGN_KEY_COLUMNS)
-    foreign_key = F.when(is_key & (column != "id"), F.struct(~usual_key, column))
-    only_own_id = F.bool_or(is_key & (column == "id")) & ~F.bool_or(is_key & usual_key)
     return (
-        mapping.withColumn("field", _pivot_field())
+        mapping.withColumn("field", pivot_field())
         .filter(F.isnotnull("field"))
         .groupBy(TABLE)
         .agg(
-            F.min(foreign_key)["column"].alias("foreign_key"),
-            (only_own_id & F.lower("table_name").contains("patient")).alias("is_patient_table"),
+            F.min(F.when(is_key & is_foreign_key(), column)).alias("foreign_key"),
+            (F.bool_or(is_key & is_own_id()) & ~F.bool_or(is_key & is_foreign_key())).alias("is_patient_table"),
             F.collect_set(F.when(~is_key, F.struct(column, "field"))).alias("offers"),
         )
         .filter(F.col("is_patient_table") | F.isnotnull("foreign_key"))
@@ -223,13 +249,6 @@ def _column_uses(mapping: DataFrame, merge_fields: bool) -> DataFrame:
     return supplying.filter("supplies").select(*TABLE, part.alias("part"), "column", "field")
 
 
-def _collect_names(names: DataFrame) -> list[Row]:
-    rows = names.distinct().limit(MAX_PLAN_NAMES + 1).collect()
-    if len(rows) > MAX_PLAN_NAMES:
-        raise ValueError(f"The mapping uses over {MAX_PLAN_NAMES} different names, too many for one query plan")
-    return rows
-
-
 def _routes(routes: Iterable[FieldRoute]) -> Column:
     return constant([route._asdict() for route in routes], _ROUTES)
 
@@ -241,15 +260,3 @@ def _in_table(route: Column) -> Column:
 
 def _has_usual_name(route: Column) -> Column:
     return F.array_contains(route["columns"], F.lower("column_name"))
-
-
-def _pivot_field() -> Column:
-    """The pivot field that a mapped column supplies. Routes that name their columns are tried first."""
-
-    def applies(route: Column) -> Column:
-        same_code = route["code"].isNull() | (route["code"] == F.col("code"))
-        same_target = (route["fhir_field"] == F.col("fhir_field")) & same_code
-        return same_target & _in_table(route) & (~route["by_name"] | _has_usual_name(route))
-
-    routes = _routes(sorted(FIELD_ROUTES, key=lambda route: not route.by_name))
-    return F.when(F.col("fhir_field") == "id", "patient_id").otherwise(first_match(routes, applies)["field"])

@@ -25,12 +25,17 @@ def has_identity(keys: Sequence[str] = IDENTITY) -> Column:
     return functools.reduce(operator.and_, map(F.isnotnull, keys))
 
 
-def dedup_patients(patients: DataFrame, keys: Sequence[str] = IDENTITY, order: str = "patient_key") -> DataFrame:
-    """For each identity keep every row of its lowest ``order``; rows without an identity all stay.
+def dedup_patients(
+    patients: DataFrame, keys: Sequence[str] = IDENTITY, order: str = "patient_key", merge_null_keys: bool = False
+) -> DataFrame:
+    """For each identity keep every row of its lowest ``order``.
 
+    Rows with a null among their ``keys`` all stay, unless ``merge_null_keys`` makes null a value like any other.
     The winners come from an aggregate, not a window, so a placeholder identity with millions of records shrinks to
     one row in each task. The join back includes ``order``, which spreads those records evenly.
     """
+    if merge_null_keys:
+        return dedup_patients(patients.withColumn("_identity", F.struct(*keys)), ["_identity"], order).drop("_identity")
     identified = patients.filter(has_identity(keys))
     winners = identified.groupBy(*keys).agg(F.min(order).alias(order))
     kept = lookup(identified, winners, [*keys, order], "semi", repeats=True)

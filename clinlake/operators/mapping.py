@@ -60,6 +60,15 @@ def map_columns_combined(columns: DataFrame, encoder: Encoder) -> DataFrame:
     return mapped.withColumn("method", method).drop("_rule")
 
 
+def prefer_reviewed(mapped: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Replace the targets of ``map_columns_combined`` by a reviewer's where there is one, with method ``reviewed``."""
+    target = ["fhir_resource", "fhir_field", "code"]
+    entries = reviewed.select(*TABLE, "column_name", F.struct(*target, F.lit("reviewed").alias("method")).alias("_own"))
+    chosen = F.coalesce("_own", F.struct(*target, "method"))
+    joined = mapped.join(entries, [*TABLE, "column_name"], "left")
+    return joined.withColumns({name: chosen[name] for name in [*target, "method"]}).drop("_own")
+
+
 def assign_observation_codes(columns: DataFrame) -> DataFrame:
     """The measurement and test columns, with ``fhir_field``, the ``matched_key`` in their name and its ``code``."""
     coded = _lower_cased(columns).select("*", F.inline_outer(F.array(_observation())))

@@ -17,7 +17,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.concurrency import side_by_side
+from clinlake import settings
+from clinlake.concurrency import batches, side_by_side
 from clinlake.functions.identifiers import record_key, surrogate_id
 from clinlake.functions.text import quoted
 from clinlake.functions.values import lenient_cast
@@ -28,7 +29,7 @@ from clinlake.operators.records import PATIENT
 from clinlake.operators.schema import conform_schema
 from clinlake.operators.skew import join_all, join_sizes, lookup, union_all
 from clinlake.storage import materialize
-from clinlake.vocabulary import OUTER_PIVOT_FIELDS, PIVOT_FIELDS, UNKNOWN_CODE
+from clinlake.vocabulary import FIELD_ROUTES, OUTER_PIVOT_FIELDS, PIVOT_FIELDS, UNKNOWN_CODE
 
 log = logging.getLogger(__name__)
 
@@ -45,17 +46,26 @@ def pivot_parts(
     if 0 not in parts:
         raise ValueError("No source has a readable patient table to build the pivot from")
     # The n-th tables of all sources are stacked, so there is one chain of joins however much the sources differ.
-    return [union_all(parts[part]) for part in sorted(parts)]
+    return [_stacked(parts[part]) for part in sorted(parts)]
+
+
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    """The union of any number of tables. More than one plan should read are first stored in groups."""
+    limit = max(settings.PLAN_TABLES.get(tables[0].sparkSession), 2)
+    while len(tables) > limit:
+        tables = [materialize(union_all(group)) for group in batches(tables, limit)]
+    return union_all(tables)
 
 
 def project_to_pivot(df: DataFrame, binding: Binding) -> DataFrame | None:
     """Select, convert and rename a table's bound columns, ignoring case; ``None`` if it lacks the key column.
 
-    Of several columns for one field, the leftmost that isn't null counts.
+    Of several columns for one field the first that isn't null counts: those with the field's usual names in their
+    listed order, then the others by name. The order in which the table stores them doesn't matter.
     """
     candidates, switches = defaultdict(list), {}
-    for name, from_type in df.dtypes:
-        for column, field in sorted(pair for pair in binding.columns if pair[0] == name.lower()):
+    for column, field in sorted(binding.columns, key=_precedence):
+        for name, from_type in (stored for stored in df.dtypes if stored[0].lower() == column):
             value = lenient_cast(F.col(quoted(name)), from_type, PIVOT_FIELDS[field])
             if binding.by_source is not None:
                 switch = f"_uses_{len(switches)}"
@@ -76,10 +86,16 @@ def project_to_pivot(df: DataFrame, binding: Binding) -> DataFrame | None:
     return df.select("source_name", *(value.alias(field) for field, value in values.items()))
 
 
-def kept_patients(patients: DataFrame) -> DataFrame:
+def _precedence(bound: tuple[str, str]) -> tuple:
+    column, field = bound
+    usual = next((route.columns for route in FIELD_ROUTES if route.field == field), ())
+    return usual.index(column) if column in usual else len(usual), bound
+
+
+def kept_patients(patients: DataFrame, merge_null_keys: bool = False) -> DataFrame:
     """The patient part without duplicate patients."""
     absent = {field: F.lit(None).cast(PIVOT_FIELDS[field]) for field in IDENTITY if field not in patients.columns}
-    return dedup_patients(patients.withColumns(absent), order="patient_id")
+    return dedup_patients(patients.withColumns(absent), order="patient_id", merge_null_keys=merge_null_keys)
 
 
 def pivot_rows(parts: Sequence[DataFrame], coder: DiagnosisCoder | None, rekey: bool = False) -> DataFrame:
@@ -90,24 +106,42 @@ def pivot_rows(parts: Sequence[DataFrame], coder: DiagnosisCoder | None, rekey:
         lambda: materialize(join_sizes(parts, "patient_id").filter(F.col("size") > 1)),
         lambda: _diagnosis_coding(parts, coder),
     )
-    public_id = rekey_duplicates(patients, multiplied) if rekey else F.col("patient_id")
+    public_id = rekey_duplicates([patients, *records], multiplied) if rekey else F.col("patient_id")
     patients = patients.withColumn("public_id", public_id)
     joined = join_all([patients, *records], "patient_id", "left", multiplied, add_codes)
     return conform_schema(joined.withColumn("patient_id", F.col("public_id")), PIVOT_FIELDS)
 
 
-def rekey_duplicates(patients: DataFrame, multiplied: DataFrame) -> Column:
+def rekey_duplicates(parts: Sequence[DataFrame], multiplied: DataFrame) -> Column:
     """The id to publish: a UUID for everyone if any name and birth date will be on more than one pivot row.
 
     ``multiplied`` holds the patients who get several rows. The UUID is derived from the id, so they stay linked.
     """
-    repeated = patients.filter(has_identity()).select("patient_id").distinct().join(multiplied, "patient_id", "semi")
-    return F.col("patient_id") if repeated.isEmpty() else surrogate_id("patient_id")
+    identities = parts[0].filter(has_identity()).groupBy("patient_id", *IDENTITY).count()
+    several_rows = (F.col("count") > 1) | (F.col("size") > F.col("rows")[0])
+    repeated = not identities.join(multiplied, "patient_id").filter(several_rows).isEmpty()
+    if not repeated and any(field in part.columns for part in parts[1:] for field in IDENTITY):
+        rows = join_all(parts, "patient_id", "left", multiplied).filter(has_identity())
+        repeated = not rows.groupBy(IDENTITY).count().filter("count > 1").isEmpty()
+    return surrogate_id("patient_id") if repeated else F.col("patient_id")
+
+
+def build_pivot(
+    parts: Sequence[DataFrame], coder: DiagnosisCoder | None, rekey: bool = True, merge_null_keys: bool = False
+) -> DataFrame:
+    """The 19-field pivot of the patients that remain after duplicates are removed."""
+    return pivot_rows([materialize(kept_patients(parts[0], merge_null_keys)), *parts[1:]], coder, rekey)
 
 
-def build_pivot(parts: Sequence[DataFrame], coder: DiagnosisCoder | None, rekey: bool = True) -> DataFrame:
-    """The 19-field pivot of the patients that remain after duplicates are removed."""
-    return pivot_rows([materialize(kept_patients(parts[0])), *parts[1:]], coder, rekey)
+def with_registers(parts: Sequence[DataFrame], visits: DataFrame) -> list[DataFrame]:
+    """Add visit registers, whose rows describe a patient and a visit at once, to the parts.
+
+    Each id becomes one patient, with the name and the birth date that most of its visits give. So a duplicate is kept
+    or dropped with all its visits, also those in which the clerk left a field out.
+    """
+    visits = visits.filter(F.isnotnull("patient_id"))
+    patients = visits.groupBy(PATIENT).agg(*(F.mode(field, deterministic=True).alias(field) for field in IDENTITY))
+    return [union_all([parts[0], patients]), union_all([*parts[1:2], visits.drop(*IDENTITY)]), *parts[2:]]
 
 
 def build_outer_pivot(parts: Sequence[DataFrame]) -> DataFrame:

@@ -11,10 +11,10 @@ from clinlake.functions.dates import parse_iso_date
 from clinlake.functions.identifiers import record_key
 from clinlake.functions.rules import first_match
 from clinlake.functions.values import JSON_OPTIONS, parse_number
-from clinlake.operators.profiling import collect_first
+from clinlake.operators.bindings import pivot_field
 from clinlake.operators.skew import lookup
 from clinlake.sources.xlsx import EPOCH
-from clinlake.vocabulary import PIVOT_FIELDS, SAMPLE_ROWS
+from clinlake.vocabulary import FIELD_ROUTES, FOREIGN_KEY_COLUMNS, PIVOT_FIELDS, SAMPLE_ROWS
 
 # Every workbook has its own columns, so a stored row holds one map of column name to value for each type. That
 # lets a single job write the typed snapshots of any number of workbooks.
@@ -39,6 +39,20 @@ def table_from(rows: DataFrame, first_row: int, first_column: int, header: bool
     return rows.filter(F.col("row_no") >= first_row).withColumns(renumbered).filter(F.size("cells") > 0)
 
 
+def apply_header_option(rows: DataFrame, options: DataFrame) -> DataFrame:
+    """Move the rows of the sources whose ``header`` option is false down by one, so that all of them are data."""
+    headless = options.filter(~F.col("header")).select("source_name", F.lit(1).alias("shift"))
+    moved = lookup(rows, headless, ["source_name"]).withColumn("shift", F.when(F.size("cells") > 0, F.col("shift")))
+    return moved.withColumn("row_no", F.col("row_no") + F.coalesce("shift", F.lit(0))).drop("shift")
+
+
+def apply_type_option(columns: DataFrame, options: DataFrame) -> DataFrame:
+    """Make text of all inferred columns of the sources whose ``infer_schema`` option is false."""
+    untyped = options.filter(~F.col("infer_schema")).select("source_name", F.lit("string").alias("fixed_type"))
+    typed = lookup(columns, untyped, ["source_name"])
+    return typed.withColumn("data_type", F.coalesce("fixed_type", "data_type")).drop("fixed_type")
+
+
 def sheet_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per sheet: its rightmost filled column, its data rows and their cells. All are null beside an ``error``."""
     is_data = F.col("row_no") > 1
@@ -119,7 +133,8 @@ def sample_rows(rows: DataFrame, columns: DataFrame, size: int = SAMPLE_ROWS) ->
         F.nullif(F.regexp_extract(F.to_json(name, JSON_OPTIONS), r"(?s)^\{(.*)\}\z", 1), F.lit(""))
         for name in TYPED_MAPS.values()
     )
-    return collect_first(typed, ["source_name"], "row_no", F.format_string("{%s}", F.concat_ws(",", *members)), size)
+    sample = F.struct("row_no", F.format_string("{%s}", F.concat_ws(",", *members)).alias("json"))
+    return typed.groupBy("source_name").agg(F.sort_array(F.collect_list(sample))["json"].alias("sample_data"))
 
 
 def conform_rows(rows: DataFrame, fields: Sequence[str] = REGISTER_FIELDS) -> DataFrame:
@@ -131,12 +146,35 @@ def conform_rows(rows: DataFrame, fields: Sequence[str] = REGISTER_FIELDS) -> Da
     def position_of(field: str) -> Column:
         return first_match("cells", lambda cell: F.lower(F.trim(cell["text"])) == field)["position"].alias(field)
 
+    headers = rows.filter(F.col("row_no") == 1)
+    return conform_at(rows, headers.select("source_name", *map(position_of, ["patient_id", *fields])))
+
+
+def mapped_positions(mapping: DataFrame) -> DataFrame:
+    """Per source, the ``position`` of the mapped column that supplies each pivot field, as ``conform_at`` takes them.
+
+    A column with the field's usual name goes first, then the leftmost. A register is a single table, so its key is
+    also any column that a reviewer has called the patient's id.
+    """
+    reviewed_key = F.expr("method = 'reviewed' AND fhir_resource = 'Patient' AND fhir_field = 'id'")
+    field, name = F.coalesce(pivot_field(), F.when(reviewed_key, "patient_id")), F.col("column_name")
+    usual_names = {"patient_id": FOREIGN_KEY_COLUMNS} | {route.field: route.columns for route in FIELD_ROUTES}
+
+    def position_of(wanted: str) -> Column:
+        rank = F.struct(*(name != usual for usual in usual_names[wanted]), "position")
+        return F.min(F.when(F.col("field") == wanted, rank))["position"].alias(wanted)
+
+    return mapping.withColumn("field", field).groupBy("source_name").agg(*map(position_of, usual_names))
+
+
+def conform_at(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """Like ``conform_rows``, where ``positions`` has per source a column position for ``patient_id`` and each field."""
+
     def cell_of(field: str) -> Column:
         return F.get("cells", F.array_position("cells.position", F.col(field)).cast("int") - 1).alias(field)
 
-    wanted = ["patient_id", *fields]
-    positions = rows.filter(F.col("row_no") == 1).select("source_name", *map(position_of, wanted))
-    keyed = positions.filter(F.isnotnull("patient_id"))
+    fields = positions.drop("source_name", "patient_id").columns
+    wanted, keyed = ["patient_id", *fields], positions.filter(F.isnotnull("patient_id"))
     data = lookup(rows.filter(F.col("row_no") > 1), keyed, ["source_name"], "inner")
     cells = data.select("source_name", "row_no", *map(cell_of, wanted))
 

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinlake.operators import pivot
 from clinlake.operators.bindings import supplying_tables
-from clinlake.operators.skew import union_all
 from clinlake.plans.defaults import default_coder
-from clinlake.plans.workbooks import conform_workbook_rows
+from clinlake.plans.workbooks import mapped_visits
 from clinlake.sources.code_lists import read_code_list
 from clinlake.sources.inputs import CLINICAL_TABLES, Inputs
 from clinlake.sources.lake import Lake, write_table
@@ -24,17 +22,19 @@ def build_patient_pivot(
     mapping_path: str | None = None,
     code_list_path: str | None = None,
     from_raw_zone: bool = False,
+    merge_null_keys: bool = False,
 ) -> DataFrame:
     """Integrate the raw tables into the 19-field pivot, with coded diagnoses and without duplicate patients.
 
     ``mapping_path`` is a saved column mapping (by default the name rules apply) and ``code_list_path`` a CSV file
     (by default the ``code_list`` input). The job stops if either can't be loaded. Raw tables come from the input
-    folder or, with ``from_raw_zone``, from the lake; unreadable and keyless ones are skipped.
+    folder or, with ``from_raw_zone``, from the lake; unreadable and keyless ones are skipped. With
+    ``merge_null_keys``, a missing name or birth date counts as equal to another missing one among duplicates.
     """
     inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
     parts = _parts(inputs, lake, mapping_path, from_raw_zone)
     coder = default_coder(inputs, read_code_list(spark, code_list_path) if code_list_path else None)
-    return write_table(pivot.build_pivot(parts, coder), lake.pivot())
+    return write_table(pivot.build_pivot(parts, coder, merge_null_keys=merge_null_keys), lake.pivot())
 
 
 def build_patient_pivot_outer(
@@ -53,13 +53,11 @@ def build_patient_pivot_outer(
 def build_pivot_with_workbooks(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the 19-field pivot from databases and visit registers together, removing duplicates across both.
 
-    A register's row describes a patient and a visit at once, so it joins the patient part and gives one pivot row.
+    A register's columns reach the pivot through its own mapping (see ``map_workbook_columns``), whatever their headers.
     """
     inputs = Inputs(spark, input_dir)
-    patients, *records = pivot.pivot_parts(inputs.clinical())
-    visits = conform_workbook_rows(spark, input_dir).filter(F.isnotnull("patient_id")).drop("row_no")
-    rows = pivot.build_pivot([union_all([patients, visits]), *records], default_coder(inputs))
-    return write_table(rows, Lake(spark, lake_dir).pivot())
+    parts = pivot.with_registers(pivot.pivot_parts(inputs.clinical()), mapped_visits(inputs))
+    return write_table(pivot.build_pivot(parts, default_coder(inputs)), Lake(spark, lake_dir).pivot())
 
 
 def pivot_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:

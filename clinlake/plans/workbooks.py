@@ -8,27 +8,42 @@ from pyspark.sql.types import StructType
 
 from clinlake.functions.text import base_name
 from clinlake.operators import sheets
-from clinlake.operators.schema import ddl
+from clinlake.operators.mapping import map_columns_combined, prefer_reviewed
+from clinlake.plans.defaults import default_encoder
 from clinlake.sources.inputs import Inputs
-from clinlake.sources.lake import Lake, read_by_source, read_json, write_by_source, write_json
-from clinlake.sources.reports import ENTRY_FIELDS
+from clinlake.sources.lake import Lake, read_by_source, write_by_source, write_json, write_table
+from clinlake.sources.mappings import write_mapping
 from clinlake.sources.workbooks import read_named_sheets, read_registered_sheets
 from clinlake.storage import materialize
 
 WORKBOOK_REPORT = "workbook_report"
-_RAW_TABLE = "workbooks"
+_RAW_TABLE, _RAW_COLUMNS = "workbooks", "workbook_columns"
+_SUMMARY = ["source_name", "table_name", "column_count", "row_count", "cell_count", "error"]
 
 
 def ingest_workbooks(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Copy every registered spreadsheet to the raw zone as a typed table, and report its size or its failure."""
-    report = ingest_registered_sheets(Inputs(spark, input_dir), Lake(spark, lake_dir))
-    return report.select("source_name", "table_name", "column_count", "row_count", "cell_count", "error")
+    return ingest_registered_sheets(Inputs(spark, input_dir), Lake(spark, lake_dir)).select(_SUMMARY)
 
 
-def ingest_registered_sheets(inputs: Inputs, lake: Lake) -> DataFrame:
-    """Write one snapshot per spreadsheet source, and return the saved report."""
-    rows = materialize(_sheet_rows(inputs))
-    columns = materialize(sheets.column_lists(sheets.infer_columns(rows)))
+def ingest_workbooks_with_options(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Ingest the spreadsheets as each source's ``workbook_options`` say, and report their columns as well.
+
+    Without a ``header``, row 1 is data and the columns are numbered. Without ``infer_schema``, all of them are text.
+    An option that is absent or null is on.
+    """
+    inputs = Inputs(spark, input_dir)
+    report = ingest_registered_sheets(inputs, Lake(spark, lake_dir), inputs["workbook_options"])
+    return report.select(*_SUMMARY, "columns")
+
+
+def ingest_registered_sheets(inputs: Inputs, lake: Lake, options: DataFrame | None = None) -> DataFrame:
+    """Write one snapshot per spreadsheet source, with its list of columns, and return the saved report."""
+    rows = _sheet_rows(inputs)
+    rows = materialize(rows if options is None else sheets.apply_header_option(rows, options))
+    inferred = sheets.infer_columns(rows)
+    columns = sheets.column_lists(inferred if options is None else sheets.apply_type_option(inferred, options))
+    columns = write_table(columns, lake.raw(_RAW_COLUMNS))
     write_by_source(sheets.typed_rows(rows, columns), lake.raw(_RAW_TABLE), small_sources=True)
 
     findings = {
@@ -57,13 +72,31 @@ def conform_workbook_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     return sheets.conform_rows(materialize(_sheet_rows(Inputs(spark, input_dir))))
 
 
+def map_workbook_columns(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Map the headers of all registered spreadsheets to FHIR fields, and save the mapping.
+
+    A reviewer's entry in ``column_mappings`` wins. Other headers are mapped by rule, then by meaning, like the
+    columns of a table of evaluations. A missing or broken workbook has no columns.
+    """
+    inputs = Inputs(spark, input_dir)
+    mapped = materialize(_mapped_headers(inputs, _sheet_rows(inputs)))
+    write_mapping(mapped, Lake(spark, lake_dir).metadata("workbook_mapping"))
+    return mapped
+
+
+def mapped_visits(inputs: Inputs) -> DataFrame:
+    """The rows of the visit registers in the pivot's field names and types, each register by its own mapping."""
+    rows = materialize(_sheet_rows(inputs))
+    positions = materialize(sheets.mapped_positions(_mapped_headers(inputs, rows)))
+    return materialize(sheets.conform_at(rows, positions).drop("row_no"))
+
+
 def read_workbook_table(lake: Lake, source: str) -> DataFrame:
     """The snapshot of one ingested spreadsheet as an ordinary table, with its own column names and types."""
-    report = read_json(lake.spark, lake.metadata(WORKBOOK_REPORT), ddl(ENTRY_FIELDS))
-    entry = report.filter((F.col("source_name") == source) & F.isnull("error")).select("columns").first()
+    entry = lake.spark.read.parquet(lake.raw(_RAW_COLUMNS)).filter(F.col("source_name") == source).first()
     if entry is None:
         raise LookupError(f"No workbook of {source} has been ingested")
-    typed = read_by_source(lake.spark, lake.raw(_RAW_TABLE), StructType.fromDDL(sheets.TYPED_ROW), source)
+    typed = read_by_source(lake.spark, lake.raw(_RAW_TABLE), StructType.fromDDL(sheets.TYPED_ROW), [source])
     return sheets.flat_table(typed, entry.columns)
 
 
@@ -89,5 +122,15 @@ def scan_excel(
     return sheets.flat_table(sheets.typed_rows(rows, columns), found[0].columns)
 
 
+def _mapped_headers(inputs: Inputs, rows: DataFrame) -> DataFrame:
+    headed = sheets.infer_columns(rows).filter(F.isnotnull("header"))
+    columns = headed.withColumns({"column_name": F.trim("header"), "table_name": F.lit("evaluation")})
+    mapped = map_columns_combined(materialize(columns), default_encoder(inputs)).drop("table_name")
+    files = inputs["source_registry"].select("source_name", base_name("file_path").alias("table_name"))
+    return prefer_reviewed(mapped.join(files, "source_name"), inputs["column_mappings"]).select(
+        "source_name", "position", "table_name", "column_name", "method", "fhir_resource", "fhir_field", "code"
+    )
+
+
 def _sheet_rows(inputs: Inputs) -> DataFrame:
     return read_registered_sheets(inputs["source_registry"], inputs["lake_files"])

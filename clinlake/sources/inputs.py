@@ -43,6 +43,13 @@ SCHEMAS = {
     "patient_changes": (
         f"change_id bigint, source_name string, id bigint, {_PATIENT_VALUES}, active boolean, extracted_on date"
     ),
+    "site_columns": "source_name string, table_name string, column_name string, data_type string, ordinal_position int",
+    "site_rows": "row_id bigint, source_name string, table_name string, cells array<string>",
+    "column_mappings": (
+        "source_name string, table_name string, column_name string, fhir_resource string, fhir_field string, "
+        "code string"
+    ),
+    "workbook_options": "source_name string, header boolean, infer_schema boolean",
     "code_list": "line_no bigint, code_cim10 string, libelle string, chapitre string, codes string, titre string",
     "word_vectors": "word string, embedding array<float>",
 }

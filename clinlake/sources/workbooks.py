@@ -5,8 +5,9 @@ Tasks only decode cell values. Headers, types and everything else are worked out
 
 from __future__ import annotations
 
+import itertools
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -55,18 +56,28 @@ def _decode(workbooks: DataFrame, key: str) -> DataFrame:
     row_type = pa.struct(list(to_arrow_schema(schema)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for workbook in batch.to_pylist():
-                try:
-                    rows = [(workbook[key], *row) for row in _sheet_rows(workbook)]
-                except DECODE_ERRORS:
-                    rows = [(workbook[key], 0, None, None, None, "unreadable")]
-                for start in range(0, len(rows), _BATCH_ROWS):
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows[start : start + _BATCH_ROWS], row_type))
+        files = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
+        rows = ((workbook[key], *row) for workbook in files for row in _rows_or_error(workbook))
+        while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     return spread(workbooks, key).mapInArrow(decode, schema)
 
 
+def _rows_or_error(workbook: dict) -> Iterable[tuple]:
+    """All rows of a workbook or none, without ever holding more than a batch of them.
+
+    A workbook longer than that is checked to its end and then decoded again, so a late failure leaves no rows behind,
+    not even in a stream, which couldn't take them back.
+    """
+    try:
+        rows = _sheet_rows(workbook)
+        first = list(itertools.islice(rows, _BATCH_ROWS))
+        return _sheet_rows(workbook) if sum(1 for _ in rows) else first
+    except DECODE_ERRORS:
+        return [(0, None, None, None, "unreadable")]
+
+
 def _sheet_rows(workbook: dict) -> Iterator[tuple]:
     book = Workbook(workbook["content"])
     sheets = [(sheet_no, name, part) for sheet_no, (name, part) in enumerate(book.sheets, start=1)]
@@ -75,5 +86,7 @@ def _sheet_rows(workbook: dict) -> Iterator[tuple]:
     if not sheets:
         raise LookupError("No such sheet")
     for sheet_no, name, part in sheets:
-        for row_no, cells in ({1: []} | dict(book.rows(part))).items():
+        rows = book.rows(part)
+        first = next(rows, (1, []))
+        for row_no, cells in itertools.chain([(1, [])] if first[0] > 1 else [], [first], rows):
             yield sheet_no, name, row_no, cells, None

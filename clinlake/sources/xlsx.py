@@ -65,14 +65,14 @@ class Workbook:
             if not row.tag.endswith("}row"):
                 continue
             namespace = row.tag.removesuffix("row")
-            row_no, position, cells = int(row.get("r", row_no + 1)), 0, []
+            previous, row_no, position, cells = row_no, int(row.get("r", row_no + 1)), 0, []
             for cell in row.findall(f"{namespace}c"):
                 letters = cell.get("r", "").rstrip("0123456789")
                 position = columns.get(letters) or columns.setdefault(letters, _column_number(letters)) or position + 1
                 if value := self._value(cell, namespace):
                     cells.append((position, *value))
-            if not 0 < row_no <= MAX_ROWS or not _in_order(cells):
-                raise ValueError(f"Row {row_no} has cells out of order or outside the sheet")
+            if not previous < row_no <= MAX_ROWS or not _in_order(cells):
+                raise ValueError(f"Row {row_no} or its cells are out of order or outside the sheet")
             if cells:
                 yield row_no, cells
             row.clear()

@@ -180,6 +180,9 @@ FIELD_ROUTES = (
     FieldRoute("stillbirths", "valueQuantity", ("stillbirths",), OBSTETRIC_CODE, by_name=True),
 )
 
+# FHIR fields that several resources have, and the one resource in which each supplies the pivot.
+PIVOT_RESOURCES = {"id": "Patient", "code": "Condition", "name": "Location", "period.start": "Encounter"}
+
 # Spellings found in the sources, lower-cased, by what they mean.
 GENDER_SPELLINGS = {"male": ("m", "male", "masculin"), "female": ("f", "female", "féminin")}
 TEST_RESULT_SPELLINGS = {"positive": ("positive", "pos"), "negative": ("negative", "neg")}

@@ -5,6 +5,7 @@ All people, card numbers, diseases and corrupt files here are made up for the te
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 
@@ -60,7 +61,8 @@ _CLINICAL = ["clinic_patient", "patient_evaluation", "clinic_appointment", "inpa
 
 def tables() -> dict[str, list]:
     chance = random.Random(7)
-    return {**_clinical_tables(chance), **_catalogs(chance), **_fixed_tables(), "lake_files": _reports()}
+    drawn = {**_clinical_tables(chance), **_catalogs(chance), **_sites(chance)}
+    return {**drawn, **_fixed_tables(), "lake_files": _reports(), "workbook_options": [("sheet", False)]}
 
 
 def _clinical_tables(chance: random.Random) -> dict[str, list]:
@@ -112,6 +114,45 @@ def _catalogs(chance: random.Random) -> dict[str, list]:
     return {"source_registry": registry, "catalog_tables": tables, "catalog_columns": columns}
 
 
+def _sites(chance: random.Random) -> dict[str, list]:
+    ids, numbers = [None, "", " 1", *"1122334"], [*_TYPED_NUMBERS, "2.9", "-2.9", "2147483648"]
+    moments = [*_DELIVERIES, "0000-01-01", "2024-03-01 10:00:00"]
+    keys = [(name, "Patient", "id", None, ids) for name in ("ID", "partner_id", "Patient", "patient_id")]
+    identity = [("Nom", "Patient", "name.given", None, _NAMES[:5]), ("dob", "Patient", "birthDate", None, _DAYS[:3])]
+    values = [
+        *((name, "Observation", "effectiveDateTime", None, moments) for name in ("Create_Date", "date", "jour")),
+        *((name, "Encounter", "period.start", None, moments) for name in ("date_from", "appointment_date")),
+        *((name, "Condition", "code", None, _TEXTS) for name in ("diagnosis", "INFO_DIAGNOSIS")),
+        *((name, "Observation", "valueQuantity", "8302-2", numbers) for name in ("val.1", "birth_height", "taille")),
+        *((name, "Observation", "valueQuantity", "11612-9", numbers) for name in ("gravida_number", "menarche")),
+        ("ward_name", "Location", "name", None, _TEXTS),
+        ("department_id", "Organization", "name", None, ids),
+        ("vih", "Observation", "valueCodeableConcept", "55277-8", _TEST_RESULTS),
+        ("unmapped", None, None, None, _TEXTS),
+    ]
+    layouts = {
+        "a_patient_tag": keys[:1],
+        "Patients": [*keys[:2], *identity],
+        "inpatient": keys,
+        "appointment": keys[3:],
+        "shipment": keys[:2],
+        "visit": [keys[2], identity[0]],
+    }
+    columns, mappings, rows = [], [(SOURCES[0], "never_delivered", "patient", "Patient", "id")], []
+    for source, table in itertools.product([*SOURCES, "no_patients"], layouts):
+        own = layouts[table] + chance.sample(values, 1 if table == "Patients" else 9)
+        if table == "Patients":
+            absent = {SOURCES[1]: identity[:1], "no_patients": identity}.get(source, [])
+            own = [column for column in own if column not in absent]
+        chance.shuffle(own)
+        columns += [(source, table, column[0], "text", position) for position, column in enumerate(own, 1)]
+        mappings += [(source, table, column[0].lower(), *column[1:4]) for column in own if column[1]]
+        for _ in range(0 if (source, table) == (SOURCES[2], "appointment") else 12):
+            cells = [chance.choice(column[4]) for column in own]
+            rows.append((len(rows), source, table, chance.choice([None, cells[:4], *[cells] * 10])))
+    return {"site_columns": columns, "column_mappings": mappings, "site_rows": rows + chance.sample(rows, 20)}
+
+
 def _fixed_tables() -> dict[str, list]:
     def vector(concept: int, length: float) -> list[float]:
         return [length * (place == concept) for place in range(len(_CONCEPTS))]

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from clinlake import settings
 from clinlake.operators.activity import monthly_activity
 from clinlake.operators.bindings import resolve_bindings, standard_bindings, standard_mapping
 from clinlake.operators.pivot import build_pivot, pivot_parts
@@ -15,7 +16,7 @@ from clinlake.sources.inputs import Inputs
 from clinlake.sources.lake import SPARK_ERRORS
 from clinlake.vocabulary import PIVOT_FIELDS
 from tests.spreadsheets import workbook
-from tests.support import bag, files, frame, physical_plan, rows_of, write_inputs
+from tests.support import bag, configured, files, frame, physical_plan, rows_of, write_inputs
 
 
 @pytest.fixture
@@ -103,6 +104,56 @@ def test_register_visits_join_the_pivot_and_its_deduplication(spark, tmp_path):
     assert rows_of(pivot, "patient_id", "diagnosis_code") == bag(("post:1", "J11"), ("north:1", "UNKNOWN"))
 
 
+def test_a_register_s_duplicate_goes_with_all_its_visits_and_any_mapped_header_counts(spark, tmp_path):
+    born = "1990-01-01"
+    register = [[" N° Dossier", "name", "birth_date", "Poids (kg)", "HEIGHT"], [1, "Ana", born, 50, 160]]
+    register += [[1, "Ana", None, 51], [2, "Bo", born, 70], [2, None, None, "71"]]
+    reviewed = [("n° dossier", "Patient", "id"), ("poids (kg)", "Observation", "valueQuantity", "29463-7")]
+    folder = write_inputs(
+        tmp_path,
+        source_registry=[("post", "excel", "workbooks/visits.xlsx")],
+        lake_files=files({"workbooks/visits.xlsx": workbook({"visits": register})}),
+        column_mappings=[("post", "visits.xlsx", *entry) for entry in reviewed],
+        clinic_patient=[("north", 1, "Bo", born)],
+    )
+    assert rows_of(build_pivot_with_workbooks(spark, folder), "name", "weight", "height") == bag(
+        ("Ana", 50.0, 160.0), ("Ana", 51.0, None), ("Bo", None, None)
+    )
+
+
+def test_a_table_with_only_a_partner_id_is_tied_to_no_patient():
+    tables = {
+        "clinic_patient": frame("clinic_patient", [("s", 1, "Ana")]),
+        "medical_shipment": frame("source_name string, id long, partner_id long, weight double", [("s", 1, 1, 950)]),
+    }
+    pivot = build_pivot(pivot_parts(tables, standard_mapping(tables)), coder=None)
+    assert rows_of(pivot, "patient_id", "weight") == bag(("s:1", None))
+
+
+def test_the_order_of_the_raw_columns_changes_no_row(spark, awkward_dir):
+    tables = Inputs(spark, awkward_dir).clinical()
+    mirrored = {name: df.select(df.columns[::-1]) for name, df in tables.items()}
+    for part, other in zip(pivot_parts(tables), pivot_parts(mirrored), strict=True):
+        assert rows_of(other, *part.columns) == rows_of(part)
+
+
+def test_more_tables_than_one_plan_takes_are_stacked_in_groups(spark):
+    tables = {f"patient_{n}": frame("source_name string, id long, name string", [(f"s{n}", 1, "A")]) for n in range(3)}
+    targets = [("id", "Patient", "id"), ("name", "Patient", "name.given")]
+    mapping = frame("column_mappings", [(f"s{n}", f"patient_{n}", *target) for n in range(3) for target in targets])
+    with configured(spark, {settings.PLAN_TABLES.key: 2}):
+        (patients,) = pivot_parts(tables, mapping)
+    assert rows_of(patients, "patient_id") == bag(("s0:1",), ("s1:1",), ("s2:1",))
+    assert physical_plan(patients).count(") Scan parquet") == 2
+
+
+@pytest.mark.parametrize(("merge_null_keys", "kept"), [(False, "12345"), (True, "135")])
+def test_patients_who_lack_the_same_fields_are_duplicates_only_on_request(merge_null_keys, kept):
+    patients = frame("clinic_patient", [("s", 1), ("s", 2), ("s", 3, "Ana"), ("s", 4, "Ana"), ("s", 5, "Bo")])
+    pivot = build_pivot(pivot_parts({"clinic_patient": patients}), None, merge_null_keys=merge_null_keys)
+    assert rows_of(pivot, "patient_id") == bag(*((f"s:{id}",) for id in kept))
+
+
 def test_the_job_stops_without_its_mapping_or_code_list(spark, clinic, lake, tmp_path):
     (cut_off := tmp_path / "mapping.json").write_text('{"north": {')
     with pytest.raises(ValueError, match="not a column mapping"):

@@ -3,11 +3,15 @@
 import datetime
 import json
 import re
+import shutil
+from collections.abc import Iterator
 
 import pytest
 
 from clinlake.operators.sheets import REGISTER_FIELDS
 from clinlake.plans import workbooks
+from clinlake.sources import workbooks as decoding
+from clinlake.sources.mappings import read_mapping
 from clinlake.sources.xlsx import DECODE_ERRORS, Workbook
 from clinlake.vocabulary import PIVOT_FIELDS
 from tests.spreadsheets import Styled, read_cells, workbook
@@ -116,6 +120,56 @@ def test_conformed_rows_turn_bad_values_into_nulls(spark, registers):
     )
 
 
+def test_a_long_workbook_is_decoded_lazily_and_a_late_failure_leaves_no_rows(monkeypatch):
+    monkeypatch.setattr(decoding, "_BATCH_ROWS", 5)
+    rows = "<row><c><v>1</v></c></row>" * 20
+    good = decoding._rows_or_error({"content": workbook({"s": rows})})
+    assert isinstance(good, Iterator) and [row[2] for row in good] == list(range(1, 21))
+    broken = decoding._rows_or_error({"content": workbook({"s": rows + "<row><c><v>x</v></c></row>"})})
+    assert [row[-1] for row in broken] == ["unreadable"]
+
+
+def test_each_source_is_read_by_its_own_options_and_its_snapshot_needs_no_report(spark, tmp_path, lake):
+    options = [("plain", None, None), ("headless", False, None), ("untyped", True, False)]
+    folder = write_inputs(
+        tmp_path / "inputs",
+        source_registry=[(source, "excel", "workbooks/a.xlsx") for source, *_ in options],
+        lake_files=files({"workbooks/a.xlsx": workbook({"s": [["hb", None], [12, True]]})}),
+        workbook_options=options,
+    )
+    report = workbooks.ingest_workbooks_with_options(spark, folder, lake.root)
+    assert rows_of(report, "source_name", "row_count", "cell_count", "columns") == bag(
+        ("plain", 1, 2, (("hb", "double"), ("column#2", "boolean"))),
+        ("headless", 2, 3, (("column#1", "string"), ("column#2", "boolean"))),
+        ("untyped", 1, 2, (("hb", "string"), ("column#2", "string"))),
+    )
+    shutil.rmtree(lake.metadata(workbooks.WORKBOOK_REPORT))
+    assert rows_of(workbooks.read_workbook_table(lake, "headless")) == bag(("hb", None), ("12", True))
+    assert rows_of(workbooks.read_workbook_table(lake, "untyped")) == bag(("12", "true"))
+
+
+def test_headers_are_mapped_by_reviewers_then_by_rule_then_by_meaning(spark, tmp_path, lake):
+    sheet = [[" Date ", "WEIGHT", "weight", None, "Sexe", "Naissance", "HB"], [1, 2, 3, 4, "f", "1990", 12]]
+    folder = write_inputs(
+        tmp_path / "inputs",
+        source_registry=[("post", "excel", "workbooks/p/a.xlsx"), ("lost", "excel", "workbooks/b.xlsx")],
+        lake_files=files({"workbooks/p/a.xlsx": workbook({"s": sheet})}),
+        column_mappings=[("post", "a.xlsx", "hb", "Condition", "code"), ("post", "b.xlsx", "date", "Patient", "id")],
+        word_vectors=[("sexe", [1, 0]), ("gender", [1, 0]), ("naissance", [0, 1]), ("birthdate", [0, 1])],
+    )
+    mapped = workbooks.map_workbook_columns(spark, folder, lake.root)
+    assert set(rows_of(mapped, "source_name", "table_name")) == {("post", "a.xlsx")}
+    assert rows_of(mapped.drop("source_name", "table_name")) == bag(
+        (1, "date", "rule", "Observation", "effectiveDateTime", None),
+        (2, "weight", "rule", "Observation", "valueQuantity", "29463-7"),
+        (3, "weight", "rule", "Observation", "valueQuantity", "29463-7"),
+        (5, "sexe", "similarity", "Patient", "gender", None),
+        (6, "naissance", "unmapped", None, None, None),
+        (7, "hb", "reviewed", "Condition", "code", None),
+    )
+    assert read_mapping(spark, lake.metadata("workbook_mapping")).count() == 4
+
+
 def test_one_file_is_read_as_a_table(spark, tmp_path):
     (path := tmp_path / "visits.xlsx").write_bytes(workbook({"a": [], "b": [["a.b", "day"], [1, Styled(2)]]}))
     table = workbooks.scan_excel(spark, str(path), "b")
