@@ -45,6 +45,12 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
+def parse_iso_moment(text: Column) -> Column:
+    """A real day as ``yyyy-MM-dd``, alone or with a time ``HH:mm:ss`` after a space or ``T``; else null."""
+    layout = rf"^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[ T]{_TIME})?\z"
+    return F.when(text.rlike(layout), text.try_cast("timestamp_ntz"))
+
+
 def completed_years(birth: Column | str, moment: Column | str) -> Column:
     """Age in whole years, negative before birth. In common years a 29 February birthday falls on 1 March."""
     return F.floor((_day_number(moment) - _day_number(birth)) / 10_000)

@@ -8,7 +8,7 @@ COLUMNS = "(SELECT * FROM catalog_columns WHERE table_schema = 'public')"
 DATABASES = "(SELECT * FROM source_registry WHERE source_type = 'postgres')"
 _HAS_KEYWORD = contains_any("lower(table_name)", RELEVANCE_KEYWORDS)
 
-_REPORTS = """(
+REPORTS = """(
     SELECT source_name, document,
            coalesce(json_type(document) = 'ARRAY'
                     AND len(list_filter(json_type(document, '$[*]'), lambda t: t <> 'OBJECT')) = 0, false) AS readable
@@ -19,7 +19,7 @@ ENTRIES = f"""(
     SELECT source_name, entry_no::INT AS entry_no, entry, entry ->> 'table_name' AS table_name,
            entry ->> 'error' AS error, json_transform(entry -> 'columns', '[{{"name":"TEXT","type":"TEXT"}}]') AS cols
     FROM (SELECT source_name, unnest(items) AS entry, generate_subscripts(items, 1) AS entry_no
-          FROM (SELECT source_name, json_extract(document, '$[*]') AS items FROM {_REPORTS} WHERE readable)))"""
+          FROM (SELECT source_name, json_extract(document, '$[*]') AS items FROM {REPORTS} WHERE readable)))"""
 
 FILTER_TABLES_BY_KEYWORD = f"""
 SELECT source_name, table_name,
@@ -79,7 +79,7 @@ REFRESH_ALLOW_LISTS = f"""
 WITH derived AS (
     SELECT source_name,
            coalesce(list(table_name ORDER BY entry_no) FILTER (error IS NULL AND {_HAS_KEYWORD}), []) AS found
-    FROM {_REPORTS} LEFT JOIN {ENTRIES} USING (source_name) WHERE readable GROUP BY source_name)
+    FROM {REPORTS} LEFT JOIN {ENTRIES} USING (source_name) WHERE readable GROUP BY source_name)
 SELECT source_name,
        CASE WHEN len(r.tables_to_include) > 0 THEN 'kept' WHEN found IS NULL THEN 'no_report' ELSE 'filled' END
            AS action,
@@ -96,7 +96,7 @@ SELECT source_name, entry_no, table_name, entry ->> 'table_type' AS table_type,
        error
 FROM {ENTRIES}
 UNION ALL BY NAME
-SELECT source_name, 0 AS entry_no, 'unreadable report' AS error FROM {_REPORTS} WHERE NOT readable"""
+SELECT source_name, 0 AS entry_no, 'unreadable report' AS error FROM {REPORTS} WHERE NOT readable"""
 
 DISCOVERED_TABLES = f"""(
     SELECT source_name, table_name, t.table_type, reltuples, CASE WHEN NOT readable THEN 'unreadable' END AS error
@@ -108,7 +108,7 @@ RESUME_DISCOVERY = f"""
 SELECT source_name, table_name, 'cache' AS origin, error FROM {ENTRIES} SEMI JOIN {DATABASES} USING (source_name)
 UNION ALL
 SELECT source_name, table_name, 'fresh', error FROM {DISCOVERED_TABLES}
-WHERE source_name NOT IN (SELECT source_name FROM {_REPORTS} WHERE readable)"""
+WHERE source_name NOT IN (SELECT source_name FROM {REPORTS} WHERE readable)"""
 
 FAILED_TABLES = f"""
 SELECT source_name, entry_no, table_name, error,

@@ -23,8 +23,11 @@ UNCODED_ROWS = _joined(f"({DEDUP_PATIENTS})", "LEFT", "s.department_id")
 CODED_ROWS = f"(SELECT * FROM {UNCODED_ROWS} LEFT JOIN {CODED_TEXTS} ON info_diagnosis = diagnosis)"
 _VALUE_FIELDS = [field for field in PIVOT_FIELDS if field != "patient_id"]
 
-BUILD_PATIENT_PIVOT = f"""
-WITH built AS {CODED_ROWS},
+
+def rekeyed(rows: str) -> str:
+    """The 19 fields of pivot ``rows``, with UUIDs as ids if any name and birth date is on more than one."""
+    return f"""
+WITH built AS {rows},
 repeated AS (
     SELECT name FROM built WHERE name IS NOT NULL AND birth_date IS NOT NULL
     GROUP BY name, birth_date HAVING count(*) > 1)
@@ -32,6 +35,9 @@ SELECT CASE WHEN EXISTS (FROM repeated) THEN {uuid_of("built.patient_id")} ELSE
        {", ".join(_VALUE_FIELDS)}
 FROM built"""
 
+
+BUILD_PATIENT_PIVOT = rekeyed(CODED_ROWS)
+
 BUILD_PATIENT_PIVOT_OUTER = f"""
 SELECT {", ".join(OUTER_PIVOT_FIELDS)}
 FROM {_joined("clinic_patient", "FULL", "coalesce(s.department_id, e.department_id, a.department_id)")}"""

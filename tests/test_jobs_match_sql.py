@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from clinlake.cli import available_jobs
-from tests.support import assert_same_rows, duck, physical_plan
+from tests.support import assert_same_rows, duck, physical_plan, written_plans
 
 JOBS = available_jobs()
 
@@ -20,6 +20,7 @@ STATED = [name for name in JOBS if statement_of(name)]
 
 # Between them, these jobs use every operator that changes its plan when data is large or skewed.
 SIZE_SENSITIVE = [
+    "build_mapped_pivot",
     "build_patient_pivot",
     "build_patient_pivot_outer",
     "check_consistency",
@@ -37,9 +38,10 @@ SIZE_SENSITIVE = [
 
 
 def check(spark, name: str, folder: str) -> None:
-    result = JOBS[name](spark, folder)
+    with written_plans() as plans:
+        result = JOBS[name](spark, folder)
     assert_same_rows(result.toArrow(), duck(folder).sql(statement_of(name)).to_arrow_table())
-    plan = physical_plan(result)
+    plan = "".join([*plans, physical_plan(result)])
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
 
 
