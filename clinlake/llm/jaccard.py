@@ -4,7 +4,8 @@ Signature trees decide which sets are similar. The steps before them bring every
 tile of bounded size, without ever listing pairs:
 
 1. A document with too many shingles of its own to be similar to any other is set aside. Most documents are.
-2. Documents with equal sets become one set with a number of copies.
+2. Documents with equal sets become one set with a number of copies. Sets of one size that differ only in shingles
+   which nothing else has, like pages made from one template, are represented by one of them.
 3. Two similar sets share one of their rarest shingles (the prefix principle; Xiao et al., WWW 2008). Each set
    *resides* in one block, beside its near copies, and *visits* the blocks where a smaller set shares such a shingle.
 4. A tile joins the tree of a block's residents with the tree of a share of its visitors. It returns link counts
@@ -32,6 +33,8 @@ from clinlake.storage import materialize, materialize_steps
 
 # A small set takes as much of a tile as this many shingles, because its bitmap is as wide as any other.
 _LEAST_LOAD = 256
+# Sets that agree in these have the same overlap with every other set.
+_TEMPLATE = ["size", "shared", "shared_digest"]
 
 
 def jaccard_join(
@@ -57,8 +60,13 @@ def jaccard_join(
         others = texts.join(loners.hint("shuffle_hash"), "doc_id", "left_anti").select("text", "doc_id")
         members = materialize(_with_sets(others, shingle_words))
         sets = materialize(_distinct_sets(members))
-        links = materialize(_join_tiles(sets, _tiles(_prefixes(sets, ratio), ratio, tile_shingles), ratio))
-        classified = members.drop("shingles").join(materialize(_classes(sets, links)), "digest", "left")
+        rarest = materialize(_rarest_shingles(sets, ratio))
+        variants = rarest.filter("place = shared").select("set_id", "copies", *_TEMPLATE)
+        templates = materialize(variants.groupBy(_TEMPLATE).agg(*_represented("set_id", F.sum("copies"))))
+        tiles = _tiles(_prefixes(rarest, templates), ratio, tile_shingles)
+        links = materialize(_join_tiles(sets.select("set_id", "shingles").join(templates, "set_id"), tiles, ratio))
+        classes = materialize(_classes(sets, variants, _template_links(templates, links), ratio))
+        classified = members.drop("shingles").join(classes, "digest", "left")
         return classified.unionByName(loners, allowMissingColumns=True).select(
             "doc_id",
             F.col("size").alias("n_shingles"),
@@ -132,21 +140,38 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
     return (
         members.filter("size > 0")
         .groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
+        .agg(*_represented("doc_id", F.count("*")), F.first("shingles").alias("shingles"))
     )
 
 
-def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each set's rarest shingles that are also among the rarest of another set, with the number of such ``holders``.
+def _represented(member: str, copies: Column) -> tuple[Column, Column]:
+    return F.min(member).alias("set_id"), copies.alias("copies")
 
-    A set shares one of them with the ``indexed`` ones, which are fewer, of any similar set that isn't larger.
+
+def _rarest_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Those of each set's rarest shingles that it shares, with the number and a digest of all that it shares.
+
+    A set has one of them in common with the ``indexed`` ones, which are fewer, of any similar set that isn't larger.
     """
-    tokens = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    tokens = sets.select("set_id", "size", "copies", F.explode("shingles").alias("shingle"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle")
-    ranked = _shared(tokens).withColumn("place", F.row_number().over(commonest_first))
-    indexed = _reaches(F.col("place"), 2 * ratio / (1 + ratio), F.col("size")).alias("indexed")
-    rarest = ranked.filter(_reaches(F.col("place"), ratio, F.col("size"))).select("set_id", "size", "shingle", indexed)
-    return materialize(_shared(materialize(rarest)))
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    halves = {"low": F.col("shingle"), "high": F.xxhash64("shingle")}
+    ranked = _shared(tokens).withColumns(
+        {
+            "place": F.row_number().over(commonest_first),
+            "shared": F.count("*").over(whole_set),
+            "shared_digest": F.struct(*(F.bit_xor(half).over(whole_set).alias(name) for name, half in halves.items())),
+        }
+    )
+    rarest = ranked.filter(_reaches(F.col("place"), ratio, F.col("size"))).drop("holders")
+    return rarest.withColumn("indexed", _links_equals(F.col("place"), ratio))
+
+
+def _prefixes(rarest: DataFrame, templates: DataFrame) -> DataFrame:
+    """The rarest shingles of each template that are among those of another too, with the number of such ``holders``."""
+    own = rarest.select("set_id", "size", "shingle", "indexed").join(templates, "set_id", "semi")
+    return materialize(_shared(materialize(own)))
 
 
 def _shared(tokens: DataFrame) -> DataFrame:
@@ -213,7 +238,7 @@ def _join_tiles(sets: DataFrame, tiles: DataFrame, ratio: Fraction) -> DataFrame
             roots = _united(roots, a, b)
         return pa.table({"set_id": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
-    placed = tiles.join(sets.drop("digest"), "set_id")
+    placed = tiles.join(sets.select("set_id", "size", "copies", "shingles"), "set_id")
     placed = placed.repartition(settings.parallelism(sets.sparkSession), "block", "lane")
     return placed.groupBy("block", "lane").applyInArrow(join_tile, "set_id long, root long, links long")
 
@@ -228,23 +253,34 @@ def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``component_id`` and ``n_links`` for the ``digest`` of each set."""
+def _template_links(templates: DataFrame, links: DataFrame) -> DataFrame:
+    """Per template: its ``documents``, the ``links`` of each to those of others, and its ``component``."""
     labels = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    names = materialize(labels.groupBy("component").agg(F.min("node").alias("component_id")))
-    components = labels.join(names, "component").select(F.col("node").alias("set_id"), "component_id")
+    names = materialize(labels.groupBy("component").agg(F.min("node").alias("name")))
+    components = labels.join(names, "component").select(F.col("node").alias("set_id"), "name")
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    return (
-        sets.join(components, "set_id", "left")
-        .join(degrees, "set_id", "left")
-        .select(
-            "digest",
-            F.coalesce("component_id", "set_id").alias("component_id"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
+    linked = templates.join(components, "set_id", "left").join(degrees, "set_id", "left")
+    component = F.coalesce("name", "set_id").alias("component")
+    return materialize(linked.select(*_TEMPLATE, F.col("copies").alias("documents"), "links", component))
+
+
+def _classes(sets: DataFrame, variants: DataFrame, templates: DataFrame, ratio: Fraction) -> DataFrame:
+    """``component_id`` and ``n_links`` for the ``digest`` of each set."""
+    siblings = F.when(_links_equals(F.col("shared"), ratio), F.col("documents") - F.col("copies")).otherwise(0)
+    links = (siblings + F.coalesce("links", F.lit(0))).alias("links")
+    linked = variants.join(templates, _TEMPLATE).select("set_id", "component", links).filter("links > 0")
+    return sets.join(linked, "set_id", "left").select(
+        "digest",
+        F.coalesce("component", "set_id").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
 
 
+def _links_equals(overlap: Column, ratio: Fraction) -> Column:
+    """Whether an overlap is enough to link two sets that both have the row's ``size``."""
+    return _reaches(overlap, 2 * ratio / (1 + ratio), F.col("size"))
+
+
 def _reaches(count: Column, share: Fraction, size: Column) -> Column:
     return count.cast("long") * share.denominator >= size * share.numerator
 

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clinlake.llm import signature_tree
 from clinlake.llm.arrays import bounds_of
@@ -36,9 +37,11 @@ def awkward_texts() -> list[str | None]:
     family, boilerplate, chain = prose(1, 120), prose(2, 100), prose(3, 400).split()
     texts = [mutated(family, seed, 1 + seed % 5) for seed in range(60)] + [family] * 40
     texts += [f"{boilerplate} {prose(100 + seed, 10 + seed)}" for seed in range(30)]
+    texts += [f"{boilerplate} " + " ".join(f"own{seed}x{n}" for n in range(10 + seed % 4 * 7)) for seed in range(20)]
     texts += [" ".join(chain[at : at + 84]) for at in range(0, 300, 10)]
     texts += [prose(4, 44), prose(4, 34), prose(5, 44), prose(5, 33), *(prose(seed, 30, 2) for seed in range(30))]
-    texts += [None, "", " \n", "", "One two", "one\tTWO ", "one two three", "É", "é", "a\xa0b", "a b", "x " * 9, "x " * 5]
+    texts += [None, "", " \n", "", "One two", "one\tTWO ", "one two three", "É", "é", "a\xa0b", "a b"]
+    texts += ["x " * 9, "x " * 5]
     random.Random(0).shuffle(texts)
     return texts
 
@@ -89,6 +92,12 @@ def test_one_document_of_a_class_stays_with_its_repeats_and_so_do_empty_and_name
     assert result.columns == given.columns and rows_of(result, "doc_id", "text") == bag(*kept)
 
 
+def test_fifty_thousand_pages_of_one_template_are_linked_without_being_paired(spark):
+    text = F.concat(F.lit(f"{prose(1, 40)} visitor"), F.col("id"))
+    classes = jaccard_join(spark.range(50_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert rows_of(classes.drop("doc_id")) == {(37, 0, 49_999): 50_000}
+
+
 def test_an_empty_table():
     result = jaccard_join(documents([]))
     assert (result.columns, result.count()) == (["doc_id", "n_shingles", "component_id", "n_links"], 0)
