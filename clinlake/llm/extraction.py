@@ -25,9 +25,11 @@ from clinlake.storage import materialize
 INSIDE, MARGIN, UNDECLARED = "inside", "margin", "undeclared"
 
 # The weights of a word and of a tag in each zone before any page is seen, and how many sightings they are worth.
-_PRIOR_WEIGHTS = {INSIDE: (4.0, -0.001), MARGIN: (0.0001, -4.0), UNDECLARED: (1.0, -1.0)}
+_PRIOR_WEIGHTS = {INSIDE: (4.0, -0.001), MARGIN: (0.0001, -4.0), UNDECLARED: (1.0, -3.0)}
 _PRIOR_SIGHTINGS = 10
 _LEAST_WEIGHT = 0.0001
+# Tags that are usual within running text, and so start out nearly free.
+_PROSE_TAGS = frozenset("a b blockquote br code em h1 h2 h3 h4 i p pre span strong sub sup".split())
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,8 @@ class TokenWeights:
 def fit_token_weights(pages: DataFrame, main_text: str | None = None, max_weights: int = 4_096) -> TokenWeights:
     """Weigh each kind of token by how much likelier it is in an article than around it, over all labelled pages.
 
-    The column ``main_text`` holds a page's known article, one block a line. Where there is none, a page with an
-    ``article`` or ``main`` element labels itself, and any other page is passed over. Each page also teaches the
+    The column ``main_text`` holds a page's known article, one block a line. Where there is none, a page that
+    declares its article labels itself, and any other page is passed over. Each page also teaches the
     weights for pages that declare nothing. The ``max_weights`` commonest kinds are kept.
     """
 
@@ -115,14 +117,14 @@ def best_region(scores: Sequence[float]) -> range:
 
 
 def _zones(tokens: Sequence[Token]) -> list[str]:
-    """The declared article is the container with the most words outside links."""
+    """Of several declared articles, or failing that main areas, the one with the most words outside links counts."""
     words = Counter()
     for token in tokens:
         if token.container and token.words and not token.hidden and token.kind != LINK_WORD:
             words[token.container] += token.words
     if not words:
         return [UNDECLARED] * len(tokens)
-    article = max(words, key=words.get)
+    article = max(words, key=lambda container: (container[0] == "article", words[container]))
     return [INSIDE if token.container == article else MARGIN for token in tokens]
 
 
@@ -156,6 +158,10 @@ def _is_text(kind: str) -> bool:
 
 
 def _prior(zone: str, kind: str) -> float:
+    if zone == UNDECLARED and kind == LINK_WORD:
+        return _LEAST_WEIGHT
+    if zone == UNDECLARED and kind.removeprefix("/") in _PROSE_TAGS:
+        return -0.1
     return _PRIOR_WEIGHTS[zone][not _is_text(kind)]
 
 

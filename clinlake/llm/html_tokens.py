@@ -24,7 +24,13 @@ _CLUTTER_NAMES = frozenset(
     "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo related replies "
     "share sidebar social sponsor sponsored subscribe widget".split()
 )
-_CONTAINERS = ("article", "main")
+# Tags, classes, ids and roles that declare an article, or the main area of a page around it.
+_CONTAINERS = {
+    **dict.fromkeys(["article", "entry", "post", "story"], "article"),
+    **dict.fromkeys(["content", "main", "main-content"], "main"),
+}
+# A name such as "has-sidebar" describes the layout or the topic, not the element itself.
+_DESCRIPTIVE_NAMES = ("category-", "has-", "no-", "tag-", "with-")
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
@@ -41,7 +47,7 @@ class Token(NamedTuple):
     """A tag such as ``p`` or ``/p``, the start of some ``CLUTTER``, or a run of ``words``.
 
     The kind of a run is ``LINK_WORD``, or ``WORD`` and the name of the block that holds it. ``container`` names and
-    numbers the ``article``, or else the ``main`` element, that the token lies in. Within clutter it is ``hidden``.
+    numbers the declared article, or else the main area, that the token lies in. Within clutter it is ``hidden``.
     """
 
     kind: str
@@ -62,7 +68,8 @@ class _Element(NamedTuple):
 def tokenize(page: str) -> list[Token]:
     """The tokens of a page. If clutter hides all its words, as an unclosed menu would, articles count despite it."""
     tokens = _tokenize(page, ("main",))
-    return tokens if any(token.words and not token.hidden for token in tokens) else _tokenize(page, _CONTAINERS)
+    has_words = any(token.words and not token.hidden for token in tokens)
+    return tokens if has_words else _tokenize(page, ("article", "main"))
 
 
 def _tokenize(page: str, always_shown: tuple[str, ...]) -> list[Token]:
@@ -88,30 +95,33 @@ def _tokenize(page: str, always_shown: tuple[str, ...]) -> list[Token]:
                 opened[element.name] -= 1
             tokens.append(Token("/" + name, stack[-1].container, element.hidden, is_block))
             continue
-        hidden = name not in always_shown and (parent.hidden or _is_clutter(name, markup["attributes"], parent))
+        in_article = parent.container is not None and parent.container[0] == "article"
+        role = _role(name, markup["attributes"], in_article)
+        hidden = name not in always_shown and (parent.hidden or role == CLUTTER)
         kind = CLUTTER if hidden and not parent.hidden else name
         tokens.append(Token(kind, parent.container, hidden and parent.hidden, is_block))
         if name not in _VOID_TAGS and not markup["attributes"].endswith("/"):
-            container = (name, position) if name in _CONTAINERS and not opened["article"] else parent.container
+            container = (role, position) if role and not (hidden or in_article) else parent.container
             stack.append(_Element(name, name if is_block else parent.block, container, hidden))
             opened[name] += 1
     add_text(len(page))
     return tokens
 
 
-def _is_clutter(name: str, attributes: str, parent: _Element) -> bool:
-    if name == "header" and parent.container and parent.container[0] == "article":
-        return False
+def _role(name: str, attributes: str, in_article: bool) -> str | None:
+    """What an element declares itself to be: ``CLUTTER``, an ``article``, the ``main`` area, or nothing."""
     if name in _CLUTTER_TAGS:
-        return True
-    if not attributes or name in ("html", "body"):
-        return False
+        return None if name == "header" and in_article else CLUTTER
+    if not attributes or name in ("html", "body", "main"):
+        return _CONTAINERS.get(name)
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    # A name such as "has-sidebar" describes the layout around the content, not the element itself.
-    words = (word for one in names if not one.startswith(("has-", "with-", "no-")) for word in re.split("[-_]", one))
+    words = (word for one in names if not one.startswith(_DESCRIPTIVE_NAMES) for word in re.split("[-_]", one))
     invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return invisible or not _CLUTTER_NAMES.isdisjoint(words)
+    if invisible or not _CLUTTER_NAMES.isdisjoint(words):
+        return CLUTTER
+    declared = [name, *names] if name in ("div", "section", "td") else [name]
+    return next((_CONTAINERS[one] for one in declared if one in _CONTAINERS), None)
 
 
 def _decode(text: str) -> str:

@@ -32,6 +32,7 @@ CASES = {
         f'<section class="comments"><article>{prose(4, 200)}</article></section></article>'
         f"<article><a href=#>{prose(5, 30)}</a></article><div>{prose(6, 500)}</div><footer>Legal</footer>"
     ): "Title\nOne link.\nx\ny\nZ",
+    f'<div id=content><div class="post tag-ads"><div>A</div><div>B</div></div><p>{prose(9, 50)}</p></div>': "A\nB",
     f"<div>{MENU}</div><div><p>{prose(7, 60)}</p><p>{prose(8, 60)}</p></div><div>{MENU}</div>": (
         f"{prose(7, 60)}\n{prose(8, 60)}"
     ),
