@@ -76,9 +76,10 @@ def pack_mixture(
         }
 
     key = ["doc_id", "row_hash"]
-    rows = tokens.select(*key, "ids").join(queued.hint("shuffle_hash"), key)
+    rows = tokens.select(*key, "ids")
     if sizes.count() < tokens.count():
         rows = rows.dropDuplicates(key)
+    rows = rows.join(queued.hint("shuffle_hash"), key)
     return map_slices(rows.select("ids", "doc_id", "source", "doc_tokens", "queue", "queue_start"), cut, PIECE_SCHEMA)
 
 
