@@ -126,7 +126,7 @@ class _Matcher:
 
         # Two hash tables that may err only towards a match: whether two words ever follow each other in an item,
         # and the length of the shortest window that starts with a word.
-        self.shift = 64 - max(64 * len(words.hashes), 2).bit_length()
+        self.shift = 64 - max(16 * len(words.hashes), 2).bit_length()
         self.adjacent = np.zeros(1 << 64 - self.shift, bool)
         self.adjacent[gram_hashes(words.hashes, 2) >> self.shift] = True
         self.shortest = np.full(len(self.adjacent), min(window, 255), np.uint8)
