@@ -7,7 +7,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,8 +19,13 @@ _JOB_ARGUMENTS = {("spark", "input_dir"), ("spark", "connections_path")}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``clinlake.plans`` that take ``spark`` and then the path of their input."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "clinlake.plans."))
+    """The jobs of ``clinlake.plans``."""
+    found = pkgutil.iter_modules(plans.__path__, "clinlake.plans.")
+    return jobs_in(*(importlib.import_module(module.name) for module in found))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that take ``spark`` and then the path of their input."""
     return {
         name: function
         for module in modules
@@ -28,8 +34,8 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    options = vars(_parser(jobs or available_jobs()).parse_args(arguments))
     job, output, rows = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clinlake").setLevel(logging.INFO)
@@ -41,10 +47,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="clinlake", description="Run one job of the clinical data lake.")
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="clinlake", description="Run one job on the tables of a folder.")
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in sorted(available_jobs().items()):
+    for name, job in sorted(jobs.items()):
         summary = inspect.getdoc(job).partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)

@@ -61,7 +61,7 @@ def map_columns_combined(columns: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 def prefer_reviewed(mapped: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """Replace the targets of ``map_columns_combined`` by a reviewer's where there is one, with method ``reviewed``."""
+    """Replace the targets of ``map_columns_combined`` by hand-kept ones where they exist, with method ``reviewed``."""
     target = ["fhir_resource", "fhir_field", "code"]
     entries = reviewed.select(*TABLE, "column_name", F.struct(*target, F.lit("reviewed").alias("method")).alias("_own"))
     chosen = F.coalesce("_own", F.struct(*target, "method"))

@@ -154,7 +154,7 @@ def mapped_positions(mapping: DataFrame) -> DataFrame:
     """Per source, the ``position`` of the mapped column that supplies each pivot field, as ``conform_at`` takes them.
 
     A column with the field's usual name goes first, then the leftmost. A register is a single table, so its key is
-    also any column that a reviewer has called the patient's id.
+    also any column that the hand-kept mapping calls the patient's id.
     """
     reviewed_key = F.expr("method = 'reviewed' AND fhir_resource = 'Patient' AND fhir_field = 'id'")
     field, name = F.coalesce(pivot_field(), F.when(reviewed_key, "patient_id")), F.col("column_name")

@@ -1,4 +1,4 @@
-"""Integrating hospitals that each run their own software, by the column mapping that a reviewer keeps for each."""
+"""Integrating hospitals that each run their own software, by the column mapping that is kept by hand for each."""
 
 from __future__ import annotations
 

@@ -75,7 +75,7 @@ def conform_workbook_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 def map_workbook_columns(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Map the headers of all registered spreadsheets to FHIR fields, and save the mapping.
 
-    A reviewer's entry in ``column_mappings`` wins. Other headers are mapped by rule, then by meaning, like the
+    A hand-kept entry in ``column_mappings`` wins. Other headers are mapped by rule, then by meaning, like the
     columns of a table of evaluations. A missing or broken workbook has no columns.
     """
     inputs = Inputs(spark, input_dir)

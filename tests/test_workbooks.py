@@ -148,7 +148,7 @@ def test_each_source_is_read_by_its_own_options_and_its_snapshot_needs_no_report
     assert rows_of(workbooks.read_workbook_table(lake, "untyped")) == bag(("12", "true"))
 
 
-def test_headers_are_mapped_by_reviewers_then_by_rule_then_by_meaning(spark, tmp_path, lake):
+def test_headers_are_mapped_by_hand_then_by_rule_then_by_meaning(spark, tmp_path, lake):
     sheet = [[" Date ", "WEIGHT", "weight", None, "Sexe", "Naissance", "HB"], [1, 2, 3, 4, "f", "1990", 12]]
     folder = write_inputs(
         tmp_path / "inputs",
