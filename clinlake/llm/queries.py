@@ -22,8 +22,8 @@ from clinlake.llm.training import fold
 MIN_QUALITY = 0.3
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{input_dir}/{table}.parquet")
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
 def toxicity_grades(spark: SparkSession, input_dir: str) -> DataFrame:
