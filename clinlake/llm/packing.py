@@ -126,6 +126,9 @@ def _plan(sizes: DataFrame, shares: dict[str, float], window: int, min_quantum:
     sources = sizes.filter(F.isnotnull("source")).groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     has_queue = F.col("source").isin(list(shares)) | (F.col("tokens") * window >= total * min_quantum)
     totals = dict(sorted(sources.filter(has_queue).collect()))
+    # A shared queue that would itself be too thin, and shred its documents, also takes the smallest other source.
+    if 0 < (total - sum(totals.values())) * window < total * min_quantum and (free := sorted(totals.keys() - shares)):
+        del totals[min(free, key=totals.get)]
     numbers = F.create_map(*(F.lit(item) for number, source in enumerate(totals) for item in (source, number)))
     queue = F.coalesce(numbers.cast("map<string, int>")[F.col("source")], F.lit(len(totals)))
 

@@ -17,6 +17,7 @@ from clinlake.llm.arrays import ranges
 
 # Credit is counted in these fractions of a token, so that every task computes the same integers.
 UNITS = 1 << 14
+_ROUNDS_AT_ONCE = 8_192
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,16 @@ class Schedule:
         starts[by_token] += step[by_token]
         ends[by_token], rounds[by_token] = starts[by_token] + 1, self._round_of(queue, starts[by_token])
 
+        blocks = np.array_split(rounds, len(rounds) // _ROUNDS_AT_ONCE + 1)
+        own_before, own_after, by_others = np.hstack([self._turns(queue, block) for block in blocks])
+        starts, ends = np.maximum(starts, own_before), np.minimum(ends, own_after)
+        return tuple(values[ends > starts] for values in (index, starts, ends - starts, starts + by_others))
+
+    def _turns(self, queue: int, rounds: np.ndarray) -> np.ndarray:
+        """What a queue has sent before and after its turn in each round, and what the others have sent by then."""
         before, after = self._sent(rounds), self._sent(rounds + 1)
-        starts, ends = np.maximum(starts, before[:, queue]), np.minimum(ends, after[:, queue])
-        positions = after[:, :queue].sum(axis=1) + starts + before[:, queue + 1 :].sum(axis=1)
-        return tuple(values[ends > starts] for values in (index, starts, ends - starts, positions))
+        by_others = after[:, :queue].sum(axis=1) + before[:, queue + 1 :].sum(axis=1)
+        return np.stack([before[:, queue], after[:, queue], by_others])
 
     def _sent(self, rounds: np.ndarray) -> np.ndarray:
         """How many tokens each queue has sent before each of the rounds."""

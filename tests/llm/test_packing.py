@@ -124,6 +124,11 @@ def test_odd_rows_come_back_from_the_sequences_id_for_id(ids_of):
     assert restored == {doc_id: [*ids_of(text), 1] for doc_id, text in texts.items()}
 
 
+def test_the_only_document_of_a_tiny_source_is_not_cut_token_by_token():
+    rows = [(n, prose(n, 2_000), None, "ab"[n % 2]) for n in range(20)] + [(20, prose(20, 10), None, "tiny")]
+    assert pack_mixture(frame(DOCUMENTS, rows)).filter("doc_id = 20").count() <= 2
+
+
 def test_a_power_of_two_is_not_padded_and_an_empty_table_gives_no_sequence():
     assert rows_of(assemble_sequences(pack_mixture(documents([""] * 4))), "input_ids") == bag(((1, 1, 1, 1),))
     assert assemble_sequences(pack_mixture(documents([]))).collect() == []
