@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clinlake import settings
@@ -50,8 +50,10 @@ def build_index(embeddings: DataFrame, shard_rows: int = 8_192, degree: int = 32
         key = {"dimension": rows["dimension"][:1], "shard": rows["part"][:1]}
         return pa.table({**key, **row, "vectors": [vectors[shuffle].tobytes()]}, schema=fields)
 
-    rows, _ = _dealt(_usable(embeddings), shard_rows)
-    return materialize(_spread(rows, "dimension", "part").applyInArrow(build, INDEX_SCHEMA))
+    rows, shards = _dealt(_usable(embeddings), shard_rows)
+    # A row of the index takes megabytes, so no file should get more than a few.
+    n_shards = shards.agg(F.sum("parts")).first()[0] or 0
+    return materialize(_spread(rows, "dimension", "part", groups=n_shards).applyInArrow(build, INDEX_SCHEMA))
 
 
 def search_index(
@@ -113,9 +115,9 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
-def _spread(rows: DataFrame, *keys: str):
+def _spread(rows: DataFrame, *keys: str, groups: int = 0) -> GroupedData:
     """Group over a fixed number of tasks: Spark would merge them by their bytes, which say little of their work."""
-    return rows.repartition(4 * settings.parallelism(rows.sparkSession), *keys).groupBy(*keys)
+    return rows.repartition(max(4 * settings.parallelism(rows.sparkSession), groups), *keys).groupBy(*keys)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
