@@ -70,7 +70,7 @@ def fit_languages(
     Each task adds up its own counts, so the shuffle doesn't grow with the texts. More languages than
     ``MAX_MODEL_CELLS`` allows are an error, which fewer ``grams.bits`` avoid.
     """
-    labelled = documents.select(text_of(), F.col(label).cast("string").alias("language")).dropna()
+    labelled = documents.filter(F.isnotnull(label)).select(text_of(), F.col(label).cast("string").alias("language"))
     most = MAX_MODEL_CELLS >> grams.bits
     languages = sorted(row.language for row in labelled.select("language").distinct().limit(most + 1).collect())
     if len(languages) > most:
