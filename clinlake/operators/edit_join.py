@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clinlake import settings
 from clinlake.operators.skew import lookup, union_all
-from clinlake.storage import materialize
+from clinlake.storage import materialize, materialize_steps
 
 
 def pairs_within_distance(texts: DataFrame, block: str, column: str, max_distance: int) -> DataFrame:
@@ -24,6 +24,10 @@ def pairs_within_distance(texts: DataFrame, block: str, column: str, max_distanc
 
     ``texts`` must be distinct and non-null in the two columns, and cheap to read several times.
     """
+    return materialize_steps(texts.sparkSession, lambda: _pairs(texts, block, column, max_distance))
+
+
+def _pairs(texts: DataFrame, block: str, column: str, max_distance: int) -> DataFrame:
     limit = settings.BUCKET_NAMES.get(texts.sparkSession)
     start = texts.select(block, F.col(column).alias("text"), F.col(column).alias("rest"))
     # ``size`` is the length of the indexed remainder; a probing text looks for those up to the distance shorter.

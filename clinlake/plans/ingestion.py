@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake import settings
-from clinlake.concurrency import batches, run_each, side_by_side
+from clinlake.concurrency import run_each, side_by_side
 from clinlake.operators import catalog, profiling, source_health
 from clinlake.operators.catalog import TABLE
 from clinlake.operators.skew import union_all
@@ -72,9 +72,8 @@ def ingest(
     """
     lake, run_no = progress.lake, progress.begin_run()
     pending = progress.unfinished(catalog.database_sources(registry))
-    names = (name for (name,) in pending.select("source_name").orderBy("source_name").toLocalIterator())
     entries = None
-    for wave in batches(names, settings.WAVE_SOURCES.get(lake.spark)):
+    for wave in _waves(pending):
         entries = materialize(discover(pending)) if entries is None else entries
         own = entries.filter(of_sources(wave))
         outcomes = copy(own.filter(F.isnull("error")), wave if progress.has_reports() else None)
@@ -90,6 +89,17 @@ def ingest(
     return saved
 
 
+def _waves(sources: DataFrame) -> Iterator[list[str]]:
+    """The names of the sources in order, ``settings.WAVE_SOURCES`` at a time."""
+    size, names = settings.WAVE_SOURCES.get(sources.sparkSession), sources.select("source_name")
+    remaining = names
+    while wave := [name for (name,) in remaining.orderBy("source_name").take(size)]:
+        yield wave
+        if len(wave) < size:
+            return
+        remaining = names.filter(F.col("source_name") > wave[-1])
+
+
 def _with_findings(entries: DataFrame, outcomes: DataFrame) -> DataFrame:
     rows_written = F.coalesce("rows_written", F.lit(0))
     findings = {

@@ -56,6 +56,8 @@ class IngestionProgress:
 
     def unfinished(self, registry: DataFrame) -> DataFrame:
         """The sources that have no readable report now. Reports saved later don't change the result."""
+        if not self.has_reports():
+            return registry
         return registry.join(self._readable().select("source_name"), "source_name", "anti")
 
     def finish(self, sources: Sequence[str], entries: DataFrame, run_no: int) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -22,7 +23,6 @@ from clinlake.concurrency import batches, run_each
 from clinlake.functions.identifiers import folder_name
 from clinlake.functions.text import quoted
 from clinlake.functions.values import row_to_json
-from clinlake.operators.catalog import TABLE
 from clinlake.operators.schema import empty_frame
 from clinlake.operators.skew import union_all
 from clinlake.sources.jdbc import Database, scan_jdbc_partitioned
@@ -60,22 +60,17 @@ def copy_extracts(
     listed = wanted.filter(F.col("table_name").isin(list(tables))).groupBy("table_name")
     sources_of = dict(listed.agg(F.sort_array(F.collect_set("source_name"))).collect())
 
-    def copy(table: str) -> tuple[list[dict], list[DataFrame]]:
+    def copy(table: str) -> list[dict]:
         sources, path = sources_of.get(table, []), lake.raw(table)
         try:
             rows = read(table)
             errors = _write_sources(rows, sources, path, only)
-            sizes = _sizes(read_by_source(spark, path, rows.schema, only))
+            described = _describe(table, read_by_source(spark, path, rows.schema, only))
         except SPARK_ERRORS as error:
-            return [_failed(source, table, error) for source in sources], []
-        outcomes = [{"source_name": size.source_name, "table_name": table, "rows_written": size.rows} for size in sizes]
-        outcomes += [_failed(source, table, error) for source, error in errors.items()]
-        return outcomes, [_samples(table, spark.read.schema(rows.schema).parquet(*(size.file for size in sizes)))]
+            described, errors = [], dict.fromkeys(sources, error)
+        return described + [_failed(source, table, error) for source, error in errors.items()]
 
-    copied = run_each(spark, copy, tables)
-    outcomes = _outcomes(spark, (outcome for own, _ in copied for outcome in own))
-    samples = [sample for _, own in copied for sample in own]
-    return outcomes.drop("sample_data").join(union_all(samples), TABLE, "left") if samples else outcomes
+    return _outcomes(spark, (outcome for own in run_each(spark, copy, tables) for outcome in own))
 
 
 def copy_databases(databases: Sequence[Database], wanted: DataFrame, lake: Lake, threads: int = 16) -> DataFrame:
@@ -95,7 +90,7 @@ def copy_databases(databases: Sequence[Database], wanted: DataFrame, lake: Lake,
             sample = [json for (json,) in stored.select(row_to_json(rows.columns)).take(SAMPLE_ROWS)]
         except SPARK_ERRORS as error:
             return _failed(source, table, error)
-        return {"source_name": source, "table_name": table, "rows_written": seen.get["rows"], "sample_data": sample}
+        return _copied(source, table, seen.get["rows"], sample)
 
     folder = storage.scratch_folder(spark)
     _outcomes(spark, []).write.parquet(folder)
@@ -173,18 +168,21 @@ def _isolate_failures(sources: Sequence[str], append: Callable[[Sequence[str]],
     return _isolate_failures(sources[:middle], append) | _isolate_failures(sources[middle:], append)
 
 
-def _sizes(stored: DataFrame) -> list[Row]:
-    """Per source, its ``rows`` and the smallest ``file`` that is enough for a sample. Reads only ``source_name``."""
+def _describe(table: str, stored: DataFrame) -> list[dict]:
+    """Count a wave's snapshots from ``source_name`` alone, and sample each from its smallest file with enough rows."""
     files = stored.groupBy("source_name", stored.metadataColumn("_metadata")["file_path"].alias("uri")).count()
     smallest = F.min_by("uri", F.struct(-F.least("count", F.lit(SAMPLE_ROWS)), "count"))
-    path = F.url_decode(F.replace(smallest, F.lit("+"), F.lit("%2B")))
-    return files.groupBy("source_name").agg(F.sum("count").alias("rows"), path.alias("file")).collect()
+    sizes = files.groupBy("source_name").agg(F.sum("count"), smallest).collect()
 
+    chosen = stored.sparkSession.read.schema(stored.schema).parquet(*(unquote(uri) for _, _, uri in sizes))
+    first, samples = chosen.filter(chosen.metadataColumn("_metadata")["row_index"] < SAMPLE_ROWS), defaultdict(list)
+    for source, json in first.select("source_name", row_to_json(stored.drop("source_name").columns)).collect():
+        samples[source].append(json)
+    return [_copied(source, table, rows, samples[source]) for source, rows, _ in sizes]
 
-def _samples(table: str, files: DataFrame) -> DataFrame:
-    first = files.filter(files.metadataColumn("_metadata")["row_index"] < SAMPLE_ROWS)
-    sample = F.sort_array(F.collect_list(row_to_json(files.drop("source_name").columns)))
-    return first.groupBy("source_name", F.lit(table).alias("table_name")).agg(sample.alias("sample_data"))
+
+def _copied(source: str, table: str, rows: int, sample: list[str]) -> dict:
+    return {"source_name": source, "table_name": table, "rows_written": rows, "sample_data": sample}
 
 
 def _outcomes(spark: SparkSession, outcomes: Iterable[dict]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from clinlake import settings, storage
 from clinlake.operators.schema import empty_frame
-from clinlake.operators.skew import lookup, union_all
+from clinlake.operators.skew import lookup, spread, union_all
 
 _BUCKET = "key_bucket"
 
@@ -71,6 +71,8 @@ class UpsertTable:
         self.partition_by = partition_by
         self.compact_after = compact_after
         self.history = history
+        # Opening a folder lists its files, so the whole folders that the manifest still needs stay open.
+        self._opened: dict[int, DataFrame] = {}
 
     @property
     def version(self) -> int:
@@ -140,8 +142,15 @@ class UpsertTable:
             raise LookupError(f"Version {version} of {self.path} is no longer kept")
 
     def _open(self, write: _Write, buckets: Collection[str]) -> DataFrame:
+        if len(buckets) < len(write.buckets):
+            return self._scan(write, buckets)
+        if write.version not in self._opened:
+            self._opened[write.version] = self._scan(write, [""])
+        return self._opened[write.version]
+
+    def _scan(self, write: _Write, subfolders: Collection[str]) -> DataFrame:
         folder = self._folder(write.folder)
-        paths = [folder] if len(buckets) == len(write.buckets) else [f"{folder}/{bucket}" for bucket in buckets]
+        paths = [f"{folder}/{name}" for name in subfolders]
         schema = StructType([*self.schema, StructField("_removed", BooleanType())])
         stored = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(schema.names)
         # Structs are equal when their fields are null alike, so a null is a key value like any other.
@@ -151,18 +160,21 @@ class UpsertTable:
         before = self._manifest()
         taken = {write.folder for write in before.writes}
         number = next(number for number in itertools.count() if number not in taken)
-        column = self.partition_by or _BUCKET
-        bucketed = rows if self.partition_by else rows.withColumn(_BUCKET, self._bucket(before))
-        writer = bucketed.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(number), mode="overwrite", partitionBy=column)
+        if self.partition_by:
+            rows = spread(rows, self.partition_by)
+        else:
+            rows = rows.withColumn(_BUCKET, self._bucket(before)).hint("rebalance", _BUCKET)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(number), mode="overwrite", partitionBy=self.partition_by or _BUCKET)
 
         version, oldest = before.version + 1, before.version + 1 - self.history
         buckets = [name for name in storage.list_names(self.spark, self._folder(number)) if "=" in name]
-        needed = {write.version for write, _ in before.live(oldest)}
-        kept = [write for write in before.writes if write.version in needed or write.version > oldest]
+        kept_versions = {*(write.version for write, _ in before.live(oldest)), *range(oldest + 1, version)}
+        kept = [write for write in before.writes if write.version in kept_versions]
         tags = [*before.tags, tag][-self.history :] if tag else before.tags
         after = _Manifest(version, before.bucket_count, tags, [*kept, _Write(version, number, buckets, replaces)])
         storage.write_bytes(self.spark, f"{self.path}/_manifests/{version % 2}.json", json.dumps(after).encode())
+        self._opened = {version: rows for version, rows in self._opened.items() if version in kept_versions}
         return after
 
     def _manifest(self) -> _Manifest:

@@ -102,11 +102,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(target).toString()
 
 
-def list_names(spark: SparkSession, folder: str, skip: int = 0) -> list[str]:
-    """The sorted names in a folder, without the first ``skip``; none if it doesn't exist."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
     fs, pattern = _resolve(spark, re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder) + "/*")
-    entries = fs.globStatus(pattern)
-    return [entries[index].getPath().getName() for index in range(skip, len(entries))]
+    return [entry.getPath().getName() for entry in fs.globStatus(pattern)]
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 
 from clinlake import settings
 from clinlake.plans import ingestion
@@ -33,14 +34,16 @@ def test_ten_bad_sources_in_a_thousand_leave_990_snapshots():
     assert written == [source for source in sources if source not in bad]
 
 
-def test_a_table_is_scanned_in_full_once_and_sampled_from_one_file_per_source(spark, sample_dir, lake):
+def test_a_table_is_scanned_in_full_once_and_sampled_from_one_file_per_source(spark, sample_dir, lake, monkeypatch):
     inputs, table = Inputs(spark, sample_dir), "patient_evaluation"
     sources = [source for (source,) in inputs[table].select("source_name").distinct().collect()]
+    read, opened = DataFrameReader.parquet, []
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
     with written_plans() as plans:
         outcomes = snapshots.copy_extracts([table], lambda name: inputs[name], wanted(table, *sources), lake)
     (scan,) = re.findall("FileScan.*", "".join(plans))
     assert "PushedFilters: [IsNotNull(source_name), GreaterThanOrEqual(source_name" in scan
-    assert len(outcomes.inputFiles()) == len(sources)
+    assert sum("/part-" in path for path in opened) == len(sources)
     sizes = inputs[table].groupBy("source_name").count().selectExpr("*", "10")
     assert rows_of(outcomes.selectExpr("source_name", "rows_written", "size(sample_data)")) == rows_of(sizes)
 

@@ -27,7 +27,7 @@ def test_names_are_listed_in_order_whatever_the_folder_is_called(spark, tmp_path
     assert storage.list_names(spark, folder) == []
     for name in ("03", "01", "10", "02"):
         storage.touch(spark, f"{folder}/{name}")
-    assert storage.list_names(spark, folder, skip=1) == ["02", "03", "10"]
+    assert storage.list_names(spark, folder) == ["01", "02", "03", "10"]
 
 
 def test_short_lived_scratch_removes_only_its_own_files(spark):
