@@ -61,6 +61,6 @@ def test_the_inverted_index_ranks_like_comparing_every_pair(queries, labels, k):
         return [{"label": label, "score": best[label]} for label in order[:k]]
 
     term_lists = pa.list_(pa.string())
-    schema = pa.schema({"label": pa.int32(), "trigrams": term_lists})
+    schema = pa.schema({"label": pa.int32(), "embedding": term_lists})
     candidates = pa.Table.from_pylist([dict(zip(schema.names, label)) for label in labels], schema)
     assert nearest_sets(pa.array(queries, term_lists), candidates, k).to_pylist() == list(map(ranking, queries))
