@@ -16,6 +16,7 @@ from clinlake.llm.batches import map_slices, text_of, with_computed
 from clinlake.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from clinlake.llm.training import labelled_sample
 from clinlake.llm.words import AT_PUNCTUATION, split_words
+from clinlake.storage import materialize, short_lived_scratch
 
 # The lengths of stems in bytes. They carry what is learned about an insult over to its inflections and compounds.
 STEM_BYTES = (4, 6)
@@ -45,22 +46,13 @@ def fit_toxicity(
     ``max_rows`` labelled documents. Spark counts their terms and keeps up to ``max_terms`` that go with harmful
     documents more than chance explains at the level of ``significance``, so harmless padding can't hide an insult.
     The matrix that is fitted has at most ``max_rows * max_terms`` entries, and usually under a hundredth of that.
-    Null labels are ignored. Without any label, the model calls every text harmless.
+    Copies of a text count once, and null labels are ignored. Without any label, the model calls every text harmless.
     """
-    sample = labelled_sample(documents, labels, grade, max_rows)
-    vocabulary = _telling_terms(sample, max_terms, significance)
-
-    def encode(batch: pa.RecordBatch) -> dict:
-        rows = _features(batch["text"], vocabulary)
-        return {
-            "doc_id": batch["doc_id"],
-            "label": batch["label"],
-            "columns": to_lists(rows.columns.astype(np.int32), rows.bounds),
-            "values": to_lists(rows.values.astype(np.float32), rows.bounds),
-        }
-
-    encoded = map_slices(sample, encode, "doc_id long, label int, columns array<int>, values array<float>")
-    table = encoded.orderBy("doc_id").limit(max_rows).toArrow()
+    with short_lived_scratch(documents.sparkSession):
+        chosen = labelled_sample(documents, labels, grade, max_rows)
+        sample = materialize(chosen.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
+        vocabulary = _telling_terms(sample, max_terms, significance)
+        table = _encoded(sample, vocabulary).orderBy("doc_id").limit(max_rows).toArrow()
     (columns, bounds), (values, _) = from_lists(table["columns"]), from_lists(table["values"])
     rows = SparseRows(columns.astype(np.int64), values, bounds, len(vocabulary))
     regression = fit_ordinal(rows, table["label"].to_numpy(), sparsity, iterations)
@@ -114,6 +106,19 @@ def _telling_terms(sample: DataFrame, max_terms: int, significance: float) -> np
     return np.sort(ranked.limit(max_terms).toArrow()["term"].to_numpy())
 
 
+def _encoded(sample: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    def encode(batch: pa.RecordBatch) -> dict:
+        rows = _features(batch["text"], vocabulary)
+        return {
+            "doc_id": batch["doc_id"],
+            "label": batch["label"],
+            "columns": to_lists(rows.columns.astype(np.int32), rows.bounds),
+            "values": to_lists(rows.values.astype(np.float32), rows.bounds),
+        }
+
+    return map_slices(sample, encode, "doc_id long, label int, columns array<int>, values array<float>")
+
+
 def _features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     """``1 + log(count)`` of each known term. Length doesn't dilute it: an insult in a long text still counts."""
     terms, counts, bounds = _term_counts(texts)
