@@ -56,23 +56,19 @@ def jaccard_join(
     ratio, texts = Fraction(threshold).limit_denominator(10_000), identified_texts(documents)
 
     def steps() -> DataFrame:
-        loners = materialize(_loners(texts, shingle_words, ratio))
-        others = texts.join(loners.hint("shuffle_hash"), "doc_id", "left_anti").select("text", "doc_id")
-        members = materialize(_with_sets(others, shingle_words))
-        sets = materialize(_distinct_sets(members))
+        members = materialize(_with_sets(texts, _own_shingles(texts, shingle_words, ratio), shingle_words, ratio))
+        loners, others = members.filter(F.isnull("digest")), members.filter(F.isnotnull("digest"))
+        sets = materialize(_distinct_sets(others))
         rarest = materialize(_rarest_shingles(sets, ratio))
-        variants = rarest.filter("place = shared").select("set_id", "copies", *_TEMPLATE)
+        shapes = rarest.filter("place = shared").select("set_id", *_TEMPLATE)
+        variants = shapes.join(sets.select("set_id", "copies"), "set_id")
         templates = materialize(variants.groupBy(_TEMPLATE).agg(*_represented("set_id", F.sum("copies"))))
         tiles = _tiles(_prefixes(rarest, templates), ratio, tile_shingles)
-        links = materialize(_join_tiles(sets.select("set_id", "shingles").join(templates, "set_id"), tiles, ratio))
+        links = materialize(_join_tiles(sets, tiles.join(templates.select("set_id", "copies"), "set_id"), ratio))
         classes = materialize(_classes(sets, variants, _template_links(templates, links), ratio))
-        classified = members.drop("shingles").join(classes, "digest", "left")
-        return classified.unionByName(loners, allowMissingColumns=True).select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        )
+        classified = others.join(classes, "digest").select("doc_id", "size", "component_id", "n_links")
+        alone = loners.select("doc_id", "size", "doc_id", F.lit(0))
+        return classified.union(alone).withColumnRenamed("size", "n_shingles")
 
     return materialize_steps(documents.sparkSession, steps)
 
@@ -96,52 +92,50 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles, bounds
 
 
-def _loners(texts: DataFrame, shingle_words: int, ratio: Fraction) -> DataFrame:
-    """``doc_id`` and ``size`` of documents that provably have no link, as too many of their shingles occur once.
+def _own_shingles(texts: DataFrame, shingle_words: int, ratio: Fraction) -> DataFrame:
+    """Per document, a lower bound on its ``own`` shingles, those that occur nowhere else.
 
-    The proof needs a share ``1 - ratio`` of a document's shingles, so only a little more than that share of the
-    fingerprint range is counted, over all documents. A document that this doesn't settle takes the full way.
+    A share ``1 - ratio`` of own shingles proves that a document has no link, so only a little more than that share of
+    the fingerprint range is counted, over all documents. A document that this doesn't settle takes the full way.
     """
     counted_below = math.ceil(256 * (1 - ratio) * Fraction(4, 3))
 
     def counted(batch: pa.RecordBatch) -> dict:
         shingles, bounds = shingle_sets(batch["text"], shingle_words)
         chosen = np.flatnonzero((shingles >> 32) & 255 < counted_below)
-        lists = to_lists(shingles[chosen], np.searchsorted(chosen, bounds))
-        return {"doc_id": batch["doc_id"], "size": np.diff(bounds), "shingles": lists}
+        return {"doc_id": batch["doc_id"], "shingles": to_lists(shingles[chosen], np.searchsorted(chosen, bounds))}
 
-    return (
-        map_slices(texts, counted, "doc_id long, size long, shingles array<long>")
-        .select("doc_id", "size", F.explode("shingles").alias("shingle"))
+    return materialize(
+        map_slices(texts, counted, "doc_id long, shingles array<long>")
+        .select("doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .filter("holders = 1")
-        .groupBy("doc_id", "size")
+        .groupBy("doc_id")
         .agg(F.count("*").alias("own"))
-        .filter(~_reaches(F.col("size") - F.col("own"), ratio, F.col("size")))
-        .drop("own")
     )
 
 
-def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _with_sets(texts: DataFrame, own: DataFrame, shingle_words: int, ratio: Fraction) -> DataFrame:
+    """Each document's ``size`` and, unless it can't have a link, its ``shingles`` and their ``digest``."""
+
     def sets(batch: pa.RecordBatch) -> dict:
         shingles, bounds = shingle_sets(batch["text"], shingle_words)
-        return {
-            "doc_id": batch["doc_id"],
-            "size": np.diff(bounds),
-            "digest": [hashlib.blake2b(own, digest_size=16).digest() for own in np.split(shingles, bounds[1:-1])],
-            "shingles": to_lists(shingles, bounds),
-        }
+        sizes = np.diff(bounds)
+        most_overlap = sizes - batch["own"].fill_null(0).to_numpy()
+        kept = np.where(most_overlap * ratio.denominator >= sizes * ratio.numerator, sizes, 0)
+        shingles, bounds = shingles[ranges(bounds[:-1], kept)], bounds_of(kept)
+        each = np.split(shingles, bounds[1:-1])
+        digests = [hashlib.blake2b(one, digest_size=16).digest() if len(one) else None for one in each]
+        return {"doc_id": batch["doc_id"], "size": sizes, "digest": digests, "shingles": to_lists(shingles, bounds)}
 
-    return map_slices(texts, sets, "doc_id long, size long, digest binary, shingles array<long>")
+    counted = texts.join(own.hint("shuffle_hash"), "doc_id", "left").select("text", "doc_id", "own")
+    return map_slices(counted, sets, "doc_id long, size long, digest binary, shingles array<long>")
 
 
 def _distinct_sets(members: DataFrame) -> DataFrame:
-    return (
-        members.filter("size > 0")
-        .groupBy("digest", "size")
-        .agg(*_represented("doc_id", F.count("*")), F.first("shingles").alias("shingles"))
-    )
+    shingles = F.first("shingles").alias("shingles")
+    return members.groupBy("digest", "size").agg(*_represented("doc_id", F.count("*")), shingles)
 
 
 def _represented(member: str, copies: Column) -> tuple[Column, Column]:
@@ -153,7 +147,7 @@ def _rarest_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
 
     A set has one of them in common with the ``indexed`` ones, which are fewer, of any similar set that isn't larger.
     """
-    tokens = sets.select("set_id", "size", "copies", F.explode("shingles").alias("shingle"))
+    tokens = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle")
     whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     halves = {"low": F.col("shingle"), "high": F.xxhash64("shingle")}
@@ -238,7 +232,7 @@ def _join_tiles(sets: DataFrame, tiles: DataFrame, ratio: Fraction) -> DataFrame
             roots = _united(roots, a, b)
         return pa.table({"set_id": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
-    placed = tiles.join(sets.select("set_id", "size", "copies", "shingles"), "set_id")
+    placed = sets.select("set_id", "size", "shingles").join(tiles.hint("shuffle_hash"), "set_id")
     placed = placed.repartition(settings.parallelism(sets.sparkSession), "block", "lane")
     return placed.groupBy("block", "lane").applyInArrow(join_tile, "set_id long, root long, links long")
 
