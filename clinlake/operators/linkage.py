@@ -13,16 +13,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake import settings
 from clinlake.functions.identifiers import card_number, record_key
-from clinlake.functions.rules import constant
 from clinlake.functions.text import folded_name, plain_words, standard_spelling, trim_to_null
 from clinlake.operators.edit_join import pairs_within_distance
+from clinlake.operators.logistic import fit_logistic
 from clinlake.operators.records import RECORD, once
 from clinlake.operators.skew import lookup, union_all
 from clinlake.storage import materialize
@@ -37,10 +35,9 @@ TILE_SPELLINGS = 64
 # The records of two matching profiles are paired in tiles of about this many on each side.
 TILE_RECORDS = 256
 
-# The share of matches expected before any label is seen, by edit distance (None: only a word in common), and
-# how many labelled pairs each of these expectations is worth.
-PRIOR_SHARES = {0: 0.95, 1: 0.9, 2: 0.7, None: 0.2}
-PRIOR_WEIGHT = 10.0
+# Before any label is seen the model is the plain rule: equal spellings match, with these log odds, and others don't.
+_PRIOR_LOG_ODDS = 1.0
+_SPELLINGS_DIFFER = ("one_edit", "two_edits", "word_only")
 
 _PROFILE = ["birth_date", "spelling", "gender"]
 
@@ -224,28 +221,9 @@ def _with_match_share(pairs: DataFrame, records: DataFrame) -> DataFrame:
     return pairs.join(agreeing, ["profile_a", "profile_b"], "left").withColumn("share", share)
 
 
-def _prior_examples(spark: SparkSession) -> DataFrame:
-    """``PRIOR_SHARES`` as made-up pairs of profiles, so that few labels, or none, still give a sensible model."""
-    pairs = [{"distance": distance, "share": share} for distance, share in PRIOR_SHARES.items()]
-    ordinary = {"spelling": F.lit("given family"), "gender": F.lit("female"), "birth_dates": F.lit(1)}
-    return spark.range(1, numPartitions=1).select(
-        F.inline(constant(pairs, "array<struct<distance:int,share:double>>")),
-        F.lit(PRIOR_WEIGHT).alias("weight"),
-        F.lit(2).alias("word_spellings"),
-        F.lit("2000-06-15").cast("date").alias("birth_date"),
-        *(value.alias(f"{name}_{side}") for name, value in ordinary.items() for side in ("a", "b")),
-    )
-
-
 def _fit(examples: DataFrame) -> _Model:
-    """Fit the regression on the distinct feature patterns."""
-    weighted = union_all([examples.withColumn("weight", F.lit(1.0)), _prior_examples(examples.sparkSession)])
-    patterns = weighted.groupBy(F.array(*_features().values()).alias("features")).agg(
-        (F.sum(F.col("share") * F.col("weight")) / F.sum("weight")).alias("label"), F.sum("weight").alias("weight")
-    )
-    patterns = materialize(patterns)
-    # The penalty is that of a fixed number of pairs, so it fades as labels accumulate.
-    penalty = PRIOR_WEIGHT / patterns.agg(F.sum("weight")).first()[0]
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-3)
-    model = regression.fit(patterns.withColumn("features", array_to_vector(F.col("features"))))
-    return _Model(model.intercept, dict(zip(_features(), model.coefficients.toArray().tolist())))
+    """How far the model may leave the plain rule is settled on folds of the training pairs' birth dates."""
+    features = _features()
+    prior = [_PRIOR_LOG_ODDS, *(-2 * _PRIOR_LOG_ODDS * (name in _SPELLINGS_DIFFER) for name in features)]
+    intercept, *weights = fit_logistic(examples, list(features.values()), F.col("share"), F.col("birth_date"), prior)
+    return _Model(intercept, dict(zip(features, weights)))

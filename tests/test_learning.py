@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators.coding import predict_categories
 from clinlake.operators.linkage import learn_matches
+from clinlake.operators.logistic import fit_logistic
 from clinlake.plans import coding, coding_sql
 from clinlake.plans.identity import learn_patient_matcher
 from clinlake.plans.mapping import learn_column_mapper
@@ -82,6 +83,28 @@ def test_the_patient_matcher_beats_identical_names_on_held_out_pairs(spark, samp
     assert f1(predicted) >= f1({(a, b) for a, b, _, same_name, _ in labelled if same_name})
 
 
+def test_many_examples_overrule_a_wrong_prior_and_without_any_it_stands(spark):
+    x, prior = (F.col("id") % 4).cast("double"), [6.0, -6.0]
+    arguments = [x], 1 / (1 + F.exp(1 - 0.8 * x)), F.col("id"), prior
+    assert fit_logistic(spark.range(100_000), *arguments) == pytest.approx([-1, 0.8], abs=0.01)
+    assert fit_logistic(spark.range(0), *arguments) == prior
+
+
+def test_held_out_card_numbers_change_no_prediction():
+    def probabilities(held_out_agree: bool) -> Counter:
+        people = [
+            (f"s{year}-{day}", id, name, f"{year}-05-{day:02d}", "f", f"{day}{0 if agree else id}")
+            for year, agree in ((1991, True), (1990, held_out_agree))
+            for day in range(1, 21)
+            for id, name in enumerate(["Ana Vega", "Anna Vega"])
+        ]
+        matches = learn_matches(frame("clinic_patient", people), held_out=F.year("birth_date") == 1990)
+        return rows_of(matches, "key_a", "key_b", "probability")
+
+    found = probabilities(held_out_agree=True)
+    assert len(found) == 40 and found == probabilities(held_out_agree=False)
+
+
 def test_without_labels_equal_names_match_and_names_without_letters_do_not():
     born = "1991-05-06"
     people = [("a", 1, "Zoé Vega", born), ("b", 1, "VEGA  Zoe", born), ("b", 2, "Zoé Vega", "1991-05-07")]
