@@ -53,13 +53,23 @@ def apply_type_option(columns: DataFrame, options: DataFrame) -> DataFrame:
     return typed.withColumn("data_type", F.coalesce("fixed_type", "data_type")).drop("fixed_type")
 
 
+def with_extents(rows: DataFrame) -> DataFrame:
+    """Add what ``sheet_sizes`` needs of each row. Stored with the rows, it saves reading their cells again."""
+    return rows.withColumns({"n_cells": F.size("cells"), "last_position": F.array_max("cells.position")})
+
+
+def with_sample_cells(rows: DataFrame) -> DataFrame:
+    """Copy the cells of a sheet's first rows to a column of their own, which is all that ``sample_rows`` reads."""
+    return rows.withColumn("sample_cells", F.when(F.col("place") <= SAMPLE_ROWS, F.col("cells")))
+
+
 def sheet_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per sheet: its rightmost filled column, its data rows and their cells. All are null beside an ``error``."""
     is_data = F.col("row_no") > 1
     sizes = {
-        "column_count": F.coalesce(F.max(F.array_max("cells.position")), F.lit(0)),
+        "column_count": F.coalesce(F.max("last_position"), F.lit(0)),
         "row_count": F.count_if(is_data),
-        "cell_count": F.sum(F.when(is_data, F.size("cells")).otherwise(0)),
+        "cell_count": F.sum(F.when(is_data, F.col("n_cells")).otherwise(0)),
     }
     sheets = rows.groupBy(*keys, "error").agg(*(size.alias(name) for name, size in sizes.items()))
     return sheets.select(*keys, *(F.when(F.isnull("error"), F.col(name)).alias(name) for name in sizes), "error")
@@ -116,7 +126,7 @@ def typed_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
             F.transform(cells, lambda cell: F.struct(column_of(cell)["name"], _stored_value(cell, data_type)))
         )
 
-    data = lookup(rows.filter(F.col("row_no") > 1), columns, ["source_name"], "inner")
+    data = lookup(_data_rows(rows), columns, ["source_name"], "inner")
     return data.select("source_name", "row_no", *(values(kind).alias(name) for kind, name in TYPED_MAPS.items()))
 
 
@@ -125,16 +135,16 @@ def flat_table(typed: DataFrame, columns: Sequence[Row]) -> DataFrame:
     return typed.select([F.col(TYPED_MAPS[data_type])[name].alias(name) for name, data_type in columns])
 
 
-def sample_rows(rows: DataFrame, columns: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
+def sample_rows(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Per source, ``sample_data``: its first data rows as JSON objects of their typed values."""
-    rank = F.row_number().over(Window.partitionBy("source_name").orderBy("row_no"))
-    typed = typed_rows(rows.withColumn("rank", rank).filter(F.col("rank") <= size + 1), columns)
+    leading = rows.select("source_name", "row_no", F.col("sample_cells").alias("cells")).filter(F.isnotnull("cells"))
     members = (
         F.nullif(F.regexp_extract(F.to_json(name, JSON_OPTIONS), r"(?s)^\{(.*)\}\z", 1), F.lit(""))
         for name in TYPED_MAPS.values()
     )
     sample = F.struct("row_no", F.format_string("{%s}", F.concat_ws(",", *members)).alias("json"))
-    return typed.groupBy("source_name").agg(F.sort_array(F.collect_list(sample))["json"].alias("sample_data"))
+    first_rows = F.slice(F.sort_array(F.collect_list(sample))["json"], 1, SAMPLE_ROWS)
+    return typed_rows(leading, columns).groupBy("source_name").agg(first_rows.alias("sample_data"))
 
 
 def conform_rows(rows: DataFrame, fields: Sequence[str] = REGISTER_FIELDS) -> DataFrame:
@@ -175,7 +185,7 @@ def conform_at(rows: DataFrame, positions: DataFrame) -> DataFrame:
 
     fields = positions.drop("source_name", "patient_id").columns
     wanted, keyed = ["patient_id", *fields], positions.filter(F.isnotnull("patient_id"))
-    data = lookup(rows.filter(F.col("row_no") > 1), keyed, ["source_name"], "inner")
+    data = lookup(_data_rows(rows), keyed, ["source_name"], "inner")
     cells = data.select("source_name", "row_no", *map(cell_of, wanted))
 
     number = _number(F.col("patient_id"), "double")
@@ -188,6 +198,10 @@ def conform_at(rows: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def _data_rows(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("row_no") > 1).select("source_name", "row_no", "cells")
+
+
 def _number(cell: Column, kind: str) -> Column:
     return F.when(cell["kind"] == kind, cell["number"])
 

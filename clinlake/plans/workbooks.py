@@ -38,8 +38,11 @@ def ingest_workbooks_with_options(spark: SparkSession, input_dir: str, lake_dir:
 
 
 def ingest_registered_sheets(inputs: Inputs, lake: Lake, options: DataFrame | None = None) -> DataFrame:
-    """Write one snapshot per spreadsheet source, with its list of columns, and return the saved report."""
-    rows = _sheet_rows(inputs)
+    """Write one snapshot per spreadsheet source, with its list of columns, and return the saved report.
+
+    The decoded cells are read twice: once to infer each column's type, and once to convert them to it.
+    """
+    rows = sheets.with_sample_cells(sheets.with_extents(_sheet_rows(inputs)))
     rows = materialize(rows if options is None else sheets.apply_header_option(rows, options))
     inferred = sheets.infer_columns(rows)
     columns = sheets.column_lists(inferred if options is None else sheets.apply_type_option(inferred, options))

@@ -22,8 +22,9 @@ from clinlake.sources.xlsx import DECODE_ERRORS, Workbook
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Every sheet has a row 1, even an empty one. A workbook that fails has one row, with sheet 0 and an error.
+# ``place`` counts the rows that are read from a workbook, from 0 and without the gaps of ``row_no``.
 _SHEET_ROW = (
-    "sheet_no int, sheet_name string, row_no int, "
+    "place int, sheet_no int, sheet_name string, row_no int, "
     "cells array<struct<position:int,kind:string,text:string,number:double>>, error string"
 )
 _BATCH_ROWS = 10_000
@@ -31,7 +32,7 @@ _BATCH_ROWS = 10_000
 
 def read_all_sheets(files: DataFrame) -> DataFrame:
     """The rows of every sheet of every file, by ``file_path``. Works on streams too."""
-    return _decode(files.select("file_path", "content"), "file_path")
+    return _decode(files.select("file_path", "content"), "file_path").drop("place")
 
 
 def read_registered_sheets(registry: DataFrame, files: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def _decode(workbooks: DataFrame, key: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch)))
-        rows = ((workbook[key], *row) for workbook in files for row in _rows_or_error(workbook))
+        rows = ((file[key], place, *row) for file in files for place, row in enumerate(_rows_or_error(file)))
         while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from clinlake.operators.sheets import sheet_sizes
+from clinlake.operators.sheets import sheet_sizes, with_extents
 from clinlake.sources.files import in_folder
 from clinlake.sources.lake import Lake
 from clinlake.sources.workbooks import read_all_sheets
@@ -21,6 +21,6 @@ def ingest(files: DataFrame, lake: Lake) -> StreamJob:
 
     def sizes() -> DataFrame:
         stored = lake.spark.read.schema(rows.schema).parquet(path)
-        return sheet_sizes(stored, ["file_path", "sheet_no", "sheet_name"]).drop("column_count")
+        return sheet_sizes(with_extents(stored), ["file_path", "sheet_no", "sheet_name"]).drop("column_count")
 
     return StreamJob([append_to(rows, path)], sizes)

@@ -13,9 +13,9 @@ from clinlake.plans import workbooks
 from clinlake.sources import workbooks as decoding
 from clinlake.sources.mappings import read_mapping
 from clinlake.sources.xlsx import DECODE_ERRORS, Workbook
-from clinlake.vocabulary import PIVOT_FIELDS
+from clinlake.vocabulary import PIVOT_FIELDS, SAMPLE_ROWS
 from tests.spreadsheets import Styled, read_cells, workbook
-from tests.support import bag, duck, files, rows_of, write_inputs
+from tests.support import bag, duck, files, rows_of, write_inputs, written_plans
 
 REGISTER = [
     [" Patient_ID ", "date", "weight", "WEIGHT", None, None, "gravida", "insured", "name"],
@@ -98,6 +98,26 @@ def test_ingestion_stores_typed_tables_and_goes_on_after_failures(spark, registe
     assert [json.loads(row).get("weight") for row in entry.sample_data] == [60.5, 61, None]
 
 
+def test_ingestion_reads_the_decoded_cells_twice(spark, registers, lake):
+    with written_plans() as plans:
+        workbooks.ingest_workbooks(spark, registers, lake.root)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bcells#", "\n".join(plans))) == 2
+
+
+def test_the_sample_is_the_first_data_rows_despite_gaps_and_without_a_header(spark, tmp_path, lake):
+    content = workbook({"s": [row for number in range(SAMPLE_ROWS + 5) for row in ([f"v{number}"], [])]})
+    folder = write_inputs(
+        tmp_path / "inputs",
+        source_registry=[(source, "excel", "workbooks/a.xlsx") for source in ("headed", "headless")],
+        lake_files=files({"workbooks/a.xlsx": content}),
+        workbook_options=[("headless", False)],
+    )
+    workbooks.ingest_workbooks_with_options(spark, folder, lake.root)
+    report = spark.read.json(lake.metadata(workbooks.WORKBOOK_REPORT)).orderBy("source_name").collect()
+    samples = [[value for row in entry.sample_data for value in json.loads(row).values()] for entry in report]
+    assert samples == [[f"v{first + number}" for number in range(SAMPLE_ROWS)] for first in (1, 0)]
+
+
 def test_a_column_has_the_type_of_all_its_cells(spark, registers):
     columns = workbooks.infer_workbook_schemas(spark, registers).filter("source_name = 'first' AND position > 2")
     assert rows_of(columns.drop("source_name")) == bag(
