@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -67,6 +69,34 @@ def search_index(
 
     Each task searches one shard for a block of about ``block_rows`` queries, following the ``width`` best nodes.
     """
+    return _merged_answers(index, queries, lambda graph, units: graph.search(units, max(width, k + 1)), k, block_rows)
+
+
+def measure_recall(index: DataFrame, queries: DataFrame, k: int = 5, width: int = 96, block_rows: int = 8_192) -> float:
+    """The share of the true ``k`` nearest that ``search_index`` finds, to choose its ``width`` for a table.
+
+    The truth comes from comparing each query with every indexed vector, in the same tiles as the search. A row as near
+    as the last true neighbour counts as found, and with nothing to find the recall is 1.
+    """
+
+    def scan(graph: SmallWorld, units: np.ndarray) -> np.ndarray:
+        kept = min(max(width, k + 1), len(graph.vectors))
+        return np.argpartition(units @ graph.vectors.T, -kept, axis=1)[:, -kept:]
+
+    truth = _merged_answers(index, queries, scan, k, block_rows)
+    wanted = truth.groupBy("query_id").agg(F.count("*").alias("wanted"), F.min("score").alias("least"))
+    per_query = (
+        wanted.join(search_index(index, queries, k, width, block_rows), "query_id", "left")
+        .groupBy("query_id", "wanted")
+        .agg(F.count_if(F.col("score") >= F.col("least")).alias("found"))
+    )
+    return per_query.agg(F.coalesce(F.sum("found") / F.sum("wanted"), F.lit(1.0))).first()[0]
+
+
+def _merged_answers(
+    index: DataFrame, queries: DataFrame, find: Callable[[SmallWorld, np.ndarray], np.ndarray], k: int, block_rows: int
+) -> DataFrame:
+    """Score exactly the nodes that ``find`` proposes in each shard, and rank the ``k`` best of all shards."""
     fields = arrow_schema(_ANSWER_SCHEMA)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -80,7 +110,7 @@ def search_index(
         answers = []
         for batch in (block.slice(at, _QUERY_BATCH) for at in range(0, len(block), _QUERY_BATCH)):
             targets = _matrix(batch)
-            found = graph.search(_unit(targets), max(width, k + 1))
+            found = find(graph, _unit(targets))
             query, node = np.nonzero(found >= 0)[0], found[found >= 0]
             # Ties go to the smaller id, so beyond the query's own, no more than k copies of a vector can be needed.
             taken = np.minimum(copies[node], k + 1)

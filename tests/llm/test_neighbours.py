@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clinlake.llm.neighbours import build_index, search_index
+from clinlake.llm.neighbours import build_index, measure_recall, search_index
 from clinlake.llm.queries import nearest_embeddings
 from clinlake.llm.small_world import SmallWorld
 from tests.llm.corpus import sample_rows, with_clashing
@@ -60,6 +60,14 @@ def test_recall_over_several_shards_and_blocks_with_a_third_copies_and_a_tight_c
     assert recall(answers, vectors, np.arange(0, 6_000, 25)) >= 0.95
 
 
+def test_the_measured_recall_of_a_poor_index_is_that_against_all_cosines():
+    vectors = np.random.default_rng(2).normal(size=(2_000, 32))
+    embeddings = frame(EMBEDDINGS, list(enumerate(vectors.tolist())))
+    index, queries = build_index(embeddings, shard_rows=1_000, degree=6, width=8), embeddings.filter("vec_id % 20 = 0")
+    expected = recall(search_index(index, queries, width=8), vectors, np.arange(0, 2_000, 20))
+    assert expected < 0.9 and measure_recall(index, queries, width=8) == pytest.approx(expected)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id():
     rows = [(9, [1, 0]), (9, [1, 0]), (3, [2, 0]), (2, [1, 0]), (4, [0, 3e38]), (5, [-1e-45, 0]), (20, [1, 0, 0])]
     rows += [(6, None), (7, [0, 0]), (8, [1, None]), (10, [1, np.nan]), (11, [-np.inf, 1]), (12, []), (None, [1, 0])]
@@ -71,3 +79,4 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id():
 def test_empty_tables():
     one, none = frame(EMBEDDINGS, [(0, [1.0])]), frame(EMBEDDINGS, [])
     assert search_index(build_index(none), one).collect() == search_index(build_index(one), none).collect() == []
+    assert measure_recall(build_index(one), one) == 1
