@@ -47,7 +47,8 @@ def jaccard_join(
 
     Words are split at ASCII white space, and A-Z are lower-cased. A text of fewer than ``shingle_words`` words has
     them all as its one shingle. A null or wordless text has none, and is linked with nothing. Rows without an id are
-    left out. A repeated row counts as a copy and is returned again. Other columns are ignored.
+    left out. A repeated row counts as a copy and is returned again. Different texts under one id are different
+    documents, each with a row of its own. Other columns are ignored.
 
     ``tile_shingles`` is about how many shingles a task holds on each side of a tile. It never changes the result.
     """
@@ -61,8 +62,8 @@ def jaccard_join(
         sets = materialize(_distinct_sets(others))
         rarest = materialize(_rarest_shingles(sets, ratio))
         shapes = rarest.filter("place = shared").select("set_id", *_TEMPLATE)
-        variants = shapes.join(sets.select("set_id", "copies"), "set_id")
-        templates = materialize(variants.groupBy(_TEMPLATE).agg(*_represented("set_id", F.sum("copies"))))
+        variants = shapes.join(sets.select("set_id", "first_id", "copies"), "set_id")
+        templates = materialize(_templates(variants))
         tiles = _tiles(_prefixes(rarest, templates), ratio, tile_shingles)
         links = materialize(_join_tiles(sets, tiles.join(templates.select("set_id", "copies"), "set_id"), ratio))
         classes = materialize(_classes(sets, variants, _template_links(templates, links), ratio))
@@ -74,9 +75,10 @@ def jaccard_join(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
-    """Of each class of ``jaccard_join``, the rows with the smallest id, unchanged. Rows without an id stay too."""
+    """All rows whose id is the smallest of a class of ``jaccard_join``, unchanged. Rows without an id stay too."""
     classes = jaccard_join(documents, shingle_words, threshold)
-    duplicates = classes.filter(F.col("component_id") != F.col("doc_id")).select("doc_id").hint("shuffle_hash")
+    ids = classes.groupBy("doc_id").agg(F.bool_or(F.col("component_id") == F.col("doc_id")).alias("is_first"))
+    duplicates = ids.filter("NOT is_first").select("doc_id").hint("shuffle_hash")
     return documents.join(duplicates, documents["doc_id"] == duplicates["doc_id"], "left_anti")
 
 
@@ -96,7 +98,8 @@ def _own_shingles(texts: DataFrame, shingle_words: int, ratio: Fraction) -> Data
     """Per document, a lower bound on its ``own`` shingles, those that occur nowhere else.
 
     A share ``1 - ratio`` of own shingles proves that a document has no link, so only a little more than that share of
-    the fingerprint range is counted, over all documents. A document that this doesn't settle takes the full way.
+    the fingerprint range is counted, over all documents. A document that this doesn't settle takes the full way,
+    and so does one whose id is on several rows, since their counts can't be told apart.
     """
     counted_below = math.ceil(256 * (1 - ratio) * Fraction(4, 3))
 
@@ -113,6 +116,7 @@ def _own_shingles(texts: DataFrame, shingle_words: int, ratio: Fraction) -> Data
         .filter("holders = 1")
         .groupBy("doc_id")
         .agg(F.count("*").alias("own"))
+        .join(texts.groupBy("doc_id").count().filter("count > 1").hint("shuffle_hash"), "doc_id", "anti")
     )
 
 
@@ -134,12 +138,17 @@ def _with_sets(texts: DataFrame, own: DataFrame, shingle_words: int, ratio: Frac
 
 
 def _distinct_sets(members: DataFrame) -> DataFrame:
-    shingles = F.first("shingles").alias("shingles")
-    return members.groupBy("digest", "size").agg(*_represented("doc_id", F.count("*")), shingles)
+    """Each set once, with the ``first_id`` of its ``copies``. Its ``set_id`` is fixed only once it is stored."""
+    sets = members.groupBy("digest", "size").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
+    )
+    return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _represented(member: str, copies: Column) -> tuple[Column, Column]:
-    return F.min(member).alias("set_id"), copies.alias("copies")
+def _templates(variants: DataFrame) -> DataFrame:
+    return variants.groupBy(_TEMPLATE).agg(
+        F.min("set_id").alias("set_id"), F.min("first_id").alias("first_id"), F.sum("copies").alias("copies")
+    )
 
 
 def _rarest_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -250,11 +259,12 @@ def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _template_links(templates: DataFrame, links: DataFrame) -> DataFrame:
     """Per template: its ``documents``, the ``links`` of each to those of others, and its ``component``."""
     labels = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    names = materialize(labels.groupBy("component").agg(F.min("node").alias("name")))
-    components = labels.join(names, "component").select(F.col("node").alias("set_id"), "name")
+    labels = labels.withColumnRenamed("node", "set_id")
+    names = materialize(labels.join(templates, "set_id").groupBy("component").agg(F.min("first_id").alias("name")))
+    components = labels.join(names, "component").select("set_id", "name")
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = templates.join(components, "set_id", "left").join(degrees, "set_id", "left")
-    component = F.coalesce("name", "set_id").alias("component")
+    component = F.coalesce("name", "first_id").alias("component")
     return materialize(linked.select(*_TEMPLATE, F.col("copies").alias("documents"), "links", component))
 
 
@@ -265,7 +275,7 @@ def _classes(sets: DataFrame, variants: DataFrame, templates: DataFrame, ratio:
     linked = variants.join(templates, _TEMPLATE).select("set_id", "component", links).filter("links > 0")
     return sets.join(linked, "set_id", "left").select(
         "digest",
-        F.coalesce("component", "set_id").alias("component_id"),
+        F.coalesce("component", "first_id").alias("component_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
 

@@ -92,6 +92,15 @@ def test_one_document_of_a_class_stays_with_its_repeats_and_so_do_empty_and_name
     assert result.columns == given.columns and rows_of(result, "doc_id", "text") == bag(*kept)
 
 
+def test_different_texts_under_one_id_keep_their_own_links_and_no_class_is_lost():
+    first, second, lone = prose(1, 80), prose(2, 90), prose(3, 500)
+    kept = [(1, first), (5, mutated(first, 0, 1)), (5, second), (5, lone)]
+    given = frame(DOCUMENTS, [*kept, (9, mutated(second, 0, 1))])
+    expected = bag((1, 76, 1, 1), (5, 76, 1, 1), (5, 86, 5, 1), (5, 496, 5, 0), (9, 86, 5, 1))
+    assert rows_of(jaccard_join(given)) == expected
+    assert rows_of(drop_near_duplicates(given), "doc_id", "text") == bag(*kept)
+
+
 def test_fifty_thousand_pages_of_one_template_are_linked_without_being_paired(spark):
     text = F.concat(F.lit(f"{prose(1, 40)} visitor"), F.col("id"))
     classes = jaccard_join(spark.range(50_000).select(F.col("id").alias("doc_id"), text.alias("text")))
