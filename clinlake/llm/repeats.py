@@ -41,7 +41,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     Every row is returned. A text with nothing to cut, null and empty ones included, is unchanged, and a text that
     repeats entirely keeps only its outer white space. Rows without an id take no part and are unchanged. Repeated
-    rows are one document: they are cut alike, and not because of each other.
+    rows are one document: they are cut alike, and not because of each other. Nor do different texts under one id cut
+    each other, as neither is earlier.
     """
     if min_words < _BLOCKS:
         raise ValueError(f"min_words must be at least {_BLOCKS}")
@@ -131,7 +132,7 @@ def _matching_neighbours(suffixes: DataFrame, min_words: int) -> DataFrame:
 
 
 def _earliest_extensions(texts: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
-    """Per document, the ``originals``: those of its matching windows that no equal window precedes."""
+    """Per document, the ``originals``: fingerprints of those of its matching windows that no smaller id has."""
 
     def extend(batch: pa.RecordBatch) -> dict:
         words = split_words(batch["text"], AT_WHITE_SPACE)
@@ -142,37 +143,44 @@ def _earliest_extensions(texts: DataFrame, seeds: DataFrame, min_words: int) ->
         check = (gram_hashes(words.hashes.byteswap(), min_words)[at] >> 33).astype(np.int32)
         order = np.lexsort((doc_id, window))
         kept = order[run_starts(window[order], check[order])]
-        return {"window": window[kept], "check": check[kept], "doc_id": doc_id[kept], "start": start[kept]}
+        return {"window": window[kept], "check": check[kept], "doc_id": doc_id[kept]}
 
     seeded = texts.join(seeds.hint("shuffle_hash"), "doc_id").select("text", "doc_id", "windows")
     return (
-        map_slices(seeded, extend, "window long, check int, doc_id long, start int")
+        map_slices(seeded, extend, "window long, check int, doc_id long")
         .groupBy("window", "check")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"))
+        .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
-        .agg(F.collect_list("start").alias("originals"))
+        .agg(F.collect_list("window").alias("originals"))
     )
 
 
 def _window_starts(windows: pa.Array, last_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the first word of every listed window that fits into its text, in order."""
+    """The row and the first word of every listed window that fits into its text, once and in order."""
     values, bounds = from_lists(windows)
     text, first, count = owners(bounds // 2), values[0::2], values[1::2]
-    order = np.lexsort((first, text))
-    text, start = np.repeat(text[order], count[order]), ranges(first[order], count[order])
-    fits = start <= last_starts[text]
+    places = np.sort(np.repeat(text, count) << 32 | ranges(first, count))
+    text, start = places >> 32, places & 0xFFFFFFFF
+    fits = run_starts(places) & (start <= last_starts[text])
     return text[fits], start[fits]
 
 
+def _later_starts(starts: np.ndarray, windows: np.ndarray, originals: np.ndarray) -> np.ndarray:
+    """The starts of a text's windows, without the first occurrence of each of its originals."""
+    if not len(originals):
+        return starts
+    return np.delete(starts, np.intersect1d(windows, originals, return_indices=True)[1])
+
+
 def _cut(documents: DataFrame, matches: str, min_words: int) -> DataFrame:
     shortened = unused_name(documents, "shortened")
 
     def cut(batch: pa.RecordBatch) -> dict:
         words = split_words(batch["text"], AT_WHITE_SPACE)
         text, start = _window_starts(batch["windows"], words.counts - min_words)
-        originals, bounds = from_lists(batch["originals"])
-        repeated = ~np.isin(text << 32 | start, owners(bounds) << 32 | originals, assume_unique=True)
-        starts = np.split(start[repeated], np.searchsorted(text[repeated], np.arange(1, len(batch))))
+        windows = gram_hashes(words.hashes, min_words)[words.bounds[text] + start].view(np.int64)
+        (originals, bounds), edges = from_lists(batch["originals"]), np.searchsorted(text, np.arange(1, len(batch)))
+        starts = map(_later_starts, np.split(start, edges), np.split(windows, edges), np.split(originals, bounds[1:-1]))
         spans = [words.spans(row, own, own + min_words) for row, own in enumerate(starts)]
         return {
             shortened: [without_spans(text.as_py(), own) if own else None for text, own in zip(batch["text"], spans)],

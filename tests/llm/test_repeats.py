@@ -60,5 +60,12 @@ def test_documents_with_nothing_left_go_and_odd_rows_and_columns_stay():
     assert rows_of(result, "doc_id", "text", "removed") == bag(*((*row, "mine") for row in expected))
 
 
+def test_different_texts_under_one_id_are_each_cut_by_their_own_words():
+    earlier, own = prose(1, 60), prose(2, 70)
+    rows = [(1, earlier), (2, f"{earlier} a"), (2, f"{own} b"), (2, f"c {own} d {own}"), (3, f"e {own}")]
+    expected = bag((1, earlier), (2, " a"), (2, f"{own} b"), (2, f"c {own} d "), (3, "e "))
+    assert rows_of(remove_repeats(frame(DOCUMENTS, rows)), "doc_id", "text") == expected
+
+
 def test_an_empty_table():
     assert remove_repeats(with_clashing(documents([]), "_matches", "_shortened")).collect() == []
