@@ -35,7 +35,6 @@ def fit_toxicity(
     labels: DataFrame,
     grade: str = "toxic",
     max_rows: int = 30_000,
-    max_terms: int = 2_048,
     significance: float = 1e-4,
     sparsity: float = 0.3,
     iterations: int = 300,
@@ -43,15 +42,15 @@ def fit_toxicity(
     """Learn severity from ``labels`` (``doc_id`` and an integer ``grade``: 0 is harmless, higher is worse).
 
     Any number of grades works; labels of 0 and 1 give a single threshold. Training takes a sample of at most
-    ``max_rows`` labelled documents. Spark counts their terms and keeps up to ``max_terms`` that go with harmful
+    ``max_rows`` labelled documents. Spark counts their terms and keeps every one that goes with harmful
     documents more than chance explains at the level of ``significance``, so harmless padding can't hide an insult.
-    The matrix that is fitted has at most ``max_rows * max_terms`` entries, and usually under a hundredth of that.
+    The matrix that is fitted is sparse: each sampled text has one entry for each kept term that it contains.
     Copies of a text count once, and null labels are ignored. Without any label, the model calls every text harmless.
     """
     with short_lived_scratch(documents.sparkSession):
         chosen = labelled_sample(documents, labels, grade, max_rows)
         sample = materialize(chosen.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
-        vocabulary = _telling_terms(sample, max_terms, significance)
+        vocabulary = _telling_terms(sample, significance)
         table = _encoded(sample, vocabulary).orderBy("doc_id").limit(max_rows).toArrow()
     (columns, bounds), (values, _) = from_lists(table["columns"]), from_lists(table["values"])
     rows = SparseRows(columns.astype(np.int64), values, bounds, len(vocabulary))
@@ -82,8 +81,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, max_severity: float =
     return scored.filter(~F.col("toxic")).select("document.*")
 
 
-def _telling_terms(sample: DataFrame, max_terms: int, significance: float) -> np.ndarray:
-    """The sorted fingerprints of the terms whose share of harmful documents is least likely, by Chernoff's bound."""
+def _telling_terms(sample: DataFrame, significance: float) -> np.ndarray:
+    """The sorted fingerprints of all terms whose share of harmful documents is significant, by Chernoff's bound."""
     usual = sample.agg(F.avg((F.col("label") > 0).cast("int"))).first()[0]
     if usual in (None, 0, 1):
         return np.zeros(0, np.int64)
@@ -96,14 +95,13 @@ def _telling_terms(sample: DataFrame, max_terms: int, significance: float) -> np
 
     own = F.sum("harmful") / F.sum("documents")
     divergence = own * F.log(own / usual) + F.coalesce((1 - own) * F.log((1 - own) / (1 - usual)), F.lit(0.0))
-    ranked = (
+    telling = (
         map_slices(sample, count, "term long, documents long, harmful long")
         .groupBy("term")
         .agg(F.when(own > usual, F.sum("documents") * divergence).alias("evidence"))
         .filter(F.col("evidence") >= -math.log(significance))
-        .orderBy(F.desc("evidence"), "term")
     )
-    return np.sort(ranked.limit(max_terms).toArrow()["term"].to_numpy())
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _encoded(sample: DataFrame, vocabulary: np.ndarray) -> DataFrame:

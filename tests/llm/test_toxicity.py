@@ -8,7 +8,7 @@ from clinlake.llm.ordinal import SparseRows, fit_ordinal
 from clinlake.llm.queries import read_table, toxicity_grades
 from clinlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from clinlake.llm.training import fold, labelled_sample
-from tests.llm.corpus import DOCUMENTS, LABELS, by_id, documents, prose, sample_rows, with_clashing
+from tests.llm.corpus import DOCUMENTS, LABELS, by_id, documents, mutated, prose, sample_rows, with_clashing
 from tests.support import bag, frame, physical_plan, rows_of
 
 # Made-up insults, from mild to grave.
@@ -43,6 +43,18 @@ def test_four_grades_are_told_apart_on_unseen_texts(model):
     assert np.mean([abs(row["severity"] - number % 4) for number, row in scored.items()]) < 0.15
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults():
+    long_text = " ".join(f"{number}filler" for number in range(1_500))
+    family = [f"{mutated(long_text, number, 3)} zarking" for number in range(100)]
+    insulting = [f"{prose(number, 30, 300)} smeg" for number in range(30)]
+    harmless = [prose(number, 30, 300) for number in range(30, 400)]
+    labels = frame(LABELS, [(number, None, int(number < 130)) for number in range(500)])
+    fitted = fit_toxicity(documents([*family, *insulting, *harmless]), labels)
+    unseen = [prose(number, 30, 300) for number in range(400, 420)]
+    given = documents([*unseen, *(f"{text} smeg" for text in unseen), f"{long_text} zarking"])
+    assert set(by_id(drop_toxic(given, fitted))) == set(range(20))
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     """On the largest sample: the others have only a handful of toxic documents in three of their four languages."""
     sample_dir = str(Path(sample_dir).with_name("sf0.1"))
