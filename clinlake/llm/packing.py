@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake import settings
-from clinlake.llm.arrays import bounds_of, from_binary, ranges, to_binary, to_lists
+from clinlake.llm.arrays import bounds_of, from_binary, from_lists, owners, ranges, to_binary, to_lists
 from clinlake.llm.batches import identified_texts, map_slices, slices, with_computed
-from clinlake.llm.round_robin import Schedule
+from clinlake.llm.round_robin import UNITS, Schedule
 from clinlake.llm.tokenizer import Vocabulary, read_vocabulary
 from clinlake.storage import materialize
 
@@ -21,7 +21,8 @@ PIECE_SCHEMA = (
     "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "token_ids binary"
 )
-_BUCKET_DOCUMENTS = 100_000
+_ROW_KEY = ["doc_id", "row_hash"]
+_BUCKET_ROWS = 100_000
 
 
 def pack_mixture(
@@ -42,8 +43,10 @@ def pack_mixture(
     ``shares`` gives some sources a target share of every sequence. The others divide the rest by their sizes, so by
     default every sequence mirrors the corpus. When a source runs out, the remaining ones take over in proportion.
     Sources without a target that would get under ``min_quantum`` tokens a sequence share one queue, as do documents
-    without a source, so there are at most ``len(shares) + window / min_quantum + 1`` queues. A queue is ordered by a
-    hash of ``doc_id`` and ``seed``, and the result doesn't depend on how the input is partitioned.
+    without a source. A second round-robin fills that queue: each of its sources has its own quantum and deficit, and
+    saves up until it can send ``min_quantum`` tokens at once. It keeps its share to within about one such turn, and its
+    documents aren't shredded. A source's documents are ordered by a hash of ``doc_id`` and ``seed``, and the result
+    doesn't depend on how the input is partitioned.
 
     A null or empty text is the single id ``end_id``. Rows without an id are left out, a repeated row is packed once,
     and other columns are ignored. Texts are tokenised once, and only their ids are shuffled, once.
@@ -56,31 +59,34 @@ def pack_mixture(
     tokens = materialize(_tokenise(documents, vocabulary, end_id, id_type))
     sizes = materialize(tokens.drop("ids").distinct())
     queue, schedule = _plan(sizes, shares, window, min_quantum)
-    queued = _with_queue_starts(sizes.withColumn("queue", queue), seed)
+    queued = _with_source_starts(sizes.withColumn("queue", queue), seed)
+    queued = _with_runs(queued, schedule, window, min_quantum, seed)
 
     def cut(batch: pa.RecordBatch) -> dict:
-        queues, starts, counts = (batch[name].to_numpy() for name in ("queue", "queue_start", "doc_tokens"))
+        (starts, bounds), (counts, _) = from_lists(batch["run_starts"]), from_lists(batch["run_tokens"])
+        document, before = owners(bounds), bounds_of(counts)
+        queues, in_document = batch["queue"].to_numpy()[document], before[:-1] - before[bounds[document]]
         parts = []
         for number in np.unique(queues):
             own = np.flatnonzero(queues == number)
             index, *placed = schedule.place(number, starts[own], starts[own] + counts[own])
             parts.append((own[index], *placed))
-        row, start, length, position = _split_at_windows(*map(np.concatenate, zip(*parts)), window)
+        run, start, length, position = _split_at_windows(*map(np.concatenate, zip(*parts)), window)
         return {
-            **{name: batch[name].take(row) for name in ("doc_id", "source", "doc_tokens")},
-            "start": start - starts[row],
+            **{name: batch[name].take(document[run]) for name in ("doc_id", "source", "doc_tokens")},
+            "start": in_document[run] + start - starts[run],
             "length": length,
             "sequence_id": position // window,
             "offset": position % window,
             "token_ids": to_binary(from_binary(batch["ids"], id_type)[0].astype("<u4"), bounds_of(length)),
         }
 
-    key = ["doc_id", "row_hash"]
-    rows = tokens.select(*key, "ids")
+    rows = tokens.select(*_ROW_KEY, "ids")
     if sizes.count() < tokens.count():
-        rows = rows.dropDuplicates(key)
-    rows = rows.join(queued.hint("shuffle_hash"), key)
-    return map_slices(rows.select("ids", "doc_id", "source", "doc_tokens", "queue", "queue_start"), cut, PIECE_SCHEMA)
+        rows = rows.dropDuplicates(_ROW_KEY)
+    rows = rows.join(queued.hint("shuffle_hash"), _ROW_KEY)
+    rows = rows.select("ids", "doc_id", "source", "doc_tokens", "queue", "run_starts", "run_tokens")
+    return map_slices(rows, cut, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -139,31 +145,85 @@ def _plan(sizes: DataFrame, shares: dict[str, float], window: int, min_quantum:
     return queue, Schedule.plan(list(totals.values()), weights, window)
 
 
-def _with_queue_starts(sizes: DataFrame, seed: int) -> DataFrame:
-    """Add ``queue_start``, the tokens before each document in its queue.
+def _with_source_starts(sizes: DataFrame, seed: int) -> DataFrame:
+    """Add ``source_start``, the tokens before each document in its source, and ``sender``, a key that is never null."""
+    turn = F.xxhash64("doc_id", F.lit(seed))
+    bucket = F.shiftright(turn, 64 - math.ceil(math.log2(_bucket_count(sizes, sizes.count()))))
+    rows = sizes.withColumns({"sender": F.struct("source"), "bucket": bucket})
+    return _with_sum_before(rows, "source_start", "doc_tokens", "sender", turn, *_ROW_KEY)
+
+
+def _with_runs(queued: DataFrame, schedule: Schedule, window: int, min_quantum: int, seed: int) -> DataFrame:
+    """Add ``run_starts`` and ``run_tokens``: where in its queue a document's successive parts lie, and their sizes."""
+    whole = queued.withColumns({"run_starts": F.array("source_start"), "run_tokens": F.array("doc_tokens")})
+    is_shared, shared_tokens = F.col("queue") == len(schedule.totals) - 1, int(schedule.totals[-1])
+    if not shared_tokens:
+        return whole
+    shared = materialize(queued.filter(is_shared))
+    senders = shared.groupBy("sender").agg(F.sum("doc_tokens").alias("source_tokens"))
+    if senders.count() == 1:
+        return whole
+
+    rounds = math.ceil(schedule.totals.sum() / window)
+    runs = _split_at_turns(shared.join(senders, "sender"), rounds, min_quantum, seed)
+    buckets = _bucket_count(shared, shared.count() + shared_tokens / max(min_quantum, 1))
+    runs = runs.withColumn("bucket", F.floor(F.col("round") * (buckets / rounds)))
+    runs = _with_sum_before(runs, "start", "tokens", "queue", "round", "phase", "sender", "first")
+    gathered = runs.groupBy(_ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "tokens"))).alias("runs"))
+    parts = {"run_starts": F.col("runs.start"), "run_tokens": F.col("runs.tokens")}
+    return whole.filter(~is_shared).unionByName(shared.join(gathered, _ROW_KEY).withColumns(parts).drop("runs"))
+
+
+def _split_at_turns(shared: DataFrame, rounds: int, min_quantum: int, seed: int) -> DataFrame:
+    """One row per document and turn of its source: ``tokens`` from ``first`` in the source on are sent in ``round``.
+
+    A source earns its size over all rounds, and spends it in equal turns of at least ``min_quantum`` tokens, at most
+    one a round. Its ``phase`` sets the deficit that it starts with, so that small sources don't all fall due at once.
+    """
+    turns = F.expr(f"least(greatest(source_tokens div {max(min_quantum, 1)}, 1), {rounds})")
+    phase = F.pmod(F.xxhash64("sender", F.lit(seed)), F.lit(UNITS)) / UNITS
+    own_turns = F.sequence(
+        F.expr(f"((source_start + 1) * {UNITS} - 1) div credit"),
+        F.expr(f"((source_start + doc_tokens) * {UNITS} - 1) div credit"),
+    )
+    first = F.expr(f"greatest(source_start, turn * credit div {UNITS})")
+    end = F.expr(f"least(source_start + doc_tokens, (turn + 1) * credit div {UNITS})")
+    due = F.floor((F.col("turn") + F.col("phase")) * (rounds / F.col("turns")))
+    return (
+        shared.withColumns({"turns": turns, "phase": phase})
+        .withColumn("credit", F.expr(f"(source_tokens * {UNITS} + turns - 1) div turns"))
+        .withColumn("turn", F.explode(own_turns))
+        .withColumns({"first": first, "tokens": end - first, "round": due})
+        .select(*_ROW_KEY, "queue", "sender", "phase", "round", "first", "tokens")
+    )
+
 
-    The running sum has two levels, within ranges of the hash and across them, so a hot source is spread evenly.
+def _bucket_count(df: DataFrame, rows: float) -> float:
+    return max(4 * settings.parallelism(df.sparkSession), rows / _BUCKET_ROWS)
+
+
+def _with_sum_before(rows: DataFrame, name: str, column: str, group: str, *order: Column | str) -> DataFrame:
+    """Add ``name``, the sum of ``column`` over the earlier rows of a ``group``, by ``bucket`` and then ``order``.
+
+    The running sum has two levels, within buckets and across them, so a hot group is spread evenly.
     """
-    buckets = max(4 * settings.parallelism(sizes.sparkSession), sizes.count() / _BUCKET_DOCUMENTS)
-    turn = F.xxhash64("doc_id", F.lit(seed))
-    rows = sizes.withColumn("bucket", F.shiftright(turn, 64 - math.ceil(math.log2(buckets))))
 
-    def before(column: str, rows_in_order: Window) -> Column:
+    def before(rows_in_order: Window) -> Column:
         return F.sum(column).over(rows_in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
     bucket_starts = (
-        rows.groupBy("queue", "bucket")
-        .agg(F.sum("doc_tokens").alias("tokens"))
-        .select("queue", "bucket", before("tokens", Window.partitionBy("queue").orderBy("bucket")).alias("base"))
+        rows.groupBy(group, "bucket")
+        .agg(F.sum(column).alias(column))
+        .select(group, "bucket", before(Window.partitionBy(group).orderBy("bucket")).alias("base"))
     )
-    within = before("doc_tokens", Window.partitionBy("queue", "bucket").orderBy(turn, "doc_id", "row_hash"))
-    return rows.join(bucket_starts, ["queue", "bucket"]).withColumn("queue_start", F.col("base") + within)
+    within = before(Window.partitionBy(group, "bucket").orderBy(*order))
+    return rows.join(bucket_starts, [group, "bucket"]).withColumn(name, F.col("base") + within).drop("bucket", "base")
 
 
 def _split_at_windows(
     row: np.ndarray, start: np.ndarray, length: np.ndarray, position: np.ndarray, window: int
 ) -> tuple[np.ndarray, ...]:
-    """The parts in the order of their documents, with those that cross the end of a sequence cut there."""
+    """The parts in the order of their runs, with those that cross the end of a sequence cut there."""
     order = np.argsort(row, kind="stable")
     first = position[order] // window
     counts = (position + length - 1)[order] // window - first + 1

@@ -111,6 +111,20 @@ def test_target_shares_hold_until_a_source_runs_out_however_the_input_is_partiti
     assert all(abs(mixture["hot"] - 64 * 7 / 9) <= 2 for mixture in mixtures[with_rare + 1 : -2])
 
 
+@pytest.mark.parametrize("large, small", [(50, 100), (0, 150)])
+def test_each_of_many_small_sources_keeps_its_share(ids_of, large, small):
+    sources = ["large"] * large + [None, *(f"s{n}" for n in range(1, small))]
+    rows = [(n, prose(n, 100), None, source) for n, source in enumerate(sources * 2)]
+    pieces = pack_mixture(frame(DOCUMENTS, rows)).toArrow().to_pylist()
+    restored = {n: b"".join(p["token_ids"] for p in own) for n, own in grouped(pieces, "doc_id", "start").items()}
+    assert restored == {n: np.array([*ids_of(text), 1], "<u4").tobytes() for n, text, *_ in rows}
+    mixtures = source_tokens(pieces, 2048)
+    corpus = sum(mixtures, Counter())
+    for sent in [*mixtures, *itertools.accumulate(mixtures)][:-1]:
+        part = sent.total() / corpus.total()
+        assert max(abs(sent[source] - part * corpus[source]) for source in sources[large:]) < 32
+
+
 def test_odd_rows_come_back_from_the_sequences_id_for_id(ids_of):
     texts = {1: None, 2: "", 3: "twice", 4: "twice", 5: prose(1, 200_000), 6: "é😀 <|endoftext|>"}
     rows = [*((doc_id, text, None, f"s{doc_id}") for doc_id, text in texts.items()), (3, "twice", None, "s3")]
