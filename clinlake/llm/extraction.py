@@ -5,6 +5,9 @@ Words score above zero and tags below. The contiguous run of tokens with the hig
 A token's weight depends on its kind and its zone: inside the element that a page declares as its article, in the
 margin around that, or on a page that declares none. What a page itself marks as a menu, advert or the like weighs
 nothing and is never output, but in training it shows what such things look like on pages that don't mark them.
+
+A declaration is only a bonus of bounded size. The weights score the best region of every declared element and of the
+page as if it declared none, and the highest score with its bonus decides which zones apply.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ INSIDE, MARGIN, UNDECLARED = "inside", "margin", "undeclared"
 _PRIOR_WEIGHTS = {INSIDE: (4.0, -0.001), MARGIN: (0.0001, -4.0), UNDECLARED: (1.0, -3.0)}
 _PRIOR_SIGHTINGS = 10
 _LEAST_WEIGHT = 0.0001
+_PARAGRAPH_WORD = Token(WORD + "p", text="word", words=1)
+# How many words of a paragraph it is worth that an element is declared as the article or as the main area.
+_BONUS_WORDS = {"article": 500, "main": 400}
 # Tags that are usual within running text, and so start out nearly free.
 _PROSE_TAGS = frozenset("a b blockquote br code em h1 h2 h3 h4 i p pre span strong sub sup".split())
 
@@ -56,7 +62,7 @@ def fit_token_weights(pages: DataFrame, main_text: str | None = None, max_weight
         counts = Counter()
         for page, known in zip(batch["html"].to_pylist(), batch["known"].to_pylist()):
             tokens = tokenize(page)
-            zones = _zones(tokens)
+            zones = _zones(tokens, TokenWeights())
             if article := _labelled_region(tokens, zones, known):
                 for index, (token, zone) in enumerate(zip(tokens, zones)):
                     in_article = index in article and not token.hidden
@@ -97,7 +103,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights = TokenWeights())
         texts = []
         for page in batch["html"].to_pylist():
             tokens = tokenize(page)
-            region = best_region([weights.score(zone, token) for zone, token in zip(_zones(tokens), tokens)])
+            region = best_region(list(map(weights.score, _zones(tokens, weights), tokens)))
             texts.append("\n".join(text for _, text in _blocks(tokens, region)))
         return {"text": texts}
 
@@ -116,16 +122,36 @@ def best_region(scores: Sequence[float]) -> range:
     return best
 
 
-def _zones(tokens: Sequence[Token]) -> list[str]:
-    """Of several declared articles, or failing that main areas, the one with the most words outside links counts."""
-    words = Counter()
-    for token in tokens:
-        if token.container and token.words and not token.hidden and token.kind != LINK_WORD:
-            words[token.container] += token.words
-    if not words:
+def _zones(tokens: Sequence[Token], weights: TokenWeights) -> list[str]:
+    """The zones around the declared element with the best region, or none if the page has a better one without."""
+
+    def worth(zone: str, span: range) -> float:
+        """The score of the best region in a span, without its links, counted in words of a paragraph."""
+        own = [token for token in tokens[span.start : span.stop] if not token.hidden and token.kind != LINK_WORD]
+        scores = [weights.score(zone, token) for token in own]
+        return sum(scores[index] for index in best_region(scores)) / weights.score(zone, _PARAGRAPH_WORD)
+
+    page = range(len(tokens))
+    worths = {span: worth(INSIDE, span) + _BONUS_WORDS[role] for (role, _), span in _declared_spans(tokens).items()}
+    article = max(worths, key=worths.get, default=None)
+    if article is None or worth(UNDECLARED, page) > worths[article]:
         return [UNDECLARED] * len(tokens)
-    article = max(words, key=lambda container: (container[0] == "article", words[container]))
-    return [INSIDE if token.container == article else MARGIN for token in tokens]
+    return [INSIDE if index in article else MARGIN for index in page]
+
+
+def _declared_spans(tokens: Sequence[Token]) -> dict[tuple[str, int], range]:
+    """The tokens of each declared element with words outside links. A main area includes all that is nested in it."""
+    spans, outermost, worded = {}, {}, set()
+    for index, token in enumerate(tokens):
+        if container := token.container:
+            # The token before an element's first is its start tag, which lies in the element around it.
+            if container not in outermost:
+                outermost[container] = outermost.get(tokens[index - 1].container, container)
+            for own in (container, outermost[container]) if container[0] == "article" else (outermost[container],):
+                spans.setdefault(own, [index, index])[1] = index + 1
+                if token.words and not token.hidden and token.kind != LINK_WORD:
+                    worded.add(own)
+    return {container: range(*span) for container, span in spans.items() if container in worded}
 
 
 def _blocks(tokens: Sequence[Token], region: range) -> Iterator[tuple[range, str]]:

@@ -82,6 +82,18 @@ def test_pages_unlike_those_learned_from(weights):
     assert extracted(list(CASES), weights) == list(CASES.values())
 
 
+def test_a_short_declared_element_does_not_displace_a_long_text(weights):
+    body, teaser = prose(1, 2_000), prose(2, 10)
+    pages = [
+        f"{MENU}<main><p>{body}</p></main>{MENU}<article>{teaser}</article>",
+        f"<article><p>{teaser}</p></article>{MENU}<main><div>{body}</div></main>",
+        f"<div><p>{body}</p></div>{MENU * 5}<div class=post>{teaser}</div>",
+        f"{MENU}<main><p>{body}</p><article>{teaser}</article><p>{body}</p></main>",
+    ]
+    for own in (weights, TokenWeights(), fit_token_weights(frame(PAGES, list(enumerate(pages))))):
+        assert extracted(pages, own) == [body, body, body, f"{body}\n{teaser}\n{body}"]
+
+
 def test_labelled_pages_teach_a_layout_that_the_prior_weights_get_wrong():
     def page(seed: int) -> tuple[int, str, str]:
         lines = [prose(seed, 40), "Yes", "No"]
