@@ -54,10 +54,11 @@ def embed_diagnosis_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return WordVectorEncoder(inputs["word_vectors"]).encode_with_counts(texts, "info_diagnosis")
 
 
-def encode_with_sentence_model(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
+def encode_with_sentence_model(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """Encode all table names, column names, code descriptions and diagnoses with an ONNX sentence model.
 
-    Each distinct text is encoded once, and ``kinds`` lists the roles it occurs in.
+    Each distinct text is encoded once, and ``kinds`` lists the roles it occurs in. Without ``model_dir``, the model
+    that the session names is used, or else the ``word_vectors`` input.
     """
     inputs = Inputs(spark, input_dir)
     origins = {
@@ -73,7 +74,8 @@ def encode_with_sentence_model(spark: SparkSession, input_dir: str, model_dir: s
         ]
     )
     by_text = texts.groupBy("text").agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
-    return ModelEncoder(onnx_model(spark, model_dir)).encode(by_text, "text")
+    encoder = ModelEncoder(onnx_model(spark, model_dir)) if model_dir else default_encoder(inputs)
+    return encoder.encode(by_text, "text")
 
 
 def uncoded_diagnosis_queue(spark: SparkSession, input_dir: str) -> DataFrame:
