@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake import settings
@@ -14,13 +15,16 @@ from clinlake.operators.catalog import TABLE
 from clinlake.operators.skew import union_all
 from clinlake.plans.defaults import default_encoder
 from clinlake.sources.inputs import CLINICAL_TABLES, Inputs
-from clinlake.sources.lake import Lake, of_sources, register_external_table, write_by_source, write_json
+from clinlake.sources.lake import Lake, register_external_table, write_by_source, write_json
 from clinlake.sources.progress import IngestionProgress
 from clinlake.sources.snapshots import copy_extracts
 from clinlake.storage import materialize
 
 DATABASE_REPORT = "database_report"
 
+# Every wave scans the stacked extracts of all sources, so their number must not grow with the registry.
+EXTRACT_WAVES = 4
+
 
 def discover_and_ingest_databases(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, registry_path: str | None = None
@@ -50,34 +54,36 @@ def ingest_extracts(inputs: Inputs, progress: IngestionProgress) -> DataFrame:
     """Discover and ingest databases whose catalogs and clinical tables have been delivered as input tables."""
     registry, tables, columns = inputs.catalogs()
 
-    def copy(wanted: DataFrame, only: Sequence[str] | None) -> DataFrame:
+    def copy(wanted: DataFrame, only: DataFrame | None) -> DataFrame:
         return copy_extracts(CLINICAL_TABLES, lambda table: inputs[table], wanted, progress.lake, only)
 
     def discover(pending: DataFrame) -> DataFrame:
         return catalog.discover_tables(pending, tables, columns, default_encoder(inputs))
 
-    return ingest(registry, discover, copy, progress)
+    return ingest(registry, discover, copy, progress, EXTRACT_WAVES)
 
 
 def ingest(
     registry: DataFrame,
     discover: Callable[[DataFrame], DataFrame],
-    copy: Callable[[DataFrame, Sequence[str] | None], DataFrame],
+    copy: Callable[[DataFrame, DataFrame | None], DataFrame],
     progress: IngestionProgress,
+    max_waves: int | None = None,
 ) -> DataFrame:
     """Finish the unfinished databases wave by wave, then save the combined report and the list of failed tables.
 
     ``discover`` gives the report entries of a part of the registry. ``copy`` snapshots the readable ones, and is told
-    the only sources whose folders it may touch, unless nothing has been finished yet.
+    the only sources whose folders it may touch, unless nothing has been finished yet. With ``max_waves``, the waves
+    become as large as it takes to finish all sources in so many.
     """
     lake, run_no = progress.lake, progress.begin_run()
     pending = progress.unfinished(catalog.database_sources(registry))
     entries = None
-    for wave in _waves(pending):
+    for wave in _waves(pending, max_waves):
         entries = materialize(discover(pending)) if entries is None else entries
-        own = entries.filter(of_sources(wave))
-        outcomes = copy(own.filter(F.isnull("error")), wave if progress.has_reports() else None)
-        progress.finish(wave, _with_findings(own, outcomes), run_no)
+        sources, own = pending.filter(wave), entries.filter(wave)
+        outcomes = copy(own.filter(F.isnull("error")), sources if progress.has_reports() else None)
+        progress.finish(sources, _with_findings(own, outcomes), run_no)
 
     report = progress.entries()
     failures = source_health.failed_tables(report).select(*TABLE, "error")
@@ -89,15 +95,18 @@ def ingest(
     return saved
 
 
-def _waves(sources: DataFrame) -> Iterator[list[str]]:
-    """The names of the sources in order, ``settings.WAVE_SOURCES`` at a time."""
-    size, names = settings.WAVE_SOURCES.get(sources.sparkSession), sources.select("source_name")
-    remaining = names
-    while wave := [name for (name,) in remaining.orderBy("source_name").take(size)]:
-        yield wave
-        if len(wave) < size:
-            return
-        remaining = names.filter(F.col("source_name") > wave[-1])
+def _waves(sources: DataFrame, max_waves: int | None) -> list[Column]:
+    """Conditions for consecutive ranges of names, each of about ``settings.WAVE_SOURCES`` sources or more."""
+    name, total = F.col("source_name"), sources.count()
+    if not total:
+        return []
+    count = min(math.ceil(total / settings.WAVE_SOURCES.get(sources.sparkSession)), max_waves or total)
+    ranges = sources.select(name).repartitionByRange(4 * count, name).withColumn("range", F.spark_partition_id())
+    bounds, passed = {}, 0
+    for _, first, last, size in sorted(ranges.groupBy("range").agg(F.min(name), F.max(name), F.count("*")).collect()):
+        bounds.setdefault(passed * count // total, [first, last])[1] = last
+        passed += size
+    return [name.between(first, last) for first, last in bounds.values()]
 
 
 def _with_findings(entries: DataFrame, outcomes: DataFrame) -> DataFrame:

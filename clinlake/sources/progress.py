@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinlake import storage
-from clinlake.functions.rules import constant
 from clinlake.operators.schema import ddl, empty_frame
 from clinlake.sources.files import with_json_document
 from clinlake.sources.lake import Lake
@@ -60,11 +58,10 @@ class IngestionProgress:
             return registry
         return registry.join(self._readable().select("source_name"), "source_name", "anti")
 
-    def finish(self, sources: Sequence[str], entries: DataFrame, run_no: int) -> None:
+    def finish(self, sources: DataFrame, entries: DataFrame, run_no: int) -> None:
         """Save the report of each of ``sources``, which is empty for one without ``entries``."""
-        names = F.explode(constant(list(sources), "array<string>")).alias("source_name")
         listed = entries.select("source_name", F.struct(*_ENTRY).alias("entry"))
-        rows = listed.unionByName(self.lake.spark.range(1, numPartitions=1).select(names), allowMissingColumns=True)
+        rows = listed.unionByName(sources.select("source_name"), allowMissingColumns=True)
         content = F.to_json(F.sort_array(F.collect_list("entry"))).cast("binary")
         reports = rows.groupBy("source_name").agg(F.lit(run_no).alias("run_no"), content.alias("content"))
         reports.write.mode("append").parquet(self.reports_path)

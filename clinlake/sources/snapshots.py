@@ -1,8 +1,8 @@
 """The raw zone: unchanged copies of source tables, stored as ``raw/<table>/source_folder=<source>``.
 
-Copying takes the ``wanted`` tables of one *wave* of sources, as rows ``(source_name, table_name)``. The caller bounds
-the size of a wave. It returns a row with ``rows_written`` and ``sample_data`` for each snapshot that has rows, and a
-row with an ``error`` for each that failed.
+Copying takes the ``wanted`` tables of one *wave* of sources, as rows ``(source_name, table_name)``. It returns a row
+with ``rows_written`` and ``sample_data`` for each snapshot that has rows, and a row with an ``error`` for each that
+failed.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clinlake import storage
+from clinlake import settings, storage
 from clinlake.concurrency import batches, run_each
 from clinlake.functions.identifiers import folder_name
 from clinlake.functions.text import quoted
 from clinlake.functions.values import row_to_json
 from clinlake.operators.schema import empty_frame
-from clinlake.operators.skew import union_all
+from clinlake.operators.skew import lookup, union_all
 from clinlake.sources.jdbc import Database, scan_jdbc_partitioned
 from clinlake.sources.lake import (
     SOURCE_FOLDER,
@@ -49,7 +49,7 @@ def copy_extracts(
     read: Callable[[str], DataFrame],
     wanted: DataFrame,
     lake: Lake,
-    only: Sequence[str] | None = None,
+    only: DataFrame | Sequence[str] | None = None,
 ) -> DataFrame:
     """Snapshot tables that already stack the rows of all sources: one full scan per table, however many sources.
 
@@ -58,16 +58,19 @@ def copy_extracts(
     """
     spark = lake.spark
     listed = wanted.filter(F.col("table_name").isin(list(tables))).groupBy("table_name")
-    sources_of = dict(listed.agg(F.sort_array(F.collect_set("source_name"))).collect())
+    extents = listed.agg(F.min("source_name"), F.max("source_name"), F.count("*")).collect()
+    extent_of = {table: extent for table, *extent in extents}
+    if isinstance(only, DataFrame):
+        only = _names(only)
 
     def copy(table: str) -> list[dict]:
-        sources, path = sources_of.get(table, []), lake.raw(table)
+        sources, path = wanted.filter(F.col("table_name") == table).select("source_name"), lake.raw(table)
         try:
-            rows = read(table)
+            rows = _rows_of(read(table), sources, *extent_of.get(table, (None, None, 0)))
             errors = _write_sources(rows, sources, path, only)
             described = _describe(table, read_by_source(spark, path, rows.schema, only))
         except SPARK_ERRORS as error:
-            described, errors = [], dict.fromkeys(sources, error)
+            described, errors = [], dict.fromkeys(_names(sources), error)
         return described + [_failed(source, table, error) for source, error in errors.items()]
 
     return _outcomes(spark, (outcome for own in run_each(spark, copy, tables) for outcome in own))
@@ -136,23 +139,37 @@ def _reconcile(variants: Sequence[DataFrame]) -> DataFrame | None:
     return union_all([agreed(df) for df in variants]) if variants else None
 
 
-def _write_sources(
-    rows: DataFrame, sources: Sequence[str], path: str, only: Sequence[str] | None
-) -> dict[str, Exception]:
-    """Store the rows of ``sources``, and return the error of each that failed."""
-    spark, nothing = rows.sparkSession, empty_frame(rows.sparkSession, rows.schema)
-    if only is None or not storage.exists(spark, path):
-        try:
-            write_by_source(rows.filter(of_sources(sources)), path)
-            return {}
-        except SPARK_ERRORS as error:
-            log.warning("Writing %s failed; retrying by groups of sources: %s", path, error_text(error))
-            write_by_source(nothing, path)
+def _rows_of(rows: DataFrame, sources: DataFrame, first: str | None, last: str | None, count: int) -> DataFrame:
+    """The rows of ``count`` sources. The range of their names lets Parquet skip the row groups of other sources."""
+    near = rows.filter(F.col("source_name").between(F.lit(first), F.lit(last)))
+    if count <= settings.BROADCAST_KEYS.get(rows.sparkSession):
+        own = near.join(F.broadcast(sources), "source_name", "semi")
     else:
+        own = lookup(near, sources, ["source_name"], "semi")
+    return own.select(*map(quoted, rows.columns))
+
+
+def _names(sources: DataFrame) -> list[str]:
+    return sorted(name for (name,) in sources.select("source_name").distinct().collect())
+
+
+def _write_sources(rows: DataFrame, sources: DataFrame, path: str, only: Sequence[str] | None) -> dict[str, Exception]:
+    """Store the ``rows`` of ``sources``, and return the error of each that failed."""
+    spark, nothing = rows.sparkSession, empty_frame(rows.sparkSession, rows.schema)
+    whole = only is None or not storage.exists(spark, path)
+    if not whole:
         # What a stopped run left is emptied first, since the source may by now have no rows to replace it with.
         left = read_by_source(spark, path, rows.schema, only).select(folder_name("source_name")).distinct().collect()
         run_each(spark, lambda row: write_table(nothing, f"{path}/{SOURCE_FOLDER}={row[0]}"), left)
-    return _isolate_failures(sources, lambda group: write_by_source(rows.filter(of_sources(group)), path, "append"))
+    try:
+        write_by_source(rows, path, "overwrite" if whole else "append")
+        return {}
+    except SPARK_ERRORS as error:
+        log.warning("Writing %s failed; retrying by groups of sources: %s", path, error_text(error))
+    if whole:
+        write_by_source(nothing, path)
+    names = _names(sources)
+    return _isolate_failures(names, lambda group: write_by_source(rows.filter(of_sources(group)), path, "append"))
 
 
 def _isolate_failures(sources: Sequence[str], append: Callable[[Sequence[str]], None]) -> dict[str, Exception]:

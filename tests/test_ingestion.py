@@ -14,13 +14,24 @@ from clinlake.sources import snapshots
 from clinlake.sources.inputs import Inputs
 from clinlake.sources.progress import IngestionProgress
 from tests import awkward
-from tests.support import assert_same_rows, bag, configured, duck, frame, rows_of, written_plans
+from tests.support import assert_same_rows, bag, configured, duck, frame, rows_of, write_inputs, written_plans
 
 
 def wanted(table: str, *sources: str):
     return frame("source_name string, table_name string", [(source, table) for source in sources])
 
 
+def network(folder: Path, size: int) -> str:
+    """Inputs with so many databases, of which the n-th has n patients."""
+    names = [f"s{number:02d}" for number in range(size)]
+    return write_inputs(
+        folder,
+        source_registry=[(name, "postgres", None, None, ["clinic_patient"]) for name in names],
+        catalog_tables=[(name, "public", "clinic_patient", "BASE TABLE", 1, True) for name in names],
+        clinic_patient=[(name, id) for count, name in enumerate(names) for id in range(count)],
+    )
+
+
 def test_ten_bad_sources_in_a_thousand_leave_990_snapshots():
     sources, written = [f"s{number:03d}" for number in range(1_000)], []
     bad = set(sources[7::100])
@@ -82,3 +93,13 @@ def test_a_source_that_has_lost_its_rows_keeps_no_old_snapshot(spark, lake):
     outcomes = snapshots.copy_extracts(["t"], lambda _: after, wanted("t", *"bc"), lake, only=["b", "c"])
     assert rows_of(outcomes, "source_name", "rows_written") == bag(("c", 1))
     assert rows_of(spark.read.parquet(lake.raw("t")), "source_name", "id") == bag(("a", 1), ("c", 4))
+
+
+def test_a_long_registry_makes_waves_larger_and_not_more(spark, tmp_path, lake, monkeypatch):
+    copy, waves = ingestion.copy_extracts, []
+    monkeypatch.setattr(ingestion, "copy_extracts", lambda *arguments: waves.append(arguments) or copy(*arguments))
+    with configured(spark, {settings.WAVE_SOURCES.key: 2}):
+        report = ingestion.discover_and_ingest_databases(spark, network(tmp_path / "inputs", 19), lake.root)
+    assert len(waves) == 4
+    assert rows_of(report, "source_name", "rows_written") == bag(*((f"s{size:02d}", size) for size in range(19)))
+    assert spark.read.parquet(lake.raw("clinic_patient")).count() == sum(range(19))
