@@ -77,7 +77,7 @@ def ingest(
     become as large as it takes to finish all sources in so many.
     """
     lake, run_no = progress.lake, progress.begin_run()
-    pending = progress.unfinished(catalog.database_sources(registry))
+    pending = materialize(progress.unfinished(catalog.database_sources(registry)))
     entries = None
     for wave in _waves(pending, max_waves):
         entries = materialize(discover(pending)) if entries is None else entries

@@ -12,7 +12,7 @@ from clinlake.plans import ingestion
 from clinlake.plans.ingestion_sql import DISCOVER_AND_INGEST_DATABASES
 from clinlake.sources import snapshots
 from clinlake.sources.inputs import Inputs
-from clinlake.sources.progress import IngestionProgress
+from clinlake.sources.progress import REPORT_SCHEMA, IngestionProgress
 from tests import awkward
 from tests.support import assert_same_rows, bag, configured, duck, frame, rows_of, write_inputs, written_plans
 
@@ -103,3 +103,15 @@ def test_a_long_registry_makes_waves_larger_and_not_more(spark, tmp_path, lake,
     assert len(waves) == 4
     assert rows_of(report, "source_name", "rows_written") == bag(*((f"s{size:02d}", size) for size in range(19)))
     assert spark.read.parquet(lake.raw("clinic_patient")).count() == sum(range(19))
+
+
+def test_a_restart_parses_the_saved_reports_once_to_find_what_is_left(spark, tmp_path, lake):
+    def discover(pending):
+        assert rows_of(pending, "source_name") == bag(("s01",), ("s02",))
+        assert not any(progress.reports_path in file for file in pending.inputFiles())
+        raise KeyboardInterrupt
+
+    progress = IngestionProgress.last(lake)
+    frame(REPORT_SCHEMA, [("s00", 1, b"[]")]).write.parquet(progress.reports_path)
+    with pytest.raises(KeyboardInterrupt):
+        ingestion.ingest(Inputs(spark, network(tmp_path / "inputs", 3))["source_registry"], discover, None, progress)
