@@ -63,17 +63,18 @@ def copy_extracts(
     if isinstance(only, DataFrame):
         only = _names(only)
 
-    def copy(table: str) -> list[dict]:
+    def copy(table: str) -> DataFrame:
         sources, path = wanted.filter(F.col("table_name") == table).select("source_name"), lake.raw(table)
         try:
             rows = _rows_of(read(table), sources, *extent_of.get(table, (None, None, 0)))
             errors = _write_sources(rows, sources, path, only)
-            described = _describe(table, read_by_source(spark, path, rows.schema, only))
+            described = [_describe(table, read_by_source(spark, path, rows.schema, only))]
         except SPARK_ERRORS as error:
             described, errors = [], dict.fromkeys(_names(sources), error)
-        return described + [_failed(source, table, error) for source, error in errors.items()]
+        failures = _outcomes(spark, (_failed(source, table, error) for source, error in errors.items()))
+        return union_all([failures, *described])
 
-    return _outcomes(spark, (outcome for own in run_each(spark, copy, tables) for outcome in own))
+    return union_all([_outcomes(spark, []), *run_each(spark, copy, tables)])
 
 
 def copy_databases(databases: Sequence[Database], wanted: DataFrame, lake: Lake, threads: int = 16) -> DataFrame:
@@ -185,17 +186,23 @@ def _isolate_failures(sources: Sequence[str], append: Callable[[Sequence[str]],
     return _isolate_failures(sources[:middle], append) | _isolate_failures(sources[middle:], append)
 
 
-def _describe(table: str, stored: DataFrame) -> list[dict]:
-    """Count a wave's snapshots from ``source_name`` alone, and sample each from its smallest file with enough rows."""
+def _describe(table: str, stored: DataFrame) -> DataFrame:
+    """Count a wave's snapshots from ``source_name`` alone, and sample each from its smallest file with enough rows.
+
+    Only a count and a file name per snapshot are collected. The sampled rows stay on the executors.
+    """
+    spark = stored.sparkSession
     files = stored.groupBy("source_name", stored.metadataColumn("_metadata")["file_path"].alias("uri")).count()
     smallest = F.min_by("uri", F.struct(-F.least("count", F.lit(SAMPLE_ROWS)), "count"))
-    sizes = files.groupBy("source_name").agg(F.sum("count"), smallest).collect()
-
-    chosen = stored.sparkSession.read.schema(stored.schema).parquet(*(unquote(uri) for _, _, uri in sizes))
-    first, samples = chosen.filter(chosen.metadataColumn("_metadata")["row_index"] < SAMPLE_ROWS), defaultdict(list)
-    for source, json in first.select("source_name", row_to_json(stored.drop("source_name").columns)).collect():
-        samples[source].append(json)
-    return [_copied(source, table, rows, samples[source]) for source, rows, _ in sizes]
+    sizes = files.groupBy("source_name").agg(F.sum("count").alias("rows_written"), smallest.alias("uri")).toArrow()
+
+    chosen = spark.read.schema(stored.schema).parquet(*map(unquote, sizes["uri"].to_pylist()))
+    position = chosen.metadataColumn("_metadata")["row_index"]
+    row = F.struct(position.alias("position"), row_to_json(stored.drop("source_name").columns).alias("json"))
+    first = chosen.filter(position < SAMPLE_ROWS).select("source_name", row.alias("row"))
+    samples = first.groupBy("source_name").agg(F.sort_array(F.collect_list("row"))["json"].alias("sample_data"))
+    counts = spark.createDataFrame(sizes.drop_columns("uri")).withColumn("table_name", F.lit(table))
+    return counts.join(samples, "source_name")
 
 
 def _copied(source: str, table: str, rows: int, sample: list[str]) -> dict:

@@ -115,3 +115,12 @@ def test_a_restart_parses_the_saved_reports_once_to_find_what_is_left(spark, tmp
     frame(REPORT_SCHEMA, [("s00", 1, b"[]")]).write.parquet(progress.reports_path)
     with pytest.raises(KeyboardInterrupt):
         ingestion.ingest(Inputs(spark, network(tmp_path / "inputs", 3))["source_registry"], discover, None, progress)
+
+
+def test_sample_rows_are_never_collected(spark, lake, monkeypatch):
+    rows = frame("source_name string, note string", [("a", "private")] * 12)
+    collect, collected = type(rows).collect, []
+    monkeypatch.setattr(type(rows), "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    outcomes = snapshots.copy_extracts(["t"], lambda _: rows, wanted("t", "a"), lake)
+    assert "private" not in str(collected) and outcomes.inputFiles()
+    assert rows_of(outcomes, "rows_written", "sample_data") == bag((12, ('{"note":"private"}',) * 10))
