@@ -60,15 +60,15 @@ def copy_extracts(
     listed = wanted.filter(F.col("table_name").isin(list(tables))).groupBy("table_name")
     extents = listed.agg(F.min("source_name"), F.max("source_name"), F.count("*")).collect()
     extent_of = {table: extent for table, *extent in extents}
-    if isinstance(only, DataFrame):
-        only = _names(only)
+    if isinstance(only, Sequence):
+        only = spark.createDataFrame(pa.table({"source_name": pa.array(only, pa.string())}))
 
     def copy(table: str) -> DataFrame:
         sources, path = wanted.filter(F.col("table_name") == table).select("source_name"), lake.raw(table)
         try:
             rows = _rows_of(read(table), sources, *extent_of.get(table, (None, None, 0)))
             errors = _write_sources(rows, sources, path, only)
-            described = [_describe(table, read_by_source(spark, path, rows.schema, only))]
+            described = [_describe(table, _open_snapshots(spark, path, rows.schema, only))]
         except SPARK_ERRORS as error:
             described, errors = [], dict.fromkeys(_names(sources), error)
         failures = _outcomes(spark, (_failed(source, table, error) for source, error in errors.items()))
@@ -154,13 +154,23 @@ def _names(sources: DataFrame) -> list[str]:
     return sorted(name for (name,) in sources.select("source_name").distinct().collect())
 
 
-def _write_sources(rows: DataFrame, sources: DataFrame, path: str, only: Sequence[str] | None) -> dict[str, Exception]:
+def _open_snapshots(spark: SparkSession, path: str, schema: StructType, only: DataFrame | None) -> DataFrame:
+    """A table's snapshots, or ``only`` those of some sources, without listing the files of any other."""
+    if only is None:
+        return read_by_source(spark, path, schema)
+    present = spark.createDataFrame(pa.table({"folder": pa.array(storage.list_names(spark, path), pa.string())}))
+    own = only.select(F.concat(F.lit(f"{SOURCE_FOLDER}="), folder_name("source_name")).alias("folder"))
+    folders = present.join(own, "folder", "semi").collect()
+    return spark.read.schema(schema).parquet(*(f"{path}/{folder}" for (folder,) in folders), recursiveFileLookup=True)
+
+
+def _write_sources(rows: DataFrame, sources: DataFrame, path: str, only: DataFrame | None) -> dict[str, Exception]:
     """Store the ``rows`` of ``sources``, and return the error of each that failed."""
     spark, nothing = rows.sparkSession, empty_frame(rows.sparkSession, rows.schema)
     whole = only is None or not storage.exists(spark, path)
     if not whole:
         # What a stopped run left is emptied first, since the source may by now have no rows to replace it with.
-        left = read_by_source(spark, path, rows.schema, only).select(folder_name("source_name")).distinct().collect()
+        left = _open_snapshots(spark, path, rows.schema, only).select(folder_name("source_name")).distinct().collect()
         run_each(spark, lambda row: write_table(nothing, f"{path}/{SOURCE_FOLDER}={row[0]}"), left)
     try:
         write_by_source(rows, path, "overwrite" if whole else "append")

@@ -124,3 +124,16 @@ def test_sample_rows_are_never_collected(spark, lake, monkeypatch):
     outcomes = snapshots.copy_extracts(["t"], lambda _: rows, wanted("t", "a"), lake)
     assert "private" not in str(collected) and outcomes.inputFiles()
     assert rows_of(outcomes, "rows_written", "sample_data") == bag((12, ('{"note":"private"}',) * 10))
+
+
+def test_a_later_wave_opens_only_the_folders_of_its_own_sources(spark, lake, monkeypatch):
+    rows = frame("id long, source_name string", [(1, "a"), (2, "b"), (3, "c")])
+    snapshots.copy_extracts(["t"], lambda _: rows, wanted("t", "a", "c"), lake)
+    read, opened = DataFrameReader.parquet, []
+    monkeypatch.setattr(
+        DataFrameReader, "parquet", lambda reader, *paths, **how: opened.extend(paths) or read(reader, *paths, **how)
+    )
+    outcomes = snapshots.copy_extracts(["t"], lambda _: rows, wanted("t", "b"), lake, only=["b"])
+    assert rows_of(outcomes, "source_name", "rows_written") == bag(("b", 1))
+    assert opened and all("/source_folder=b" in path for path in opened)
+    assert rows_of(spark.read.parquet(lake.raw("t")).drop("source_folder")) == rows_of(rows)
