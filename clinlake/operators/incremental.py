@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.concurrency import run_each
 from clinlake.operators.activity import WARD_MONTH, activity_by_event
 from clinlake.operators.coding import DiagnosisCoder
 from clinlake.operators.identity import IDENTITY
 from clinlake.operators.pivot import build_pivot, kept_patients, pivot_rows
 from clinlake.operators.records import RECORD
 from clinlake.operators.schema import ddl
-from clinlake.operators.skew import lookup, union_all
+from clinlake.operators.skew import lookup, sparse_lookup, union_all
 from clinlake.operators.versions import active_patients, change_versions, newer_versions, snapshot_versions
 from clinlake.sources.upserts import UpsertTable
 from clinlake.storage import materialize
@@ -50,7 +51,7 @@ def unapplied_changes(changes: DataFrame, patients: UpsertTable) -> DataFrame:
 
 
 def pivot_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, ddl(PIVOT_FIELDS), ["patient_id"])
+    return UpsertTable(spark, path, ddl(PIVOT_FIELDS), ["patient_id"], bucketed=False)
 
 
 def refresh_pivot(
@@ -80,7 +81,12 @@ def refresh_pivot(
     balance = union_all(rosters).groupBy(new.columns).agg(F.sum("sign").alias("sign"))
     affected = materialize(balance.filter(F.col("sign") != 0))
     entering, leaving = affected.filter(F.col("sign") > 0).drop("sign"), affected.filter(F.col("sign") < 0)
-    records = [lookup(part, entering.select("patient_id"), ["patient_id"], "semi", repeats=True) for part in records]
+    ids = entering.select("patient_id")
+
+    def of_entering(part: DataFrame) -> DataFrame:
+        return materialize(sparse_lookup(part, ids, ["patient_id"], ids, "semi"))
+
+    records = run_each(pivot.spark, of_entering, records)
     pivot.upsert(pivot_rows([entering, *records], coder), tag=str(version), removed=leaving)
 
 

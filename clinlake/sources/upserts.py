@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from clinlake import settings, storage
 from clinlake.operators.schema import empty_frame
-from clinlake.operators.skew import lookup, spread, union_all
+from clinlake.operators.skew import lookup, sparse_lookup, spread, union_all
 
 _BUCKET = "key_bucket"
 
@@ -47,7 +47,9 @@ class UpsertTable:
     """A table in buckets of keys, each kept as a full copy plus the changes since. An upsert writes only changed rows.
 
     A bucket is a hash of the key, with as many values as the session that creates the table has tasks, or else a
-    value of ``partition_by``. After ``compact_after`` upserts, the buckets that they touched are copied anew.
+    value of ``partition_by``. After ``compact_after`` upserts, the buckets that they touched are copied anew. A table
+    that is only ever read whole needn't be ``bucketed``: its rows are then written where they are, without a shuffle,
+    and reading it shuffles little more than the rows of the changed keys.
 
     A write counts once the manifest lists it, so a job that stops half-way leaves the last good table readable. The
     last ``history`` versions can still be read, and a write with the ``tag`` of one of them is skipped. Folders that
@@ -63,6 +65,7 @@ class UpsertTable:
         partition_by: str | None = None,
         compact_after: int = 8,
         history: int = 4,
+        bucketed: bool = True,
     ):
         self.spark = spark
         self.path = path
@@ -71,6 +74,7 @@ class UpsertTable:
         self.partition_by = partition_by
         self.compact_after = compact_after
         self.history = history
+        self.bucketed = bucketed
         # Opening a folder lists its files, so the whole folders that the manifest still needs stay open.
         self._opened: dict[int, DataFrame] = {}
 
@@ -134,7 +138,10 @@ class UpsertTable:
         if changes := [stored for write, stored in opened if write.replaces is None]:
             newest = union_all(changes).groupBy("_row_key").agg(F.max("_version").alias("_newest"))
             is_current = F.isnull("_newest") | (F.col("_version") == F.col("_newest"))
-            rows = lookup(rows, newest, ["_row_key"], repeats=True).filter(is_current)
+            if self.bucketed:
+                rows = lookup(rows, newest, ["_row_key"], repeats=True).filter(is_current)
+            else:
+                rows = sparse_lookup(rows, newest, ["_row_key"], union_all(changes)).filter(is_current)
         return rows.filter(F.isnull("_removed")).select(self.schema.names)
 
     def _require_kept(self, manifest: _Manifest, version: int) -> None:
@@ -160,12 +167,7 @@ class UpsertTable:
         before = self._manifest()
         taken = {write.folder for write in before.writes}
         number = next(number for number in itertools.count() if number not in taken)
-        if self.partition_by:
-            rows = spread(rows, self.partition_by)
-        else:
-            rows = rows.withColumn(_BUCKET, self._bucket(before)).hint("rebalance", _BUCKET)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(number), mode="overwrite", partitionBy=self.partition_by or _BUCKET)
+        self._write(rows, self._folder(number), before)
 
         version, oldest = before.version + 1, before.version + 1 - self.history
         buckets = [name for name in storage.list_names(self.spark, self._folder(number)) if "=" in name]
@@ -177,9 +179,20 @@ class UpsertTable:
         self._opened = {version: rows for version, rows in self._opened.items() if version in kept_versions}
         return after
 
+    def _write(self, rows: DataFrame, folder: str, manifest: _Manifest) -> None:
+        if self.partition_by:
+            rows = spread(rows, self.partition_by)
+        elif manifest.bucket_count > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(manifest)).hint("rebalance", _BUCKET)
+        else:
+            rows.write.parquet(f"{folder}/{_BUCKET}=0", mode="overwrite")
+            return
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=self.partition_by or _BUCKET)
+
     def _manifest(self) -> _Manifest:
         """The newer of two files that are written in turn. One that a crash has cut off leaves the other in force."""
-        manifests = [_Manifest(0, settings.parallelism(self.spark), [], [])]
+        manifests = [_Manifest(0, settings.parallelism(self.spark) if self.bucketed else 1, [], [])]
         for name in storage.list_names(self.spark, f"{self.path}/_manifests"):
             with contextlib.suppress(json.JSONDecodeError):
                 *header, writes = json.loads(storage.read_bytes(self.spark, f"{self.path}/_manifests/{name}"))

@@ -19,7 +19,7 @@ from clinlake.sources.lake import SPARK_ERRORS, register_external_table, write_b
 from clinlake.sources.snapshots import copy_extracts
 from clinlake.sources.upserts import UpsertTable
 from tests import awkward
-from tests.support import assert_same_rows, bag, duck, frame, rows_of, write_inputs
+from tests.support import assert_same_rows, bag, duck, frame, rows_of, write_inputs, written_plans
 
 
 def failing_where(rows: DataFrame, condition: Column) -> DataFrame:
@@ -228,6 +228,16 @@ def test_a_pivot_refresh_rewrites_only_the_affected_patients(spark, tmp_path, la
     assert rows_of(rewritten) == bag(("s:0",), ("s:1",), ("s:2",), ("s:3",))
 
 
+def test_the_pivot_is_stored_without_shuffling_its_rows(spark, lake):
+    table = incremental.pivot_table(spark, lake.pivot())
+    rows = frame(table.schema.toDDL(), [("s:1", "Ana"), ("s:1", "Ana"), ("s:2", "Bo"), ("s:3", "Cy")])
+    with written_plans() as plans:
+        table.replace(rows)
+        table.upsert(frame(table.schema.toDDL(), [("s:2", "Bob")]), removed=rows.filter("name = 'Cy'"))
+    assert len(plans) == 2 and "Exchange" not in "".join(plans)
+    assert rows_of(table.read(), "patient_id", "name") == bag(("s:1", "Ana"), ("s:1", "Ana"), ("s:2", "Bob"))
+
+
 def test_an_activity_increment_writes_only_its_months_and_only_once(spark, tmp_path, lake):
     evaluations = [("s", 1, 1, "2025-01-05"), ("s", 2, 1, "2025-02-05"), ("s", 3, 1, "2025-02-06", "2025-12-01")]
     folder = write_inputs(tmp_path / "inputs", patient_evaluation=evaluations)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinlake import settings
 from clinlake.operators.identity import dedup_patients
 from clinlake.operators.ordering import GroupOrder, in_group_order
-from clinlake.operators.skew import join_all, lookup, rebalance
+from clinlake.operators.skew import join_all, lookup, rebalance, sparse_lookup
 from tests.support import configured, frame, physical_plan, rows_of
 
 SHUFFLED_AS_PLANNED = {
@@ -31,6 +31,17 @@ def test_lookup_equals_a_plain_join(large_data_plans, how, repeats):
     assert rows_of(lookup(facts, dimension, ["key"], how, repeats=repeats)) == rows_of(plain)
 
 
+@pytest.mark.parametrize("filter_words", [1, 1_000])
+@pytest.mark.parametrize("how", ["left", "semi"])
+def test_a_sparse_lookup_equals_a_plain_join_however_crowded_its_filter(spark, monkeypatch, filter_words, how):
+    monkeypatch.setattr("clinlake.operators.skew._FILTER_WORDS", filter_words)
+    facts = frame("key int, n int", [(key, 0) for key in [*range(2_000), None, 7, 7, 8]])
+    dimension = frame("key int, value string", [(key, "found") for key in [*range(0, 3_000, 7), None, 7]])
+    with configured(spark, SHUFFLED_AS_PLANNED):
+        joined = sparse_lookup(facts, dimension, ["key"], dimension, how)
+        assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
+
+
 def test_lookup_refuses_keys_of_different_types():
     with pytest.raises(TypeError, match="same types"):
         lookup(frame("key int", []), frame("key bigint", []), ["key"])
