@@ -183,7 +183,11 @@ class UpsertTable:
         if self.partition_by:
             rows = spread(rows, self.partition_by)
         elif manifest.bucket_count > 1:
-            rows = rows.withColumn(_BUCKET, self._bucket(manifest)).hint("rebalance", _BUCKET)
+            rows = rows.withColumn(_BUCKET, self._bucket(manifest))
+            # Stateful streams switch adaptive execution off. Spark then ignores the hint, and each task would write a
+            # file for every bucket.
+            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            rows = rows.hint("rebalance", _BUCKET) if adaptive else rows.repartition(_BUCKET)
         else:
             rows.write.parquet(f"{folder}/{_BUCKET}=0", mode="overwrite")
             return

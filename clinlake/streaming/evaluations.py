@@ -39,7 +39,7 @@ def ingest(evaluations: DataFrame, lake: Lake) -> StreamJob:
             F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
         )
 
-    return StreamJob([append_to(each_record_once(rows), path) for path, rows in tables.items()], summary)
+    return StreamJob(lake.spark, [append_to(each_record_once(rows), path) for path, rows in tables.items()], summary)
 
 
 def code_diagnoses(evaluations: DataFrame, coder: DiagnosisCoder, lake: Lake) -> StreamJob:
@@ -51,7 +51,7 @@ def code_diagnoses(evaluations: DataFrame, coder: DiagnosisCoder, lake: Lake) ->
         return coder.code_rows(batch, "info_diagnosis").drop("info_diagnosis")
 
     writer = append_batches(each_record_once(diagnosed), path, code)
-    return StreamJob([writer], lambda: lake.spark.read.schema(_CODED).parquet(path).drop("batch"))
+    return StreamJob(lake.spark, [writer], lambda: lake.spark.read.schema(_CODED).parquet(path).drop("batch"))
 
 
 def latest_points(evaluations: DataFrame, lake: Lake, count: int = LINE_POINTS) -> StreamJob:
@@ -66,7 +66,7 @@ def latest_points(evaluations: DataFrame, lake: Lake, count: int = LINE_POINTS)
         held = table.read(near=readings).join(readings.select(PATIENT).distinct(), PATIENT, "semi")
         return latest_weights(readings.unionByName(held.drop("point_index")), count)
 
-    return StreamJob([upsert_into(weight_readings(evaluations), table, merge)], table.read)
+    return StreamJob(lake.spark, [upsert_into(weight_readings(evaluations), table, merge)], table.read)
 
 
 def monthly_activity(evaluations: DataFrame, stays: DataFrame, lake: Lake) -> StreamJob:
@@ -76,4 +76,4 @@ def monthly_activity(evaluations: DataFrame, stays: DataFrame, lake: Lake) -> St
         thin_repeats(stays.select(*RECORD, "admission_date", "department_id")),
     )
     table = UpsertTable(lake.spark, lake.published("live_activity"), counts.schema, WARD_MONTH)
-    return StreamJob([upsert_into(counts, table)], table.read)
+    return StreamJob(lake.spark, [upsert_into(counts, table)], table.read)

@@ -20,7 +20,7 @@ def apply_changes(changes: DataFrame, snapshot: DataFrame, lake: Lake) -> Stream
     """Keep the table of current patients, starting from the static ``snapshot``."""
     table = patient_table(lake.processed("live_patients"), snapshot)
     writer = upsert_into(changes, table, lambda batch: unapplied_changes(batch, table))
-    return StreamJob([writer], lambda: active_patients(table.read()))
+    return StreamJob(lake.spark, [writer], lambda: active_patients(table.read()))
 
 
 def flag_duplicates(patients: DataFrame, lake: Lake) -> StreamJob:
@@ -35,4 +35,4 @@ def flag_duplicates(patients: DataFrame, lake: Lake) -> StreamJob:
         F.min(record_key(*RECORD)).alias("kept_key"),
     )
     table = UpsertTable(lake.spark, lake.processed("live_duplicates"), identities.schema, IDENTITY)
-    return StreamJob([upsert_into(identities.filter(F.col("patient_count") > 1), table)], table.read)
+    return StreamJob(lake.spark, [upsert_into(identities.filter(F.col("patient_count") > 1), table)], table.read)

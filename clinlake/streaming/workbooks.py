@@ -23,4 +23,4 @@ def ingest(files: DataFrame, lake: Lake) -> StreamJob:
         stored = lake.spark.read.schema(rows.schema).parquet(path)
         return sheet_sizes(with_extents(stored), ["file_path", "sheet_no", "sheet_name"]).drop("column_count")
 
-    return StreamJob([append_to(rows, path)], sizes)
+    return StreamJob(lake.spark, [append_to(rows, path)], sizes)

@@ -13,7 +13,7 @@ from clinlake.streaming import workbooks
 from clinlake.streaming.repeats import thin_repeats
 from tests import awkward
 from tests.spreadsheets import workbook
-from tests.support import arrow_table, assert_same_rows, bag, duck, frame, rows_of
+from tests.support import arrow_table, assert_same_rows, bag, duck, frame, rows_of, write_inputs
 
 LANDED_EVALUATIONS = """
 SELECT source_name,
@@ -66,6 +66,27 @@ def test_a_stream_survives_a_crash_and_ends_like_its_batch_job(spark, tmp_path,
     assert_same_rows(job(spark, str(tmp_path), lake.root).toArrow(), duck(tmp_path).sql(statement).to_arrow_table())
 
 
+def test_seen_records_are_kept_on_disk_in_a_session_that_names_no_state_store(spark, tmp_path, lake):
+    folder = write_inputs(tmp_path / "inputs", patient_evaluation=[("s", 1, 1, "2025-01-05")] * 2)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    chosen = spark.conf.get(key)
+    spark.conf.unset(key)
+    try:
+        counts = streams.stream_monthly_activity(spark, folder, lake.root)
+        assert spark.conf.get(key, None) is None
+    finally:
+        spark.conf.set(key, chosen)
+    assert rows_of(counts, "consultation_count") == bag((1,))
+    assert "RocksDBStateStoreProvider" in next(Path(lake.root).rglob("_checkpoint/offsets/0")).read_text()
+
+
+def test_a_batch_of_counts_writes_one_file_per_bucket(spark, tmp_path, lake):
+    visits = [("s", id, 1, "2025-01-05", None, id) for id in range(200)]
+    counts = streams.stream_monthly_activity(spark, write_inputs(tmp_path / "in", patient_evaluation=visits), lake.root)
+    folders = [Path(file).parent for file in counts.inputFiles()]
+    assert counts.count() == 200 and len(folders) == len(set(folders))
+
+
 def test_copies_are_thinned_before_the_shuffle_and_values_stay_unchanged():
     rows = frame("patient_evaluation", awkward.tables()["patient_evaluation"] * 3).coalesce(1)
     assert rows_of(thin_repeats(rows)) == bag(*rows_of(rows))
