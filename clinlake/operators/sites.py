@@ -56,7 +56,7 @@ def conform_rows(rows: DataFrame, routes: DataFrame, *carried: str) -> DataFrame
 
     def value(field: str) -> Column:
         converted = F.transform(field, lambda position: _converted(_cell(position), PIVOT_FIELDS[field]))
-        first = first_match(converted, F.isnotnull)
+        first = F.when(F.size(field) > 0, first_match(converted, F.isnotnull))
         return (record_key("source_name", first) if field == "patient_id" else first).alias(field)
 
     layouts = routes.groupBy(*TABLE, *carried).agg(*map(positions, ROUTED_FIELDS)).filter(F.size("patient_id") > 0)

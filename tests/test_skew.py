@@ -119,3 +119,13 @@ def test_a_multiplying_join_gets_tasks_by_the_size_of_its_result(spark):
     tables = [spark.range(1_000).select((F.col("id") % 20).alias("key"), F.col("id").alias(name)) for name in "ab"]
     with configured(spark, SHUFFLED_AS_PLANNED | {settings.TASK_ROWS.key: 2_000}):
         assert f"{20 * 50 * 50 // 2_000}), REPARTITION_BY_NUM" in physical_plan(join_all(tables, "key", "left"))
+
+
+def test_the_largest_table_is_joined_last_and_columns_keep_their_order():
+    sizes = {"patient": 1, "visit": 5, "stay": 2}
+    tables = [frame(f"key string, {name} int", [("a", n) for n in range(size)]) for name, size in sizes.items()]
+    joined = join_all(tables, "key", "left")
+    assert joined.columns == ["key", *sizes]
+    outputs = [line for line in physical_plan(joined).splitlines() if line.startswith("Output") and "patient#" in line]
+    assert any("stay#" in line and "visit#" not in line for line in outputs)
+    assert set(rows_of(joined)) == {("a", 0, visit, stay) for visit in range(5) for stay in range(2)}
