@@ -14,6 +14,7 @@ from clinlake.plans import coding, coding_sql
 from clinlake.plans.identity import learn_patient_matcher
 from clinlake.plans.mapping import learn_column_mapper
 from clinlake.sources.inputs import Inputs
+from clinlake.storage import materialize
 from tests.support import bag, duck, frame, rows_of
 
 
@@ -135,6 +136,24 @@ def test_every_pair_that_shares_a_word_is_scored_however_many_spellings_have_it(
     assert matches.filter("key_a LIKE 's99:%'").count() == spellings * (spellings - 1) // 2
 
 
+def test_pairs_that_only_share_a_word_are_counted_without_being_stored(monkeypatch):
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    def counting(examples, *arguments):
+        assert examples.count() == 60 * 59 // 2
+        return fit_logistic(examples, *arguments)
+
+    chance, stored = random.Random(0), []
+    names = [f"Vega {''.join(chance.choices('bcdfghjklm', k=12))}{' Ana' * (id < 5)}" for id in range(60)]
+    people = [("s", id, name, "1991-05-06", "f", f"{id + 1}") for id, name in enumerate(names)]
+    monkeypatch.setattr("clinlake.operators.linkage.materialize", recording)
+    monkeypatch.setattr("clinlake.operators.linkage.fit_logistic", counting)
+    assert learn_matches(frame("clinic_patient", people), held_out=F.lit(False)).isEmpty()
+    assert max(rows.count() for rows in stored) == 60
+
+
 def test_a_text_coded_only_twice_keeps_its_code_against_a_common_word():
     rare = [(f"fever {number}", f"B{number % 90:02d}") for number in range(144)]
     rows = frame("info_diagnosis string, label string", rare * 2 + [("fever", "A00")] * 2_000)
