@@ -140,7 +140,8 @@ def with_registers(parts: Sequence[DataFrame], visits: DataFrame) -> list[DataFr
     or dropped with all its visits, also those in which the clerk left a field out.
     """
     visits = visits.filter(F.isnotnull("patient_id"))
-    patients = visits.groupBy(PATIENT).agg(*(F.mode(field, deterministic=True).alias(field) for field in IDENTITY))
+    identity = (F.mode(field, deterministic=True).alias(field) for field in IDENTITY)
+    patients = materialize(visits.groupBy(PATIENT).agg(*identity))
     return [union_all([parts[0], patients]), union_all([*parts[1:2], visits.drop(*IDENTITY)]), *parts[2:]]
 
 

@@ -9,7 +9,7 @@ import pytest
 from clinlake import settings
 from clinlake.operators.activity import monthly_activity
 from clinlake.operators.bindings import resolve_bindings, standard_bindings, standard_mapping
-from clinlake.operators.pivot import build_pivot, pivot_parts
+from clinlake.operators.pivot import build_pivot, pivot_parts, with_registers
 from clinlake.plans.pivot import build_patient_pivot, build_pivot_with_workbooks
 from clinlake.plans.reports import monthly_activity_report
 from clinlake.sources.inputs import Inputs
@@ -180,3 +180,11 @@ def test_groups_with_a_null_key_merge_only_on_request():
     )
     merged = monthly_activity(pivot, drop_undated=True, null_safe=True)
     assert rows_of(merged) == bag(january, ("2024-02-01", None, 1, 1))
+
+
+def test_the_patients_of_registers_are_worked_out_once():
+    schema = "source_name string, patient_id string, name string, birth_date timestamp_ntz"
+    visits = frame(schema, [("r", "r:1", name) for name in ("Ana", "Ana", "Anna")])
+    patients, _ = with_registers([frame(schema, [("s", "s:1", "Bo")])], visits)
+    assert "Aggregate" not in physical_plan(patients)
+    assert rows_of(patients, "patient_id", "name") == bag(("r:1", "Ana"), ("s:1", "Bo"))
